@@ -59,7 +59,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         SharedPath(spark, folder).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once, into shared storage.
 
     This cuts lineage in a way that outlives any executor, and it tells Spark the table's real
@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

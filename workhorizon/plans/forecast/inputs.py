@@ -40,6 +40,7 @@ INPUTS = {**SHEETS, **LOOKUPS}
 
 DEMAND_SHEETS = ("demand_occupation", "demand_industry")
 INDUSTRY_SHEETS = ("demand_industry", "employment_industry")
+OCCUPATION_SHEETS = ("demand_occupation", "employment_occupation")
 
 OCCUPATION_SERIES = ("noc", "description", "area")
 INDUSTRY_SERIES = ("industry", "area")

@@ -21,6 +21,10 @@ class Link:
     group: str
     key: tuple[str, ...]
 
+    def properties(self) -> dict[str, str]:
+        """The link as it is recorded beside a saved table."""
+        return {"link_group": self.group, "link_key": ",".join(self.key)}
+
 
 REGION_LINK = Link("region1", ("area",))
 DRILLDOWN_LINK = Link("drilldown", ("area", "broad", "teer"))
@@ -29,7 +33,7 @@ INDUSTRY_LINK = Link("region_jo_ind", ("area",))
 
 @dataclass(frozen=True)
 class Result:
-    """One result table.
+    """One result table, with its names in a folder and in a workbook, and its kind of chart.
 
     ``measure`` is applied to the fact of the first of ``inputs``: to its rows if ``grain`` is
     None, and otherwise to its sums per area and grain. ``order`` is the chart order within an
@@ -39,6 +43,7 @@ class Result:
     name: str
     saved_as: str
     tab: str
+    chart: str
     link: Link
     inputs: tuple[str, ...]
     measure: Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -64,6 +69,7 @@ def _grouped(
         name=f"openings_by_{name}",
         saved_as=saved_as[0],
         tab=f"job_openings_{tab}",
+        chart="openings",
         link=link,
         inputs=(f"demand_{subject}", *lookups),
         measure=measures.openings,
@@ -75,6 +81,7 @@ def _grouped(
         name=f"employment_by_{name}",
         saved_as=saved_as[1],
         tab=f"employment_{tab}",
+        chart="employment",
         link=link,
         inputs=(f"employment_{subject}", *lookups),
         measure=measures.employment,
@@ -86,6 +93,7 @@ def _grouped(
         name=f"growth_by_{name}",
         saved_as=saved_as[2],
         tab=f"cagr_{tab}",
+        chart="growth",
         link=link,
         inputs=(f"employment_{subject}", *lookups),
         measure=measures.growth,
@@ -101,6 +109,7 @@ RESULTS = (
         name="openings_by_region",
         saved_as="jo_pie",
         tab="job_openings_pie",
+        chart="openings_pie",
         link=REGION_LINK,
         inputs=("demand_occupation",),
         measure=measures.openings,
@@ -112,6 +121,7 @@ RESULTS = (
         name="employment_share",
         saved_as="emp_pie",
         tab="employment_pie",
+        chart="employment_pie",
         link=REGION_LINK,
         inputs=("employment_occupation",),
         measure=measures.own_and_other,
@@ -126,6 +136,7 @@ RESULTS = (
         name="openings_by_occupation",
         saved_as="jo_occ",
         tab="job_openings_all",
+        chart="openings",
         link=DRILLDOWN_LINK,
         inputs=("demand_occupation", *CODE_LISTS),
         measure=measures.openings,
@@ -136,6 +147,7 @@ RESULTS = (
         name="employment_by_occupation",
         saved_as="emp_occ",
         tab="employment_all",
+        chart="employment",
         link=DRILLDOWN_LINK,
         inputs=("employment_occupation", *CODE_LISTS),
         measure=measures.occupation_employment,
@@ -146,6 +158,7 @@ RESULTS = (
         name="growth_by_occupation",
         saved_as="cagr_occ",
         tab="cagr_all",
+        chart="growth",
         link=DRILLDOWN_LINK,
         inputs=("employment_occupation", *CODE_LISTS),
         measure=measures.occupation_growth,
@@ -162,6 +175,7 @@ RESULTS = (
         name="top_industry_openings",
         saved_as="jo_ind",
         tab="job_openings_industry",
+        chart="openings",
         link=INDUSTRY_LINK,
         inputs=("demand_industry", "industry_mapping"),
         measure=measures.top_openings,
@@ -173,6 +187,7 @@ RESULTS = (
         name="top_industry_employment",
         saved_as="emp_ind",
         tab="employment_industry",
+        chart="employment",
         link=INDUSTRY_LINK,
         inputs=("employment_industry", "industry_mapping"),
         measure=measures.top_employment,
@@ -183,6 +198,7 @@ RESULTS = (
         name="top_industry_growth",
         saved_as="cagr_ind",
         tab="cagr_industry",
+        chart="growth",
         link=INDUSTRY_LINK,
         inputs=("employment_industry", "industry_mapping"),
         measure=measures.top_growth,
