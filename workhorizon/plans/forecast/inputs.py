@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from workhorizon.execution import run_each
 from workhorizon.functions.columns import as_column
-from workhorizon.functions.text import spell_ampersands
+from workhorizon.functions.text import number_as_text, spell_ampersands
 from workhorizon.operators.reshape import clean_names, year_columns
 from workhorizon.sources.tables import InputError, read_table, require_columns
 
@@ -54,12 +54,13 @@ def prepare(table: DataFrame, name: str) -> DataFrame:
     ``base_year``, ``span``, ``base_value`` and ``final_value`` for employment.
     """
     table = require_columns(clean_names(table), name, INPUTS[name])
+    types = dict(table.dtypes)
     if name in LOOKUPS:
-        return table.select(*(F.col(column).cast("string") for column in LOOKUPS[name]))
+        texts = (c if types[c] == "string" else number_as_text(c).alias(c) for c in LOOKUPS[name])
+        return table.select(*texts)
     years = year_columns(table)
     if not years:
         raise InputError(f"{name} has no year columns, such as y2025")
-    types = dict(table.dtypes)
     numeric = {c: as_column(c).try_cast("double") for c in years.values() if types[c] != "double"}
     sheet = table.withColumns({**numeric, "area": spell_ampersands("geographic_area")})
     if name in DEMAND_SHEETS:
