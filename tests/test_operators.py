@@ -143,9 +143,9 @@ def test_pivot_undoes_unpivot(spark, figures):
     rows = [(key, *pair) for key, pair in figures.items()]
     labels = {"a": "First measure", "b": "Second.measure"}
     wide = spark.createDataFrame(rows, "key string, a double, b double")
-    long = reshape.unpivot_labelled(wide, labels, "name")
-    back = reshape.pivot_once(long, ["key"], labels, "name", F.col("value"))
-    assert_rows(back, [(*row, False) for row in rows])
+    sheet = reshape.unpivot_labelled(wide, labels, "name", "y2030")
+    back = reshape.explode_years(reshape.pivot_years(sheet, ["key"], labels, "name"), [2030], *labels)
+    assert_rows(back, [(key, False, 2030, *pair) for key, pair in figures.items()])
 
 
 @pytest.fixture

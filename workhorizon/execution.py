@@ -1,7 +1,6 @@
 """What jobs need from the cluster: scratch tables, size checks and concurrent actions."""
 
 import atexit
-import re
 import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -39,7 +38,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     own = tempfile.mkdtemp(prefix="workhorizon-")
     atexit.register(shutil.rmtree, own, ignore_errors=True)
@@ -83,6 +82,10 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Ahead of costly per-row work, reshuffle an input that has too few splits for the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

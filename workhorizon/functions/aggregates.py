@@ -1,4 +1,4 @@
-"""Sums that state what a missing figure means.
+"""Aggregates that state what a missing figure means.
 
 Spark's own ``sum`` skips nulls yet gives null for a group of nulls, and lets NaN through.
 """
@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from workhorizon.functions.columns import ColumnOrName, as_column
+from workhorizon.functions.columns import ColumnOrName, as_column, row_digest
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -41,3 +41,12 @@ def sum_skip_missing(value: ColumnOrName, where: Column | None = None) -> Column
 def sum_finite(value: ColumnOrName) -> Column:
     """The sum of the finite values, 0 if there are none: a control total for any measure."""
     return sum_skip_missing(value, where=is_finite(value))
+
+
+def varies(*names: str) -> Column:
+    """Whether a group's rows differ in any of these columns, null counting as a value.
+
+    Comparing digests needs two numbers per group, where counting distinct values needs a shuffle.
+    """
+    digest = row_digest(*names)
+    return ~F.min(digest).eqNullSafe(F.max(digest))

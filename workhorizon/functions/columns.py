@@ -1,4 +1,4 @@
-"""Column references that take any header literally."""
+"""Column references that take any header literally, and digests of columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,9 @@ def quoted(name: str) -> str:
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def row_digest(*names: str) -> Column:
+    """A 64-bit hash of some columns. Unlike plain ``xxhash64``, it tells which of them are null."""
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, names))
+    return F.expr(f"xxhash64({parts})")

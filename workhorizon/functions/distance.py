@@ -1,64 +1,45 @@
-"""Optimal string alignment distance, up to two edits, from built-in expressions alone."""
+"""Optimal string alignment distance, up to two edits, from built-in expressions alone.
 
-from collections.abc import Callable
+In the SQL below, ``transform(array(x), name -> ...)[0]`` evaluates ``x`` once and names it, and
+``get(array(0, 1), n)`` is ``n`` if that is listed and null otherwise.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from workhorizon.functions.columns import ColumnOrName, as_column
+from workhorizon.functions.columns import quoted
 
-MAX_EDITS = 2
+# The position of the first code point in which two texts differ.
+_MISMATCH = "int(array_position(zip_with(split({}, ''), split({}, ''), (x, y) -> x <=> y), false))"
 
 
-def alignment_distance(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The number of edits between two texts; null if it exceeds two or either is null.
+def alignment_distance(first: str, second: str) -> Column:
+    """The number of edits between two text columns; null if it exceeds two or either is null.
 
     Inserting, deleting or replacing a code point, or swapping two neighbours, costs 1, and no
-    stretch is edited twice. Levenshtein distance charges 2 for a swap, so it is between one and
-    two times this distance and settles most pairs by itself.
+    stretch is edited twice. Levenshtein distance charges 2 for a swap, so it lies between one and
+    two times this distance and settles most pairs by itself. In the others, one of two edits is
+    at the first mismatch and one at the last, so only there can a swap do better.
     """
-    first, second = as_column(first), as_column(second)
-
-    def settle(plain: Column) -> Column:
-        with_swaps = _let(_differing_cores(first, second), _distance_using_swaps)
-        return F.when(plain > 1, F.least(plain, with_swaps)).when(plain >= 0, plain)
-
-    distance = _let(F.levenshtein(first, second, 2 * MAX_EDITS), settle)
-    return _let(distance, lambda edits: F.when(edits <= MAX_EDITS, edits))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _differing_cores(first: Column, second: Column) -> Column:
-    """Both texts without their shared start and end. They come out reversed, which is harmless."""
-    return _let(_behind_shared_start(F.array(first, second)), _behind_shared_start)
-
-
-def _behind_shared_start(pair: Column) -> Column:
-    agree = F.zip_with(F.split(pair[0], ""), F.split(pair[1], ""), lambda a, b: a.eqNullSafe(b))
-    return _let(
-        F.array_position(agree, False).cast("int"),
-        lambda start: F.transform(pair, lambda text: F.reverse(F.substr(text, start))),
-    )
-
-
-def _distance_using_swaps(cores: Column) -> Column:
-    """The cores differ at both ends, so with two edits a swap can only stand at an end."""
-    a, b, two = cores[0], cores[1], F.lit(2)
-    shortest = F.least(F.length(a), F.length(b))
-    at_start = (shortest >= 2) & (F.left(a, two) == F.reverse(F.left(b, two)))
-    at_end = (shortest >= 2) & (F.right(a, two) == F.reverse(F.right(b, two)))
-
-    def with_rest(head: int, tail: int) -> Column:
-        inner = [F.substr(text, F.lit(head + 1), F.length(text) - head - tail) for text in (a, b)]
-        edits = F.levenshtein(*inner, 1)
-        return F.when(edits >= 0, edits + (head + tail) // 2)
-
-    return F.least(
-        F.when(at_start, with_rest(2, 0)),
-        F.when(at_end, with_rest(0, 2)),
-        F.when(at_start & at_end & (shortest >= 4), with_rest(2, 2)),
-    )
+    a, b = quoted(first), quoted(second)
+    swap_first = f"substr({a}, head, 2) = reverse(substr({b}, head, 2))"
+    swap_last = f"substr({a}, -tail - 1, 2) = reverse(substr({b}, -tail - 1, 2))"
+    room = f"least(length({a}), length({b})) - head - tail + 2"
+
+    def with_swaps(at_head: int, at_tail: int) -> str:
+        """Those swaps plus the edits between them, or null if that takes more than one."""
+        swaps = at_head + at_tail
+        inner = (
+            f"substr({text}, head + {2 * at_head}, length({text}) - head - tail + {2 - 2 * swaps})"
+            for text in (a, b)
+        )
+        return f"{swaps} + get(array(0, 1), levenshtein({', '.join(inner)}, 1))"
+
+    best = f"""transform(array({_MISMATCH.format(a, b)}), head -> transform(
+        array({_MISMATCH.format(f"reverse(substr({a}, head))", f"reverse(substr({b}, head))")}),
+        tail -> least(plain,
+            if({room} >= 2 AND {swap_first}, {with_swaps(1, 0)}, NULL),
+            if({room} >= 2 AND {swap_last}, {with_swaps(0, 1)}, NULL),
+            if({room} >= 4 AND {swap_first} AND {swap_last}, {with_swaps(1, 1)}, NULL)))[0])[0]"""
+    edits = f"transform(array(levenshtein({a}, {b}, 4)), plain -> if(plain > 1, {best}, plain))[0]"
+    return F.expr(f"get(array(0, 1, 2), {edits})")

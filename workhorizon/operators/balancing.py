@@ -1,6 +1,6 @@
 """Iterative proportional fitting of a sparse table to its row and column targets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
@@ -15,12 +15,17 @@ def fit_margins(cells: DataFrame, value: str, first: str, second: str, cycles: i
     each step only derives one side's factors from the other's.
     """
     cells = materialize(cells)
-    scaled = cells.withColumn("factor", F.lit(1.0))
-    factors = {}
-    for key in (first, second) * cycles:
-        needed = F.max(f"{key}_target") / F.sum(F.col(value) * F.col("factor"))
-        factors[key] = scaled.groupBy(key).agg(needed.alias("factor"))
-        scaled = join_derived(cells, factors[key], [key], "inner")
-    both = join_derived(scaled, factors[first].toDF(first, "first_factor"), [first], "inner")
-    balanced = F.col(value) * F.col("first_factor") * F.col("factor")
-    return both.withColumn("balanced", balanced).drop("factor", "first_factor")
+
+    def factors(key: str, other_factor: Column, rows: DataFrame) -> DataFrame:
+        needed = F.max(f"{key}_target") / F.sum(F.col(value) * other_factor)
+        return rows.groupBy(key).agg(needed.alias(f"{key}_factor"))
+
+    first_factor, second_factor = F.col(f"{first}_factor"), F.col(f"{second}_factor")
+    by_second = cells.withColumn(f"{second}_factor", F.lit(1.0))
+    for cycle in range(1, cycles + 1):
+        # Storing one side's factors keeps the plan one cycle deep.
+        by_first = cells.join(materialize(factors(first, second_factor, by_second)), first)
+        rows = by_first if cycle == cycles else cells
+        by_second = join_derived(rows, factors(second, first_factor, by_first), [second], "inner")
+    balanced = F.col(value) * first_factor * second_factor
+    return by_second.select(*cells.columns, balanced.alias("balanced"))

@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize
+from workhorizon.execution import materialize, spread
 
-# A bucket is crowded when both sides have more members than this. Any other bucket gives at most
-# this many pairs per member.
+# A bucket is crowded when both sides have more members than about this. Any other bucket gives
+# no more pairs per member.
 CROWD = 64
+# Crowds are spotted among one in this many texts. That only decides how a bucket is paired.
+CENSUS_STEP = 16
 
 
 def distinct_texts(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -30,25 +32,29 @@ def distinct_texts(left: DataFrame, right: DataFrame, scope: Sequence[str] = ())
 
 def candidate_pairs(
     texts: DataFrame,
-    members: DataFrame,
+    file: Callable[[DataFrame], DataFrame],
     split: Callable[[DataFrame], DataFrame],
+    carried: Sequence[str] = ("text",),
     scope: Sequence[str] = (),
     crowd: int = CROWD,
 ) -> DataFrame:
-    """Each ``left_text`` and ``right_text`` that share a bucket, once.
+    """Each left and right text that share a bucket, once, as ``left_`` and ``right_`` columns.
 
-    ``members`` lists the ``bucket`` numbers of the rows of :func:`distinct_texts`. A crowded
-    bucket is not paired as it is. Its members go through ``split``, which gives each some finer
-    ``token`` rows such that every true match shares a token; only those who do are paired.
+    ``file`` gives rows of :func:`distinct_texts` one row per ``bucket``. A crowded bucket is not
+    paired as it is: its members go through ``split``, which gives each some finer ``token`` rows
+    such that every true match shares a token, and only those who do are paired.
     """
-    crowded = materialize(
-        members.groupBy("bucket")
-        .agg(F.least(F.count_if("is_left"), F.count_if("is_right")).alias("smaller_side"))
-        .where(F.col("smaller_side") > crowd)
+    step = CENSUS_STEP if crowd >= CENSUS_STEP else 1
+    crowded = (
+        file(texts.where(f"id % {step} = 0"))
+        .groupBy("bucket")
+        .agg(F.expr("least(count_if(is_left), count_if(is_right)) AS smaller_side"))
+        .where(f"smaller_side > {crowd // step}")
         .select("bucket")
     )
+    members = file(spread(texts, "id"))
     if not crowded.isEmpty():
-        columns = ["id", "is_left", "is_right"]
+        crowded, columns = materialize(crowded), ["id", "is_left", "is_right"]
         finer = split(members.join(crowded, "bucket", "left_semi"))
         members = materialize(
             members.join(crowded, "bucket", "left_anti")
@@ -56,17 +62,15 @@ def candidate_pairs(
             .union(finer.select(F.xxhash64("bucket", "token"), *columns))
         )
 
-    def side(rows: DataFrame, name: str, *shared: str, own: Sequence[str]) -> DataFrame:
-        renamed = (F.col(column).alias(f"{name}_{column}") for column in own)
-        return rows.where(f"is_{name}").select(*shared, *renamed)
+    def side(rows: DataFrame, name: str, shared: Sequence[str], own: Sequence[str]) -> DataFrame:
+        return rows.where(f"is_{name}").selectExpr(*shared, *(f"{c} AS {name}_{c}" for c in own))
 
     # The hint keeps Spark from broadcasting a side whose size it judges by the texts alone.
-    left, right = (side(members, name, "bucket", own=["id"]) for name in ("left", "right"))
+    left, right = (side(members, name, ["bucket"], ["id"]) for name in ("left", "right"))
     return (
         left.join(right.hint("merge"), "bucket")
-        .select("left_id", "right_id")
+        .drop("bucket")
         .distinct()
-        .join(side(texts, "left", *scope, own=["id", "text"]), "left_id")
-        .join(side(texts, "right", *scope, own=["id", "text"]), [*scope, "right_id"])
-        .select(*scope, "left_text", "right_text")
+        .join(side(texts, "left", scope, ["id", *carried]), "left_id")
+        .join(side(texts, "right", scope, ["id", *carried]), [*scope, "right_id"])
     )

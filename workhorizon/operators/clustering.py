@@ -51,25 +51,36 @@ def k_means(table: DataFrame, vector: str, width: int, count: int) -> DataFrame:
     """
     table = materialize(table)
     axes = [f"{vector}[{index}]" for index in range(width)]
-    rule = means = _starting_centres(table, vector, axes, count)
+    # Rows go to the nearest point of ``rule``; ``means`` are the means of the resulting clusters.
+    start = _starting_centres(table, vector, axes, count)
+    rule, means, _ = _lloyd_pass(table, axes, start, start)
     while True:
-        moves = table.groupBy(_nearest(axes, rule).alias("old"), _nearest(axes, means).alias("new"))
-        sums = moves.agg(F.count("*"), *(F.expr(f"sum({axis})") for axis in axes)).collect()
-        if not sums:
+        next_rule, next_means, moved = _lloyd_pass(table, axes, rule, means)
+        if moved <= SETTLED_SHARE:
             break
-        old, new, sizes = np.array(sums)[:, :3].T
-        if means is not rule and sizes[old != new].sum() <= SETTLED_SHARE * sizes.sum():
-            break
-        used = np.unique(new).astype(int)
-        totals = np.array([np.array(sums)[new == cluster].sum(axis=0) for cluster in used])
-        rule, means = means[used], totals[:, 3:] / totals[:, 2:3]
-    cluster = F.col("cluster")
-    return table.withColumn("cluster", _nearest(axes, rule)).withColumns(
-        {
-            "centre": F.lit(means.tolist())[cluster],
-            "distance": F.sqrt(_squared_distances(axes, means)[cluster]),
-        }
+        rule, means = next_rule, next_means
+    squares = F.zip_with(vector, "centre", lambda a, b: (a - b) * (a - b))
+    return (
+        table.withColumn("cluster", _nearest(axes, rule))
+        .withColumn("centre", F.lit(means.tolist())[F.col("cluster")])
+        .withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
+    )
+
+
+def _lloyd_pass(
+    table: DataFrame, axes: list[str], before: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The centres that attract rows, those rows' means, and the share that changed cluster."""
+    clusters = (
+        table.withColumns({"old": _nearest(axes, before), "new": _nearest(axes, centres)})
+        .groupBy("new")
+        .agg(*map(F.expr, ["count(*)", "count_if(old <> new)", *(f"avg({a})" for a in axes)]))
+        .collect()
     )
+    if not clusters:
+        return centres, centres, 0.0
+    found = np.array(sorted(clusters))
+    return centres[found[:, 0].astype(int)], found[:, 3:], found[:, 2].sum() / found[:, 1].sum()
 
 
 def _starting_centres(table: DataFrame, vector: str, axes: list[str], count: int) -> np.ndarray:
@@ -82,7 +93,7 @@ def _starting_centres(table: DataFrame, vector: str, axes: list[str], count: int
     ).first()
     if not variance:
         return np.nan_to_num(np.array([mean], float))
-    remoteness = _squared_distances(axes, np.array([mean]))[0] / variance
+    remoteness = F.expr(_squared_distance(axes, mean)) / variance
     chance = F.least(F.lit(1.0), SAMPLE_SIZE * (1 + remoteness) / (2 * rows))
     sample = (
         table.select(vector, chance.alias("chance"), F.xxhash64(*table.columns).alias("draw"))
@@ -96,14 +107,13 @@ def _starting_centres(table: DataFrame, vector: str, axes: list[str], count: int
     return min(tries, key=lambda centres: weights @ centre_scores(points, centres).min(axis=1))
 
 
-def _squared_distances(axes: list[str], centres: np.ndarray) -> Column:
-    distances = (
-        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centre))
-        for centre in centres.tolist()
-    )
-    return F.expr(f"array({', '.join(distances)})")
+def _squared_distance(axes: list[str], centre: list[float]) -> str:
+    return " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centre))
 
 
 def _nearest(axes: list[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(axes, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    options = (
+        f"struct({_squared_distance(axes, centre)} AS gap, {index} AS cluster)"
+        for index, centre in enumerate(centres.tolist())
+    )
+    return F.expr(f"array_min(array({', '.join(options)})).cluster")

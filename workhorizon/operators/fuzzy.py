@@ -8,11 +8,12 @@ characters from the windows' own text. Neither step can miss a match.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, spread
+from workhorizon.execution import materialize
 from workhorizon.functions.distance import alignment_distance
 from workhorizon.operators.blocking import CROWD, candidate_pairs, distinct_texts
 from workhorizon.operators.joins import unused_entries
@@ -39,16 +40,16 @@ def close_pairs(
         right.select(*scope, F.col(right_key).alias("text")),
         scope,
     )
-    members = _masked(spread(texts, "id"), scope)
+    return close_texts(texts, scope, crowd).toDF(*scope, left_key, right_key, "distance")
+
+
+def close_texts(texts: DataFrame, scope: Sequence[str] = (), crowd: int = CROWD) -> DataFrame:
+    """The same for a table from :func:`distinct_texts`, as ``left_text`` and ``right_text``."""
+    distance = alignment_distance("left_text", "right_text").alias("distance")
     return (
-        candidate_pairs(texts, members, _with_deletions, scope, crowd)
-        .select(
-            *scope,
-            F.col("left_text").alias(left_key),
-            F.col("right_text").alias(right_key),
-            alignment_distance("left_text", "right_text").alias("distance"),
-        )
-        .where(F.col("distance").isNotNull())
+        candidate_pairs(texts, partial(_masked, scope), _with_deletions, scope=scope, crowd=crowd)
+        .select(*scope, "left_text", "right_text", distance)
+        .where("distance IS NOT NULL")
     )
 
 
@@ -60,7 +61,7 @@ def fuzzy_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return joined.select(*left.columns, *right.columns, "distance")
 
 
-def _masked(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _masked(scope: Sequence[str], texts: DataFrame) -> DataFrame:
     """One row per name and pair of windows: the ``bucket`` of the rest, and the ``masked`` text.
 
     Windows are laid over the length that two names have in common. Either window may hold one

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import is_small, materialize
-from workhorizon.functions.columns import as_column, quoted
+from workhorizon.functions.columns import as_column, quoted, row_digest
 
 ROWS_PER_SLICE = 4096
 MAX_SLICES = 1024
@@ -77,30 +77,24 @@ def _join_in_slices(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int
 ) -> DataFrame:
     sides = {
-        side: rows.withColumn("_digest", _digest(keys))
+        side: rows.withColumn("_digest", row_digest(*keys))
         for side, rows in (("left", left), ("right", right))
     }
     hot = F.broadcast(materialize(_hot_keys(sides["left"], sides["right"], rows_per_slice)))
     joined = join_on(
         _sliced(sides["left"], hot, "left", "right"),
         _sliced(sides["right"], hot, "right", "left"),
-        [*keys, "_left_slice", "_right_slice"],
+        ["_digest", "_left_slice", "_right_slice", *keys],
         "full",
     )
     # A row that met an empty slice has its partners in the other slices.
     matched = F.col("in_left").isNotNull() & F.col("in_right").isNotNull()
     has_partners = F.coalesce("_left_has_partners", "_right_has_partners", F.lit(False))
     return joined.where(matched | ~has_partners).drop(
-        "_left_slice", "_right_slice", "_left_has_partners", "_right_has_partners"
+        "_digest", "_left_slice", "_right_slice", "_left_has_partners", "_right_has_partners"
     )
 
 
-def _digest(names: Sequence[str]) -> Column:
-    """A hash that also tells which columns are null; ``xxhash64`` alone skips them."""
-    columns = [as_column(name) for name in names]
-    return F.xxhash64(*columns, *(column.isNull() for column in columns))
-
-
 def _hot_keys(left: DataFrame, right: DataFrame, rows_per_slice: int) -> DataFrame:
     digests = left.select("_digest", F.lit(True).alias("is_left")).union(
         right.select("_digest", F.lit(False))
@@ -128,15 +122,14 @@ def _hot_keys(left: DataFrame, right: DataFrame, rows_per_slice: int) -> DataFra
 
 def _sliced(rows: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
     """Deal a hot key's rows over its own slices, and repeat them for the other side's."""
-    names = [name for name in rows.columns if name != "_digest"]
     own_slices, other_slices = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
     # Sorting first makes a retried task deal its rows exactly as the lost attempt did.
     return (
         rows.join(hot, "_digest", "left")
-        .sortWithinPartitions(F.when(own_slices > 1, _digest(names)))
+        .sortWithinPartitions(F.when(own_slices > 1, row_digest(*rows.columns)))
         .withColumn(f"_{own}_slice", F.pmod(F.hash(F.monotonically_increasing_id()), own_slices))
         .select(
-            *map(quoted, names),
+            *map(quoted, rows.columns),
             f"_{own}_slice",
             F.col("_has_partners").alias(f"_{own}_has_partners"),
             F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_slice"),

@@ -4,7 +4,9 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from workhorizon.functions.aggregates import varies
 from workhorizon.functions.columns import quoted
 
 
@@ -22,15 +24,12 @@ def drop_constant(
 
     Null counts as a value: a column of nulls is constant, and one value among nulls is not.
     """
-    findings = table.selectExpr(
-        *(
-            f"struct(count({c}) = 0 OR (count({c}) = count(*) AND min({c}) = max({c})),"
-            f" count(*) - count({c}))"
-            for c in map(quoted, table.columns)
-        )
+    findings = table.agg(
+        F.array(*(~varies(name) for name in table.columns)),
+        F.array(*(F.expr(f"count_if({quoted(name)} IS NULL)") for name in table.columns)),
     ).first()
     profiles = [
         ColumnProfile(name, constant, nulls, kept=not constant or name in keep)
-        for name, (constant, nulls) in zip(table.columns, findings)
+        for name, constant, nulls in zip(table.columns, *findings)
     ]
     return table.select(*(quoted(p.column_name) for p in profiles if p.kept)), profiles

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workhorizon.execution import is_small, materialize
+from workhorizon.execution import is_small, materialize, shuffle_partitions
 from workhorizon.functions.aggregates import nan_to_null
 from workhorizon.functions.columns import as_column
 from workhorizon.operators.joins import join_derived
@@ -63,9 +63,11 @@ def _number_by_ranges(
     input partition is the last sort key: it splits a run of ties, and is the same on a retry.
     """
     sorting = [*keys, *sort_keys(table, order)]
+    # Ties compress so well that Spark would merge their ranges again, unless the count is fixed.
+    count = [] if is_small(table) else [shuffle_partitions(table.sparkSession)]
     ranges = materialize(
         table.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*sorting, "_range")
+        .repartitionByRange(*count, *sorting, "_range")
         .sortWithinPartitions(*sorting)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )

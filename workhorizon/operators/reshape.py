@@ -43,6 +43,12 @@ def per_year(years: Mapping[int, str], figure: Callable[[Column], Column] | None
     return F.array(*(map(figure, cells) if figure else cells))
 
 
+def elementwise(aggregate: str, name: str, size: int) -> Column:
+    """A SQL aggregate such as ``sum``, taken over each element of an array column separately."""
+    parts = ", ".join(f"{aggregate}({quoted(name)}[{index}])" for index in range(size))
+    return F.expr(f"array({parts})").alias(name)
+
+
 def explode_years(table: DataFrame, years: Iterable[int], *measures: str) -> DataFrame:
     """One row per year, in which each :func:`per_year` array gives way to that year's element.
 
@@ -68,24 +74,24 @@ def unpivot_labelled(
     return table.unpivot(others, measures, name, value)
 
 
-def pivot_once(
-    table: DataFrame, keys: Sequence[str], labels: Mapping[str, str], name: str, value: Column
+def pivot_years(
+    sheet: DataFrame, keys: Sequence[str], labels: Mapping[str, str], name: str
 ) -> DataFrame:
-    """One row per key with one column per label; rows with other labels are left out.
+    """One row per key, with a :func:`per_year` array for each label of the column ``name``.
 
-    A key that has some label twice gets ``conflict``, rather than passing off one of the
-    rival values as the only one.
+    Rows with other labels are left out. A key that has some label twice gets ``conflict``, rather
+    than passing off one of the rival rows as the only one.
     """
-    chosen = {column: F.col(name) == label for column, label in labels.items()}
-    most_rows = F.array_max(F.array(*map(F.count_if, chosen.values())))
-    return (
-        table.where(F.col(name).isin(*labels.values()))
-        .groupBy(*keys)
-        .agg(
-            *(F.max(F.when(row, value)).alias(column) for column, row in chosen.items()),
-            (most_rows > 1).alias("conflict"),
-        )
+    years = year_columns(sheet).values()
+    sheet = sheet.withColumn("_place", F.array_position(F.lit(list(labels.values())), F.col(name)))
+    places = range(1, len(labels) + 1)
+    arrays = (
+        f"array({', '.join(f'max(if(_place = {n}, {quoted(year)}, NULL))' for year in years)})"
+        for n in places
     )
+    conflict = " OR ".join(f"count_if(_place = {n}) > 1" for n in places)
+    pivoted = sheet.where(F.col(name).isin(*labels.values())).groupBy(*keys)
+    return pivoted.agg(*map(F.expr, [*arrays, conflict])).toDF(*keys, *labels, "conflict")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

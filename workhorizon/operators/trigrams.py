@@ -6,7 +6,7 @@ A pair of Jaccard similarity s becomes a candidate with probability 1 - (1 - s^7
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, spread
@@ -24,43 +24,32 @@ def similar_pairs(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     Case does not count, and ``&`` reads as ``and``. Texts too short for a trigram match nothing.
     """
-    hashes = F.transform("text_trigrams", lambda trigram: F.xxhash64(trigram))
+    folded = spell_ampersands(F.lower("text"))
+    # Consume one code point at a time, and look ahead for the run of three that starts there.
+    runs = F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1)
     signed = materialize(
-        _with_trigrams(spread(texts, "id").where(F.length(_folded("text")) >= 3), "text")
-        .withColumn("buckets", F.arrow_udf(_band_buckets, "array<bigint>")(hashes))
-        .drop("text_trigrams")
+        spread(texts.where(F.length(folded) >= 3), "id")
+        .withColumn("trigrams", F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
+        .withColumn("buckets", F.arrow_udf(_band_buckets, "array<bigint>")("trigrams"))
     )
-    members = signed.select("id", "is_left", "is_right", F.explode("buckets").alias("bucket"))
+
+    def by_band(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "is_left", "is_right", F.explode("buckets").alias("bucket"))
 
     def by_rare_trigrams(crowded: DataFrame) -> DataFrame:
         involved = signed.join(crowded.select("id").distinct(), "id", "left_semi")
         return crowded.join(_rarest_trigrams(involved), "id")
 
-    pairs = candidate_pairs(signed, members, by_rare_trigrams, crowd=crowd)
-    sets = ("left_text_trigrams", "right_text_trigrams")
-    similarity = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
-    return (
-        _with_trigrams(_with_trigrams(pairs, "left_text"), "right_text")
-        .select("left_text", "right_text", similarity.alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-    )
-
-
-def _folded(text: str) -> Column:
-    return spell_ampersands(F.lower(text))
-
-
-def _with_trigrams(rows: DataFrame, text: str) -> DataFrame:
-    # Consume one code point at a time, and look ahead for the run of three that starts there.
-    runs = F.regexp_extract_all(_folded(text), F.lit("(?s)(?=(...))."), 1)
-    return rows.withColumn(f"{text}_trigrams", F.array_distinct(runs))
+    pairs = candidate_pairs(signed, by_band, by_rare_trigrams, ["text", "trigrams"], crowd=crowd)
+    shared = F.size(F.array_intersect("left_trigrams", "right_trigrams"))
+    similarity = shared / (F.size("left_trigrams") + F.size("right_trigrams") - shared)
+    measured = pairs.select("left_text", "right_text", similarity.alias("similarity"))
+    return measured.where(F.col("similarity") >= MIN_SIMILARITY)
 
 
 def _rarest_trigrams(texts: DataFrame) -> DataFrame:
     """As many of each text's rarest trigrams as make sure that a similar text shares one."""
-    tokens = _with_trigrams(texts, "text").select(
-        "id", F.size("text_trigrams").alias("size"), F.explode("text_trigrams").alias("token")
-    )
+    tokens = texts.selectExpr("id", "size(trigrams) AS size", "explode(trigrams) AS token")
     place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "token"))
     return (
         with_totals(tokens, ["token"], uses=F.count("*"))

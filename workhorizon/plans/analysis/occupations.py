@@ -8,7 +8,13 @@ from workhorizon.functions.aggregates import is_positive, sum_strict
 from workhorizon.functions.growth import compound_growth
 from workhorizon.operators.joins import join_derived, join_on
 from workhorizon.operators.ranking import top_with_ties
-from workhorizon.operators.reshape import explode_years, per_year, union_all, year_columns
+from workhorizon.operators.reshape import (
+    elementwise,
+    explode_years,
+    per_year,
+    union_all,
+    year_columns,
+)
 from workhorizon.plans.forecast import measures
 from workhorizon.plans.forecast.facts import CODE_LISTS, classify_occupations, open_occupations
 from workhorizon.plans.forecast.inputs import (
@@ -109,10 +115,7 @@ def replacement_rate_model(
             employment.select("noc", "area", per_year(year_before).alias("x")),
         ]
     )
-    means = (
-        F.expr(f"array({', '.join(f'avg({side}[{i}])' for i in range(len(years)))}) AS {side}")
-        for side in "xy"
-    )
+    means = (elementwise("avg", side, len(years)) for side in "xy")
     local = rows.where(F.col("noc").isNotNull() & (F.col("area") != total_area))
     series = classify_occupations(local.groupBy("noc", "area").agg(*means), forecast)
     return (

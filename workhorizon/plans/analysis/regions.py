@@ -10,7 +10,7 @@ from workhorizon.operators.balancing import fit_margins
 from workhorizon.operators.joins import join_derived, with_totals
 from workhorizon.operators.neighbours import nearest_neighbours
 from workhorizon.operators.reshape import union_all
-from workhorizon.plans.forecast.facts import CODE_LISTS, build_facts
+from workhorizon.plans.forecast.facts import CODE_LISTS, build_facts, code_list
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast, read_input
 
 EFFECT_NOISE = 1e-6
@@ -129,19 +129,23 @@ def similar_areas(
     """For each local area, the others whose mix of broad groups and tiers is most alike."""
     forecast = Forecast.read(spark, folder, ["employment_occupation", *CODE_LISTS])
     local = build_facts(forecast)["employment_occupation"].where(F.col("area") != total_area)
-    group = F.struct("broad", "teer")
+    # The two code lists fix the length of a profile; a label pair's places in them give its slot.
+    broads, teers = (
+        sorted({row[level] for row in code_list(forecast, level).collect()})
+        for level in ("broad", "teer")
+    )
+    broad, teer = (
+        F.array_position(F.lit(labels), F.col(level)) - 1
+        for level, labels in (("broad", broads), ("teer", teers))
+    )
+    slots = list(range(max(len(broads) * len(teers), 1)))
     mixes = (
-        _workers(local, "area", "broad", "teer")
+        _staffed(local, "broad", "teer")
+        .withColumn("slot", broad * len(teers) + teer)
         .groupBy("area")
-        .agg(F.map_from_entries(F.collect_list(F.struct(group, "employment"))).alias("mix"))
-    )
-    labels = {
-        f"{level}s": forecast[f"noc_{level}"].agg(F.array_sort(F.collect_set(level))).scalar()
-        for level in ("broad", "teer")
-    }
-    profile = F.expr(
-        "flatten(transform(broads, broad -> transform(teers, teer ->"
-        " coalesce(try_element_at(mix, struct(broad, teer)), 0D))))"
+        .pivot("slot", slots)
+        .sum("base_value")
     )
-    profiles = mixes.withColumns(labels).select("area", profile.alias("profile"))
+    profile = ", ".join(f"coalesce(`{slot}`, 0D)" for slot in slots)
+    profiles = mixes.selectExpr("area", f"array({profile}) AS profile")
     return nearest_neighbours(profiles, "area", "profile", count)

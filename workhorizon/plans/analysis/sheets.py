@@ -9,7 +9,13 @@ from workhorizon.functions.aggregates import sum_skip_missing
 from workhorizon.functions.text import snake_case_name
 from workhorizon.operators.joins import join_derived, join_on_shared_columns
 from workhorizon.operators.profile import drop_constant
-from workhorizon.operators.reshape import explode_years, per_year, pivot_once, year_columns
+from workhorizon.operators.reshape import (
+    elementwise,
+    explode_years,
+    per_year,
+    pivot_years,
+    year_columns,
+)
 from workhorizon.plans.forecast.facts import CODE_LISTS, build_facts, measured_rows
 from workhorizon.plans.forecast.inputs import (
     INDUSTRY_SERIES,
@@ -25,20 +31,22 @@ from workhorizon.sources.tables import read_table
 
 
 def drop_constant_columns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Save each sheet without the columns that never vary, and report on every column.
+    """Drop the columns of each sheet that never vary, and report on every column.
 
-    Keys and years stay even when constant, so that a forecast of one area still works.
+    Keys and years stay even when constant, so that a forecast of one area still works. Each sheet
+    is delivered as the view ``<name>_trimmed``, which copies nothing, and saved if ``output`` asks.
     """
-    saved = TableFolder(spark, output)
 
     def trim(name: str) -> list[dict]:
         sheet = read_table(spark, folder, name)
         trimmed, profiles = drop_constant(sheet, [*SHEETS[name], *year_columns(sheet).values()])
-        saved.replace(name, trimmed)
+        trimmed.createOrReplaceTempView(f"{name}_trimmed")
         return [{"table_name": name, **profile._asdict()} for profile in profiles]
 
-    with saved.transaction():
-        reports = run_each(trim, SHEETS).values()
+    reports = run_each(trim, SHEETS).values()
+    if output:
+        with TableFolder(spark, output).transaction() as saved:
+            run_each(lambda name: saved.replace(name, spark.table(f"{name}_trimmed")), SHEETS)
     return spark.createDataFrame(pa.Table.from_pylist([row for rows in reports for row in rows]))
 
 
@@ -52,9 +60,7 @@ def pivot_measures(spark: SparkSession, folder: str, output: str | None = None)
     columns = {snake_case_name(variable): variable for variable in MEASURES.values()}
     saved = TableFolder(spark, output)
     with scratch_scope(spark), saved.transaction():
-        series = saved.replace(
-            "series", pivot_once(sheet, INDUSTRY_SERIES, columns, "variable", per_year(years))
-        )
+        series = saved.replace("series", pivot_years(sheet, INDUSTRY_SERIES, columns, "variable"))
         conflicts = series.where("conflict").select(*INDUSTRY_SERIES)
         saved.replace("conflicting_rows", join_derived(sheet, conflicts, INDUSTRY_SERIES, "semi"))
     return explode_years(series.where(~F.col("conflict")).drop("conflict"), years, *columns)
@@ -87,18 +93,15 @@ def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     years = year_columns(fact)
     finest = fact.groupBy("area", "broad", "teer").agg(
         per_year(years, sum_skip_missing).alias("employment"),
-        per_year(years, lambda cell: F.count("*") - F.count(cell)).alias("blank_cells"),
+        per_year(years, lambda cell: F.count_if(cell.isNull())).alias("blank_cells"),
     )
     # In the order of Spark's grouping ids.
     levels = {"two_digit": ["broad", "teer"], "broad": ["broad"], "teer": ["teer"], "area": []}
-    sets = [["area", "year", *labels] for labels in levels.values()]
-    return (
-        explode_years(finest, years, "employment", "blank_cells")
-        .groupingSets(sets, "area", "year", "broad", "teer")
-        .agg(
-            F.lit(list(levels))[F.grouping_id().cast("int")].alias("level"),
-            F.sum("employment").alias("employment"),
-            F.sum("blank_cells").alias("blank_cells"),
-        )
-        .select("level", "area", "broad", "teer", "year", "employment", "blank_cells")
+    sets = [["area", *labels] for labels in levels.values()]
+    sums = finest.groupingSets(sets, "area", "broad", "teer").agg(
+        F.lit(list(levels))[F.grouping_id().cast("int")].alias("level"),
+        *(elementwise("sum", name, len(years)) for name in ("employment", "blank_cells")),
+    )
+    return explode_years(sums, years, "employment", "blank_cells").select(
+        "level", "area", "broad", "teer", "year", "employment", "blank_cells"
     )

@@ -32,14 +32,13 @@ from workhorizon.sources.folder import TableFolder
 
 
 def publish_pages(
-    saved: TableFolder, published: TableFolder, default_area: str = TOTAL_AREA
+    results: Mapping[str, DataFrame], published: TableFolder, default_area: str = TOTAL_AREA
 ) -> TableFolder:
     """Replace the published dashboard with one made from the saved results, and nothing else.
 
     It holds a ``<name>_page`` table per page, sorted so that a read by link key skips most of it,
     ``filter_options`` with the choices of the five filters, and ``filter_defaults``.
     """
-    results = saved_results(saved)
     builders = {f"{page.name}_page": partial(chart_rows, page, results) for page in PAGES}
     builders["filter_options"] = partial(_filter_options, results)
     builders["filter_defaults"] = partial(_filter_defaults, results, default_area)
@@ -121,5 +120,5 @@ def build_dashboard_pages(
     published = TableFolder(spark, output)
     with scratch_scope(spark):
         saved = save_results(Forecast.read(spark, folder), TableFolder(spark))
-        publish_pages(saved, published, default_area)
+        publish_pages(saved_results(saved), published, default_area)
     return union_all(read_page(published, page) for page in PAGES)

@@ -5,12 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workhorizon.execution import materialize, run_each
 from workhorizon.functions.aggregates import sum_finite
-from workhorizon.operators.joins import join_derived
-from workhorizon.operators.linked import answer_open_selections, composite_key, keys_by_choice
+from workhorizon.operators.fuzzy import close_pairs
+from workhorizon.operators.linked import (
+    answer_open_selections,
+    composite_key,
+    is_complete,
+    keys_by_choice,
+)
 from workhorizon.operators.ranking import number_rows
 from workhorizon.operators.reshape import union_all
-from workhorizon.plans.dashboard.pages import DEFAULT_CODES, OCCUPATION_PAGE, PAGES, default_label
+from workhorizon.plans.dashboard.pages import (
+    DEFAULT_CODES,
+    OCCUPATION_PAGE,
+    PAGES,
+    Page,
+    default_label,
+)
 from workhorizon.plans.forecast.facts import CODE_LISTS, classify_occupations, open_occupations
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
 from workhorizon.plans.forecast.preprocess import stack_values
@@ -39,6 +51,22 @@ def numbered_choices(choice_keys: DataFrame, control: Sequence[str] = ("control"
     )
 
 
+def _panel_totals(page: Page, results: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per link key that the page's source has, with each panel's ``rows`` and ``total``."""
+    key = page.link.key
+    totals = F.struct(F.count("*").alias("rows"), sum_finite("value").alias("total"))
+    return (
+        stack_values({result.name: results[result.name] for result in page.results}, *key)
+        .where(is_complete(key))
+        .groupBy(*key, "dataset")
+        .agg(totals.alias("totals"))
+        .groupBy(*key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("dataset", "totals"))).alias("panels"))
+        .where(F.map_contains_key("panels", page.source))
+        .select(F.lit(page.name).alias("page"), composite_key(key).alias("link_key"), "panels")
+    )
+
+
 def answer_selections(
     selections: DataFrame, results: Mapping[str, DataFrame], defaults: Mapping[str, str | None]
 ) -> DataFrame:
@@ -47,24 +75,7 @@ def answer_selections(
     Panels are summed up once per link key, so the work per selection is a single lookup, however
     often a choice is repeated and however many rows it shows.
     """
-    rows = union_all(
-        stack_values({r.name: results[r.name] for r in page.results}, *page.link.key).select(
-            F.lit(page.name).alias("page"),
-            composite_key(page.link.key).alias("link_key"),
-            "dataset",
-            "value",
-        )
-        for page in PAGES
-    )
-    totals = F.struct(F.count("*").alias("rows"), sum_finite("value").alias("total"))
-    answers = (
-        rows.groupBy("page", "link_key", "dataset")
-        .agg(totals.alias("totals"))
-        .groupBy("page", "link_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dataset", "totals"))).alias("panels"))
-        .where(F.col("link_key").isNotNull())
-        .where(F.arrays_overlap(F.map_keys("panels"), F.lit([page.source for page in PAGES])))
-    )
+    by_page = run_each(lambda page: materialize(_panel_totals(page, results)), PAGES)
     on_page = {page: F.col("page") == page.name for page in PAGES}
     link_key = F.coalesce(*(F.when(on, composite_key(p.link.key)) for p, on in on_page.items()))
     datasets = F.coalesce(
@@ -77,7 +88,7 @@ def answer_selections(
     )
     panel = F.try_element_at("panels", "dataset")
     return (
-        join_derived(chosen, answers, ["page", "link_key"])
+        chosen.join(union_all(by_page.values()), ["page", "link_key"], "left")
         .withColumn("dataset", F.explode(datasets))
         .select(
             "selection_id",
@@ -122,3 +133,30 @@ def intersect_selections(spark: SparkSession, folder: str) -> DataFrame:
         series_count=F.sum("occupations"),
     )
     return answered.select("selection_id", "key_count", "series_count").fillna(0)
+
+
+def unoffered_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels in stored drill-down selections that no filter offers, and so show nothing.
+
+    Each comes with how often it was chosen, and the closest offered label within two edits, if any.
+    """
+    key = DRILLDOWN_LINK.key
+    source = drilldown_source(Forecast.read(spark, folder, ["demand_occupation", *CODE_LISTS]))
+    selections = read_selections(spark, folder).where(F.col("page") == OCCUPATION_PAGE.name)
+    chosen = selections.unpivot("selection_id", list(key), "control", "choice").dropna()
+    labels = materialize(
+        union_all([chosen, keys_by_choice(source, key, key)])
+        .groupBy("control", "choice")
+        .agg(
+            F.count("selection_id").alias("selection_count"),
+            F.bool_or(F.col("selection_id").isNull()).alias("offered"),
+        )
+    )
+    unoffered = labels.where(~F.col("offered")).drop("offered")
+    offered = labels.where("offered").withColumnRenamed("choice", "suggestion")
+    closest = (
+        close_pairs(unoffered, offered, "choice", "suggestion", scope=["control"])
+        .groupBy("control", "choice")
+        .agg(F.min(F.struct("distance", "suggestion"))["suggestion"].alias("suggestion"))
+    )
+    return unoffered.join(closest, ["control", "choice"], "left")

@@ -132,3 +132,19 @@ SELECT noc, description, area,
     {_measure_caption("description", _count("first"))} AS employment_caption,
     {_measure_caption("description", _percent("growth"))} AS growth_caption
 FROM (SELECT *, {ten_year_growth("first", "last")} AS growth FROM {OCCUPATION_END_POINTS})"""
+
+UNOFFERED_CHOICES = f"""
+WITH offered AS MATERIALIZED ({FILTER_OPTIONS}),
+unoffered AS MATERIALIZED (
+    SELECT control, choice, count(*) AS selection_count
+    FROM (SELECT unnest(['area', 'broad', 'teer']) AS control,
+            unnest([geographic_area, broad, teer]) AS choice
+        FROM page_selections WHERE page = 'occupation')
+    ANTI JOIN offered USING (control, choice)
+    WHERE choice IS NOT NULL GROUP BY ALL)
+SELECT control, choice, selection_count, first(b ORDER BY distance, b) AS suggestion
+FROM unoffered
+LEFT JOIN (SELECT control, a AS choice, b, distance
+    FROM {within_two_edits("SELECT choice FROM unoffered", "SELECT choice FROM offered")}
+    JOIN offered ON offered.choice = b) USING (control, choice)
+GROUP BY ALL"""

@@ -10,8 +10,12 @@ from workhorizon.plans.forecast.inputs import Forecast
 from workhorizon.plans.forecast.preprocess import save_results, saved_results
 from workhorizon.plans.forecast.results import RESULTS
 from workhorizon.sources.folder import TableFolder
-from workhorizon.sources.workbook_sink import DATA_ROWS_PER_TAB, Tab, write_workbooks
-from workhorizon.sources.workbooks import read_blocks
+from workhorizon.sources.workbook_sink import (
+    DATA_ROWS_PER_TAB,
+    Tab,
+    measure_written,
+    write_workbooks,
+)
 
 
 def result_tabs(results: Mapping[str, DataFrame]) -> list[Tab]:
@@ -40,24 +44,11 @@ def workbook_folder(exported: TableFolder) -> str:
 
 def read_back(exported: TableFolder) -> DataFrame:
     """Open every exported file again, and count and total each area's tabs."""
-    files = (
-        exported.spark.read.format("binaryFile")
-        .load(workbook_folder(exported))
-        .select("_metadata.file_name", "content")
-    )
-    blocks = read_blocks(files, header_row=1, tabs=None).withColumn(
-        "place", F.array_position("headers", "value").cast("int") - 1
-    )
-    total = F.aggregate(
-        "rows", F.lit(0.0), lambda so_far, row: so_far + F.zeroifnull(F.get(row.numbers, "place"))
-    )
-    damage = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
-    size = F.when(F.col("problem").isNull(), F.size("rows")).otherwise(damage)
     return (
-        blocks.select("file_name", "tab", "tab_number", size.alias("size"), total.alias("total"))
-        .join(exported.read("workbooks"), "file_name", "left")
+        measure_written(exported.spark, workbook_folder(exported), "value")
+        .join(exported.read("workbooks"), "file_name")
         .groupBy("area", F.col("tab").alias("sheet"), F.col("tab_number").alias("sheet_number"))
-        .agg(F.sum("size").alias("row_count"), F.sum("total").alias("value_sum"))
+        .agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("value_sum"))
     )
 
 

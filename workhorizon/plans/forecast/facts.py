@@ -69,13 +69,17 @@ def by_component(demand: DataFrame) -> DataFrame:
     return unpivot_labelled(demand, COMPONENTS, "component")
 
 
+def code_list(forecast: Forecast, level: str) -> DataFrame:
+    """The entries that a digit can match: at most one per character, since codes are unique."""
+    return forecast[f"noc_{level}"].where(F.length(f"{level}_num") <= 1)
+
+
 def classify_occupations(rows: DataFrame, forecast: Forecast) -> DataFrame:
     """Label each ``noc`` from the forecast's code lists. Unknown digits get null."""
     for level, place in CODE_PLACES.items():
         if f"noc_{level}" in forecast:
-            digit = f"{level}_num"
-            labels = forecast[f"noc_{level}"].where(F.length(digit) <= 1)
-            # One list has at most a row per character. The lists of many releases have no bound.
+            digit, labels = f"{level}_num", code_list(forecast, level)
+            # One list is bounded; the lists of many releases together are not.
             labels = labels if forecast.scope else F.broadcast(labels)
             rows = rows.withColumn(digit, code_digit("noc", place))
             rows = rows.join(labels, [*forecast.scope, digit], "left").drop(digit)
@@ -106,9 +110,8 @@ def match_industries(forecast: Forecast) -> DataFrame:
     names = forecast["industry_mapping"].withColumnRenamed("industry_name", "industry")
     pairs = close_pairs(sheet_spellings(forecast), names, "source_industry", "industry", scope)
     sectors_of_name = Window.partitionBy(*scope, "industry").orderBy("aggregate_industry")
-    listings = official_industries(forecast).withColumn(
-        "first_listing", F.row_number().over(sectors_of_name) == 1
-    )
+    first_listing = F.row_number().over(sectors_of_name) == 1
+    listings = official_industries(forecast).withColumn("first_listing", first_listing)
     return materialize(pairs.drop("distance").join(listings, [*scope, "industry"]))
 
 

@@ -227,6 +227,8 @@ def result_rows(forecast: Forecast, results: Sequence[Result]) -> dict[Result, D
         if summed > 1:
             classes = [name for name in CLASSES if name in fact.columns]
             sums = materialize(roll_up(fact, [*scope, "area", *classes]))
+            # An area now has a row per class at most. One shuffle serves to sum and to number it.
+            sums = sums.repartition(*scope, "area")
 
         def rows_of(result: Result) -> DataFrame:
             if result.grain is None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from workhorizon.operators.blocking import distinct_texts
 from workhorizon.operators.components import connected_components
-from workhorizon.operators.fuzzy import close_pairs, fuzzy_join
+from workhorizon.operators.fuzzy import close_texts, fuzzy_join
 from workhorizon.operators.joins import with_totals
 from workhorizon.operators.trigrams import similar_pairs
 from workhorizon.plans.forecast.facts import sheet_spellings
@@ -37,7 +37,8 @@ def industry_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """
     names = industry_names(read_industry_inputs(spark, folder))
     spellings = names.selectExpr("text AS spelling", "is_right AS is_official")
-    links = close_pairs(spellings, names, "spelling", "text").where("spelling < text")
+    on_both_sides = names.selectExpr("text", "id", "true AS is_left", "true AS is_right")
+    links = close_texts(on_both_sides).where("left_text < right_text")
     components = connected_components(links.drop("distance")).toDF("spelling", "component")
     grouped = spellings.join(components, "spelling", "left").withColumn(
         "component", F.coalesce("component", "spelling")
@@ -57,3 +58,28 @@ def suggest_industry_matches(spark: SparkSession, folder: str) -> DataFrame:
     names = industry_names(read_industry_inputs(spark, folder))
     unofficial = names.withColumn("is_left", F.col("is_left") & ~F.col("is_right"))
     return similar_pairs(unofficial).toDF("source_industry", "industry_name", "similarity")
+
+
+def industry_mapping_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The mapping's to-do list: each official name with each ``issue`` that distorts the results.
+
+    ``no_sector`` leaves rows unclassified. ``several_sectors`` and ``lookalike``, another official
+    name within two edits, count rows more than once. ``unused`` matches no spelling in the sheets.
+    """
+    forecast = read_industry_inputs(spark, folder)
+    names = industry_names(forecast)
+    pairs = close_texts(names.withColumn("is_left", F.lit(True)))
+    neighbours = pairs.join(names.withColumnRenamed("text", "left_text"), "left_text").selectExpr(
+        "right_text AS industry_name", "is_left AS is_used", "is_right AND distance > 0 AS has_twin"
+    )
+    listed = forecast["industry_mapping"].where(F.col("industry_name").isNotNull())
+    listings = listed.withColumn("is_blank", F.col("aggregate_industry").isNull())
+    tests = {
+        "no_sector": F.bool_or("is_blank"),
+        "several_sectors": F.min("aggregate_industry") != F.max("aggregate_industry"),
+        "lookalike": F.bool_or("has_twin"),
+        "unused": F.count_if("is_used") == 0,
+    }
+    issues = F.array_compact(F.array(*(F.when(test, issue) for issue, test in tests.items())))
+    found = union_all([listings, neighbours]).groupBy("industry_name").agg(issues.alias("issues"))
+    return found.select("industry_name", F.explode("issues").alias("issue"))

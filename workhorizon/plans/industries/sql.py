@@ -25,3 +25,14 @@ SELECT spelling, coalesce(min(name), min(member)) AS cluster_name, count(*) AS c
     count(name) AS official_count
 FROM reached LEFT JOIN ({OFFICIAL_NAMES}) ON name = member
 GROUP BY spelling"""
+
+MAPPING_ISSUES = f"""
+SELECT DISTINCT industry_name, 'no_sector' AS issue FROM industry_mapping
+WHERE industry_name IS NOT NULL AND aggregate_industry IS NULL
+UNION ALL
+SELECT industry_name, 'several_sectors' FROM industry_mapping WHERE industry_name IS NOT NULL
+GROUP BY industry_name HAVING count(DISTINCT aggregate_industry) > 1
+UNION ALL
+SELECT DISTINCT a, 'lookalike' FROM {within_two_edits(OFFICIAL_NAMES, OFFICIAL_NAMES)} WHERE a <> b
+UNION ALL
+SELECT industry_name, 'unused' FROM ({CLOSE_NAMES}) WHERE source_industry IS NULL"""

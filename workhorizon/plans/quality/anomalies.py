@@ -1,12 +1,16 @@
 """A review list of the occupation series that look implausible."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
+from workhorizon.functions.columns import quoted
 from workhorizon.operators.joins import join_derived
 from workhorizon.operators.ranking import number_rows
-from workhorizon.operators.reshape import per_year, union_all, year_columns
+from workhorizon.operators.reshape import union_all, year_columns
 from workhorizon.plans.forecast.facts import CODE_LISTS, OCCUPATION_COLUMNS, classify_occupations
 from workhorizon.plans.forecast.inputs import (
     OCCUPATION_SERIES,
@@ -16,14 +20,14 @@ from workhorizon.plans.forecast.inputs import (
     Forecast,
 )
 
-# What is measured on each series, as a share of its typical workforce.
-SIGNALS = {
-    "employment_trend": "(element_at(workers, -1) - workers[0]) / nullif(size(workers) - 1, 0)",
-    "employment_jump": "array_max(steps) - array_min(steps)",
-    "negative_employment": "least(array_min(workers), 0)",
-    "replacement_level": "array_sort(replacement)[int(size(replacement) / 2)]",
-    "openings_swing": "array_max(openings) - array_min(openings)",
-}
+# What is measured on each series, as a share of its workforce.
+SIGNALS = (
+    "employment_trend",
+    "employment_jump",
+    "negative_employment",
+    "replacement_level",
+    "openings_swing",
+)
 # Added to every workforce, so that a change of a person or two in a tiny series is no alarm.
 CUSHION_PERSONS = 20
 # Peers that agree exactly must not make every small difference infinitely unusual.
@@ -31,36 +35,39 @@ MIN_SPREAD = 0.005
 MIN_SCORE = 6.0
 
 
+def _mean(terms: Sequence[str]) -> str:
+    """SQL for the mean of those terms of a row that are not null."""
+    total = " + ".join(f"coalesce({term}, 0D)" for term in terms)
+    return f"try_divide({total}, {' + '.join(f'int({term} IS NOT NULL)' for term in terms)})"
+
+
+def _range(terms: Sequence[str]) -> str:
+    listed = f"array({', '.join(terms)})"
+    return f"array_max({listed}) - array_min({listed})"
+
+
 def _signals(forecast: Forecast) -> DataFrame:
-    """One row per series with employment. Repeated rows are averaged, so copies look normal."""
-    demand = forecast["demand_occupation"].where(F.col("variable").isin(REPLACEMENT, OPENINGS))
-    employment = forecast["employment_occupation"]
-    is_demand = F.col("base_year").isNull()
-
-    def path(sheet: DataFrame, where: Column) -> Column:
-        return per_year(year_columns(sheet), lambda cell: F.avg(F.when(where, cell)))
-
-    paths = (
-        union_all([demand, employment])
-        .groupBy(*OCCUPATION_SERIES)
-        .agg(
-            path(employment, ~is_demand).alias("workers"),
-            path(demand, is_demand & (F.col("variable") == REPLACEMENT)).alias("replacement"),
-            path(demand, is_demand & (F.col("variable") == OPENINGS)).alias("openings"),
-        )
-        .selectExpr(
+    """Measure each sheet row where it lies, then average a series' rows, so copies look normal."""
+    demand, employment = (forecast[name] for name in OCCUPATION_SHEETS)
+    flows, stocks = (list(map(quoted, year_columns(s).values())) for s in (demand, employment))
+    steps = [f"({later} - {earlier})" for earlier, later in pairwise(stocks)]
+    measured = [
+        employment.selectExpr(
             *OCCUPATION_SERIES,
-            "transform(workers, (now, year) -> now - get(workers, year - 1)) AS steps",
-            *(
-                f"nullif(array_compact({name}), array()) AS {name}"
-                for name in ("workers", "replacement", "openings")
-            ),
-        )
-    )
-    workforce = f"(abs(array_sort(workers)[int(size(workers) / 2)]) + {CUSHION_PERSONS})"
-    shares = (f"({formula}) / workforce AS {name}" for name, formula in SIGNALS.items())
-    sized = paths.selectExpr("*", f"{workforce} AS workforce")
-    return classify_occupations(sized.selectExpr(*OCCUPATION_SERIES, *shares), forecast)
+            f"abs({_mean(stocks)}) + {CUSHION_PERSONS} AS workforce",
+            f"{_mean(steps)} AS employment_trend",
+            f"{_range(steps)} AS employment_jump",
+            f"least({', '.join(stocks)}, 0D) AS negative_employment",
+        ),
+        demand.where(F.col("variable").isin(REPLACEMENT, OPENINGS)).selectExpr(
+            *OCCUPATION_SERIES,
+            f"if(variable = '{REPLACEMENT}', {_mean(flows)}, NULL) AS replacement_level",
+            f"if(variable = '{OPENINGS}', {_range(flows)}, NULL) AS openings_swing",
+        ),
+    ]
+    shares = (F.expr(f"avg({name}) / avg(workforce) AS {name}") for name in SIGNALS)
+    series = union_all(measured).groupBy(*OCCUPATION_SERIES).agg(*shares)
+    return classify_occupations(series, forecast)
 
 
 def unusual_series(forecast: Forecast, min_score: float = MIN_SCORE) -> DataFrame:
@@ -94,7 +101,7 @@ def unusual_series(forecast: Forecast, min_score: float = MIN_SCORE) -> DataFram
         .select(*OCCUPATION_COLUMNS, "worst.*")
         .where(F.col("score") >= min_score)
     )
-    return number_rows(flagged, [], ["-score", *OCCUPATION_SERIES], "rank")
+    return number_rows(materialize(flagged), [], ["-score", *OCCUPATION_SERIES], "rank")
 
 
 def flag_unusual_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the results silently lose, merge or count twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.functions.aggregates import is_positive, sum_skip_missing
+from workhorizon.functions.aggregates import is_positive, sum_skip_missing, varies
 from workhorizon.functions.columns import quoted
 from workhorizon.operators.joins import join_derived
 from workhorizon.operators.linked import is_complete
@@ -44,31 +44,20 @@ def repeated_series_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _collisions(sheet: DataFrame, name: str) -> DataFrame:
-    """Count a bar's distinct rows first, so that no row is ever compared with another."""
     title, code = ("description", "noc") if name in OCCUPATION_SHEETS else ("industry", "NULL")
-    bar = ["table_name", "title", "digits", "area", "variable"]
     rows = sheet.selectExpr(
-        f"'{name}' AS table_name",
-        f"{title} AS title",
-        f"string({code}) AS code",
-        "area",
-        "variable",
-        *map(quoted, year_columns(sheet).values()),
+        "*", f"'{name}' AS table_name", f"{title} AS title", f"string({code}) AS code"
     )
-    versions = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
-    kind = F.when(_varies("code"), "shared_title").when(F.count("*") > 1, "restated")
+    restated = varies(*year_columns(sheet).values())
+    kind = F.when(varies("code"), "shared_title").when(restated, "restated").otherwise("copy")
     return (
-        versions.withColumn("digits", F.substring("code", 2, 2))
-        .groupBy(*bar)
-        .agg(F.sum("copies").alias("row_count"), kind.otherwise("copy").alias("kind"))
+        rows.withColumn("digits", F.substring("code", 2, 2))
+        .groupBy("table_name", "title", "digits", "area", "variable")
+        .agg(F.count("*").alias("row_count"), kind.alias("kind"))
         .where(F.col("row_count") > 1)
     )
 
 
-def _varies(name: str) -> Column:
-    return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-
-
 def industry_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per area, the base-year employment that name matching leaves out or counts repeatedly."""
     forecast = Forecast.read(spark, folder, ["employment_industry", "industry_mapping"])

@@ -36,6 +36,7 @@ from workhorizon.plans.releases.downloads import (
 )
 from workhorizon.plans.releases.validate import judge_releases
 from workhorizon.sources.folder import TableFolder
+from workhorizon.sources.tables import InputError
 from workhorizon.sources.workbook_sink import write_workbooks
 
 RELEASES_PER_WAVE = 1_000_000
@@ -135,6 +136,16 @@ def current_rows(saved: TableFolder, name: str) -> DataFrame:
     return join_derived(table, valid_editions(saved), EDITION, "left_semi").drop("edition")
 
 
+def release_results(saved: TableFolder, release_id: int) -> dict[str, DataFrame]:
+    """The twenty results of one release, in the form that the dashboard and the export take."""
+    verdict = saved.read("releases").where(F.col("release_id") == release_id).first()
+    if verdict is None or verdict.status != "ok":
+        reason = verdict.reason if verdict else "it has not been processed"
+        raise InputError(f"release {release_id} has no results: {reason}")
+    current = (F.col("release_id") == release_id) & (F.col("edition") == verdict.edition)
+    return {name: rows.where(current).drop(*EDITION) for name, rows in saved_results(saved).items()}
+
+
 def describe_releases(saved: TableFolder) -> DataFrame:
     """Twenty rows per valid release: the size and total of each of its saved results."""
     datasets = F.explode(F.lit([result.name for result in RESULTS])).alias("dataset")

@@ -17,12 +17,12 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from workhorizon.execution import materialize
-from workhorizon.functions.aggregates import is_finite
+from workhorizon.execution import materialize, shuffle_partitions
+from workhorizon.functions.aggregates import sum_skip_missing
 from workhorizon.functions.columns import quoted
 from workhorizon.functions.text import snake_case_name
 from workhorizon.operators.reshape import union_all
@@ -33,7 +33,9 @@ DATA_ROWS_PER_TAB = xlsx.MAX_ROWS - 1
 
 # What XML cannot carry, and an underscore that would read as the start of an escape for it.
 _NEEDS_CODE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_(?=x[0-9A-Fa-f]{4})"
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_UNUSUAL = r"[\x00-\x1F_\x{FFFE}\x{FFFF}]"
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+_PIECE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -59,25 +61,20 @@ def write_workbooks(
     if not 0 < rows_per_tab <= DATA_ROWS_PER_TAB:
         raise ValueError(f"a tab holds between 1 and {DATA_ROWS_PER_TAB} rows below its header")
     rows = union_all(
-        tab.rows.where(F.col(key).isNotNull()).selectExpr(
-            f"string({quoted(key)}) AS key",
-            f"int(({number} - 1) div {rows_per_tab}) + 1 AS part",
-            f"{index} AS tab",
-            f"int(({number} - 1) % {rows_per_tab}) + 2 AS line",
-            f"{_cells(tab)} AS cells",
-        )
+        _rendered(tab, key, number, rows_per_tab).withColumn("tab", F.lit(index))
         for index, tab in enumerate(tabs)
     )
-    letters = [xlsx.column_letters(index) for index in range(max(len(t.columns) for t in tabs))]
     write = partial(
         _write_files,
         folder=SharedPath(rows.sparkSession, folder).qualified(),
         headers={tab.name: _header_markup(tab.columns) for tab in tabs},
     )
+    markup = F.when(F.col("unusual"), _with_codes(F.col("markup"))).otherwise(F.col("markup"))
     written = (
-        rows.repartition("key", "part")
+        rows.select("key", "part", "tab", "line", markup.cast("binary").alias("markup"))
+        .repartition(shuffle_partitions(rows.sparkSession), "key", "part")
         .sortWithinPartitions("key", "part", "tab", "line")
-        .select("key", "part", "tab", _row_markup(letters).cast("binary").alias("markup"))
+        .drop("line")
         .mapInArrow(write, "key string, part int, file_name string")
     )
     typed_key = F.col("key").cast(tabs[0].rows.schema[key].dataType).alias(key)
@@ -90,46 +87,64 @@ def file_name(key: str, part: int) -> str:
     return f"{readable[:48]}-{sha256(key.encode()).hexdigest()[:24]}-{part}.xlsx"
 
 
-def _cells(tab: Tab) -> str:
-    """SQL for a row as an array of text or number cells, the one shape that all tabs can share."""
-    cells = []
-    for name in tab.columns:
-        numeric = isinstance(tab.rows.schema[name].dataType, NumericType)
-        text, figure = ("NULL", quoted(name)) if numeric else (quoted(name), "NULL")
-        cells.append(f"named_struct('text', string({text}), 'number', double({figure}))")
-    return f"array({', '.join(cells)})"
+def measure_written(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """Read written workbooks back: each tab's ``row_count``, and the ``total`` of one column.
 
+    The markup is this module's own, so tasks only unzip it, and Spark picks out the cells.
+    """
+    files = spark.read.format("binaryFile").load(folder).select("_metadata.file_name", "content")
+    pieces = files.mapInArrow(
+        partial(_unzip_files, column=column),
+        "file_name string, tab_number int, tab string, letter string, markup string",
+    )
+    cell = F.concat(F.lit('<c r="'), "letter", F.lit('[0-9]+"><v>([^<]*)'))
+    figures = F.regexp_extract_all("markup", cell).cast("array<double>")
+    total = F.aggregate(figures, F.lit(0.0), lambda so_far, figure: so_far + figure)
+    return pieces.groupBy("file_name", "tab_number", "tab").agg(
+        (F.sum(F.regexp_count("markup", F.lit("</row>"))) - 1).alias("row_count"),
+        sum_skip_missing(total).alias("total"),
+    )
 
-def _row_markup(letters: Sequence[str]) -> Column:
-    line = F.col("line").cast("string")
-
-    def between(opening: str, content: Column, closing: str) -> Column:
-        return F.concat(F.lit(opening), content, F.lit(closing))
 
-    def cell_markup(cell: Column, index: Column) -> Column:
-        text, figure = cell["text"], cell["number"]
-        content = (
-            F.when(text.isNotNull(), between(' t="inlineStr"><is><t>', _escaped(text), "</t></is>"))
-            .when(is_finite(figure), between("><v>", figure.cast("string"), "</v>"))
-            .when(figure.isNotNull(), ' t="e"><v>#NUM!</v>')
-        )
-        reference = between('<c r="', F.concat(F.lit(letters)[index], line), '"')
-        return F.concat(reference, content, F.lit("</c>"))
+def _rendered(tab: Tab, key: str, number: str, rows_per_tab: int) -> DataFrame:
+    """Each row's file, ``line`` and ``markup``; ``unusual`` if its text may need escape codes."""
+    cells, texts = [], []
+    for index, name in enumerate(tab.columns):
+        value = quoted(name)
+        if isinstance(tab.rows.schema[name].dataType, NumericType):
+            content = f"""CASE abs({value}) < double('inf')
+                WHEN true THEN concat('><v>', {value}, '</v>')
+                WHEN false THEN ' t="e"><v>#NUM!</v>' END"""
+        else:
+            text = f"string({value})"
+            texts.append(text)
+            for character, entity in _ENTITIES.items():
+                text = f"replace({text}, '{character}', '{entity}')"
+            content = f"""' t="inlineStr"><is><t>', {text}, '</t></is>'"""
+        opening = f"""'<c r="{xlsx.column_letters(index)}', _line, '"'"""
+        cells.append(f"concat({opening}, {content}, '</c>')")
+    placed = tab.rows.where(f"{quoted(key)} IS NOT NULL").selectExpr(
+        "*", f"int(({number} - 1) % {rows_per_tab}) + 2 AS _line"
+    )
+    return placed.selectExpr(
+        f"string({quoted(key)}) AS key",
+        f"int(({number} - 1) div {rows_per_tab}) + 1 AS part",
+        "_line AS line",
+        f"""concat_ws('', '<row r="', _line, '">', {", ".join(cells)}, '</row>') AS markup""",
+        f"concat_ws({', '.join(["''", *texts])}) RLIKE r'{_UNUSUAL}' AS unusual",
+    )
 
-    cells = F.concat_ws("", F.transform("cells", cell_markup))
-    return F.concat(between('<row r="', line, '">'), cells, F.lit("</row>"))
 
+def _with_codes(markup: Column) -> Column:
+    """Write as ``_xHHHH_`` what XML cannot carry, and protect carriage returns from its parser."""
 
-def _escaped(text: Column) -> Column:
     def coded(piece: Column) -> Column:
         code = F.hex(F.encode(F.substring(piece, 1, 1), "UTF-16BE"))
         replaced = F.concat(F.lit("_x"), code, F.lit("_"), F.substr(piece, F.lit(2)))
         return F.when(piece.rlike(f"^(?:{_NEEDS_CODE})"), replaced).otherwise(piece)
 
-    safe = F.concat_ws("", F.transform(F.split(text, f"(?={_NEEDS_CODE})"), coded))
-    for character, entity in _ENTITIES.items():
-        safe = F.replace(safe, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(r"[\x00-\x1F&<>_\x{FFFE}\x{FFFF}]"), safe).otherwise(text)
+    pieces = F.transform(F.split(markup, f"(?={_NEEDS_CODE})"), coded)
+    return F.replace(F.concat_ws("", pieces), F.lit("\r"), F.lit("&#13;"))
 
 
 def _header_markup(columns: Sequence[str]) -> bytes:
@@ -152,7 +167,8 @@ def _write_files(
             by_tab = groupby(pieces, itemgetter(1))
             xlsx.pack(target, headers, ((tab, map(itemgetter(2), run)) for tab, run in by_tab))
         system.move(draft, f"{path}/{name}")
-        yield pa.record_batch([[key], pa.array([part], "int32"), [name]], ["key", "part", "name"])
+        listed = {"key": [key], "part": pa.array([part], pa.int32()), "file_name": [name]}
+        yield pa.record_batch(listed)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, bytes]]:
@@ -163,6 +179,25 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int]
             yield (key, part), tab, b"".join(map(itemgetter(3), run))
 
 
+def _unzip_files(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Every tab's markup in pieces of whole rows, with the ``letter`` of the wanted column."""
+    heading = re.compile(f'"([A-Z]+)1" t="inlineStr"><is><t>{re.escape(escape(column))}<'.encode())
+    for batch in batches:
+        for name, content in zip(*batch.to_pydict().values()):
+            for number, (tab, stream, _) in enumerate(xlsx.open_tabs(content), 1):
+                markup = stream.read(_PIECE_BYTES)
+                letter = heading.search(markup)[1].decode()
+                while markup:
+                    more = stream.read(_PIECE_BYTES)
+                    end = max(markup.rfind(b"<row "), 0) if more else len(markup)
+                    piece = pa.array([markup[:end]], pa.string())
+                    yield pa.record_batch(
+                        [[name], pa.array([number], pa.int32()), [tab], [letter], piece],
+                        ["file_name", "tab_number", "tab", "letter", "markup"],
+                    )
+                    markup = markup[end:] + more
+
+
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     """Arrow's view of a Hadoop location, which is not percent-encoded and calls S3 ``s3a``."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(folder, safe=":/@")))

@@ -124,9 +124,9 @@ def _blocks_or_problem(content: bytes, **layout) -> list[pa.RecordBatch]:
 
 
 def _blocks(content: bytes, header_row: int, tabs: int | None, with_rows: bool) -> Iterator[dict]:
-    for number, (name, rows) in enumerate(islice(xlsx.unpack(content), tabs), 1):
+    for number, (name, markup, strings) in enumerate(islice(xlsx.open_tabs(content), tabs), 1):
         block = {"tab_number": number, "tab": name, "header": (header_row, [], []), "rows": []}
-        for row in rows:
+        for row in xlsx.parse_rows(markup, strings):
             if row[0] == header_row:
                 block["header"] = row
             elif row[0] > header_row and with_rows:

@@ -29,8 +29,8 @@ def column_letters(index: int) -> str:
     return (column_letters(earlier - 1) if earlier else "") + chr(ord("A") + last)
 
 
-def unpack(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
-    """Each tab's name and rows, in the workbook's own order."""
+def open_tabs(content: bytes) -> Iterator[tuple[str, IO[bytes], list[str]]]:
+    """Each tab's name and markup, in the workbook's own order, with the shared strings."""
     archive = ZipFile(BytesIO(content))
     book = dict(_links(archive, "").values())["officeDocument"]
     links = _links(archive, book)
@@ -41,7 +41,7 @@ def unpack(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
         raise ValueError("the workbook has no sheet")
     for tab in tabs:
         (link,) = (value for name, value in tab.items() if name.endswith("}id"))
-        yield tab.get("name"), _rows(archive.open(links[link][1]), strings)
+        yield tab.get("name"), archive.open(links[link][1]), strings
 
 
 def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -56,7 +56,7 @@ def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _rows(part: IO[bytes], strings: Sequence[str]) -> Iterator[Row]:
+def parse_rows(part: IO[bytes], strings: Sequence[str]) -> Iterator[Row]:
     number, places = 0, {}
     for _, row in iterparse(part):
         if not row.tag.endswith("}row"):
