@@ -54,6 +54,7 @@ STATED = {
     selections.filter_options: dashboard_sql.FILTER_OPTIONS,
     selections.resolve_page_selections: dashboard_sql.SELECTION_ANSWERS,
     selections.intersect_selections: dashboard_sql.SELECTION_INTERSECTIONS,
+    selections.unoffered_choices: dashboard_sql.UNOFFERED_CHOICES,
     charts.pie_shares: dashboard_sql.PIE_SHARES,
     charts.order_by_median: dashboard_sql.MEDIAN_ORDER,
     charts.component_captions: dashboard_sql.COMPONENT_CAPTIONS,
@@ -85,6 +86,7 @@ STATED = {
     reconcile.occupation_industry_reconciliation: quality_sql.OCCUPATION_INDUSTRY_GAPS,
     spellings.fuzzy_full_join: industries_sql.CLOSE_NAMES,
     spellings.industry_spelling_clusters: industries_sql.SPELLING_CLUSTERS,
+    spellings.industry_mapping_issues: industries_sql.MAPPING_ISSUES,
     merge.merge_employment_revisions: revisions_sql.MERGED_EMPLOYMENT,
     refresh.refresh_growth_after_revisions: revisions_sql.REFRESHED_GROWTH,
     revision_streams.stream_latest_cells: streaming_sql.LATEST_CELLS,

@@ -119,7 +119,7 @@ def test_an_example_never_learns_from_itself(spark, cases):
     assert_rows(predict_sectors(names), cases)
 
 
-def test_planted_faults_lead_the_review_list_and_a_declining_area_does_not(spark, tmp_path):
+def test_planted_faults_lead_the_list_and_a_declining_area_does_not(spark, tmp_path):
     dice = random.Random(9)
     employment, demand = {}, {}
     for area in "ABCDEFGH":

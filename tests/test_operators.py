@@ -60,7 +60,8 @@ def test_top_keeps_ties_and_fills_short_groups(table, groups, count, either_plan
     def beaten_by(value, others):
         return sum(known(other) and (not known(value) or other > value) for other in others)
 
-    expected = [(k, v) for k, values in groups.items() for v in values if beaten_by(v, values) < count]
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    expected = [(key, value) for key, value in rows if beaten_by(value, groups[key]) < count]
     assert_rows(ranking.top_with_ties(table, ["key"], "value", count), expected)
 
 
@@ -110,7 +111,8 @@ def test_linked_filter_intersects_the_keys_that_each_choice_picks(spark, either_
     target = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "key string")
 
     def shown(**choices):
-        return sorted(row.key for row in linked.linked_filter(target, source, ["key"], choices).collect())
+        rows = linked.linked_filter(target, source, ["key"], choices).collect()
+        return sorted(row.key for row in rows)
 
     assert shown() == ["a", "a", "b"]
     assert shown(colour="red", size="L") == ["a", "a"]
@@ -144,7 +146,8 @@ def test_pivot_undoes_unpivot(spark, figures):
     labels = {"a": "First measure", "b": "Second.measure"}
     wide = spark.createDataFrame(rows, "key string, a double, b double")
     sheet = reshape.unpivot_labelled(wide, labels, "name", "y2030")
-    back = reshape.explode_years(reshape.pivot_years(sheet, ["key"], labels, "name"), [2030], *labels)
+    pivoted = reshape.pivot_years(sheet, ["key"], labels, "name")
+    back = reshape.explode_years(pivoted, [2030], *labels)
     assert_rows(back, [(key, False, 2030, *pair) for key, pair in figures.items()])
 
 
@@ -156,8 +159,11 @@ def points(spark):
 
 
 def test_any_function_sees_the_reported_years_in_order(points):
-    last = series.apply_to_points(lambda years, values: years[-1] + values[-1] if len(years) else None)
-    assert_rows(points.select("key", last), [("a", 2033.0), ("b", None)])
+    def last_year_plus_value(years, values):
+        return years[-1] + values[-1] if len(years) else None
+
+    results = points.select("key", series.apply_to_points(last_year_plus_value))
+    assert_rows(results, [("a", 2033.0), ("b", None)])
 
 
 @pytest.mark.parametrize("result", ["7", [1.0], True])

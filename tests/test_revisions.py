@@ -56,7 +56,8 @@ def test_a_stopped_merge_resumes_and_replays_change_nothing(spark, folder, monke
 
 def test_rows_added_to_a_merged_month_are_picked_up(spark, folder):
     merge.merge_employment_revisions(spark, folder, f"{folder}/out")
-    add_rows(folder, "employment_revisions", [(5, "#9", "C", 2050, "set", None, hours(1), hours(2))])
+    new_cell = (5, "#9", "C", 2050, "set", None, hours(1), hours(2))
+    add_rows(folder, "employment_revisions", [new_cell])
     merged = merge.merge_employment_revisions(spark, folder, f"{folder}/out")
     assert_rows(merged.where("revision_id IS NOT NULL"), [("#9", "C", 2050, None, 5)])
 

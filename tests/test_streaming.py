@@ -72,7 +72,8 @@ def test_only_the_newest_readable_copy_stays_landed(spark, tmp_path, crash):
     def copy(*values):
         return workbook([2030], [[value] for value in values])
 
-    add_rows(folder, "release_files", file_rows(1, {"a.xlsx": copy(1, 2), "b.xlsx": copy(3, "x")}, 1))
+    first = {"a.xlsx": copy(1, 2), "b.xlsx": copy(3, "x")}
+    add_rows(folder, "release_files", file_rows(1, first, delivery=1))
     crash(releases.stream_workbook_landing, folder, output, published=True)
     newer = file_rows(1, {"a.xlsx": copy(), "b.xlsx": b"made-up damage"}, delivery=2)
     add_rows(folder, "release_files", newer + file_rows(1, {"b.xlsx": copy(9)}, delivery=0))

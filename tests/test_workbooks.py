@@ -119,12 +119,10 @@ def test_text_and_numbers_survive_a_round_trip(spark, tmp_path):
     blocks = read_blocks(spark.read.format("binaryFile").load(target).select("content"), 1)
     assert_rows(blocks.select("tab", "headers"), [("A & B", ["text", "figure"])])
     cells = blocks.select(F.inline("rows"))
+    as_stored = [(None, x) if x is None or abs(x) < inf else ("#NUM!", None) for x in numbers]
     assert_rows(
-        cells.selectExpr("sheet_row - 1", "get(texts, 0)", "get(texts, 1)", "get(numbers, 1)"),
-        [
-            (n, text, None, figure) if figure is None or abs(figure) < inf else (n, text, "#NUM!", None)
-            for _, n, text, figure in rows
-        ],
+        cells.selectExpr("sheet_row", "get(texts, 0)", "get(texts, 1)", "get(numbers, 1)"),
+        [(n, text, *figure) for n, (text, figure) in enumerate(zip(texts, as_stored), 2)],
     )
 
 

@@ -1,4 +1,4 @@
-"""Column references that take any header literally, and digests of columns."""
+"""Columns picked by any header, taken literally, and digests of columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

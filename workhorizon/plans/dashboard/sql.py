@@ -12,6 +12,7 @@ from workhorizon.plans.forecast.sql import (
     RESULT_LIST,
     stacked_results,
     ten_year_growth,
+    within_two_edits,
 )
 
 _DEFAULT_BROAD = "(SELECT broad FROM noc_broad WHERE broad_num = '6')"

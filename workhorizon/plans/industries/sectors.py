@@ -33,8 +33,10 @@ def labelled_names(forecast: Forecast) -> DataFrame:
 
 
 def _features(name: str) -> Column:
-    """A name's words. The last one outside brackets says what is done, so it counts again, both
-    whole and by its first and last letters, which survive most misspellings."""
+    """A name's words, with extra weight on the last one outside brackets, which names the activity.
+
+    That word also counts by its start and by its end, one of which survives most misspellings.
+    """
 
     def words(text: Column) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{STEM_LENGTH},}}"), 0)
@@ -49,7 +51,7 @@ def _features(name: str) -> Column:
 
 
 def predict_sectors(names: DataFrame) -> DataFrame:
-    """Add ``predicted_sector``, learned from all names with a ``known_sector`` but the row's own."""
+    """Add ``predicted_sector``, learned from every other name that has a ``known_sector``."""
     names = materialize(names.withColumn("features", _features("name")))
     examples = names.where(F.col("known_sector").isNotNull()).selectExpr(
         "known_sector AS sector", "features"

@@ -1,4 +1,4 @@
-"""A review list of the occupation series that look implausible."""
+"""A ranked list of the occupation series that look implausible."""
 
 from collections.abc import Sequence
 from itertools import pairwise

@@ -23,6 +23,9 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

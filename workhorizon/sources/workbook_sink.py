@@ -64,11 +64,10 @@ def write_workbooks(
         _rendered(tab, key, number, rows_per_tab).withColumn("tab", F.lit(index))
         for index, tab in enumerate(tabs)
     )
-    write = partial(
-        _write_files,
-        folder=SharedPath(rows.sparkSession, folder).qualified(),
-        headers={tab.name: _header_markup(tab.columns) for tab in tabs},
-    )
+    target = SharedPath(rows.sparkSession, folder)
+    target.make_folder()
+    headers = {tab.name: _header_markup(tab.columns) for tab in tabs}
+    write = partial(_write_files, folder=target.qualified(), headers=headers)
     markup = F.when(F.col("unusual"), _with_codes(F.col("markup"))).otherwise(F.col("markup"))
     written = (
         rows.select("key", "part", "tab", "line", markup.cast("binary").alias("markup"))
@@ -162,7 +161,6 @@ def _write_files(
     system, path = _file_system(folder)
     for (key, part), pieces in groupby(_pieces(batches), itemgetter(0)):
         name, draft = file_name(key, part), f"{path}/.{uuid4().hex}"
-        system.create_dir(path)
         with system.open_output_stream(draft, buffer_size=1 << 16) as target:
             by_tab = groupby(pieces, itemgetter(1))
             xlsx.pack(target, headers, ((tab, map(itemgetter(2), run)) for tab, run in by_tab))
