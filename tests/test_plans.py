@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder
-from workhorizon.execution import SMALL_INPUT_SETTING
+from workhorizon.execution import SMALL_INPUT_SETTING, materialize
 from workhorizon.operators.fuzzy import close_pairs
+from workhorizon.operators.joins import join_lookup, join_on
 from workhorizon.operators.ranking import number_rows
 from workhorizon.plans.analysis.series import series_cagr
 from workhorizon.plans.forecast import tables
@@ -61,6 +62,19 @@ def test_top_industries_are_pruned_before_the_shuffle(spark, folder, plan):
     assert "WindowGroupLimit" in plan(tables.top_industry_employment(spark, folder))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_beyond_the_broadcast_limit(spark, as_if_large, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(80_000, numPartitions=16).selectExpr("if(id % 4 = 0, id, NULL) AS key", "id")
+    entries = spark.range(0, 40_000, 8).selectExpr("if(id > 8, id, NULL) AS key", "id AS label")
+    lookup = materialize(entries)
+    joined, plain = join_lookup(rows, lookup, ["key"], how), join_on(rows, lookup, ["key"], how)
+    assert joined.columns == plain.columns
+    assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark, configure):
     configure(SMALL_INPUT_SETTING, "0")
     copies = spark.range(80_000, numPartitions=16).select(F.lit("a").alias("key"), F.lit(1.0))

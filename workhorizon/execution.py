@@ -61,8 +61,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once, into shared storage.
 
-    This cuts lineage in a way that outlives any executor, and it tells Spark the table's real
-    size, on which Spark decides whether a later join may broadcast it.
+    This cuts lineage in a way that outlives any executor. It also gives the table a real size,
+    by which a later join can decide whether to broadcast it.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
@@ -82,6 +82,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within the session's limit for broadcasts."""
+    return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

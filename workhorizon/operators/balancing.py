@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
-from workhorizon.operators.joins import join_derived
+from workhorizon.operators.joins import join_derived, join_lookup
 
 
 def fit_margins(cells: DataFrame, value: str, first: str, second: str, cycles: int) -> DataFrame:
@@ -24,7 +24,8 @@ def fit_margins(cells: DataFrame, value: str, first: str, second: str, cycles: i
     by_second = cells.withColumn(f"{second}_factor", F.lit(1.0))
     for cycle in range(1, cycles + 1):
         # Storing one side's factors keeps the plan one cycle deep.
-        by_first = cells.join(materialize(factors(first, second_factor, by_second)), first)
+        stored = materialize(factors(first, second_factor, by_second))
+        by_first = join_lookup(cells, stored, [first], "inner")
         rows = by_first if cycle == cycles else cells
         by_second = join_derived(rows, factors(second, first_factor, by_first), [second], "inner")
     balanced = F.col(value) * first_factor * second_factor

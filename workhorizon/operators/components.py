@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
+from workhorizon.operators.joins import join_derived, join_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,16 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not steps or not edges.isEmpty():
         merged = materialize(_first_neighbours(edges, seed=len(steps)))
         steps.append(merged)
-        edges = materialize(
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
+        for end in "ab":
+            edges = join_lookup(edges, merged.toDF(end, f"new_{end}"), [end], "inner")
+        between = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges = materialize(between.where("a <> b").distinct())
     components = steps.pop()
     while steps:
-        joined = steps.pop().join(components.toDF("component", "final"), "component", "left")
+        joined = join_derived(steps.pop(), components.toDF("component", "final"), ["component"])
         components = joined.selectExpr("node", "coalesce(final, component) AS component")
     return materialize(components)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from workhorizon.execution import materialize
 from workhorizon.functions.distance import alignment_distance
 from workhorizon.operators.blocking import CROWD, candidate_pairs, distinct_texts
-from workhorizon.operators.joins import unused_entries
+from workhorizon.operators.joins import join_derived, join_lookup, unused_entries
 from workhorizon.operators.reshape import union_all
 
 MIN_WINDOWS = 4
@@ -56,7 +56,7 @@ def close_texts(texts: DataFrame, scope: Sequence[str] = (), crowd: int = CROWD)
 def fuzzy_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Full outer join on keys within two edits: every match, and the unmatched of both sides."""
     pairs = materialize(close_pairs(left, right, left_key, right_key))
-    matched = left.join(pairs.join(right, right_key), left_key, "left")
+    matched = join_derived(left, join_lookup(right, pairs, [right_key], "inner"), [left_key])
     joined = union_all([matched, unused_entries(right, pairs, [right_key])])
     return joined.select(*left.columns, *right.columns, "distance")
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workhorizon.execution import is_small, materialize
+from workhorizon.execution import fits_broadcast, is_small, materialize, shuffle_partitions
 from workhorizon.functions.columns import as_column, quoted, row_digest
 
+CENSUS_FRACTION = 0.01
 ROWS_PER_SLICE = 4096
 MAX_SLICES = 1024
 # Bounds the broadcast list of hot keys. Any key beyond it has under 1/50,000 of the work, and is
@@ -26,16 +27,48 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*twins.values())
 
 
-def join_derived(
+def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows that may have hot keys to a lookup that is itself computed.
+    """Join rows that may have hot keys to a stored lookup, whose unmatched entries are not kept.
+
+    A lookup within the broadcast limit is broadcast, and the rows stay where they are. Beyond it
+    both sides are shuffled: a hot key's rows take one of several salts, and its entries all.
+    """
+    if fits_broadcast(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    digest = row_digest(*keys)
+    hot = F.broadcast(materialize(_salt_counts(rows.select(digest.alias("_digest")))))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_digest", digest).join(hot, "_digest", "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
+
+    # Unlike a random salt, the input partition is the same when a lost task is run again.
+    left = salted(rows, F.spark_partition_id() % salts)
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(left, right, ["_digest", "_salt", *keys], how).drop("_digest", "_salt")
+
 
-    The lookup is stored first, which matters twice. Spark then checks its real size and, if it is
-    small, broadcasts it without shuffling the rows. If it is not, both sides are plain shuffles,
-    which is the only shape whose hot keys adaptive execution can split.
+def _salt_counts(digests: DataFrame) -> DataFrame:
+    """How many tasks each hot key should get, by its share of a sample.
+
+    Only keys above one task's share are listed, so there are fewer than there are tasks.
     """
-    return join_on(rows, lookup if is_small(rows) else materialize(lookup), keys, how)
+    counts = digests.sample(CENSUS_FRACTION, seed=0).groupBy("_digest").count()
+    tasks = F.col("count") / F.col("total") * shuffle_partitions(digests.sparkSession)
+    hot = with_totals(counts, [], total=F.sum("count")).where(tasks > 1)
+    return hot.select("_digest", F.ceil(tasks).alias("_salts"))
+
+
+def join_derived(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`join_lookup` for a lookup that is computed, and has a size only once it is stored."""
+    if is_small(rows):
+        return join_on(rows, lookup, keys, how)
+    return join_lookup(rows, materialize(lookup), keys, how)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

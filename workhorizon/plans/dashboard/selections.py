@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from workhorizon.execution import materialize, run_each
 from workhorizon.functions.aggregates import sum_finite
 from workhorizon.operators.fuzzy import close_pairs
+from workhorizon.operators.joins import join_lookup
 from workhorizon.operators.linked import (
     answer_open_selections,
     composite_key,
@@ -88,7 +89,7 @@ def answer_selections(
     )
     panel = F.try_element_at("panels", "dataset")
     return (
-        chosen.join(union_all(by_page.values()), ["page", "link_key"], "left")
+        join_lookup(chosen, union_all(by_page.values()), ["page", "link_key"])
         .withColumn("dataset", F.explode(datasets))
         .select(
             "selection_id",

@@ -13,7 +13,7 @@ from workhorizon.execution import materialize
 from workhorizon.functions.aggregates import is_positive, sum_skip_missing, sum_strict
 from workhorizon.functions.text import code_digit
 from workhorizon.operators.fuzzy import close_pairs
-from workhorizon.operators.joins import unused_entries
+from workhorizon.operators.joins import join_lookup, unused_entries
 from workhorizon.operators.reshape import union_all, unpivot_labelled, unpivot_years
 from workhorizon.plans.forecast.inputs import (
     COMPONENTS,
@@ -120,7 +120,7 @@ def classify_industries(
 ) -> DataFrame:
     """Repeat each row for every match of its ``industry``; without one it stays, unlabelled."""
     spelled = rows.withColumnRenamed("industry", "source_industry")
-    return spelled.join(matches, [*scope, "source_industry"], "left").fillna(True, "first_listing")
+    return join_lookup(spelled, matches, [*scope, "source_industry"]).fillna(True, "first_listing")
 
 
 def build_facts(forecast: Forecast) -> dict[str, DataFrame]:

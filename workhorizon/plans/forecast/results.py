@@ -11,7 +11,7 @@ from workhorizon.functions.text import unite
 from workhorizon.operators.ranking import number_rows, number_small_groups
 from workhorizon.plans.forecast import measures
 from workhorizon.plans.forecast.facts import CLASSES, CODE_LISTS, build_facts, roll_up
-from workhorizon.plans.forecast.inputs import DEMAND_SHEETS, Forecast
+from workhorizon.plans.forecast.inputs import DEMAND_SHEETS, OCCUPATION_SHEETS, Forecast
 
 
 @dataclass(frozen=True)
@@ -227,8 +227,9 @@ def result_rows(forecast: Forecast, results: Sequence[Result]) -> dict[Result, D
         if summed > 1:
             classes = [name for name in CLASSES if name in fact.columns]
             sums = materialize(roll_up(fact, [*scope, "area", *classes]))
-            # An area now has a row per class at most. One shuffle serves to sum and to number it.
-            sums = sums.repartition(*scope, "area")
+            if sheet in OCCUPATION_SHEETS:
+                # The code lists bound an area's rows, so one shuffle can serve sums and positions.
+                sums = sums.repartition(*scope, "area")
 
         def rows_of(result: Result) -> DataFrame:
             if result.grain is None:
