@@ -99,6 +99,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def run_each(action: Callable[[Item], Outcome], items: Iterable[Item]) -> dict[Item, Outcome]:
     """Run one Spark action per item, concurrently, so that small ones fill idle executors."""
+    items = list(items)
+    if len(items) < 2:
+        return {item: action(item) for item in items}
     spark = SparkSession.active()
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = {

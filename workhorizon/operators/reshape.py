@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,4 +95,9 @@ def pivot_years(
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping duplicates. Absent columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    # Spark analyses each union anew, so halving takes far less planning than a chain.
+    tables = list(tables)
+    half = len(tables) // 2
+    if not half:
+        return tables[0]
+    return union_all(tables[:half]).unionByName(union_all(tables[half:]), allowMissingColumns=True)

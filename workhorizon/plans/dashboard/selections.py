@@ -26,8 +26,7 @@ from workhorizon.plans.dashboard.pages import (
 )
 from workhorizon.plans.forecast.facts import CODE_LISTS, classify_occupations, open_occupations
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
-from workhorizon.plans.forecast.preprocess import stack_values
-from workhorizon.plans.forecast.results import DRILLDOWN_LINK, RESULTS, result_rows
+from workhorizon.plans.forecast.results import DRILLDOWN_LINK, RESULTS, map_results
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import read_table, require_columns
 
@@ -56,9 +55,12 @@ def _panel_totals(page: Page, results: Mapping[str, DataFrame]) -> DataFrame:
     """One row per link key that the page's source has, with each panel's ``rows`` and ``total``."""
     key = page.link.key
     totals = F.struct(F.count("*").alias("rows"), sum_finite("value").alias("total"))
+    values = union_all(
+        results[result.name].selectExpr(f"'{result.name}' AS dataset", *key, "value")
+        for result in page.results
+    )
     return (
-        stack_values({result.name: results[result.name] for result in page.results}, *key)
-        .where(is_complete(key))
+        values.where(is_complete(key))
         .groupBy(*key, "dataset")
         .agg(totals.alias("totals"))
         .groupBy(*key)
@@ -114,7 +116,7 @@ def resolve_page_selections(
     """What every panel shows for every stored selection; untouched controls take their default."""
     forecast = Forecast.read(spark, folder)
     labels = {level: default_label(forecast, level) for level in DEFAULT_CODES}
-    results = {result.name: rows for result, rows in result_rows(forecast, RESULTS).items()}
+    results = map_results(forecast, RESULTS, lambda _, unordered: unordered)
     defaults = {"area": default_area, **labels}
     return answer_selections(read_selections(spark, folder), results, defaults)
 

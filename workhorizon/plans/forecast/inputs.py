@@ -107,6 +107,9 @@ class Forecast:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def only(self, names: Iterable[str]) -> "Forecast":
+        return replace(self, tables={name: self[name] for name in names})
+
     def within(self, area: str, sheets: Iterable[str]) -> "Forecast":
         """The forecast with some sheets narrowed to one area."""
         # Both spellings agree up to the first "and". Unlike the equality, that reaches the scan.

@@ -6,12 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import run_each, scratch_scope
+from workhorizon.execution import scratch_scope
 from workhorizon.functions.aggregates import is_finite, sum_finite
 from workhorizon.operators.linked import composite_key
-from workhorizon.operators.reshape import union_all
 from workhorizon.plans.forecast.inputs import Forecast
-from workhorizon.plans.forecast.results import RESULTS, Result, in_chart_order, result_rows
+from workhorizon.plans.forecast.results import RESULTS, Result, in_chart_order, map_results
 from workhorizon.sources.folder import TableFolder
 
 
@@ -21,14 +20,13 @@ def save_results(forecast: Forecast, saved: TableFolder) -> TableFolder:
     Each is saved with its link group and link key, even if it is empty. Readers see either all
     twenty of this run or all twenty of the last one.
     """
-    with scratch_scope(saved.spark), saved.transaction(replace_all=True):
-        rows = result_rows(forecast, RESULTS)
 
-        def save(result: Result) -> None:
-            table = in_chart_order(result, rows[result], forecast.scope)
-            saved.replace(result.saved_as, table, **result.link.properties())
+    def save(result: Result, rows: DataFrame) -> DataFrame:
+        table = in_chart_order(result, rows, forecast.scope)
+        return saved.replace(result.saved_as, table, **result.link.properties())
 
-        run_each(save, RESULTS)
+    with scratch_scope(saved.spark), saved.transaction(replace_all=True):
+        map_results(forecast, RESULTS, save)
     return saved
 
 
@@ -45,23 +43,28 @@ def register_catalog(spark: SparkSession, path: str) -> TableFolder:
     return catalog
 
 
-def stack_values(tables: Mapping[str, DataFrame], *keys: str) -> DataFrame:
-    """Some key columns and the ``value`` of several results, told apart by ``dataset``."""
-    return union_all(
-        table.selectExpr(f"'{name}' AS dataset", *keys, "value") for name, table in tables.items()
+def control_totals(saved: TableFolder, *keys: str) -> DataFrame:
+    """The ``row_count`` and finite ``value_sum`` of each saved result, by ``dataset`` and keys."""
+    return (
+        saved.read_stacked(result.saved_as for result in RESULTS)
+        .groupBy("table_name", *keys)
+        .agg(F.count("*").alias("row_count"), sum_finite("value").alias("value_sum"))
+        .replace({result.saved_as: result.name for result in RESULTS}, subset="table_name")
+        .withColumnRenamed("table_name", "dataset")
     )
 
 
 def describe_catalog(catalog: TableFolder) -> DataFrame:
     """One row per table of a folder: its link, and its rows, keys and undefined values counted."""
-    rows = union_all(
-        catalog.read(name).select(
-            F.lit(name).alias("table_name"),
-            composite_key(catalog.properties(name)["link_key"].split(",")).alias("key"),
-            "value",
+    link_keys = {name: catalog.properties(name)["link_key"] for name in catalog}
+    keys = (
+        F.when(
+            F.col("table_name").isin([name for name in catalog if link_keys[name] == link_key]),
+            composite_key(link_key.split(",")),
         )
-        for name in catalog
+        for link_key in sorted(set(link_keys.values()))
     )
+    rows = catalog.read_stacked(catalog).withColumn("key", F.coalesce(*keys))
     counts = rows.groupBy("table_name").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("key").alias("key_count"),
@@ -81,13 +84,8 @@ def preprocess_forecast(spark: SparkSession, folder: str, output: str | None = N
     """Turn the seven inputs into the twenty saved results; report rows and totals per area."""
     saved = save_results(Forecast.read(spark, folder), TableFolder(spark, output))
     links = _recorded_links(saved, "dataset", {result.saved_as: result.name for result in RESULTS})
-    return (
-        stack_values(saved_results(saved), "area")
-        .groupBy("dataset", "area")
-        .agg(F.count("*").alias("row_count"), sum_finite("value").alias("value_sum"))
-        .join(links, "dataset")
-        .select("dataset", "area", "link_group", "link_key", "row_count", "value_sum")
-    )
+    totals = control_totals(saved, "area").join(links, "dataset")
+    return totals.select("dataset", "area", "link_group", "link_key", "row_count", "value_sum")
 
 
 def load_result_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

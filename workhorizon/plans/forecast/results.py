@@ -1,7 +1,9 @@
 """The twenty result tables, declared as three measures at seven grains, and how to build them."""
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,12 @@ from workhorizon.functions.text import unite
 from workhorizon.operators.ranking import number_rows, number_small_groups
 from workhorizon.plans.forecast import measures
 from workhorizon.plans.forecast.facts import CLASSES, CODE_LISTS, build_facts, roll_up
-from workhorizon.plans.forecast.inputs import DEMAND_SHEETS, OCCUPATION_SHEETS, Forecast
+from workhorizon.plans.forecast.inputs import (
+    DEMAND_SHEETS,
+    INDUSTRY_SHEETS,
+    OCCUPATION_SHEETS,
+    Forecast,
+)
 
 
 @dataclass(frozen=True)
@@ -213,33 +220,51 @@ def inputs_of(results: Iterable[Result]) -> list[str]:
     return list(dict.fromkeys(name for result in results for name in result.inputs))
 
 
-def result_rows(forecast: Forecast, results: Sequence[Result]) -> dict[Result, DataFrame]:
-    """The rows of some results, not yet in order. Sums that several of them need are done once."""
-    scope, facts = forecast.scope, build_facts(forecast)
+def map_results(
+    forecast: Forecast, results: Sequence[Result], finish: Callable[[Result, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Pass the rows of each result, not yet in order, through ``finish``; return those by name.
+
+    Occupations and industries share no input, so neither waits for the other.
+    """
+
+    def of_subject(sheets: Sequence[str]) -> dict[Result, DataFrame]:
+        wanted = [result for result in results if result.sheet in sheets]
+        facts = build_facts(forecast.only(inputs_of(wanted)))
+
+        def of_sheet(sheet: str) -> dict[Result, DataFrame]:
+            readers = [result for result in wanted if result.sheet == sheet]
+            return _map_readers(facts[sheet], readers, forecast.scope, finish)
+
+        return dict(ChainMap(*run_each(of_sheet, facts).values()))
+
+    tables = ChainMap(*run_each(of_subject, [OCCUPATION_SHEETS, INDUSTRY_SHEETS]).values())
+    return {result.name: tables[result] for result in results}
 
-    def from_sheet(sheet: str) -> dict[Result, DataFrame]:
-        readers = [result for result in results if result.sheet == sheet]
-        summed = sum(result.grain is not None for result in readers)
-        fact = facts[sheet]
-        if sheet in DEMAND_SHEETS and 0 < summed < len(readers):
-            fact = materialize(fact)
-        sums = fact
-        if summed > 1:
-            classes = [name for name in CLASSES if name in fact.columns]
-            sums = materialize(roll_up(fact, [*scope, "area", *classes]))
-            if sheet in OCCUPATION_SHEETS:
-                # The code lists bound an area's rows, so one shuffle can serve sums and positions.
-                sums = sums.repartition(*scope, "area")
 
-        def rows_of(result: Result) -> DataFrame:
-            if result.grain is None:
-                return result.measure(fact, scope)
-            return result.measure(roll_up(sums, [*scope, "area", *result.grain]), scope)
+def _map_readers(
+    fact: DataFrame,
+    readers: Sequence[Result],
+    scope: Sequence[str],
+    finish: Callable[[Result, DataFrame], DataFrame],
+) -> dict[Result, DataFrame]:
+    """The results of one fact. Any aggregation that several of them need is stored once."""
+    sheet, summing = readers[0].sheet, sum(result.grain is not None for result in readers)
+    if sheet in DEMAND_SHEETS and 0 < summing < len(readers):
+        fact = materialize(fact)
+    sums = fact
+    if summing > 1:
+        classes = [name for name in CLASSES if name in fact.columns]
+        sums = materialize(roll_up(fact, [*scope, "area", *classes]))
+        if sheet in OCCUPATION_SHEETS:
+            # The code lists bound an area's rows, so one shuffle can serve sums and positions.
+            sums = sums.repartition(*scope, "area")
 
-        return {result: rows_of(result) for result in readers}
+    def build(result: Result) -> DataFrame:
+        rows = fact if result.grain is None else roll_up(sums, [*scope, "area", *result.grain])
+        return finish(result, result.measure(rows, scope))
 
-    by_sheet = run_each(from_sheet, facts)
-    return {result: by_sheet[result.sheet][result] for result in results}
+    return run_each(build, readers)
 
 
 def in_chart_order(result: Result, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -256,6 +281,4 @@ def in_chart_order(result: Result, rows: DataFrame, scope: Sequence[str] = ()) -
 
 def build_results(forecast: Forecast, results: Sequence[Result] = RESULTS) -> dict[str, DataFrame]:
     """Finished result tables by name."""
-    rows = result_rows(forecast, results)
-    tables = run_each(lambda result: in_chart_order(result, rows[result], forecast.scope), results)
-    return {result.name: table for result, table in tables.items()}
+    return map_results(forecast, results, partial(in_chart_order, scope=forecast.scope))

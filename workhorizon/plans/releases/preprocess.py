@@ -10,20 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, run_each, scratch_scope
-from workhorizon.functions.aggregates import sum_finite
 from workhorizon.functions.text import spell_ampersands
 from workhorizon.operators.joins import join_derived
 from workhorizon.operators.ranking import number_small_groups
 from workhorizon.plans.forecast.export import result_tabs
 from workhorizon.plans.forecast.facts import CODE_LISTS
 from workhorizon.plans.forecast.inputs import LOOKUPS, Forecast
-from workhorizon.plans.forecast.preprocess import saved_results, stack_values
+from workhorizon.plans.forecast.preprocess import control_totals, saved_results
 from workhorizon.plans.forecast.results import (
     RESULT_NAMED,
     RESULTS,
     Result,
     in_chart_order,
-    result_rows,
+    map_results,
 )
 from workhorizon.plans.releases.downloads import (
     LOOKUP_FILES,
@@ -82,14 +81,13 @@ def _process_wave(releases: DataFrame, files: DataFrame, saved: TableFolder) ->
         sheet_rows.join(valid, "release_id", "left_semi"),
         records.join(valid, "release_id", "left_semi"),
     )
-    rows = result_rows(forecast, RESULTS)
 
-    def save(result: Result) -> DataFrame:
-        table = in_chart_order(result, rows[result], forecast.scope).select("*", edition)
+    def save(result: Result, rows: DataFrame) -> DataFrame:
+        table = in_chart_order(result, rows, forecast.scope).select("*", edition)
         stored = saved.append(result.saved_as, table, **result.link.properties())
         return number_small_groups(stored, forecast.scope, ["area", "position"], "line")
 
-    tabs = result_tabs({result.name: table for result, table in run_each(save, RESULTS).items()})
+    tabs = result_tabs(map_results(forecast, RESULTS, save))
     part = saved.new_part("xlsx")
     written = write_workbooks(tabs, "release_id", "line", f"{saved.path}/{part}")
     path = F.concat(F.lit(f"{part}/"), "file_name").alias("path")
@@ -149,11 +147,7 @@ def release_results(saved: TableFolder, release_id: int) -> dict[str, DataFrame]
 def describe_releases(saved: TableFolder) -> DataFrame:
     """Twenty rows per valid release: the size and total of each of its saved results."""
     datasets = F.explode(F.lit([result.name for result in RESULTS])).alias("dataset")
-    totals = (
-        stack_values(saved_results(saved), *EDITION)
-        .groupBy(*EDITION, "dataset")
-        .agg(F.count("*").alias("row_count"), sum_finite("value").alias("value_sum"))
-    )
+    totals = control_totals(saved, *EDITION)
     expected = valid_editions(saved).select(*EDITION, datasets)
     return expected.join(totals, [*EDITION, "dataset"], "left").drop("edition").fillna(0)
 

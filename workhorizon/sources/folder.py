@@ -7,7 +7,7 @@ the previous state readable, and a rerun replaces earlier output without deletin
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -66,6 +66,17 @@ class TableFolder:
         untouched = join_on(scan(entry["parts"], schema), changes.select(*key), key, "left_anti")
         return untouched.unionByName(newest)
 
+    def read_stacked(self, names: Iterable[str]) -> DataFrame:
+        """Several tables in one scan, told apart by ``table_name``. Absent columns are null."""
+        entries = [self._entry(name) for name in names]
+        if any(entry["changes"] for entry in entries):
+            raise ValueError("a table with upserts must be read on its own")
+        fields = {field["name"]: field for entry in entries for field in entry["schema"]["fields"]}
+        schema = StructType.fromJson({"fields": list(fields.values())})
+        rows = self._scan([part for entry in entries for part in entry["parts"]], schema)
+        folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        return rows.selectExpr(f"{folder_name} AS table_name", "*")
+
     @contextmanager
     def transaction(self, replace_all: bool = False) -> Iterator["TableFolder"]:
         """Publish the block's writes, and its notes in ``progress``, together when it ends well."""
