@@ -168,7 +168,8 @@ def write_awkward_forecast(folder: Path) -> None:
     """All ten tables, small but dense with nulls, copies, ties, zeros and look-alike keys."""
     dice = random.Random(7)
     pick = dice.choice
-    areas = ["Orvandia"] * 5 + ["Hill & Dale", "Hill and Dale", "Île/Nord", "", "NA", None]
+    areas = ["Orvandia"] * 5
+    areas += ["Orv&ia", "Hill & Dale", "Hill and Dale", "Île/Nord", "", "NA", None]
     codes = ["#65100", "#65101", "#60010", "#15200", "#25200", "#X5", "#6", "65100", "", None]
     titles = ["Cashiers"] * 4 + ['Say "hi"\r\n<b> & _x0041_\x01', "￮ wide", "😀 smile", "", None]
     crowded = [f"{a * 4} {b * 4} works" for a in "abcdefghi" for b in "rstuvwxy"]

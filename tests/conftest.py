@@ -1,6 +1,9 @@
+from contextlib import ExitStack
+
 import pytest
 
 from tests.builders import write_awkward_forecast
+from tests.support import AS_IF_LARGE, configured
 from workhorizon.execution import SMALL_INPUT_SETTING
 from workhorizon.session import build_session
 
@@ -28,22 +31,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
-
-    def change(name: str, value: str) -> None:
-        changed.append(name)
-        spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(configured(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Take the plans meant for large inputs, and keep their partitions apart."""
-    configure(SMALL_INPUT_SETTING, "0")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -2,11 +2,28 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from workhorizon.execution import SMALL_INPUT_SETTING
+
+# Take the plans meant for large inputs, and keep their partitions apart.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def data_folder(scale: str) -> str:

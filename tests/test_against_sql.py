@@ -1,8 +1,10 @@
 """Every query that SQL can state, held against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, data_folder
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, data_folder
 from workhorizon.plans.analysis import occupations, regions, series, sheets
 from workhorizon.plans.analysis import sql as analysis_sql
 from workhorizon.plans.dashboard import charts, pages, publish, selections
@@ -95,15 +97,24 @@ STATED = {
     sheet_streams.stream_sector_employment: streaming_sql.YEARLY_SECTOR_EMPLOYMENT,
     release_streams.stream_release_readiness: streaming_sql.RELEASE_READINESS,
 }
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_the_sample_forecast(spark, query):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(query(spark, folder), STATED[query], folder)
+@pytest.fixture(scope="module", params=["sample", "awkward rows, large plans"])
+def comparisons(request, spark, awkward_folder):
+    """Start the selected comparisons a few at a time, since each leaves most cores idle."""
+    on_sample = request.param == "sample"
+    folder = data_folder("sf0.01") if on_sample else awkward_folder
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), STATED[query], folder)
+
+    with configured(spark, {} if on_sample else AS_IF_LARGE), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_rows_with_the_plans_for_large_inputs(spark, query, awkward_folder, as_if_large):
-    assert_matches_sql(query(spark, awkward_folder), STATED[query], awkward_folder)
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import add_rows, file_rows, row_markup, workbook, workbook_of_markup
 from tests.support import assert_rows, rows_of
+from workhorizon.plans.forecast.inputs import read_input
 from workhorizon.plans.releases.ingest import clean_headers, ingest_lookup_files, ingest_workbooks
 from workhorizon.sources.folder import TableFolder
-from workhorizon.sources.lookups import read_lookup_csv
-from workhorizon.sources.workbook_sink import Tab, write_workbooks
+from workhorizon.sources.workbook_sink import Tab, measure_written, write_workbooks
 from workhorizon.sources.workbooks import ROWS_PER_BLOCK, read_blocks
 
 
@@ -104,9 +104,8 @@ def test_lookups_keep_codes_as_text_and_set_bad_files_aside(spark, tmp_path):
 
 
 def test_a_lookup_on_disk_reads_the_same(spark, tmp_path):
-    (tmp_path / "codes.csv").write_bytes(UNTIDY_CSV)
-    table = read_lookup_csv(spark, str(tmp_path / "codes.csv"))
-    assert_rows(table.select("broad_num", "broad"), UNTIDY_RECORDS)
+    (tmp_path / "noc_broad.csv").write_bytes(UNTIDY_CSV)
+    assert_rows(read_input(spark, str(tmp_path), "noc_broad"), UNTIDY_RECORDS)
 
 
 def test_text_and_numbers_survive_a_round_trip(spark, tmp_path):
@@ -117,7 +116,9 @@ def test_text_and_numbers_survive_a_round_trip(spark, tmp_path):
     target = str(tmp_path / "100% of it")
     write_workbooks([Tab("A & B", table, ["text", "figure"])], "key", "line", target)
     blocks = read_blocks(spark.read.format("binaryFile").load(target).select("content"), 1)
-    assert_rows(blocks.select("tab", "headers"), [("A & B", ["text", "figure"])])
+    assert_rows(blocks.select("headers"), [(["text", "figure"],)])
+    measured = measure_written(spark, target, "figure")
+    assert_rows(measured.drop("file_name"), [(1, "A & B", len(rows), 1.7e308)])
     cells = blocks.select(F.inline("rows"))
     as_stored = [(None, x) if x is None or abs(x) < inf else ("#NUM!", None) for x in numbers]
     assert_rows(

@@ -12,6 +12,8 @@ from workhorizon.execution import run_each
 from workhorizon.functions.columns import as_column
 from workhorizon.functions.text import number_as_text, spell_ampersands
 from workhorizon.operators.reshape import clean_names, year_columns
+from workhorizon.sources.files import SharedPath
+from workhorizon.sources.lookups import read_lookup_csv
 from workhorizon.sources.tables import InputError, read_table, require_columns
 
 # The area whose rows are the total of all the others. Jobs that need it take it as an argument.
@@ -77,7 +79,10 @@ def prepare(table: DataFrame, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One sheet or lookup, checked and prepared."""
+    """One sheet or lookup, checked and prepared. A hand-kept lookup may be ``<name>.csv``."""
+    as_csv = f"{folder}/{name}.csv"
+    if name in LOOKUPS and SharedPath(spark, as_csv).exists():
+        return prepare(read_lookup_csv(spark, as_csv), name)
     return prepare(read_table(spark, folder, name), name)
 
 

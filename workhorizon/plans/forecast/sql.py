@@ -27,7 +27,7 @@ def ten_year_growth(start: str, end: str) -> str:
 def cells_of(sheet: str) -> str:
     """A sheet's rows once per year, with ``area``, ``year`` and ``value``."""
     years = DEMAND_YEARS if sheet.startswith("demand") else EMPLOYMENT_YEARS
-    return f"""(SELECT noc, description, industry, variable, {AREA} AS area,
+    return f"""(SELECT noc, description, industry, variable, geographic_area, {AREA} AS area,
         unnest({list(years)}) AS year, unnest([{", ".join(f"y{year}" for year in years)}]) AS value
         FROM {sheet})"""
 

@@ -39,7 +39,7 @@ def total_area_reconciliation(
 ) -> DataFrame:
     """The occupations and years in which the total area is not the sum of the local areas."""
     sheet = read_input(spark, folder, "employment_occupation")
-    years, is_total = year_columns(sheet), F.col("area") == total_area
+    years, is_total = year_columns(sheet), F.col("geographic_area") == total_area
     sums = sheet.groupBy("noc", "description").agg(
         per_year(years, lambda cell: F.sum(F.when(is_total, cell))).alias("stated"),
         per_year(years, lambda cell: F.sum(F.when(~is_total, cell))).alias("local_sum"),

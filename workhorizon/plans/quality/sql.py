@@ -57,8 +57,8 @@ WHERE y2024 > 0
 GROUP BY ALL"""
 
 TOTAL_AREA_GAPS = f"""
-SELECT noc, description, year, sum(value) FILTER (area = 'Orvandia') AS stated,
-    sum(value) FILTER (area <> 'Orvandia') AS local_sum,
+SELECT noc, description, year, sum(value) FILTER (geographic_area = 'Orvandia') AS stated,
+    sum(value) FILTER (geographic_area <> 'Orvandia') AS local_sum,
     coalesce(stated, 0) - coalesce(local_sum, 0) AS gap
 FROM {cells_of("employment_occupation")}
 GROUP BY noc, description, year

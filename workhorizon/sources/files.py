@@ -17,9 +17,12 @@ class SharedPath:
         """The absolute location, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
@@ -41,7 +44,7 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft._path, self._path):
+        if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.qualified()} was created by another writer")
 
     def remove(self) -> None:

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,28 +19,18 @@ ROWS_PER_BLOCK = 2000
 _ROW = pa.struct(
     {"sheet_row": pa.int32(), "texts": pa.list_(pa.string()), "numbers": pa.list_(pa.float64())}
 )
-_BLOCK = pa.schema(
-    {
-        "problem": pa.string(),
-        "tab_number": pa.int32(),
-        "tab": pa.string(),
-        "header": _ROW,
-        "rows": pa.list_(_ROW),
-    }
-)
+_BLOCK = pa.schema({"problem": pa.string(), "header": _ROW, "rows": pa.list_(_ROW)})
 
 
-def read_blocks(
-    files: DataFrame, header_row: int, tabs: int | None = 1, with_rows: bool = True
-) -> DataFrame:
-    """The first ``tabs`` tabs of each workbook, as blocks of the ``rows`` below their ``headers``.
+def read_blocks(files: DataFrame, header_row: int, with_rows: bool = True) -> DataFrame:
+    """The first tab of each workbook, as one or more blocks of the ``rows`` below its ``headers``.
 
-    Every block keeps the file's other columns, and every tab gives at least one. A file that
-    cannot be read to its end gives a single row with only its ``problem``.
+    Every block keeps the file's other columns. A file that cannot be read to its end gives a
+    single row with only its ``problem``.
     """
     carried = [field for field in files.schema if field.name != "content"]
     schema = StructType(carried + from_arrow_schema(_BLOCK).fields)
-    decode = partial(_decode_files, header_row=header_row, tabs=tabs, with_rows=with_rows)
+    decode = partial(_decode_files, header_row=header_row, with_rows=with_rows)
     headers = F.zip_with("header.texts", "header.numbers", cell_text)
     blocks = spread(files).mapInArrow(decode, schema)
     return blocks.withColumn("headers", headers).drop("header")
@@ -123,15 +112,15 @@ def _blocks_or_problem(content: bytes, **layout) -> list[pa.RecordBatch]:
         return [pa.RecordBatch.from_pylist([{"problem": problem}], _BLOCK)]
 
 
-def _blocks(content: bytes, header_row: int, tabs: int | None, with_rows: bool) -> Iterator[dict]:
-    for number, (name, markup, strings) in enumerate(islice(xlsx.open_tabs(content), tabs), 1):
-        block = {"tab_number": number, "tab": name, "header": (header_row, [], []), "rows": []}
-        for row in xlsx.parse_rows(markup, strings):
-            if row[0] == header_row:
-                block["header"] = row
-            elif row[0] > header_row and with_rows:
-                if len(block["rows"]) == ROWS_PER_BLOCK:
-                    yield block
-                    block = {**block, "rows": []}
-                block["rows"].append(row)
-        yield block
+def _blocks(content: bytes, header_row: int, with_rows: bool) -> Iterator[dict]:
+    _, markup, strings = next(xlsx.open_tabs(content))
+    header, rows = (header_row, [], []), []
+    for row in xlsx.parse_rows(markup, strings):
+        if row[0] == header_row:
+            header = row
+        elif row[0] > header_row and with_rows:
+            if len(rows) == ROWS_PER_BLOCK:
+                yield {"header": header, "rows": rows}
+                rows = []
+            rows.append(row)
+    yield {"header": header, "rows": rows}

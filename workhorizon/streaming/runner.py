@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 def follow(
@@ -40,7 +42,7 @@ def follow(
             stored.progress["batch"] = number
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with _starting, _defaults(stream.sparkSession, STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{stored.path}/_checkpoint")

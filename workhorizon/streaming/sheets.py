@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workhorizon.execution import materialize
 from workhorizon.functions.aggregates import sum_skip_missing
+from workhorizon.operators.joins import unused_entries
 from workhorizon.operators.reshape import unpivot_years, year_columns
 from workhorizon.plans.forecast import measures
 from workhorizon.plans.forecast.facts import (
-    build_facts,
+    classify_industries,
     classify_occupations,
     horizon_demand,
+    match_industries,
     roll_up,
 )
 from workhorizon.plans.forecast.inputs import (
@@ -57,7 +59,8 @@ def stream_sector_employment(
 ) -> DataFrame:
     """Keep in ``sectors`` the yearly employment per area and sector, despite misspelled names.
 
-    Only a batch's own spellings are matched, and its sums are added to the groups that it touches.
+    Each spelling is matched once, when it is first seen, and remembered in ``matches``. A batch's
+    sums are then added to the groups that it touches.
     """
     group = ["area", "aggregate_industry"]
     mapping = read_input(spark, folder, "industry_mapping")
@@ -66,10 +69,20 @@ def stream_sector_employment(
     yearly_sums = [sum_skip_missing(name).alias(name) for name in years]
     stored = TableFolder(spark, output)
 
+    def match_new_spellings(series: DataFrame) -> None:
+        spellings = series.select("industry").distinct()
+        if "matches" in stored:
+            known = stored.read("matches").selectExpr("source_industry AS industry")
+            spellings = unused_entries(spellings, known, ["industry"])
+            if spellings.isEmpty():
+                return
+        forecast = Forecast({"employment_industry": spellings, "industry_mapping": mapping})
+        stored.append("matches", classify_industries(spellings, match_industries(forecast)))
+
     def save(rows: DataFrame) -> None:
         series = materialize(rows.groupBy(*INDUSTRY_SERIES).agg(*yearly_sums))
-        forecast = Forecast({"employment_industry": series, "industry_mapping": mapping})
-        sums = build_facts(forecast)["employment_industry"].select(*group, *years)
+        match_new_spellings(series)
+        sums = classify_industries(series, stored.read("matches")).select(*group, *years)
         if "sectors" in stored:
             touched = materialize(sums.select(*group).distinct())
             sums = sums.unionByName(stored.read("sectors", only=touched))
