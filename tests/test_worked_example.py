@@ -7,8 +7,8 @@ import pytest
 from tests.builders import EXPANSION, OPENINGS, REPLACEMENT
 from tests.support import assert_rows
 from workhorizon.plans.dashboard.pages import OCCUPATION_PAGE, REGION_PAGE, show_page
+from workhorizon.plans.forecast.build import build_results
 from workhorizon.plans.forecast.inputs import Forecast
-from workhorizon.plans.forecast.results import build_results
 
 NORTH = "North and Coast"
 # Employment for 2024 to 2026, then expansion, replacement and openings for 2025 and 2026.

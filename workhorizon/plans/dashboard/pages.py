@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from workhorizon.operators.linked import linked_filter
 from workhorizon.operators.reshape import union_all
+from workhorizon.plans.forecast.build import build_results
 from workhorizon.plans.forecast.inputs import SHEETS, TOTAL_AREA, Forecast
 from workhorizon.plans.forecast.results import (
     DRILLDOWN_LINK,
@@ -16,7 +17,6 @@ from workhorizon.plans.forecast.results import (
     RESULTS,
     Link,
     Result,
-    build_results,
     inputs_of,
 )
 

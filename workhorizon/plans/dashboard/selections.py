@@ -24,9 +24,10 @@ from workhorizon.plans.dashboard.pages import (
     Page,
     default_label,
 )
+from workhorizon.plans.forecast.build import map_results
 from workhorizon.plans.forecast.facts import CODE_LISTS, classify_occupations, open_occupations
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
-from workhorizon.plans.forecast.results import DRILLDOWN_LINK, RESULTS, map_results
+from workhorizon.plans.forecast.results import DRILLDOWN_LINK, RESULTS
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import read_table, require_columns
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from workhorizon.execution import scratch_scope
 from workhorizon.functions.aggregates import is_finite, sum_finite
 from workhorizon.operators.linked import composite_key
+from workhorizon.plans.forecast.build import in_chart_order, map_results
 from workhorizon.plans.forecast.inputs import Forecast
-from workhorizon.plans.forecast.results import RESULTS, Result, in_chart_order, map_results
+from workhorizon.plans.forecast.results import RESULTS, Result
 from workhorizon.sources.folder import TableFolder
 
 

@@ -1,24 +1,12 @@
-"""The twenty result tables, declared as three measures at seven grains, and how to build them."""
+"""The twenty result tables, declared as three measures at seven grains."""
 
-from collections import ChainMap
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, run_each
-from workhorizon.functions.text import unite
-from workhorizon.operators.ranking import number_rows, number_small_groups
 from workhorizon.plans.forecast import measures
-from workhorizon.plans.forecast.facts import CLASSES, CODE_LISTS, build_facts, roll_up
-from workhorizon.plans.forecast.inputs import (
-    DEMAND_SHEETS,
-    INDUSTRY_SHEETS,
-    OCCUPATION_SHEETS,
-    Forecast,
-)
+from workhorizon.plans.forecast.facts import CODE_LISTS
 
 
 @dataclass(frozen=True)
@@ -44,7 +32,7 @@ class Result:
 
     ``measure`` is applied to the fact of the first of ``inputs``: to its rows if ``grain`` is
     None, and otherwise to its sums per area and grain. ``order`` is the chart order within an
-    area, which the table records as ``position``.
+    area, which the table records as ``position``. It and ``columns`` list names between spaces.
     """
 
     name: str
@@ -63,52 +51,78 @@ class Result:
         return self.inputs[0]
 
 
-def _grouped(
-    name: str, saved_as: Sequence[str], tab: str, grain: tuple[str, ...]
-) -> Iterator[Result]:
-    """Openings, employment and growth of the classes of one grain; ``tab`` is their column."""
-    if grain == ("aggregate_industry",):
-        subject, link, lookups = "industry", INDUSTRY_LINK, ["industry_mapping"]
-    else:
-        subject, link, lookups = "occupation", REGION_LINK, [f"noc_{level}" for level in grain]
-    lead, year = ("-teer", "year") if tab == "two_digit" else ("", "")
-    yield Result(
-        name=f"openings_by_{name}",
-        saved_as=saved_as[0],
-        tab=f"job_openings_{tab}",
-        chart="openings",
-        link=link,
-        inputs=(f"demand_{subject}", *lookups),
-        measure=measures.openings,
-        order=f"{lead} job_openings {grain[0]} component",
-        columns=f"area {tab} component value job_openings colour position",
-        grain=grain,
-    )
-    yield Result(
-        name=f"employment_by_{name}",
-        saved_as=saved_as[1],
-        tab=f"employment_{tab}",
-        chart="employment",
-        link=link,
-        inputs=(f"employment_{subject}", *lookups),
-        measure=measures.employment,
-        order=f"{lead} value {grain[0]}",
-        columns=f"area {tab} {year} value colour position",
-        grain=grain,
-    )
-    yield Result(
-        name=f"growth_by_{name}",
-        saved_as=saved_as[2],
-        tab=f"cagr_{tab}",
-        chart="growth",
-        link=link,
-        inputs=(f"employment_{subject}", *lookups),
-        measure=measures.growth,
-        order=f"{lead} value {grain[0]}",
-        columns=f"area {tab} value colour position",
-        grain=grain,
-    )
+@dataclass(frozen=True)
+class Grouping:
+    """A way to sum a ``subject`` by classes, which the results show in the column ``label``."""
 
+    name: str
+    subject: str
+    lookups: tuple[str, ...]
+    classes: tuple[str, ...]
+    label: str
+    link: Link = REGION_LINK
+    ordered_first_by: str = ""
+    shows_year: bool = False
+
+    def results(self, openings_as: str, employment_as: str, growth_as: str) -> list[Result]:
+        """Its three results, saved under the given names."""
+        first, tie_break = self.ordered_first_by, self.classes[0]
+        year = "year" if self.shows_year else ""
+        openings = Result(
+            name=f"openings_by_{self.name}",
+            saved_as=openings_as,
+            tab=f"job_openings_{self.label}",
+            chart="openings",
+            link=self.link,
+            inputs=(f"demand_{self.subject}", *self.lookups),
+            measure=measures.openings,
+            order=f"{first} job_openings {tie_break} component",
+            columns=f"area {self.label} component value job_openings colour position",
+            grain=self.classes,
+        )
+        employment = Result(
+            name=f"employment_by_{self.name}",
+            saved_as=employment_as,
+            tab=f"employment_{self.label}",
+            chart="employment",
+            link=self.link,
+            inputs=(f"employment_{self.subject}", *self.lookups),
+            measure=measures.employment,
+            order=f"{first} value {tie_break}",
+            columns=f"area {self.label} {year} value colour position",
+            grain=self.classes,
+        )
+        growth = replace(
+            employment,
+            name=f"growth_by_{self.name}",
+            saved_as=growth_as,
+            tab=f"cagr_{self.label}",
+            chart="growth",
+            measure=measures.growth,
+            columns=f"area {self.label} value colour position",
+        )
+        return [openings, employment, growth]
+
+
+BY_BROAD = Grouping("broad", "occupation", ("noc_broad",), classes=("broad",), label="broad")
+BY_TEER = Grouping("teer", "occupation", ("noc_teer",), classes=("teer",), label="teer")
+BY_TWO_DIGITS = Grouping(
+    "two_digit",
+    "occupation",
+    CODE_LISTS,
+    classes=("broad", "teer"),
+    label="two_digit",
+    ordered_first_by="-teer",
+    shows_year=True,
+)
+BY_SECTOR = Grouping(
+    "sector",
+    "industry",
+    ("industry_mapping",),
+    classes=("aggregate_industry",),
+    label="aggregate_industry",
+    link=INDUSTRY_LINK,
+)
 
 # In the order of a workbook's tabs.
 RESULTS = (
@@ -136,9 +150,9 @@ RESULTS = (
         columns="area position label value colour",
         grain=(),
     ),
-    *_grouped("broad", ("jo_broad", "emp_broad", "cagr_broad"), "broad", ("broad",)),
-    *_grouped("teer", ("jo_teer", "emp_teer", "cagr_teer"), "teer", ("teer",)),
-    *_grouped("two_digit", ("jo_two", "emp_two", "cagr_two"), "two_digit", ("broad", "teer")),
+    *BY_BROAD.results("jo_broad", "emp_broad", "cagr_broad"),
+    *BY_TEER.results("jo_teer", "emp_teer", "cagr_teer"),
+    *BY_TWO_DIGITS.results("jo_two", "emp_two", "cagr_two"),
     Result(
         name="openings_by_occupation",
         saved_as="jo_occ",
@@ -172,12 +186,7 @@ RESULTS = (
         order="broad teer value description noc",
         columns="area noc description broad teer value colour position",
     ),
-    *_grouped(
-        "sector",
-        ("jo_ind_agg", "emp_agg_ind", "cagr_agg_ind"),
-        "aggregate_industry",
-        ("aggregate_industry",),
-    ),
+    *BY_SECTOR.results("jo_ind_agg", "emp_agg_ind", "cagr_agg_ind"),
     Result(
         name="top_industry_openings",
         saved_as="jo_ind",
@@ -218,67 +227,3 @@ RESULT_NAMED = {result.name: result for result in RESULTS}
 
 def inputs_of(results: Iterable[Result]) -> list[str]:
     return list(dict.fromkeys(name for result in results for name in result.inputs))
-
-
-def map_results(
-    forecast: Forecast, results: Sequence[Result], finish: Callable[[Result, DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
-    """Pass the rows of each result, not yet in order, through ``finish``; return those by name.
-
-    Occupations and industries share no input, so neither waits for the other.
-    """
-
-    def of_subject(sheets: Sequence[str]) -> dict[Result, DataFrame]:
-        wanted = [result for result in results if result.sheet in sheets]
-        facts = build_facts(forecast.only(inputs_of(wanted)))
-
-        def of_sheet(sheet: str) -> dict[Result, DataFrame]:
-            readers = [result for result in wanted if result.sheet == sheet]
-            return _map_readers(facts[sheet], readers, forecast.scope, finish)
-
-        return dict(ChainMap(*run_each(of_sheet, facts).values()))
-
-    tables = ChainMap(*run_each(of_subject, [OCCUPATION_SHEETS, INDUSTRY_SHEETS]).values())
-    return {result.name: tables[result] for result in results}
-
-
-def _map_readers(
-    fact: DataFrame,
-    readers: Sequence[Result],
-    scope: Sequence[str],
-    finish: Callable[[Result, DataFrame], DataFrame],
-) -> dict[Result, DataFrame]:
-    """The results of one fact. Any aggregation that several of them need is stored once."""
-    sheet, summing = readers[0].sheet, sum(result.grain is not None for result in readers)
-    if sheet in DEMAND_SHEETS and 0 < summing < len(readers):
-        fact = materialize(fact)
-    sums = fact
-    if summing > 1:
-        classes = [name for name in CLASSES if name in fact.columns]
-        sums = materialize(roll_up(fact, [*scope, "area", *classes]))
-        if sheet in OCCUPATION_SHEETS:
-            # The code lists bound an area's rows, so one shuffle can serve sums and positions.
-            sums = sums.repartition(*scope, "area")
-
-    def build(result: Result) -> DataFrame:
-        rows = fact if result.grain is None else roll_up(sums, [*scope, "area", *result.grain])
-        return finish(result, result.measure(rows, scope))
-
-    return run_each(build, readers)
-
-
-def in_chart_order(result: Result, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The finished table: its own columns, with each row's ``position`` within its area."""
-    # The code lists bound an area's rows on the region page, and a workbook those of a release.
-    number = number_small_groups if result.link == REGION_LINK or scope else number_rows
-    numbered = number(rows, [*scope, "area"], result.order.split(), "position")
-    derived = {"position": F.col("position").cast("int")}
-    columns = result.columns.split()
-    if "two_digit" in columns:
-        derived["two_digit"] = unite("broad", "teer")
-    return numbered.withColumns(derived).select(*scope, *columns)
-
-
-def build_results(forecast: Forecast, results: Sequence[Result] = RESULTS) -> dict[str, DataFrame]:
-    """Finished result tables by name."""
-    return map_results(forecast, results, partial(in_chart_order, scope=forecast.scope))

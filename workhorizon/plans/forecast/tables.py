@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from workhorizon.plans.forecast.build import build_results
 from workhorizon.plans.forecast.inputs import Forecast
-from workhorizon.plans.forecast.results import RESULT_NAMED, build_results
+from workhorizon.plans.forecast.results import RESULT_NAMED
 
 
 def result_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -13,17 +13,12 @@ from workhorizon.execution import materialize, run_each, scratch_scope
 from workhorizon.functions.text import spell_ampersands
 from workhorizon.operators.joins import join_derived
 from workhorizon.operators.ranking import number_small_groups
+from workhorizon.plans.forecast.build import in_chart_order, map_results
 from workhorizon.plans.forecast.export import result_tabs
 from workhorizon.plans.forecast.facts import CODE_LISTS
 from workhorizon.plans.forecast.inputs import LOOKUPS, Forecast
 from workhorizon.plans.forecast.preprocess import control_totals, saved_results
-from workhorizon.plans.forecast.results import (
-    RESULT_NAMED,
-    RESULTS,
-    Result,
-    in_chart_order,
-    map_results,
-)
+from workhorizon.plans.forecast.results import RESULT_NAMED, RESULTS, Result
 from workhorizon.plans.releases.downloads import (
     LOOKUP_FILES,
     WORKBOOK_FILES,

@@ -107,21 +107,12 @@ def measure_written(spark: SparkSession, folder: str, column: str) -> DataFrame:
 
 def _rendered(tab: Tab, key: str, number: str, rows_per_tab: int) -> DataFrame:
     """Each row's file, ``line`` and ``markup``; ``unusual`` if its text may need escape codes."""
-    cells, texts = [], []
-    for index, name in enumerate(tab.columns):
-        value = quoted(name)
-        if isinstance(tab.rows.schema[name].dataType, NumericType):
-            content = f"""CASE abs({value}) < double('inf')
-                WHEN true THEN concat('><v>', {value}, '</v>')
-                WHEN false THEN ' t="e"><v>#NUM!</v>' END"""
-        else:
-            text = f"string({value})"
-            texts.append(text)
-            for character, entity in _ENTITIES.items():
-                text = f"replace({text}, '{character}', '{entity}')"
-            content = f"""' t="inlineStr"><is><t>', {text}, '</t></is>'"""
-        opening = f"""'<c r="{xlsx.column_letters(index)}', _line, '"'"""
-        cells.append(f"concat({opening}, {content}, '</c>')")
+    texts = [c for c in tab.columns if not isinstance(tab.rows.schema[c].dataType, NumericType)]
+    cells = ", ".join(
+        _cell(xlsx.column_letters(index), quoted(name), is_text=name in texts)
+        for index, name in enumerate(tab.columns)
+    )
+    all_text = " || ".join(f"ifnull(string({quoted(name)}), '')" for name in texts) or "''"
     placed = tab.rows.where(f"{quoted(key)} IS NOT NULL").selectExpr(
         "*", f"int(({number} - 1) % {rows_per_tab}) + 2 AS _line"
     )
@@ -129,11 +120,24 @@ def _rendered(tab: Tab, key: str, number: str, rows_per_tab: int) -> DataFrame:
         f"string({quoted(key)}) AS key",
         f"int(({number} - 1) div {rows_per_tab}) + 1 AS part",
         "_line AS line",
-        f"""concat_ws('', '<row r="', _line, '">', {", ".join(cells)}, '</row>') AS markup""",
-        f"concat_ws({', '.join(["''", *texts])}) RLIKE r'{_UNUSUAL}' AS unusual",
+        f"""concat_ws('', '<row r="', _line, '">', {cells}, '</row>') AS markup""",
+        f"{all_text} RLIKE r'{_UNUSUAL}' AS unusual",
     )
 
 
+def _cell(letter: str, value: str, is_text: bool) -> str:
+    """SQL for one cell's markup: null for a null, and an error cell for NaN or an infinity."""
+    if is_text:
+        for character, entity in _ENTITIES.items():
+            value = f"replace({value}, '{character}', '{entity}')"
+        content = f"""' t="inlineStr"><is><t>' || {value} || '</t></is>'"""
+    else:
+        content = f"""CASE abs({value}) < double('inf')
+            WHEN true THEN '><v>' || {value} || '</v>'
+            WHEN false THEN ' t="e"><v>#NUM!</v>' END"""
+    return f"""'<c r="{letter}' || _line || '"' || {content} || '</c>'"""
+
+
 def _with_codes(markup: Column) -> Column:
     """Write as ``_xHHHH_`` what XML cannot carry, and protect carriage returns from its parser."""
 

@@ -5,6 +5,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from io import BytesIO
+from itertools import chain
 from typing import IO
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.sax.saxutils import quoteattr
@@ -19,6 +20,8 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 MEDIA = "application/vnd.openxmlformats"
 
+LARGE_TAB_BYTES = 128 << 20
+
 # A row's number, then its text cells and its numeric cells, both by column.
 Row = tuple[int, list[str | None], list[float | None]]
 
@@ -125,14 +128,6 @@ def pack(
     )
     unwritten = dict(enumerate(headers.values()))
     with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
-
-        def write_tab(index: int, body: Iterable[bytes] = ()) -> None:
-            with archive.open(f"xl/{parts[index]}", "w") as tab:
-                tab.write(f'<worksheet xmlns="{MAIN}" xml:space="preserve"><sheetData>'.encode())
-                tab.write(unwritten.pop(index))
-                tab.writelines(body)
-                tab.write(b"</sheetData></worksheet>")
-
         archive.writestr("[Content_Types].xml", _content_types(parts))
         archive.writestr("_rels/.rels", _link_list("officeDocument", ["xl/workbook.xml"]))
         archive.writestr("xl/_rels/workbook.xml.rels", _link_list("worksheet", parts))
@@ -141,9 +136,18 @@ def pack(
             f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>',
         )
         for index, body in bodies:
-            write_tab(index, body)
-        for index in list(unwritten):
-            write_tab(index)
+            _write_tab(archive, parts[index], chain([unwritten.pop(index)], body))
+        for index, header in unwritten.items():
+            _write_tab(archive, parts[index], iter([header]))
+
+
+def _write_tab(archive: ZipFile, part: str, rows: Iterator[bytes]) -> None:
+    """A part that may pass 2 GiB must say so before it starts, so its beginning is held back."""
+    start = bytearray(f'<worksheet xmlns="{MAIN}" xml:space="preserve"><sheetData>'.encode())
+    while len(start) <= LARGE_TAB_BYTES and (piece := next(rows, None)):
+        start += piece
+    with archive.open(f"xl/{part}", "w", force_zip64=len(start) > LARGE_TAB_BYTES) as tab:
+        tab.writelines(chain([start], rows, [b"</sheetData></worksheet>"]))
 
 
 def _link_list(kind: str, targets: Sequence[str]) -> str:
