@@ -11,7 +11,7 @@ from tests.support import assert_rows, connect, data_folder, rows_of
 from workhorizon.operators.blocking import distinct_texts
 from workhorizon.operators.fuzzy import close_pairs, fuzzy_join
 from workhorizon.operators.neighbours import nearest_neighbours
-from workhorizon.operators.trigrams import similar_pairs
+from workhorizon.operators.trigrams import similar_pairs, trigram_candidates
 from workhorizon.plans.analysis.regions import similar_areas
 from workhorizon.plans.forecast.sql import OCCUPATION_EMPLOYMENT
 from workhorizon.plans.industries import sql
@@ -92,6 +92,14 @@ def test_similar_pairs_of_odd_names(spark, crowd):
     assert_recalls(similar_pairs(texts, crowd), brute_force.similar_pairs(left, right))
 
 
+def test_shared_boilerplate_does_not_make_every_pair_a_candidate(spark):
+    dice = random.Random(6)
+    texts = [f"Other business services n.e.c. {dice.randbytes(5).hex()}" for _ in range(2000)]
+    both_sides = distinct_texts(names(spark, texts, "text"), names(spark, texts, "text"))
+    # Any two of these are about 0.6 alike, so the bands alone would pair three in four.
+    assert len(texts) <= trigram_candidates(both_sides).count() <= 0.05 * len(texts) ** 2
+
+
 def test_suggestions_for_the_sample_forecast(spark):
     folder = data_folder("sf0.01")
     with connect(folder) as duck:

@@ -6,7 +6,7 @@ A pair of Jaccard similarity s becomes a candidate with probability 1 - (1 - s^7
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, spread
@@ -24,6 +24,15 @@ def similar_pairs(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     Case does not count, and ``&`` reads as ``and``. Texts too short for a trigram match nothing.
     """
+    pairs = trigram_candidates(texts, crowd)
+    shared = F.size(F.array_intersect("left_trigrams", "right_trigrams"))
+    similarity = shared / (F.size("left_trigrams") + F.size("right_trigrams") - shared)
+    measured = pairs.select("left_text", "right_text", similarity.alias("similarity"))
+    return measured.where(F.col("similarity") >= MIN_SIMILARITY)
+
+
+def trigram_candidates(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The pairs worth measuring, with the hashed ``trigrams`` of both sides."""
     folded = spell_ampersands(F.lower("text"))
     # Consume one code point at a time, and look ahead for the run of three that starts there.
     runs = F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1)
@@ -38,24 +47,39 @@ def similar_pairs(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     def by_rare_trigrams(crowded: DataFrame) -> DataFrame:
         involved = signed.join(crowded.select("id").distinct(), "id", "left_semi")
-        return crowded.join(_rarest_trigrams(involved), "id")
+        return crowded.select("bucket", "id").join(_rarest_trigrams(involved), "id")
 
-    pairs = candidate_pairs(signed, by_band, by_rare_trigrams, ["text", "trigrams"], crowd=crowd)
-    shared = F.size(F.array_intersect("left_trigrams", "right_trigrams"))
-    similarity = shared / (F.size("left_trigrams") + F.size("right_trigrams") - shared)
-    measured = pairs.select("left_text", "right_text", similarity.alias("similarity"))
-    return measured.where(F.col("similarity") >= MIN_SIMILARITY)
+    return candidate_pairs(signed, by_band, by_rare_trigrams, ["text", "trigrams"], crowd=crowd)
 
 
 def _rarest_trigrams(texts: DataFrame) -> DataFrame:
-    """As many of each text's rarest trigrams as make sure that a similar text shares one."""
-    tokens = texts.selectExpr("id", "size(trigrams) AS size", "explode(trigrams) AS token")
-    place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "token"))
+    """Tokens made of each text's rarest trigrams, such that similar texts always share one.
+
+    The rarest trigram that a similar pair shares is within the first 30% of the larger text's,
+    and the first 18% of the smaller's. Asking for both keeps texts apart that merely share
+    boilerplate. See Xiao et al., "Efficient similarity joins for near duplicate detection", 2008.
+    """
+    trigrams = texts.selectExpr(
+        "id", "is_left", "is_right", "size(trigrams) AS size", "explode(trigrams) AS trigram"
+    )
+    place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "trigram"))
+
+    def leaves_room_for(overlap: float) -> Column:
+        return F.col("size") - F.col("place") + 1 >= F.col("size") * (overlap - 1e-9)
+
+    as_smaller = leaves_room_for(2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY))
+    left_is_smaller = F.col("left_is_smaller")
     return (
-        with_totals(tokens, ["token"], uses=F.count("*"))
+        with_totals(trigrams, ["trigram"], uses=F.count("*"))
         .withColumn("place", place)
-        .where(F.col("place") <= F.col("size") - F.floor(F.col("size") * MIN_SIMILARITY) + 1)
-        .select("id", "token")
+        .where(leaves_room_for(MIN_SIMILARITY))
+        .withColumn("left_is_smaller", F.explode(F.lit([True, False])))
+        .select(
+            "id",
+            (F.col("is_left") & (as_smaller | ~left_is_smaller)).alias("is_left"),
+            (F.col("is_right") & (as_smaller | left_is_smaller)).alias("is_right"),
+            F.struct("trigram", left_is_smaller).alias("token"),
+        )
     )
 
 
