@@ -10,7 +10,7 @@ from workhorizon.operators.balancing import fit_margins
 from workhorizon.operators.joins import join_derived, with_totals
 from workhorizon.operators.neighbours import nearest_neighbours
 from workhorizon.operators.reshape import union_all
-from workhorizon.plans.forecast.facts import CODE_LISTS, build_facts, code_list
+from workhorizon.plans.forecast.facts import CODE_LISTS, code_list, occupation_fact
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast, read_input
 
 EFFECT_NOISE = 1e-6
@@ -104,7 +104,7 @@ def approx_occupation_counts(
     Sketches are built once, at the finest level, and merged for the others.
     """
     forecast = Forecast.read(spark, folder, ["employment_occupation", "noc_broad"])
-    rows = _staffed(build_facts(forecast)["employment_occupation"], "noc")
+    rows = _staffed(occupation_fact(forecast, "employment_occupation"), "noc")
     levels = F.lit(["area_broad", "area", "broad", "all"])
     return (
         rows.where(F.col("area") != total_area)
@@ -128,7 +128,7 @@ def similar_areas(
 ) -> DataFrame:
     """For each local area, the others whose mix of broad groups and tiers is most alike."""
     forecast = Forecast.read(spark, folder, ["employment_occupation", *CODE_LISTS])
-    local = build_facts(forecast)["employment_occupation"].where(F.col("area") != total_area)
+    local = occupation_fact(forecast, "employment_occupation").where(F.col("area") != total_area)
     # The two code lists fix the length of a profile; a label pair's places in them give its slot.
     broads, teers = (
         sorted({row[level] for row in code_list(forecast, level).collect()})

@@ -16,7 +16,7 @@ from workhorizon.operators.reshape import (
     pivot_years,
     year_columns,
 )
-from workhorizon.plans.forecast.facts import CODE_LISTS, build_facts, measured_rows
+from workhorizon.plans.forecast.facts import CODE_LISTS, measured_rows, occupation_fact
 from workhorizon.plans.forecast.inputs import (
     INDUSTRY_SERIES,
     MEASURES,
@@ -89,7 +89,7 @@ def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     The sheet is summed once at the finest of these levels; only those sums are fanned out.
     """
     forecast = Forecast.read(spark, folder, ["employment_occupation", *CODE_LISTS])
-    fact = build_facts(forecast)["employment_occupation"]
+    fact = occupation_fact(forecast, "employment_occupation")
     years = year_columns(fact)
     finest = fact.groupBy("area", "broad", "teer").agg(
         per_year(years, sum_skip_missing).alias("employment"),

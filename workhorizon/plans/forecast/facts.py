@@ -22,8 +22,8 @@ from workhorizon.plans.forecast.inputs import (
     INDUSTRY_SHEETS,
     MEASURES,
     OCCUPATION_SERIES,
+    OCCUPATION_SHEETS,
     OPENINGS,
-    SHEETS,
     Forecast,
 )
 
@@ -123,21 +123,28 @@ def classify_industries(
     return join_lookup(spelled, matches, [*scope, "source_industry"]).fillna(True, "first_listing")
 
 
-def build_facts(forecast: Forecast) -> dict[str, DataFrame]:
-    """The compact fact table of every sheet in the forecast. Demand is summed before any join."""
-    scope = forecast.scope
-    matches = match_industries(forecast) if "industry_mapping" in forecast else None
+def occupation_fact(forecast: Forecast, sheet: str) -> DataFrame:
+    return classify_occupations(_before_joins(forecast, sheet, OCCUPATION_SERIES), forecast)
+
+
+def industry_fact(forecast: Forecast, sheet: str, matches: DataFrame) -> DataFrame:
+    rows = _before_joins(forecast, sheet, INDUSTRY_SERIES)
+    return classify_industries(rows, matches, forecast.scope)
 
-    def fact(sheet: str) -> DataFrame:
-        rows, by_industry = forecast[sheet], sheet in INDUSTRY_SHEETS
-        if sheet in DEMAND_SHEETS:
-            series = INDUSTRY_SERIES if by_industry else OCCUPATION_SERIES
-            rows = horizon_demand(rows, [*scope, *series])
-        if by_industry:
-            return classify_industries(rows, matches, scope)
-        return classify_occupations(rows, forecast)
 
-    return {sheet: fact(sheet) for sheet in SHEETS if sheet in forecast}
+def _before_joins(forecast: Forecast, sheet: str, series: Sequence[str]) -> DataFrame:
+    """Demand is summed per series first. Employment keeps its rows as they are."""
+    rows = forecast[sheet]
+    return horizon_demand(rows, [*forecast.scope, *series]) if sheet in DEMAND_SHEETS else rows
+
+
+def build_facts(forecast: Forecast) -> dict[str, DataFrame]:
+    """The compact fact table of every sheet in the forecast. Names are matched once for all."""
+    facts = {s: occupation_fact(forecast, s) for s in OCCUPATION_SHEETS if s in forecast}
+    if "industry_mapping" in forecast:
+        matches = match_industries(forecast)
+        facts |= {s: industry_fact(forecast, s, matches) for s in INDUSTRY_SHEETS if s in forecast}
+    return facts
 
 
 def roll_up(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -157,14 +164,16 @@ def roll_up(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def long_fact(forecast: Forecast, sheet: str) -> DataFrame:
     """A fact with one row per component or year, and padded rows for unused lookup entries."""
-    fact = build_facts(forecast)[sheet]
+    used = measured_rows(forecast[sheet]) if sheet in DEMAND_SHEETS else forecast[sheet]
     if sheet in INDUSTRY_SHEETS:
-        columns, pair = INDUSTRY_COLUMNS, ["industry", "aggregate_industry"]
-        unused = [unused_entries(official_industries(forecast), fact, pair)]
+        mapping = forecast["industry_mapping"]
+        matches = match_industries(Forecast({sheet: used, "industry_mapping": mapping}))
+        fact, columns = industry_fact(forecast, sheet, matches), INDUSTRY_COLUMNS
+        official = official_industries(forecast)
+        unused = [unused_entries(official, matches, official.columns)]
     else:
-        columns = OCCUPATION_COLUMNS
-        rows = measured_rows(forecast[sheet]) if sheet in DEMAND_SHEETS else forecast[sheet]
-        unused = [_unused_labels(rows, forecast, level) for level in CODE_PLACES]
+        fact, columns = occupation_fact(forecast, sheet), OCCUPATION_COLUMNS
+        unused = [_unused_labels(used, forecast, level) for level in CODE_PLACES]
     if sheet in DEMAND_SHEETS:
         padded = union_all([fact, *unused])
         return by_component(padded).select(*columns, "component", "value", "job_openings")

@@ -13,6 +13,7 @@ from workhorizon.plans.forecast.build import in_chart_order, map_results
 from workhorizon.plans.forecast.inputs import Forecast
 from workhorizon.plans.forecast.results import RESULTS, Result
 from workhorizon.sources.folder import TableFolder
+from workhorizon.sources.tables import InputError
 
 
 def save_results(forecast: Forecast, saved: TableFolder) -> TableFolder:
@@ -39,6 +40,8 @@ def saved_results(saved: TableFolder) -> dict[str, DataFrame]:
 def register_catalog(spark: SparkSession, path: str) -> TableFolder:
     """Make every table found in a folder a temporary view under its saved name."""
     catalog = TableFolder(spark, path)
+    if not catalog.version:
+        raise InputError(f"nothing has been saved in {catalog.path}")
     for name in catalog:
         catalog.read(name).createOrReplaceTempView(name)
     return catalog

@@ -33,11 +33,17 @@ def cells_of(sheet: str) -> str:
 
 
 def within_two_edits(left: str, right: str) -> str:
-    """Pairs ``a``, ``b`` of two one-column queries, found by trying every edit at each mismatch."""
+    """Pairs ``a``, ``b`` of two one-column queries, found by trying every edit at each mismatch.
+
+    DuckDB's ``levenshtein`` counts bytes and charges 2 for a swap. On a copy with one byte per
+    code point it can still rule out the hopeless pairs.
+    """
+    with_bytes = "SELECT DISTINCT name, regexp_replace(name, '[^ -~]', '?', 'g')"
     return f"""(WITH RECURSIVE walk(a, b, i, j, cost) AS (
-            SELECT DISTINCT a, b, 1, 1, 0
-            FROM (SELECT DISTINCT * FROM ({left})) l(a), (SELECT DISTINCT * FROM ({right})) r(b)
-            WHERE abs(length(a) - length(b)) <= 2
+            SELECT a, b, 1, 1, 0
+            FROM ({with_bytes} FROM ({left}) t(name)) l(a, a_bytes),
+                ({with_bytes} FROM ({right}) t(name)) r(b, b_bytes)
+            WHERE if(abs(length(a) - length(b)) <= 2, levenshtein(a_bytes, b_bytes) <= 4, false)
             UNION
             SELECT a, b, i + di, j + dj, cost + price
             FROM walk, (VALUES (1, 1, 0), (1, 1, 1), (1, 0, 1), (0, 1, 1), (2, 2, 1))

@@ -81,7 +81,7 @@ def unusual_series(forecast: Forecast, min_score: float = MIN_SCORE) -> DataFram
     for peers, keys in {"group": ["broad", "teer"], "area": ["area"]}.items():
         # For a normal distribution these lie one standard deviation either side of the median.
         ranges = (
-            F.percentile_approx(name, [0.16, 0.5, 0.84], 1000).alias(f"{name}_{peers}")
+            F.percentile_approx(name, [0.16, 0.5, 0.84]).alias(f"{name}_{peers}")
             for name in SIGNALS
         )
         compared = join_derived(compared, series.groupBy(*keys).agg(*ranges), keys)
