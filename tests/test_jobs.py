@@ -13,9 +13,14 @@ from workhorizon.plans.analysis.sheets import drop_constant_columns, pivot_measu
 from workhorizon.plans.dashboard.pages import OCCUPATION_PAGE
 from workhorizon.plans.dashboard.publish import read_page
 from workhorizon.plans.dashboard.selections import filter_options
-from workhorizon.plans.forecast.export import export_by_area, read_back, workbook_folder
+from workhorizon.plans.forecast.export import (
+    export_by_area,
+    read_back,
+    rows_by_tab,
+    workbook_folder,
+)
 from workhorizon.plans.forecast.inputs import read_input
-from workhorizon.plans.forecast.preprocess import describe_catalog, register_catalog, saved_results
+from workhorizon.plans.forecast.preprocess import describe_catalog, register_catalog
 from workhorizon.plans.forecast.results import RESULTS
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import InputError
@@ -43,7 +48,7 @@ def test_reruns_replace_results_and_workbooks_and_keep_empty_tables(spark, tmp_p
     saved, books = str(tmp_path / "saved"), str(tmp_path / "books")
     for area in ("Earlier", "Later"):
         main(["preprocess", one_area_forecast(tmp_path / area, area), saved])
-        export_by_area(saved_results(TableFolder(spark, saved)), TableFolder(spark, books), 3)
+        export_by_area(rows_by_tab(TableFolder(spark, saved)), TableFolder(spark, books), 3)
 
     catalog = register_catalog(spark, saved)
     assert all(spark.table(r.saved_as).columns == r.columns.split() for r in RESULTS)

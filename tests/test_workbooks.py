@@ -11,7 +11,7 @@ from tests.support import assert_rows, rows_of
 from workhorizon.plans.forecast.inputs import read_input
 from workhorizon.plans.releases.ingest import clean_headers, ingest_lookup_files, ingest_workbooks
 from workhorizon.sources.folder import TableFolder
-from workhorizon.sources.workbook_sink import Tab, measure_written, write_workbooks
+from workhorizon.sources.workbook_sink import measure_written, write_workbooks
 from workhorizon.sources.workbooks import ROWS_PER_BLOCK, read_blocks
 
 
@@ -114,7 +114,8 @@ def test_text_and_numbers_survive_a_round_trip(spark, tmp_path):
     rows = [("k", n, *cells) for n, cells in enumerate(zip(texts, numbers), 1)]
     table = spark.createDataFrame(rows, "key string, line int, text string, figure double")
     target = str(tmp_path / "100% of it")
-    write_workbooks([Tab("A & B", table, ["text", "figure"])], "key", "line", target)
+    tabbed = table.withColumn("tab", F.lit("A & B"))
+    write_workbooks(tabbed, {"A & B": ["text", "figure"]}, "key", "line", target)
     blocks = read_blocks(spark.read.format("binaryFile").load(target).select("content"), 1)
     assert_rows(blocks.select("headers"), [(["text", "figure"],)])
     measured = measure_written(spark, target, "figure")
@@ -131,8 +132,9 @@ def test_rows_beyond_the_limit_continue_in_further_files(spark, tmp_path):
     keys = ["a/b", "a b", "A B", "../..", "", "職" * 300]
     rows = [(key, 1) for key in [*keys, None]] + [("a/b", line) for line in range(2, 8)]
     table = spark.createDataFrame(rows, "key string, line int")
-    tabs = [Tab("few", table.where("line = 1"), ["key"]), Tab("all", table, ["line"])]
-    listed = rows_of(write_workbooks(tabs, "key", "line", str(tmp_path), rows_per_tab=3))
+    tabbed = table.selectExpr("*", "explode(if(line = 1, array('few', 'all'), array('all'))) tab")
+    tabs = {"few": ["key"], "all": ["line"]}
+    listed = rows_of(write_workbooks(tabbed, tabs, "key", "line", str(tmp_path), rows_per_tab=3))
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(row[2] for row in listed)
     assert len({name.lower() for _, _, name in listed}) == len(keys) + 2
     parts = [
@@ -150,4 +152,4 @@ def test_rows_beyond_the_limit_continue_in_further_files(spark, tmp_path):
 @pytest.mark.parametrize("name", ["x" * 32, "a/b", ""])
 def test_impossible_tab_names_are_refused(spark, tmp_path, name):
     with pytest.raises(ValueError, match="name of a tab"):
-        write_workbooks([Tab(name, spark.range(1), ["id"])], "id", "id", str(tmp_path))
+        write_workbooks(spark.range(1), {name: ["id"]}, "id", "id", str(tmp_path))

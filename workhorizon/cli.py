@@ -4,18 +4,15 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from workhorizon.plans.dashboard.publish import publish_pages
-from workhorizon.plans.forecast.export import export_by_area, workbook_folder
+from workhorizon.plans.forecast.export import export_by_area, rows_by_tab, workbook_folder
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
 from workhorizon.plans.forecast.preprocess import describe_catalog, save_results, saved_results
 from workhorizon.plans.releases.downloads import read_release_files, scan_downloads
-from workhorizon.plans.releases.preprocess import (
-    process_releases,
-    rejected_releases,
-    release_results,
-)
+from workhorizon.plans.releases.preprocess import of_release, process_releases, rejected_releases
 from workhorizon.plans.revisions.merge import merge_employment_revisions
 from workhorizon.plans.revisions.refresh import refresh_growth_after_revisions
 from workhorizon.session import build_session
@@ -51,14 +48,17 @@ def releases(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish chart rows and filter options from saved results."""
-    published = TableFolder(spark, options.output)
-    publish_pages(_results(spark, options), published, options.default_area)
+    saved, published = TableFolder(spark, options.input), TableFolder(spark, options.output)
+    chosen = _chosen_forecast(saved, options.release)
+    results = {name: rows.where(chosen) for name, rows in saved_results(saved).items()}
+    publish_pages(results, published, options.default_area)
     print(f"published {', '.join(published)} in {published.path}")
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write saved results as one workbook per area."""
-    exported = export_by_area(_results(spark, options), TableFolder(spark, options.output))
+    saved, exported = TableFolder(spark, options.input), TableFolder(spark, options.output)
+    export_by_area(rows_by_tab(saved).where(_chosen_forecast(saved, options.release)), exported)
     print(f"the workbooks are in {workbook_folder(exported)}")
 
 
@@ -73,9 +73,9 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.stream](spark, options.input, options.output, options.interval)
 
 
-def _results(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    saved = TableFolder(spark, options.input)
-    return release_results(saved, options.release) if "releases" in saved else saved_results(saved)
+def _chosen_forecast(saved: TableFolder, release: int) -> Column:
+    """A folder holds the results of either one forecast or many releases."""
+    return of_release(saved, release) if "releases" in saved else F.lit(True)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -49,8 +49,11 @@ def k_means(table: DataFrame, vector: str, width: int, count: int) -> DataFrame:
 
     Passes end when under 1% of the rows have a nearer centre than their own.
     """
-    table = materialize(table)
-    axes = [f"{vector}[{index}]" for index in range(width)]
+    # Plain columns that cannot be null keep the distance code small enough to be compiled.
+    axes = [f"_axis{index}" for index in range(width)]
+    table = materialize(table).selectExpr(
+        "*", *(f"coalesce({vector}[{index}], 0D) AS {axis}" for index, axis in enumerate(axes))
+    )
     # Rows go to the nearest point of ``rule``; ``means`` are the means of the resulting clusters.
     start = _starting_centres(table, vector, axes, count)
     rule, means, _ = _lloyd_pass(table, axes, start, start)
@@ -64,6 +67,7 @@ def k_means(table: DataFrame, vector: str, width: int, count: int) -> DataFrame:
         table.withColumn("cluster", _nearest(axes, rule))
         .withColumn("centre", F.lit(means.tolist())[F.col("cluster")])
         .withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
+        .drop(*axes)
     )
 
 

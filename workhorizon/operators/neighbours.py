@@ -42,13 +42,13 @@ def nearest_neighbours(
     profiles: DataFrame, key: str, vector: str, count: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each text ``key``, ``count`` rows of another ``neighbour`` and its exact cosine."""
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, part: so_far + part * part))
-    points = materialize(
-        profiles.withColumn("_norm", norm).select(
-            F.col(key).alias("key"),
-            F.transform(vector, lambda part: part / F.col("_norm")).alias("vector"),
-        )
+    unit = F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda squares, part: squares + part * part,
+        lambda squares: F.transform(vector, lambda part: part / F.sqrt(squares)),
     )
+    points = materialize(profiles.select(F.col(key).alias("key"), unit.alias("vector")))
     # Of many equal vectors, one more than is asked for serves every seeker just as well.
     members = _leading(points, "vector", F.col("key"), count + 1)
     cells = _plan_cells(points, members, count, cell_size)

@@ -1,39 +1,36 @@
 """The results as spreadsheets: one twenty-tab workbook per area."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.execution import scratch_scope
 from workhorizon.plans.forecast.inputs import Forecast
-from workhorizon.plans.forecast.preprocess import save_results, saved_results
+from workhorizon.plans.forecast.preprocess import save_results
 from workhorizon.plans.forecast.results import RESULTS
 from workhorizon.sources.folder import TableFolder
-from workhorizon.sources.workbook_sink import (
-    DATA_ROWS_PER_TAB,
-    Tab,
-    measure_written,
-    write_workbooks,
-)
+from workhorizon.sources.workbook_sink import DATA_ROWS_PER_TAB, measure_written, write_workbooks
+
+TABS = {result.tab: result.columns.split() for result in RESULTS}
 
 
-def result_tabs(results: Mapping[str, DataFrame]) -> list[Tab]:
-    return [Tab(result.tab, results[result.name], result.columns.split()) for result in RESULTS]
+def rows_by_tab(saved: TableFolder, version: int | None = None) -> DataFrame:
+    """The rows of all saved results, each with the name of its workbook ``tab``."""
+    tabs = {result.saved_as: result.tab for result in RESULTS}
+    stacked = saved.read_stacked(tabs, version).withColumnRenamed("table_name", "tab")
+    return stacked.replace(tabs, subset="tab")
 
 
 def export_by_area(
-    results: Mapping[str, DataFrame], exported: TableFolder, rows_per_tab: int = DATA_ROWS_PER_TAB
+    rows: DataFrame, exported: TableFolder, rows_per_tab: int = DATA_ROWS_PER_TAB
 ) -> TableFolder:
-    """Write each area's workbooks, and a ``workbooks`` table that says which file is whose.
+    """Write :func:`rows_by_tab` as workbooks, and a ``workbooks`` table of which file is whose.
 
     The new set replaces the earlier one as a whole; :func:`workbook_folder` tells where it is.
     """
     with scratch_scope(exported.spark), exported.transaction(replace_all=True):
         files = exported.new_part("xlsx")
-        written = write_workbooks(
-            result_tabs(results), "area", "position", f"{exported.path}/{files}", rows_per_tab
-        )
+        folder = f"{exported.path}/{files}"
+        written = write_workbooks(rows, TABS, "area", "position", folder, rows_per_tab)
         exported.replace("workbooks", written, files=files)
     return exported
 
@@ -56,6 +53,6 @@ def export_area_workbooks(spark: SparkSession, folder: str, output: str | None =
     """Export the twenty results as one workbook per area; report what the files really hold."""
     exported = TableFolder(spark, output)
     with scratch_scope(spark):
-        results = saved_results(save_results(Forecast.read(spark, folder), TableFolder(spark)))
-        export_by_area(results, exported)
+        saved = save_results(Forecast.read(spark, folder), TableFolder(spark))
+        export_by_area(rows_by_tab(saved), exported)
     return read_back(exported)

@@ -101,8 +101,8 @@ DEMAND_INDUSTRY_FACT = f"""
 WITH fact AS {INDUSTRY_DEMAND}
 SELECT source_industry, industry, aggregate_industry, area, component,
     {COMPONENT_VALUE} AS value, job_openings
-FROM (FROM fact UNION ALL BY NAME FROM {_OFFICIAL} ANTI JOIN fact USING (industry)),
-    {TWO_COMPONENTS}"""
+FROM (SELECT *, unnest(['Expansion Demand', 'Replacement Demand']) AS component
+    FROM (FROM fact UNION ALL BY NAME FROM {_OFFICIAL} ANTI JOIN fact USING (industry)))"""
 
 EMPLOYMENT_OCCUPATION_FACT = f"""
 SELECT noc, description, area, broad, teer, year, value

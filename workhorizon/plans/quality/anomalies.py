@@ -78,28 +78,26 @@ def unusual_series(forecast: Forecast, min_score: float = MIN_SCORE) -> DataFram
     an area or a group that is in decline as a whole does not fill the list.
     """
     series = compared = materialize(_signals(forecast))
-    for peers, keys in {"group": ["broad", "teer"], "area": ["area"]}.items():
+    for peers, keys in {"in_group": ["broad", "teer"], "in_area": ["area"]}.items():
         # For a normal distribution these lie one standard deviation either side of the median.
-        ranges = (
-            F.percentile_approx(name, [0.16, 0.5, 0.84]).alias(f"{name}_{peers}")
-            for name in SIGNALS
-        )
-        compared = join_derived(compared, series.groupBy(*keys).agg(*ranges), keys)
-
-    def finding(name: str) -> Column:
-        group, area = (
-            f"abs({name} - {marks}[1]) / greatest(({marks}[2] - {marks}[0]) / 2, {MIN_SPREAD}D)"
-            for marks in (f"{name}_group", f"{name}_area")
-        )
-        return F.expr(
-            f"struct(least({group}, {area}) AS score, '{name}' AS signal,"
-            f" {name} AS observed, {name}_group[1] AS typical)"
-        )
+        marks = F.array(*(F.percentile_approx(name, [0.16, 0.5, 0.84]) for name in SIGNALS))
+        compared = join_derived(compared, series.groupBy(*keys).agg(marks.alias(peers)), keys)
 
+    def deviations(marks: Column) -> Column:
+        spread = F.greatest((marks[2] - marks[0]) / 2, F.lit(MIN_SPREAD))
+        return F.abs(F.col("observed") - marks[1]) / spread
+
+    index = F.col("index")
+    in_group, in_area = F.col("in_group")[index], F.col("in_area")[index]
+    signal = F.lit(list(SIGNALS))[index].alias("signal")
+    worst = F.max(F.struct("score", signal, "observed", in_group[1].alias("typical")))
     flagged = (
-        compared.select(*OCCUPATION_COLUMNS, F.greatest(*map(finding, SIGNALS)).alias("worst"))
-        .select(*OCCUPATION_COLUMNS, "worst.*")
+        compared.select("*", F.posexplode(F.array(*SIGNALS)).alias("index", "observed"))
+        .withColumn("score", F.least(deviations(in_group), deviations(in_area)))
         .where(F.col("score") >= min_score)
+        .groupBy(*OCCUPATION_COLUMNS)
+        .agg(worst.alias("worst"))
+        .select(*OCCUPATION_COLUMNS, "worst.*")
     )
     return number_rows(materialize(flagged), [], ["-score", *OCCUPATION_SERIES], "rank")
 

@@ -6,7 +6,7 @@ aggregations that serve a single forecast serve all releases together.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, run_each, scratch_scope
@@ -14,10 +14,10 @@ from workhorizon.functions.text import spell_ampersands
 from workhorizon.operators.joins import join_derived
 from workhorizon.operators.ranking import number_small_groups
 from workhorizon.plans.forecast.build import in_chart_order, map_results
-from workhorizon.plans.forecast.export import result_tabs
+from workhorizon.plans.forecast.export import TABS, rows_by_tab
 from workhorizon.plans.forecast.facts import CODE_LISTS
 from workhorizon.plans.forecast.inputs import LOOKUPS, Forecast
-from workhorizon.plans.forecast.preprocess import control_totals, saved_results
+from workhorizon.plans.forecast.preprocess import control_totals
 from workhorizon.plans.forecast.results import RESULT_NAMED, RESULTS, Result
 from workhorizon.plans.releases.downloads import (
     LOOKUP_FILES,
@@ -79,12 +79,13 @@ def _process_wave(releases: DataFrame, files: DataFrame, saved: TableFolder) ->
 
     def save(result: Result, rows: DataFrame) -> DataFrame:
         table = in_chart_order(result, rows, forecast.scope).select("*", edition)
-        stored = saved.append(result.saved_as, table, **result.link.properties())
-        return number_small_groups(stored, forecast.scope, ["area", "position"], "line")
+        return saved.append(result.saved_as, table, **result.link.properties())
 
-    tabs = result_tabs(map_results(forecast, RESULTS, save))
+    map_results(forecast, RESULTS, save)
+    added = rows_by_tab(saved, saved.version)
+    lines = number_small_groups(added, ["release_id", "tab"], ["area", "position"], "line")
     part = saved.new_part("xlsx")
-    written = write_workbooks(tabs, "release_id", "line", f"{saved.path}/{part}")
+    written = write_workbooks(lines, TABS, "release_id", "line", f"{saved.path}/{part}")
     path = F.concat(F.lit(f"{part}/"), "file_name").alias("path")
     saved.append("workbooks", written.select("release_id", "part", path, edition))
 
@@ -129,14 +130,13 @@ def current_rows(saved: TableFolder, name: str) -> DataFrame:
     return join_derived(table, valid_editions(saved), EDITION, "left_semi").drop("edition")
 
 
-def release_results(saved: TableFolder, release_id: int) -> dict[str, DataFrame]:
-    """The twenty results of one release, in the form that the dashboard and the export take."""
+def of_release(saved: TableFolder, release_id: int) -> Column:
+    """A filter for the current rows of one release, which makes its results a plain forecast's."""
     verdict = saved.read("releases").where(F.col("release_id") == release_id).first()
     if verdict is None or verdict.status != "ok":
         reason = verdict.reason if verdict else "it has not been processed"
         raise InputError(f"release {release_id} has no results: {reason}")
-    current = (F.col("release_id") == release_id) & (F.col("edition") == verdict.edition)
-    return {name: rows.where(current).drop(*EDITION) for name, rows in saved_results(saved).items()}
+    return (F.col("release_id") == release_id) & (F.col("edition") == verdict.edition)
 
 
 def describe_releases(saved: TableFolder) -> DataFrame:

@@ -66,14 +66,18 @@ class TableFolder:
         untouched = join_on(scan(entry["parts"], schema), changes.select(*key), key, "left_anti")
         return untouched.unionByName(newest)
 
-    def read_stacked(self, names: Iterable[str]) -> DataFrame:
-        """Several tables in one scan, told apart by ``table_name``. Absent columns are null."""
+    def read_stacked(self, names: Iterable[str], version: int | None = None) -> DataFrame:
+        """Several tables in one scan, told apart by ``table_name``. Absent columns are null.
+
+        Given a ``version``, it reads only the rows which that version added.
+        """
         entries = [self._entry(name) for name in names]
         if any(entry["changes"] for entry in entries):
             raise ValueError("a table with upserts must be read on its own")
         fields = {field["name"]: field for entry in entries for field in entry["schema"]["fields"]}
         schema = StructType.fromJson({"fields": list(fields.values())})
-        rows = self._scan([part for entry in entries for part in entry["parts"]], schema)
+        parts = (part for entry in entries for part in entry["parts"])
+        rows = self._scan([part for part in parts if version in (None, int(part[:8]))], schema)
         folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
         return rows.selectExpr(f"{folder_name} AS table_name", "*")
 

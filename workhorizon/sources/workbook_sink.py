@@ -5,11 +5,10 @@ its rows into zip files, and no workbook is larger than the format's row limit a
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
@@ -21,11 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from workhorizon.execution import materialize, shuffle_partitions
+from workhorizon.execution import materialize, shuffle_partitions, spread
 from workhorizon.functions.aggregates import sum_skip_missing
 from workhorizon.functions.columns import quoted
 from workhorizon.functions.text import snake_case_name
-from workhorizon.operators.reshape import union_all
 from workhorizon.sources import xlsx
 from workhorizon.sources.files import SharedPath
 
@@ -38,45 +36,46 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _PIECE_BYTES = 1 << 20
 
 
-@dataclass(frozen=True)
-class Tab:
-    """One tab of every workbook: ``columns`` of ``rows``, under a header."""
-
-    name: str
-    rows: DataFrame
-    columns: Sequence[str]
-
-
 def write_workbooks(
-    tabs: Sequence[Tab], key: str, number: str, folder: str, rows_per_tab: int = DATA_ROWS_PER_TAB
+    rows: DataFrame,
+    tabs: Mapping[str, Sequence[str]],
+    key: str,
+    number: str,
+    folder: str,
+    rows_per_tab: int = DATA_ROWS_PER_TAB,
 ) -> DataFrame:
     """Write one workbook per non-null ``key``, and list them by key, ``part`` and ``file_name``.
 
-    ``number`` counts each tab's rows of a key from 1. Rows beyond ``rows_per_tab`` continue in
-    further parts, which other tasks write. Every file has all the tabs, even empty ones.
+    Each row names its ``tab``, and ``tabs`` lists the columns that each tab shows. Every file has
+    all the tabs, even empty ones. ``number`` counts a key's rows in a tab from 1; those beyond
+    ``rows_per_tab`` continue in further parts, which other tasks write.
     """
-    for tab in tabs:
-        if not re.fullmatch(rf"[^][\\/?*:]{{1,{xlsx.MAX_TAB_NAME}}}", tab.name):
-            raise ValueError(f"{tab.name!r} cannot be the name of a tab")
+    for name in tabs:
+        if not re.fullmatch(rf"[^][\\/?*:]{{1,{xlsx.MAX_TAB_NAME}}}", name):
+            raise ValueError(f"{name!r} cannot be the name of a tab")
     if not 0 < rows_per_tab <= DATA_ROWS_PER_TAB:
         raise ValueError(f"a tab holds between 1 and {DATA_ROWS_PER_TAB} rows below its header")
-    rows = union_all(
-        _rendered(tab, key, number, rows_per_tab).withColumn("tab", F.lit(index))
-        for index, tab in enumerate(tabs)
-    )
     target = SharedPath(rows.sparkSession, folder)
     target.make_folder()
-    headers = {tab.name: _header_markup(tab.columns) for tab in tabs}
+    headers = {name: _header_markup(columns) for name, columns in tabs.items()}
     write = partial(_write_files, folder=target.qualified(), headers=headers)
-    markup = F.when(F.col("unusual"), _with_codes(F.col("markup"))).otherwise(F.col("markup"))
+    earlier_rows = F.col(number) - 1
+    placed = rows.where(F.col(key).isNotNull()).withColumns(
+        {
+            "_key": F.col(key).cast("string"),
+            "_part": (F.floor(earlier_rows / rows_per_tab) + 1).cast("int"),
+            "_tab": F.array_position(F.lit(list(tabs)), F.col("tab")).cast("int") - 1,
+            "_line": earlier_rows % rows_per_tab + 2,
+        }
+    )
     written = (
-        rows.select("key", "part", "tab", "line", markup.cast("binary").alias("markup"))
-        .repartition(shuffle_partitions(rows.sparkSession), "key", "part")
-        .sortWithinPartitions("key", "part", "tab", "line")
-        .drop("line")
+        _with_markup(spread(placed, "_key", "_line"), tabs)
+        .repartition(shuffle_partitions(rows.sparkSession), "_key", "_part")
+        .sortWithinPartitions("_key", "_part", "_tab", "_line")
+        .select("_key", "_part", "_tab", "_markup")
         .mapInArrow(write, "key string, part int, file_name string")
     )
-    typed_key = F.col("key").cast(tabs[0].rows.schema[key].dataType).alias(key)
+    typed_key = F.col("key").cast(rows.schema[key].dataType).alias(key)
     return materialize(written.select(typed_key, "part", "file_name"))
 
 
@@ -105,37 +104,35 @@ def measure_written(spark: SparkSession, folder: str, column: str) -> DataFrame:
     )
 
 
-def _rendered(tab: Tab, key: str, number: str, rows_per_tab: int) -> DataFrame:
-    """Each row's file, ``line`` and ``markup``; ``unusual`` if its text may need escape codes."""
-    texts = [c for c in tab.columns if not isinstance(tab.rows.schema[c].dataType, NumericType)]
-    cells = ", ".join(
-        _cell(xlsx.column_letters(index), quoted(name), is_text=name in texts)
-        for index, name in enumerate(tab.columns)
-    )
-    all_text = " || ".join(f"ifnull(string({quoted(name)}), '')" for name in texts) or "''"
-    placed = tab.rows.where(f"{quoted(key)} IS NOT NULL").selectExpr(
-        "*", f"int(({number} - 1) % {rows_per_tab}) + 2 AS _line"
+def _with_markup(placed: DataFrame, tabs: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Render the ``contents`` of all columns once, and let each row's tab pick its cells."""
+    names = list(dict.fromkeys(chain(*tabs.values())))
+    texts = [name for name in names if not isinstance(placed.schema[name].dataType, NumericType)]
+    contents = ", ".join(_cell_content(quoted(name), name in texts) for name in names)
+    layouts = ", ".join(
+        f"array({', '.join(str(names.index(name)) for name in shown)})" for shown in tabs.values()
     )
-    return placed.selectExpr(
-        f"string({quoted(key)}) AS key",
-        f"int(({number} - 1) div {rows_per_tab}) + 1 AS part",
-        "_line AS line",
-        f"""concat_ws('', '<row r="', _line, '">', {cells}, '</row>') AS markup""",
-        f"{all_text} RLIKE r'{_UNUSUAL}' AS unusual",
+    letters = ", ".join(f"'{xlsx.column_letters(index)}'" for index in range(len(names)))
+    cell = f"""'<c r="' || array({letters})[index] || _line || '"' || contents[place] || '</c>'"""
+    cells = f"""transform(array(array({contents})), contents ->
+        transform(array({layouts})[_tab], (place, index) -> {cell}))[0]"""
+    rendered = placed.selectExpr(
+        "*", f"""concat_ws('', '<row r="', _line, '">', {cells}, '</row>') AS _markup"""
     )
+    markup, unusual = F.col("_markup"), F.concat_ws("", *map(quoted, texts)).rlike(_UNUSUAL)
+    coded = F.when(unusual, _with_codes(markup)).otherwise(markup)
+    return rendered.withColumn("_markup", coded.cast("binary"))
 
 
-def _cell(letter: str, value: str, is_text: bool) -> str:
-    """SQL for one cell's markup: null for a null, and an error cell for NaN or an infinity."""
-    if is_text:
-        for character, entity in _ENTITIES.items():
-            value = f"replace({value}, '{character}', '{entity}')"
-        content = f"""' t="inlineStr"><is><t>' || {value} || '</t></is>'"""
-    else:
-        content = f"""CASE abs({value}) < double('inf')
+def _cell_content(value: str, is_text: bool) -> str:
+    """SQL for the inside of a cell: null for a null, and an error for NaN or an infinity."""
+    if not is_text:
+        return f"""CASE abs({value}) < double('inf')
             WHEN true THEN '><v>' || {value} || '</v>'
             WHEN false THEN ' t="e"><v>#NUM!</v>' END"""
-    return f"""'<c r="{letter}' || _line || '"' || {content} || '</c>'"""
+    for character, entity in _ENTITIES.items():
+        value = f"replace({value}, '{character}', '{entity}')"
+    return f"""' t="inlineStr"><is><t>' || {value} || '</t></is>'"""
 
 
 def _with_codes(markup: Column) -> Column:
