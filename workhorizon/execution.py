@@ -19,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_SETTING = "spark.workhorizon.smallInputBytes"
 # Spark itself does not split a scan below this size.
 SMALL_INPUT_BYTES = 4 << 20
-SPLIT_BYTES = 128 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 10
 
 Item = TypeVar("Item")
@@ -70,6 +70,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action of a block free its shuffle files as it ends.
+
+    Spark otherwise keeps them until a garbage collection, so a chain of stored steps piles them up.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that a DataFrame reads. A source of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -94,7 +108,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Ahead of costly per-row work, reshuffle an input that has too few splits for the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * SPLIT_BYTES else rows
+    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
+    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * split_bytes else rows
 
 
 def run_each(action: Callable[[Item], Outcome], items: Iterable[Item]) -> dict[Item, Outcome]:

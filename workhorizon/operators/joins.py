@@ -66,8 +66,6 @@ def join_derived(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """:func:`join_lookup` for a lookup that is computed, and has a size only once it is stored."""
-    if is_small(rows):
-        return join_on(rows, lookup, keys, how)
     return join_lookup(rows, materialize(lookup), keys, how)
 
 
