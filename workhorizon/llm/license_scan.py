@@ -141,11 +141,12 @@ class _Scanner:
         start, end = min(places), max(places) + 1
         missing = [word for place, word in enumerate(wanted) if place not in pairs]
         added = [block[place] for place in range(start, end) if place not in places]
+        lead_in = block[max(start - min(pairs) - 1, 0) : start]
         if (
             len(pairs) < self.min_agreement * max(len(wanted), end - start)
             or not DECISIVE_WORDS.isdisjoint(missing + added)
             or any(word[0].isdigit() for word in missing)
-            or block[start - 1 : start] in (["not"], ["never"])
+            or not {"not", "never"}.isdisjoint(lead_in)
         ):
             return None
         shift = extent.start
