@@ -76,9 +76,7 @@ def drop_near_duplicates(
         identity.alias("identity"),
     )
     groups = group_fingerprints(materialize(prints), max_distance)
-    keepers = groups.groupBy(F.coalesce("component_id", "component")).agg(
-        F.min("identity").alias("identity")
-    )
+    keepers = groups.groupBy("component").agg(F.min("identity").alias("identity"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     distinct = wrap_rows(docs, identity=identity).withColumn("copy", copy).where("copy = 1")
     return unwrap_rows(distinct.join(keepers, "identity", "left_semi"))
