@@ -6,10 +6,14 @@ bin-packing", 2002. Items of equal size are interchangeable, so a bin is a list
 """
 
 from bisect import bisect_left, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from heapq import heappop, heappush
 from itertools import combinations_with_replacement
 
+# The search gives up after so many sweeps in a row that empty no bin.
+PATIENCE = 4
+
 
 def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[list[int]]:
     """Put each size, largest first, into the bin that it leaves the least room in."""
@@ -28,80 +32,93 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[list[int]]:
 
 
 def improve_by_swaps(bins: list[list[int]], capacity: int) -> list[list[int]]:
-    """Exchange sizes between underfull bins until no bin can be saved or no exchange helps."""
+    """Exchange sizes between underfull bins for as long as that empties some."""
     fewest = -(-sum(map(sum, bins)) // capacity)
-    packed = [_Bin(sizes, capacity) for sizes in bins]
-    improved = True
-    while improved and len(packed) > fewest:
-        improved = False
-        underfull = sorted((each for each in packed if each.room), key=lambda each: each.room)
-        for each in underfull:
-            each.list_offers()
-        while underfull:
-            giver = underfull.pop()
-            for taker in underfull:
-                while taker.wants(giver) and taker.room <= giver.room:
-                    _exchange(giver, taker)
-                    improved = True
-            underfull = [each for each in underfull if each.room]
+    packed, idle_sweeps = [_Bin(sizes, capacity) for sizes in bins], 0
+    while len(packed) > fewest and idle_sweeps < PATIENCE:
+        if not _sweep([each for each in packed if each.room]):
+            break
+        idle_sweeps = idle_sweeps + 1 if all(each.sizes for each in packed) else 0
         packed = [each for each in packed if each.sizes]
     return [each.sizes for each in packed]
 
 
 class _Bin:
-    """A bin's sizes, and as bit sets the amounts that it can hand over or gain by taking."""
+    """A bin's sizes, and the ``singles`` and ``pairs`` among them by their amount."""
 
     def __init__(self, sizes: list[int], capacity: int):
         self.sizes, self.room = list(sizes), capacity - sum(sizes)
-
-    def list_offers(self) -> None:
-        counts = Counter(self.sizes)
-        twos = combinations_with_replacement(counts, 2)
-        self.pair_of = {a + b: (a, b) for a, b in twos if a != b or counts[a] > 1}
-        self.singles = sum(1 << size for size in counts)
-        self.pairs = sum(1 << total for total in self.pair_of)
-        self.wanted_singles = _raised(1 | self.singles | self.pairs, self.room)
-        self.wanted_pairs = _raised(self.singles, self.room)
-
-    def wants(self, giver: "_Bin") -> int:
-        return self.wanted_singles & giver.singles or self.wanted_pairs & giver.pairs
+        self.trade((), ())
 
     def trade(self, out: tuple[int, ...], back: tuple[int, ...]) -> None:
         for size in out:
             self.sizes.remove(size)
         self.sizes += back
         self.room += sum(out) - sum(back)
-        self.list_offers()
-
-
-def _exchange(giver: _Bin, taker: _Bin) -> None:
-    """Make the move, one-for-one or two-for-one swap that fills the taker most."""
-    for gain in range(taker.room, 0, -1):
-        singles, pairs = giver.singles >> gain, giver.pairs >> gain
-        if singles & 1:
-            out, back = (gain,), ()
-        elif size := _highest(singles & taker.singles):
-            out, back = (size + gain,), (size,)
-        elif total := _highest(singles & taker.pairs):
-            out, back = (total + gain,), taker.pair_of[total]
-        elif size := _highest(pairs & taker.singles):
-            out, back = giver.pair_of[size + gain], (size,)
-        else:
-            continue
-        giver.trade(out, back)
-        taker.trade(back, out)
-        return
+        counts = Counter(self.sizes if self.room else [])
+        twos = combinations_with_replacement(counts, 2)
+        self.singles = {size: (size,) for size in counts}
+        self.pairs = {a + b: (a, b) for a, b in twos if a != b or counts[a] > 1}
 
 
-def _raised(amounts: int, most: int) -> int:
-    """Every amount of a bit set, raised by 1 to ``most``."""
-    raised, reach = amounts << 1 if most else 0, 1
-    while reach < most:
-        step = min(reach, most - reach)
-        raised |= raised << step
-        reach += step
-    return raised
+class _Offers:
+    """Which bins can hand over which amount. A bit set finds the largest amount that fits."""
 
+    def __init__(self):
+        self.amounts, self.givers = 0, defaultdict(dict)
 
-def _highest(amounts: int) -> int:
-    return max(amounts.bit_length() - 1, 0)
+    def add(self, giver: _Bin, offers: dict[int, tuple]) -> None:
+        for amount, sizes in offers.items():
+            self.givers[amount][giver] = sizes
+            self.amounts |= 1 << amount
+
+    def withdraw(self, giver: _Bin, offers: dict[int, tuple]) -> None:
+        for amount in offers:
+            del self.givers[amount][giver]
+            if not self.givers[amount]:
+                self.amounts ^= 1 << amount
+
+    def gain_over(self, amount: int, room: int) -> int:
+        return (self.amounts >> amount & (2 << room) - 1).bit_length() - 1
+
+
+def _sweep(underfull: list[_Bin]) -> bool:
+    """Top up each bin in turn, always the fullest left, from the others. True if any changed."""
+    singles, pairs, changed = _Offers(), _Offers(), False
+
+    def update(step, giver: _Bin) -> None:
+        step(singles, giver, giver.singles)
+        step(pairs, giver, giver.pairs)
+
+    # The last bin to offer an amount gives it, so the emptiest ones are drained first.
+    underfull = sorted(underfull, key=lambda each: each.room)
+    for each in underfull:
+        update(_Offers.add, each)
+    turns = [(each.room, number) for number, each in enumerate(underfull)]
+    while turns:
+        room, number = heappop(turns)
+        taker = underfull[number]
+        if taker.room > room:
+            heappush(turns, (taker.room, number))
+            continue
+        update(_Offers.withdraw, taker)
+        while exchange := _best_exchange(taker, singles, pairs):
+            giver, out, back = exchange
+            update(_Offers.withdraw, giver)
+            giver.trade(out, back)
+            taker.trade(back, out)
+            update(_Offers.add, giver)
+            changed = True
+    return changed
+
+
+def _best_exchange(taker: _Bin, singles: _Offers, pairs: _Offers) -> tuple[_Bin, tuple, tuple] | None:
+    """The move, one-for-one or two-for-one swap that fills the taker most, if any adds to it."""
+    options = [(singles, back) for back in ((), *taker.singles.values(), *taker.pairs.values())]
+    options += [(pairs, back) for back in taker.singles.values()]
+    gains = [offers.gain_over(sum(back), taker.room) for offers, back in options]
+    if (gain := max(gains)) <= 0:
+        return None
+    offers, back = options[gains.index(gain)]
+    giver, out = next(reversed(offers.givers[sum(back) + gain].items()))
+    return giver, out, back
