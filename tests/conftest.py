@@ -1,10 +1,10 @@
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import write_awkward_forecast
-from tests.support import AS_IF_LARGE, configured
-from workhorizon.execution import SMALL_INPUT_SETTING
+from tests.support import PARTITIONS_APART, configured
 from workhorizon.session import build_session
 
 
@@ -36,21 +36,32 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    with configured(spark, AS_IF_LARGE):
+def partitions_apart(spark):
+    with configured(spark, PARTITIONS_APART):
         yield
 
 
-@pytest.fixture(params=["small", "large"])
-def either_plan(request, configure):
-    """Run a test with the plans for small inputs, and with those for large ones unbroadcast."""
-    if request.param == "small":
-        configure(SMALL_INPUT_SETTING, str(2**80))
-    else:
-        request.getfixturevalue("as_if_large")
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, configure):
+    """Run a test with lookups that fit a broadcast, and as if they were too large for one."""
+    if request.param == "shuffled":
+        request.getfixturevalue("partitions_apart")
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The paths of all Parquet tables written from now on."""
+    paths, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return paths
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

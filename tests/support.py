@@ -9,10 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from workhorizon.execution import SMALL_INPUT_SETTING
-
-# Take the plans meant for large inputs, and keep their partitions apart.
-AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Small inputs would otherwise end up in one partition.
+PARTITIONS_APART = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @contextmanager
@@ -27,6 +25,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -40,7 +40,7 @@ def table(spark, groups):
     return spark.createDataFrame(rows, "key string, value double")
 
 
-def test_rows_are_numbered_consecutively_with_missing_last(table, groups, either_plan):
+def test_rows_are_numbered_consecutively_with_missing_last(table, groups, either_join):
     expected = []
     for key, values in groups.items():
         ordered = sorted(filter(known, values), reverse=True)
@@ -50,13 +50,13 @@ def test_rows_are_numbered_consecutively_with_missing_last(table, groups, either
     assert_rows(numbered.selectExpr("key", "nanvl(value, NULL)", "place", "size"), expected)
 
 
-def test_a_whole_table_is_numbered(spark, either_plan):
+def test_a_whole_table_is_numbered(spark, either_join):
     numbered = ranking.number_rows(spark.range(1000), [], ["-id"], "place")
     assert_rows(numbered, [(value, 1000 - value) for value in range(1000)])
 
 
 @pytest.mark.parametrize("count", [2, 100])
-def test_top_keeps_ties_and_fills_short_groups(table, groups, count, either_plan):
+def test_top_keeps_ties_and_fills_short_groups(table, groups, count, either_join):
     def beaten_by(value, others):
         return sum(known(other) and (not known(value) or other > value) for other in others)
 
@@ -65,13 +65,14 @@ def test_top_keeps_ties_and_fills_short_groups(table, groups, count, either_plan
     assert_rows(ranking.top_with_ties(table, ["key"], "value", count), expected)
 
 
-def test_exact_median(table, groups, either_plan):
+def test_exact_median(table, groups, either_join):
     numbers = {key: list(filter(known, values)) for key, values in groups.items()}
     expected = [(key, median(values) if values else None) for key, values in numbers.items()]
     assert_rows(ranking.exact_median(table, ["key"], "value", "middle"), expected)
 
 
-def test_full_join_keeps_every_pair_of_hot_keys(spark, either_plan):
+def test_full_join_keeps_every_pair_of_hot_keys(spark, either_join, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 300)
     sizes = {
         ("hot", "both"): (40, 25),
         ("hot", None): (50, 1),
@@ -88,12 +89,11 @@ def test_full_join_keeps_every_pair_of_hot_keys(spark, either_plan):
     joined = joins.join_on_shared_columns(
         spark.createDataFrame(left, "j string, k string, a int"),
         spark.createDataFrame(right, "j string, k string, b int"),
-        rows_per_slice=3,
     )
     assert_rows(joined.select("j", "k", "a", "b", "in_left", "in_right"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_plan):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_join):
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(120)]
     star = [("s", f"s{n}") for n in range(200)]
     edges = spark.createDataFrame([*chain, *star, ("p1", "p2"), ("p2", "p1")], "a string, b string")
@@ -103,7 +103,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_plan):
     assert sorted(members.values()) == [["c"] * 121, ["p"] * 2, ["s"] * 201]
 
 
-def test_linked_filter_intersects_the_keys_that_each_choice_picks(spark, either_plan):
+def test_linked_filter_intersects_the_keys_that_each_choice_picks(spark, either_join):
     source = spark.createDataFrame(
         [("a", "red", "S"), ("a", "blue", "L"), ("b", "red", "S"), (None, "red", "L")],
         "key string, colour string, size string",

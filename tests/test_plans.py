@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder
-from workhorizon.execution import SMALL_INPUT_SETTING, materialize
+from workhorizon.execution import materialize
+from workhorizon.operators import ranking
+from workhorizon.operators.balancing import fit_margins
 from workhorizon.operators.fuzzy import close_pairs
-from workhorizon.operators.joins import join_lookup, join_on
-from workhorizon.operators.ranking import number_rows
+from workhorizon.operators.joins import RepeatedJoin, join_lookup, join_on, join_on_shared_columns
 from workhorizon.plans.analysis.series import series_cagr
+from workhorizon.plans.dashboard.pages import industry_overview
 from workhorizon.plans.forecast import tables
 from workhorizon.plans.forecast.inputs import Forecast
+from workhorizon.plans.forecast.preprocess import preprocess_forecast
 from workhorizon.plans.quality.reconcile import expansion_employment_check
 from workhorizon.plans.releases.downloads import latest_copies, read_release_files
 
@@ -58,12 +61,17 @@ def test_name_matching_uses_equi_joins_and_no_python(spark, folder, plan):
     assert not any(step in text for step in ("NestedLoop", "Cartesian", "Python"))
 
 
-def test_top_industries_are_pruned_before_the_shuffle(spark, folder, plan):
-    assert "WindowGroupLimit" in plan(tables.top_industry_employment(spark, folder))
+def test_top_industries_are_pruned_before_the_shuffle(spark, folder, plan, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        ranking, "materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
+    tables.top_industry_employment(spark, folder)
+    assert "WindowGroupLimit" in plan(stored[0])
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_hot_key_is_salted_beyond_the_broadcast_limit(spark, as_if_large, configure, how):
+def test_a_hot_key_is_salted_beyond_the_broadcast_limit(spark, partitions_apart, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(80_000, numPartitions=16).selectExpr("if(id % 4 = 0, id, NULL) AS key", "id")
     entries = spark.range(0, 40_000, 8).selectExpr("if(id > 8, id, NULL) AS key", "id AS label")
@@ -75,10 +83,64 @@ def test_a_hot_key_is_salted_beyond_the_broadcast_limit(spark, as_if_large, conf
     assert max(sizes) < 0.5 * sum(sizes)
 
 
-def test_copies_of_one_row_are_numbered_by_many_tasks(spark, configure):
-    configure(SMALL_INPUT_SETTING, "0")
-    copies = spark.range(80_000, numPartitions=16).select(F.lit("a").alias("key"), F.lit(1.0))
-    numbered = number_rows(copies.toDF("key", "value").checkpoint(), ["key"], ["value"], "place")
-    assert numbered.agg(F.count_distinct("place"), F.max("place")).first() == (80_000, 80_000)
+def test_computed_rows_are_not_computed_again_for_the_census(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).mapInArrow(counted, "id bigint")
+    assert join_lookup(rows, materialize(spark.range(9)), ["id"], "inner").count() == 9
+    assert computed.value == 500
+
+
+def test_a_repeated_join_shuffles_only_the_lookup(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, lookup = (materialize(spark.range(size)) for size in (500, 9))
+    with RepeatedJoin(rows, ["id"]) as by_id:
+        by_id.join(lookup).explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_millions_of_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    copies = materialize(spark.range(2_000_000, numPartitions=8).selectExpr("'a' key", "1D value"))
+    numbered = ranking.number_rows(copies, ["key"], ["value"], "place")
+    totals = numbered.agg(F.min("place"), F.max("place"), F.sum("place"))
+    assert totals.first() == (1, 2_000_000, 1_000_000 * 2_000_001)
     ranges = spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata.file_path").count()
-    assert ranges.agg(F.max("count")).first()[0] <= 20_000
+    assert ranges.agg(F.max("count")).first()[0] <= 500_000
+
+
+def test_one_hot_key_of_a_full_join_is_spread_over_the_tasks(spark, partitions_apart):
+    left, right = (spark.range(600).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    joined = join_on_shared_columns(left, right)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * sum(sizes) and sum(sizes) == 600 * 600
+
+
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        (tables.openings_by_occupation, 1),
+        (tables.top_industry_openings, 4),
+        (industry_overview, 13),
+        (preprocess_forecast, 20 + 19),
+    ],
+)
+def test_intermediate_writes_are_few(spark, folder, writes, query, most):
+    query(spark, folder)
+    assert len(writes) <= most
+
+
+def test_balancing_takes_each_census_once(spark, configure, writes):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cells = spark.range(6).selectExpr(
+        "id % 2 a", "id % 3 b", "id + 1 v", "3 a_target", "2 b_target"
+    )
+    balanced = fit_margins(cells, "v", "a", "b", cycles=3)
+    assert balanced.agg(F.sum("balanced")).first()[0] == pytest.approx(6)
+    # The cells, two censuses, two tables of factors per cycle, and two for the last join.
+    assert len(writes) == 1 + 2 + 2 * 3 + 2

@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from workhorizon.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_SETTING = "spark.workhorizon.smallInputBytes"
-# Spark itself does not split a scan below this size.
-SMALL_INPUT_BYTES = 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 10
+ROW_BY_ROW_STEPS = ("Project", "Filter", "Generate", "Union", "SubqueryAlias", "Repartition")
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -70,6 +68,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Rows that can be read twice for the cost of a scan: stored, unless that is all they take."""
+    steps = [rows._jdf.queryExecution().analyzed()]
+    while steps:
+        step = steps.pop()
+        inputs = step.children()
+        if inputs.nonEmpty() and step.nodeName() not in ROW_BY_ROW_STEPS:
+            return materialize(rows)
+        steps += map(inputs.apply, range(inputs.size()))
+    return rows
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have each action of a block free its shuffle files as it ends.
@@ -90,12 +100,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the input is so small that no key in it can overload a task."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
-
-
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is within the session's limit for broadcasts."""
     return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()

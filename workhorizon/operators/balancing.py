@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
-from workhorizon.operators.joins import join_derived, join_lookup
+from workhorizon.operators.joins import RepeatedJoin, join_lookup
 
 
 def fit_margins(cells: DataFrame, value: str, first: str, second: str, cycles: int) -> DataFrame:
@@ -12,21 +12,21 @@ def fit_margins(cells: DataFrame, value: str, first: str, second: str, cycles: i
 
     Each cell carries the targets of its keys as ``<first>_target`` and ``<second>_target``. A
     balanced value is the original times one factor per key, so the cells are never rewritten:
-    each step only derives one side's factors from the other's.
+    each step only derives one side's factors from the other's, and stores nothing else.
     """
     cells = materialize(cells)
 
     def factors(key: str, other_factor: Column, rows: DataFrame) -> DataFrame:
         needed = F.max(f"{key}_target") / F.sum(F.col(value) * other_factor)
-        return rows.groupBy(key).agg(needed.alias(f"{key}_factor"))
+        return materialize(rows.groupBy(key).agg(needed.alias(f"{key}_factor")))
 
     first_factor, second_factor = F.col(f"{first}_factor"), F.col(f"{second}_factor")
-    by_second = cells.withColumn(f"{second}_factor", F.lit(1.0))
-    for cycle in range(1, cycles + 1):
-        # Storing one side's factors keeps the plan one cycle deep.
-        stored = materialize(factors(first, second_factor, by_second))
-        by_first = join_lookup(cells, stored, [first], "inner")
-        rows = by_first if cycle == cycles else cells
-        by_second = join_derived(rows, factors(second, first_factor, by_first), [second], "inner")
+    scaled = cells.withColumn(f"{second}_factor", F.lit(1.0))
+    with RepeatedJoin(cells, [first]) as by_first, RepeatedJoin(cells, [second]) as by_second:
+        for _ in range(cycles):
+            firsts = factors(first, second_factor, scaled)
+            seconds = factors(second, first_factor, by_first.join(firsts, "inner"))
+            scaled = by_second.join(seconds, "inner")
+        both = join_lookup(scaled, firsts, [first], "inner")
     balanced = F.col(value) * first_factor * second_factor
-    return by_second.select(*cells.columns, balanced.alias("balanced"))
+    return both.select(*cells.columns, balanced.alias("balanced"))

@@ -1,19 +1,17 @@
 """Equi-joins in which null equals null and no key, however hot, lands in one task."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workhorizon.execution import fits_broadcast, is_small, materialize, shuffle_partitions
+from workhorizon.execution import fits_broadcast, materialize, rereadable, shuffle_partitions
 from workhorizon.functions.columns import as_column, quoted, row_digest
 
 CENSUS_FRACTION = 0.01
-ROWS_PER_SLICE = 4096
-MAX_SLICES = 1024
-# Bounds the broadcast list of hot keys. Any key beyond it has under 1/50,000 of the work, and is
-# joined without being sliced.
-MAX_HOT_KEYS = 50_000
+
+_SALTED_KEY = ["_digest", "_salt", "_key"]
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -37,18 +35,49 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    digest = row_digest(*keys)
-    hot = F.broadcast(materialize(_salt_counts(rows.select(digest.alias("_digest")))))
-    salts = F.coalesce("_salts", F.lit(1))
+    return _SaltedRows(rereadable(rows), keys).join(lookup, how)
+
+
+class RepeatedJoin(ExitStack):
+    """:func:`join_lookup` for stored rows that meet one lookup after another, within a block.
+
+    Their hot keys are counted once at most, and the rows are shuffled once and kept in the cache.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        super().__init__()
+        self._rows, self._keys, self._salted = rows, keys, None
+
+    def join(self, lookup: DataFrame, how: str = "left") -> DataFrame:
+        if fits_broadcast(lookup):
+            return join_on(self._rows, F.broadcast(lookup), self._keys, how)
+        if self._salted is None:
+            self._salted = salted = _SaltedRows(self._rows, self._keys)
+            tasks = shuffle_partitions(lookup.sparkSession)
+            salted.rows = salted.rows.repartition(tasks, *_SALTED_KEY).persist()
+            self.callback(salted.rows.unpersist)
+            # Spark knows the partitioning of a cached table only once it is filled.
+            salted.rows.count()
+        return self._salted.join(lookup, how)
+
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_digest", digest).join(hot, "_digest", "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
+class _SaltedRows:
+    """Rows whose hot keys are dealt over several salts."""
 
-    # Unlike a random salt, the input partition is the same when a lost task is run again.
-    left = salted(rows, F.spark_partition_id() % salts)
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(left, right, ["_digest", "_salt", *keys], how).drop("_digest", "_salt")
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._hot = materialize(_salt_counts(rows.select(row_digest(*keys).alias("_digest"))))
+        # Unlike a random salt, the input partition is the same when a lost task is run again.
+        self.rows = self._salted(rows, F.spark_partition_id() % F.col("_salts"))
+
+    def join(self, lookup: DataFrame, how: str) -> DataFrame:
+        entries = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        return self.rows.join(entries.drop(*self._keys), _SALTED_KEY, how).drop(*_SALTED_KEY)
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        key = {"_digest": row_digest(*self._keys), "_key": F.struct(*map(quoted, self._keys))}
+        marked = side.withColumns(key).join(F.broadcast(self._hot), "_digest", "left")
+        return marked.fillna(1, "_salts").withColumn("_salt", salt).drop("_salts")
 
 
 def _salt_counts(digests: DataFrame) -> DataFrame:
@@ -85,9 +114,7 @@ def unused_entries(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> D
     return join_on(lookup, rows.select(*keys).distinct(), keys, "left_anti")
 
 
-def join_on_shared_columns(
-    left: DataFrame, right: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
+def join_on_shared_columns(left: DataFrame, right: DataFrame) -> DataFrame:
     """Full outer join on all shared columns; ``in_left`` and ``in_right`` tell a row's origin.
 
     Adaptive execution cannot split the hot keys of a full join. So each side of a hot key is cut
@@ -97,21 +124,15 @@ def join_on_shared_columns(
     if not keys:
         raise ValueError("the tables share no column to join on")
     left, right = left.withColumn("in_left", F.lit(True)), right.withColumn("in_right", F.lit(True))
-    if is_small(left) and is_small(right):
-        joined = join_on(left, right, keys, "full")
-    else:
-        joined = _join_in_slices(left, right, keys, rows_per_slice)
-    return joined.fillna(False, ["in_left", "in_right"])
+    return _join_in_slices(left, right, keys).fillna(False, ["in_left", "in_right"])
 
 
-def _join_in_slices(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int
-) -> DataFrame:
+def _join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     sides = {
-        side: rows.withColumn("_digest", row_digest(*keys))
+        side: rereadable(rows).withColumn("_digest", row_digest(*keys))
         for side, rows in (("left", left), ("right", right))
     }
-    hot = F.broadcast(materialize(_hot_keys(sides["left"], sides["right"], rows_per_slice)))
+    hot = F.broadcast(materialize(_hot_keys(sides["left"], sides["right"])))
     joined = join_on(
         _sliced(sides["left"], hot, "left", "right"),
         _sliced(sides["right"], hot, "right", "left"),
@@ -126,27 +147,31 @@ def _join_in_slices(
     )
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, rows_per_slice: int) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """A grid of slices for each key with more than one task's share of the rows read and made.
+
+    So there are fewer such keys than tasks, and about as many cells as tasks in all their grids.
+    """
     digests = left.select("_digest", F.lit(True).alias("is_left")).union(
         right.select("_digest", F.lit(False))
     )
+    m, n = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     counts = digests.groupBy("_digest").agg(
-        F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n")
+        ((m + 1.0) * (n + 1.0) - 1).alias("work"),
+        ((m + 1) / (n + 1)).alias("lopsidedness"),
+        (F.least(m, n) > 0).alias("_has_partners"),
     )
-
-    def slices(count: str) -> Column:
-        wanted = F.greatest(F.ceil(F.col(count) / rows_per_slice), F.lit(1))
-        return F.least(wanted, F.lit(MAX_SLICES))
-
+    tasks = F.col("work") / F.col("total") * shuffle_partitions(left.sparkSession)
+    # Slices of equal size on both sides repeat the fewest rows.
+    left_slices = F.ceil(F.least(F.sqrt(tasks * F.col("lopsidedness")), tasks))
     return (
-        counts.where(F.greatest("m", "n") > rows_per_slice)
-        .orderBy(((F.col("m") + 1.0) * (F.col("n") + 1.0)).desc(), "_digest")
-        .limit(MAX_HOT_KEYS)
+        with_totals(counts, [], total=F.sum("work"))
+        .where(tasks > 1)
         .select(
             "_digest",
-            slices("m").alias("_left_slices"),
-            slices("n").alias("_right_slices"),
-            (F.least("m", "n") > 0).alias("_has_partners"),
+            left_slices.alias("_left_slices"),
+            F.ceil(tasks / left_slices).alias("_right_slices"),
+            "_has_partners",
         )
     )
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workhorizon.operators.joins import join_derived
+from workhorizon.operators.joins import join_derived, join_on
 
 
 def _all_of(conditions: Iterable[Column]) -> Column:
@@ -40,6 +40,9 @@ def linked_filter(
     on_key = is_complete(key) & _all_of(test for name, test in tests.items() if name in key)
     elsewhere = _all_of(F.bool_or(test) for name, test in tests.items() if name not in key)
     picked = source.where(on_key).groupBy(*key).agg(elsewhere.alias("_picked")).where("_picked")
+    if tests.keys() >= set(key):
+        # Every part of the key is chosen, so one key at most is picked.
+        return join_on(target.where(on_key), F.broadcast(picked), key, "left_semi")
     return join_derived(target.where(on_key), picked.select(*key), key, "left_semi")
 
 

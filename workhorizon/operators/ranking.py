@@ -1,7 +1,7 @@
 """Row numbers, top-k and medians within groups of any size.
 
-A window sorts each group in one task. These operators use one only where the input or the group
-is known to be small, and otherwise spread every group over as many tasks as it needs.
+A window sorts each group in one task. These operators use one only where the size of a group is
+bounded, and otherwise spread every group over as many tasks as it needs, whatever the input size.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workhorizon.execution import is_small, materialize, shuffle_partitions
+from workhorizon.execution import materialize, shuffle_partitions
 from workhorizon.functions.aggregates import nan_to_null
 from workhorizon.functions.columns import as_column
-from workhorizon.operators.joins import join_derived
-
-HEATS = 256
+from workhorizon.operators.joins import join_on
 
 
 def sort_keys(table: DataFrame, order: Sequence[str]) -> list[Column]:
@@ -46,12 +44,7 @@ def number_rows(
     if not keys:
         one_group = table.withColumn("_group", F.lit(0))
         return _number_by_ranges(one_group, ["_group"], order, name, size).drop("_group")
-    if not is_small(table):
-        return _number_by_ranges(table, keys, order, name, size)
-    numbered = number_small_groups(table, keys, order, name)
-    if size:
-        numbered = numbered.withColumn(size, F.count("*").over(Window.partitionBy(*keys)))
-    return numbered
+    return _number_by_ranges(table, keys, order, name, size)
 
 
 def _number_by_ranges(
@@ -64,10 +57,10 @@ def _number_by_ranges(
     """
     sorting = [*keys, *sort_keys(table, order)]
     # Ties compress so well that Spark would merge their ranges again, unless the count is fixed.
-    count = [] if is_small(table) else [shuffle_partitions(table.sparkSession)]
+    count = shuffle_partitions(table.sparkSession)
     ranges = materialize(
         table.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*count, *sorting, "_range")
+        .repartitionByRange(count, *sorting, "_range")
         .sortWithinPartitions(*sorting)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
@@ -83,8 +76,9 @@ def _number_by_ranges(
             *([F.sum("_rows").over(group).alias(size)] if size else []),
         )
     )
+    # No key of this join has more rows than one range.
     return (
-        join_derived(ranges, shifts, [*keys, "_range"])
+        join_on(ranges, shifts, [*keys, "_range"], "inner")
         .withColumn(name, F.col("_row") + F.col("_shift"))
         .drop("_range", "_row", "_shift")
     )
@@ -94,30 +88,46 @@ def top_with_ties(table: DataFrame, keys: Sequence[str], measure: str, count: in
     """The rows that fewer than ``count`` rows of their group beat on ``measure``.
 
     Ties at the cut all stay. Missing measures lose to every number, so they only fill a short
-    group. A large input is first ranked in separate heats; the winners then give each group's
-    cut-off, and are filtered by it, so that even a huge tie never meets in one task.
+    group. Rows are first ranked in separate heats, which prunes them before the shuffle. The final
+    ranks only the heats' distinct measures with their counts, so a huge tie never meets in a task.
     """
-    best_first = sort_keys(table, [f"-{measure}"])
-
-    def leaders(rows: DataFrame, *group: str) -> DataFrame:
-        rank = F.rank().over(Window.partitionBy(*group).orderBy(*best_first))
-        return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
-
-    if is_small(table):
-        return leaders(table, *keys)
-    heats = table.withColumn("_heat", F.spark_partition_id() % HEATS)
-    winners = materialize(leaders(heats, *keys, "_heat").drop("_heat"))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
-    cutoffs = (
-        winners.withColumn("_place", place)
-        .where(F.col("_place") == count)
-        .select(*keys, nan_to_null(measure).alias("_cutoff"))
+    heat = [*keys, "_heat"]
+    best_first = F.desc_nulls_last("_measure")
+    entries = table.withColumns(
+        {
+            "_heat": F.spark_partition_id() % shuffle_partitions(table.sparkSession),
+            "_measure": nan_to_null(measure),
+        }
     )
-    return (
-        join_derived(winners, cutoffs, keys)
-        .where(F.col("_cutoff").isNull() | (nan_to_null(measure) >= F.col("_cutoff")))
-        .drop("_cutoff")
+    ranked = entries.withColumn(
+        "_rank", F.rank().over(Window.partitionBy(*heat).orderBy(best_first))
     )
+    winners = materialize(ranked.where(F.col("_rank") <= count).drop("_rank"))
+    tied_or_better = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(best_first))
+    tied = F.sum("_rows").over(Window.partitionBy(*keys, "_measure"))
+    qualified = (
+        winners.groupBy(*heat, "_measure")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_better", tied_or_better - tied)
+        .where(F.col("_better") < count)
+    )
+    return join_on(winners, qualified, [*heat, "_measure"], "left_semi").drop("_heat", "_measure")
+
+
+def even_ranges(table: DataFrame, key: str, count: int) -> list[Column]:
+    """Up to ``count`` filters that cut all values of a numeric key into ranges of as many rows.
+
+    Unlike a hash, such a filter reaches the scan of any table that has the key.
+    """
+    fractions = [part / count for part in range(1, count)]
+    cuts = table.agg(
+        F.percentile_approx(key, fractions, 100 * count)
+    ).first()[0] if fractions else []
+    filters, above = [], F.lit(True)
+    for cut in sorted(set(cuts or [])):
+        filters.append(above & (F.col(key) <= cut))
+        above = F.col(key) > cut
+    return [*filters, above]
 
 
 def exact_median(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
