@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, connect, data_folder, rows_of
+from workhorizon.operators import neighbours
 from workhorizon.operators.blocking import distinct_texts
 from workhorizon.operators.fuzzy import close_pairs, fuzzy_join
 from workhorizon.operators.neighbours import nearest_neighbours
@@ -51,7 +52,7 @@ def test_close_pairs_wherever_the_edits_fall(spark, crowd):
     assert_finds_all_close_pairs(spark, twice + thrice, right, crowd=crowd)
 
 
-def test_close_pairs_of_names_that_share_boilerplate(spark, either_plan):
+def test_close_pairs_of_names_that_share_boilerplate(spark, either_join):
     dice = random.Random(4)
     texts = [f"Other services {''.join(dice.choices('abcdefgh', k=4))}" for _ in range(300)]
     assert_finds_all_close_pairs(spark, texts[:170], texts[130:], crowd=8)
@@ -134,6 +135,29 @@ def test_neighbours_among_noise_and_many_equal_vectors(spark, size):
     assert_near_enough(nearest_neighbours(profiles, "area", "mix", 5, cell_size=25), vectors)
 
 
+def test_comparisons_grow_far_below_the_square_of_the_areas(spark, monkeypatch):
+    cells_of, cell_size, comparisons = neighbours.cells_of, 16, {}
+
+    def counted(points, orderings, size):
+        comparisons[points.count()] = points.count() * orderings.stop * size
+        return cells_of(points, orderings, size)
+
+    monkeypatch.setattr(neighbours, "cells_of", counted)
+    dice = np.random.default_rng(3)
+    for size in (2000, 20_000):
+        points = dice.dirichlet([2] * 3, size) @ dice.gamma(2.0, size=(3, 20))
+        profiles = spark.createDataFrame(
+            list(enumerate(points.tolist())), "area int, mix array<double>"
+        )
+        named = profiles.selectExpr("string(area) AS area", "mix")
+        found = rows_of(nearest_neighbours(named, "area", "mix", 5, cell_size))
+        units = points / np.linalg.norm(points, axis=1, keepdims=True)
+        fifth = [np.partition(units @ unit, -6)[-6] for unit in units]
+        assert len(found) == 5 * size
+        assert np.mean([cosine >= fifth[int(area)] - 1e-12 for area, _, cosine in found]) >= 0.9
+    assert comparisons[20_000] <= 20 * comparisons[2000]
+
+
 def test_similar_areas_of_the_sample_and_of_awkward_rows(spark, awkward_folder):
     for folder in (data_folder("sf0.1"), awkward_folder):
         with connect(folder) as duck:

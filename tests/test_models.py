@@ -7,7 +7,7 @@ from math import ceil, floor
 import numpy as np
 import pytest
 
-from tests.builders import OPENINGS, REPLACEMENT, add_rows, occupation_row
+from tests.builders import EXPANSION, OPENINGS, REPLACEMENT, add_rows, occupation_row
 from tests.support import assert_rows, connect, data_folder, rows_of
 from workhorizon.plans.analysis.occupations import approx_growth_quantiles
 from workhorizon.plans.analysis.regions import approx_occupation_counts
@@ -112,6 +112,12 @@ def test_sectors_beat_guessing_on_held_out_names(spark, tmp_path, scale, margin)
             ("Shoe shops", "Trade", "Trade"),
             ("Hat shops (except mining)", None, "Trade"),
         ],
+        [
+            *((f"{goods} shops", "Trade", "Trade") for goods in ("Book", "Shoe", "Hat", "Toy")),
+            *((name, "Energy", "Energy") for name in ("Oil and gas", "Raw gas", "Oil, gas")),
+            *((name, "Goods", "Goods") for name in ("北方 林业", "南方 林业", "林业")),
+            ("Gas", None, "Energy"),
+        ],
     ],
 )
 def test_an_example_never_learns_from_itself(spark, cases):
@@ -128,11 +134,17 @@ def test_planted_faults_lead_the_list_and_a_declining_area_does_not(spark, tmp_p
             employment[noc, area] = [1000 * (1 + rate) ** n + dice.gauss(0, 2) for n in range(11)]
             for variable in (REPLACEMENT, OPENINGS):
                 demand[noc, area, variable] = [dice.gauss(25, 1) for _ in range(10)]
-    # Faults made up for the test: a slipped decimal point, a spike and a wrong unit.
+            demand[noc, area, EXPANSION] = np.diff(employment[noc, area]).tolist()
+    # Faults made up for the test: slipped decimal points, spikes, swings and wrong units.
     employment["#65001", "A"][4] *= 10
     demand["#65002", "B", OPENINGS][7] = 900.0
     demand["#65003", "C", REPLACEMENT] = [400.0] * 10
     employment["#65004", "D"][2:5] = [None] * 3
+    demand["#65005", "E", OPENINGS] = [1e6] * 10
+    demand["#65006", "E", EXPANSION][3] = 5e5
+    demand["#65007", "F", REPLACEMENT][2:4] = [5025.0, -4975.0]
+    demand["#65008", "G", OPENINGS][5] = 1e5
+    del employment["#65008", "G"], employment["#65009", "G"]
     employment[None, None] = [None] * 11
     rows = [occupation_row(noc, area, figures) for (noc, area), figures in employment.items()]
     add_rows(tmp_path, "employment_occupation", rows + rows[:30])
@@ -146,8 +158,13 @@ def test_planted_faults_lead_the_list_and_a_declining_area_does_not(spark, tmp_p
     assert_rows(
         flag_unusual_series(spark, str(tmp_path)).select("rank", "noc", "area", "signal"),
         [
-            (1, "#65001", "A", "employment_jump"),
-            (2, "#65002", "B", "openings_swing"),
-            (3, "#65003", "C", "replacement_level"),
+            (1, "#65005", "E", "openings_level"),
+            (2, "#65006", "E", "expansion_swing"),
+            (3, "#65008", "G", "openings_swing"),
+            (4, "#65001", "A", "employment_jump"),
+            (5, "#65007", "F", "replacement_swing"),
+            (6, "#65002", "B", "openings_swing"),
+            (7, "#65003", "C", "replacement_level"),
         ],
     )
+    assert flag_unusual_series(spark, str(tmp_path), min_score=0).count() == 8 * 20

@@ -1,49 +1,22 @@
-"""k-means over all rows, started from the best of many tries on a small weighted sample.
+"""k-means over all rows, from the best of several k-means|| starts.
 
-Restarts are what keep k-means out of poor local optima. They are cheap on a sample and costly on
-the whole table, which then needs only a few passes to settle.
+Restarts are what keep k-means out of poor local optima. Each one is seeded from the whole table
+and judged by its cost on the whole table.
 """
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize
+from workhorizon.execution import materialize, run_each
 
-SAMPLE_SIZE = 4000
-RESTARTS = 10
-SAMPLE_PASSES = 15
+RESTARTS = 5
+PASSES_PER_RESTART = 8
 SETTLED_SHARE = 0.01
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrow lists of one length as the rows of a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def centre_scores(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances from points to centres, less a constant per point."""
-    return (centres**2).sum(axis=1) - 2 * points @ centres.T
-
-
-def fit_sample(points: np.ndarray, weights: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
-    """Up to ``count`` centres for a sample, from one k-means++ start. None is left empty."""
-    random = np.random.default_rng(seed)
-    picked, gaps, chances = [], np.full(len(points), np.inf), weights
-    while len(picked) < count and chances.any():
-        picked.append(random.choice(len(points), p=chances / chances.sum()))
-        gaps = np.minimum(gaps, ((points - points[picked[-1]]) ** 2).sum(axis=1))
-        chances = weights * gaps
-    centres = points[picked]
-    for _ in range(SAMPLE_PASSES):
-        _, owner = np.unique(centre_scores(points, centres).argmin(axis=1), return_inverse=True)
-        sums = np.stack([np.bincount(owner, weights * axis) for axis in points.T], axis=1)
-        centres = sums / np.bincount(owner, weights)[:, None]
-    return centres[np.unique(centre_scores(points, centres).argmin(axis=1))]
-
-
 def k_means(table: DataFrame, vector: str, width: int, count: int) -> DataFrame:
     """Add each row's ``cluster``, from 0, that cluster's mean as ``centre``, and ``distance``.
 
@@ -55,7 +28,7 @@ def k_means(table: DataFrame, vector: str, width: int, count: int) -> DataFrame:
         "*", *(f"coalesce({vector}[{index}], 0D) AS {axis}" for index, axis in enumerate(axes))
     )
     # Rows go to the nearest point of ``rule``; ``means`` are the means of the resulting clusters.
-    start = _starting_centres(table, vector, axes, count)
+    start = _starting_centres(table, axes, count)
     rule, means, _ = _lloyd_pass(table, axes, start, start)
     while True:
         next_rule, next_means, moved = _lloyd_pass(table, axes, rule, means)
@@ -87,28 +60,17 @@ def _lloyd_pass(
     return centres[found[:, 0].astype(int)], found[:, 3:], found[:, 2].sum() / found[:, 1].sum()
 
 
-def _starting_centres(table: DataFrame, vector: str, axes: list[str], count: int) -> np.ndarray:
-    """Sample far rows more often and weigh them less, so that rare outliers are not overlooked.
+def _starting_centres(table: DataFrame, axes: list[str], count: int) -> np.ndarray:
+    if count < 2 or table.isEmpty():
+        return np.zeros((1, len(axes)))
+    points = table.select(array_to_vector(F.array(*axes)).alias("features"))
 
-    See Bachem, Lucic and Krause, "Scalable k-means clustering via lightweight coresets", KDD 2018.
-    """
-    rows, variance, *mean = table.selectExpr(
-        "count(*)", " + ".join(f"var_pop({a})" for a in axes), *(f"avg({a})" for a in axes)
-    ).first()
-    if not variance:
-        return np.nan_to_num(np.array([mean], float))
-    remoteness = F.expr(_squared_distance(axes, mean)) / variance
-    chance = F.least(F.lit(1.0), SAMPLE_SIZE * (1 + remoteness) / (2 * rows))
-    sample = (
-        table.select(vector, chance.alias("chance"), F.xxhash64(*table.columns).alias("draw"))
-        .where(F.col("draw") / 2.0**64 + 0.5 <= F.col("chance"))
-        .orderBy("draw")
-        .limit(2 * SAMPLE_SIZE)
-        .toArrow()
-    )
-    points, weights = as_matrix(sample[vector]), 1 / sample["chance"].to_numpy()
-    tries = (fit_sample(points, weights, count, seed) for seed in range(RESTARTS))
-    return min(tries, key=lambda centres: weights @ centre_scores(points, centres).min(axis=1))
+    def restart(seed: int) -> tuple[float, list]:
+        model = KMeans(k=count, seed=seed, initSteps=3, maxIter=PASSES_PER_RESTART).fit(points)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    _, centres = min(run_each(restart, range(RESTARTS)).values())
+    return np.array(centres)
 
 
 def _squared_distance(axes: list[str], centre: list[float]) -> str:

@@ -1,41 +1,28 @@
-"""Approximate nearest neighbours by cosine, through an inverted file.
+"""Approximate nearest neighbours by cosine, through a forest of locality-sensitive orderings.
 
-Vectors are filed in cells around centres, and each looks for neighbours only in its closest cells.
-How many cells that takes depends on the data, so it is measured: a few vectors get their true
-neighbours in one pass, and the search is made wide enough to have found nearly all of those.
+Each ordering sorts all vectors along a Z-order curve through a few random projections, and is cut
+into cells of a fixed size that are searched exactly. Cells therefore grow in number and never in
+size, and follow the density of the data. Orderings are added until they stop finding better
+neighbours, as measured on all vectors. See Tao et al., "Quality and efficiency in high dimensional
+nearest neighbor search", SIGMOD 2009.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
-from workhorizon.operators.clustering import as_matrix, centre_scores, fit_sample
-
-CELL_SIZE = 256
-MAX_CELLS = 1024
-SAMPLE_SIZE = 20_000
-TRIAL_SIZE = 400
-TARGET_RECALL = 0.97
-# About how many vectors one task holds to search among, and to search for.
-BLOCK_MEMBERS = 4096
-BLOCK_SEEKERS = 32_768
-SEEKERS_AT_ONCE = 512
-
+from workhorizon.operators.ranking import number_rows
 
-@dataclass(frozen=True)
-class _Cells:
-    """The centres, how many a seeker tries, and into how many blocks each cell is cut."""
+CELL_SIZE = 1024
+FIRST_ORDERINGS = 4
+PROJECTIONS = 16
+# The search ends when the later half of the orderings found no more than this share of the result.
+SETTLED_SHARE = 0.08
 
-    centres: np.ndarray
-    probes: int
-    member_blocks: np.ndarray
-    seeker_blocks: np.ndarray
+_FOUND = "key string, neighbour string, similarity double, ordering int"
 
 
 def nearest_neighbours(
@@ -49,112 +36,75 @@ def nearest_neighbours(
         lambda squares: F.transform(vector, lambda part: part / F.sqrt(squares)),
     )
     points = materialize(profiles.select(F.col(key).alias("key"), unit.alias("vector")))
-    # Of many equal vectors, one more than is asked for serves every seeker just as well.
-    members = _leading(points, "vector", F.col("key"), count + 1)
-    cells = _plan_cells(points, members, count, cell_size)
-    found = (
-        _routed(points, cells, seeking=True)
-        .union(_routed(members, cells, seeking=False))
-        .groupBy("cell", "member_block", "seeker_block")
-        .applyInArrow(
-            lambda block: _search_block(block, count),
-            "key string, neighbour string, similarity double",
+    best, orderings = None, range(FIRST_ORDERINGS)
+    while True:
+        found = (
+            cells_of(points, orderings, max(cell_size, 2 * count + 2))
+            .groupBy("ordering", "cell")
+            .applyInArrow(lambda cell: _search_cell(cell, count), _FOUND)
         )
-    )
-    return _leading(found, "key", F.desc("similarity"), count).withColumnRenamed("key", key)
-
-
-def _leading(rows: DataFrame, group: str, order: Column, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-
-
-def _closest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    return centre_scores(vectors, centres).argsort(axis=1)[:, :count]
-
-
-def _plan_cells(points: DataFrame, members: DataFrame, count: int, cell_size: int) -> _Cells:
-    total = points.count()
-    if total <= cell_size:
-        return _Cells(np.empty((1, 0)), 1, np.ones(1, int), np.ones(1, int))
-    sample = points.orderBy(F.xxhash64("key")).limit(SAMPLE_SIZE).toArrow()
-    vectors = as_matrix(sample["vector"])
-    wanted = min(math.ceil(total / cell_size), MAX_CELLS)
-    centres = fit_sample(vectors, np.ones(len(vectors)), wanted)
-    # No cell is empty, so this many always hold enough neighbours.
-    probes = min(count + 1, len(centres))
-    if probes < len(centres):
-        probes = max(probes, _probes_needed(members, sample.slice(0, TRIAL_SIZE), centres, count))
-
-    def blocks(tried: int, block_size: int) -> np.ndarray:
-        visits = np.bincount(_closest_cells(vectors, centres, tried).ravel(), minlength=wanted)
-        return (visits * (total / len(vectors)) // block_size + 1).astype(int)
+        best = materialize(_closest(found if best is None else found.union(best), count))
+        is_late = (F.col("ordering") >= orderings.stop // 2).cast("int")
+        if (best.agg(F.avg(is_late)).first()[0] or 0) <= SETTLED_SHARE:
+            return best.drop("ordering").withColumnRenamed("key", key)
+        orderings = range(orderings.stop, 2 * orderings.stop)
 
-    return _Cells(centres, probes, blocks(1, BLOCK_MEMBERS), blocks(probes, BLOCK_SEEKERS))
 
+def cells_of(points: DataFrame, orderings: range, cell_size: int) -> DataFrame:
+    """Every point once per ``ordering``, with its ``cell``. Cells are equally large."""
+    codes = points.withColumn("ordering", F.explode(F.lit(list(orderings)))).withColumn(
+        "code", F.arrow_udf(_curve_codes, "binary")("vector", "ordering")
+    )
+    numbered = number_rows(codes, ["ordering"], ["code", "key"], "place", size="size")
+    cell = F.expr(f"(place - 1) * ceil(size / {cell_size}) DIV size")
+    return numbered.select("ordering", cell.alias("cell"), "key", "vector")
+
+
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _curve_codes(vectors: pa.Array, orderings: pa.Array) -> pa.Array:
+    """The 16-bit coordinates on randomly shifted projections, with their bits interleaved."""
+    points, orderings = _as_matrix(vectors), orderings.to_numpy()
+    coordinates = np.empty((len(points), PROJECTIONS, 1), ">u2")
+    for ordering in np.unique(orderings):
+        random = np.random.default_rng(ordering)
+        directions = random.normal(size=(points.shape[1], PROJECTIONS))
+        along = points[orderings == ordering] @ (directions / np.linalg.norm(directions, axis=0))
+        shifted = along + random.uniform(1, 3, PROJECTIONS)
+        coordinates[orderings == ordering, :, 0] = shifted / 4 * 0xFFFF
+    codes = np.packbits(np.unpackbits(coordinates.view(np.uint8), axis=2).swapaxes(1, 2), axis=2)
+    width = pa.binary(2 * PROJECTIONS)
+    return pa.Array.from_buffers(width, len(codes), [None, pa.py_buffer(codes.tobytes())]).cast(
+        pa.binary()
+    )
 
-def _probes_needed(members: DataFrame, trial: pa.Table, centres: np.ndarray, count: int) -> int:
-    """How many cells the trial vectors would have to try to reach their true neighbours."""
-    keys, vectors = trial["key"].to_pylist(), as_matrix(trial["vector"])
-    turn_of_cell = _closest_cells(vectors, centres, len(centres)).argsort(axis=1) + 1
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            other_keys, others = batch["key"].to_pylist(), as_matrix(batch["vector"])
-            seeker, member, similarity = _best(keys, vectors, other_keys, others, count)
-            turn = turn_of_cell[seeker, _closest_cells(others[member], centres, 1)[:, 0]]
-            yield pa.record_batch({"seeker": seeker, "similarity": similarity, "turn": turn})
-
-    found = members.mapInArrow(search, "seeker bigint, similarity double, turn bigint")
-    truth = _leading(found, "seeker", F.desc("similarity"), count)
-    return math.ceil(truth.agg(F.percentile("turn", TARGET_RECALL)).first()[0])
-
-
-def _routed(points: DataFrame, cells: _Cells, seeking: bool) -> DataFrame:
-    """Send each vector to one block of its own side in each of its cells, and all of the other."""
-    tried = cells.probes if seeking else 1
-
-    def closest(vectors: pa.Array) -> pa.Array:
-        chosen = _closest_cells(as_matrix(vectors), cells.centres, tried).astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(chosen.ravel(), tried).cast(pa.list_(pa.int32()))
-
-    def block(counts: np.ndarray, own: bool) -> Column:
-        blocks = F.expr(f"array({', '.join(map(str, counts))})[cell]")
-        return F.pmod(F.hash("key"), blocks) if own else F.explode(F.sequence(F.lit(0), blocks - 1))
 
-    single = len(cells.centres) == 1
-    own_cells = F.lit([0]) if single else F.arrow_udf(closest, "array<int>")("vector")
-    return (
-        points.select("*", F.lit(seeking).alias("seeking"), F.explode(own_cells).alias("cell"))
-        .withColumn("member_block", block(cells.member_blocks, own=not seeking))
-        .withColumn("seeker_block", block(cells.seeker_blocks, own=seeking))
+def _search_cell(cell: pa.Table, count: int) -> pa.Table:
+    vectors = _as_matrix(cell["vector"])
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -np.inf)
+    kept = min(count, len(cell) - 1)
+    seekers = np.repeat(np.arange(len(cell)), kept)
+    members = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
+    return pa.table(
+        {
+            "key": cell["key"].take(seekers),
+            "neighbour": cell["key"].take(members),
+            "similarity": cosines[seekers, members],
+            "ordering": cell["ordering"].take(seekers),
+        }
     )
 
 
-def _search_block(block: pa.Table, count: int) -> pa.Table:
-    seeking = block["seeking"].to_numpy()
-    keys, vectors = block["key"].to_numpy(), as_matrix(block["vector"])
-    seekers, members = keys[seeking], keys[~seeking]
-    seeker, member, similarity = _best(seekers, vectors[seeking], members, vectors[~seeking], count)
-    names = (pa.array(found, pa.string()) for found in (seekers[seeker], members[member]))
-    return pa.table([*names, similarity], ["key", "neighbour", "similarity"])
-
-
-def _best(
-    seeker_keys: Sequence[str],
-    seekers: np.ndarray,
-    member_keys: Sequence[str],
-    members: np.ndarray,
-    count: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeker index, member index and cosine of each seeker's best members other than itself."""
-    kept = min(count + 1, len(members))
-    best, cosines = np.empty((len(seekers), kept), int), np.empty((len(seekers), kept))
-    for start in range(0, len(seekers) if kept else 0, SEEKERS_AT_ONCE):
-        some = slice(start, start + SEEKERS_AT_ONCE)
-        products = seekers[some] @ members.T
-        best[some] = products.argpartition(-kept, axis=1)[:, -kept:]
-        cosines[some] = np.take_along_axis(products, best[some], axis=1)
-    own, found = np.asarray(seeker_keys, object)[:, None], np.asarray(member_keys, object)[best]
-    seeker, place = np.nonzero(own != found)
-    return seeker, best[seeker, place], cosines[seeker, place]
+def _closest(found: DataFrame, count: int) -> DataFrame:
+    """Each key's best distinct neighbours. Among equally close ones, the first found stay."""
+    pairs = found.groupBy("key", "neighbour").agg(
+        F.max("similarity").alias("similarity"), F.min("ordering").alias("ordering")
+    )
+    best_first = Window.partitionBy("key").orderBy(
+        -F.round("similarity", 12), "ordering", "neighbour"
+    )
+    ranked = pairs.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") <= count).drop("place")

@@ -1,7 +1,7 @@
 """Proposing a sector for any industry name from its wording, by naive Bayes.
 
-The model is nothing but counts of words per sector. Taking an example's own counts away therefore
-gives exactly the model trained without it, so every example is held out with no retraining.
+The model is nothing but counts of words and character n-grams per sector. Taking an example's own
+counts away gives exactly the model trained without it, so each is held out with no retraining.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,10 @@ from workhorizon.sources.folder import TableFolder
 
 # A word starts out as if seen this often, spread over the sectors by their size.
 PRIOR_STRENGTH = 10.0
-STEM_LENGTH = 4
+GRAM_LENGTH = 3
+# A word's n-grams mostly repeat each other's evidence, so each counts for less than a word.
+GRAM_WEIGHT = 0.03
+HEAD_GRAM_WEIGHT = 0.3
 
 
 def labelled_names(forecast: Forecast) -> DataFrame:
@@ -33,21 +36,36 @@ def labelled_names(forecast: Forecast) -> DataFrame:
 
 
 def _features(name: str) -> Column:
-    """A name's words, with extra weight on the last one outside brackets, which names the activity.
+    """Each distinct ``feature`` of a name with its ``weight``: all words, and their n-grams.
 
-    That word also counts by its start and by its end, one of which survives most misspellings.
+    The last word outside brackets names the activity, so it counts again as a feature of its own.
+    The n-grams survive misspellings, and relate the words of scripts that have no spaces.
     """
 
     def words(text: Column) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{STEM_LENGTH},}}"), 0)
-
-    head = F.try_element_at(words(F.regexp_replace(name, r"\([^)]*\)?", "")), F.lit(-1))
-    marked = (
-        F.concat(F.lit("="), head),
-        F.concat(F.lit("<"), F.left(head, F.lit(STEM_LENGTH))),
-        F.concat(F.lit(">"), F.substr(head, F.lit(STEM_LENGTH - 1))),
+        return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+    def grams(words: Column) -> Column:
+        padded = F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
+        return F.regexp_extract_all(padded, F.lit(f"(?=(.\\S{{{GRAM_LENGTH - 2}}}.))"), 1)
+
+    def weighted(values: Column, mark: str, weight: float) -> Column:
+        def entry(value: Column) -> Column:
+            return F.struct(
+                F.concat(F.lit(mark), value).alias("feature"), F.lit(weight).alias("weight")
+            )
+
+        return F.transform(F.array_distinct(values), entry)
+
+    every_word = words(F.col(name))
+    unbracketed = words(F.regexp_replace(name, r"\([^)]*\)?|\b\p{N}+\b", ""))
+    head = F.slice(F.reverse(unbracketed), 1, 1)
+    return F.concat(
+        weighted(every_word, "word:", 1.0),
+        weighted(grams(every_word), "gram:", GRAM_WEIGHT),
+        weighted(head, "head:", 1.0),
+        weighted(grams(head), "head gram:", HEAD_GRAM_WEIGHT),
     )
-    return F.array_union(words(F.col(name)), F.array_compact(F.array(*marked)))
 
 
 def predict_sectors(names: DataFrame) -> DataFrame:
@@ -58,7 +76,7 @@ def predict_sectors(names: DataFrame) -> DataFrame:
     )
     sectors = materialize(examples.groupBy("sector").agg(F.count("*").alias("sector_size")))
     counts = (
-        examples.select("sector", F.explode("features").alias("feature"))
+        examples.select("sector", F.explode("features.feature").alias("feature"))
         .groupBy("feature", "sector")
         .agg(F.count("*").alias("uses"))
     )
@@ -73,7 +91,8 @@ def predict_sectors(names: DataFrame) -> DataFrame:
     others = F.col("all_size") - F.col("known_sector").isNotNull().cast("int")
     prior = F.try_divide(F.col("sector_size") - own, others)
     evidence = F.log1p(F.greatest(F.col("uses") - own, F.lit(0)) / (PRIOR_STRENGTH * prior))
-    features = F.explode(F.array_append("features", "")).alias("feature")
+    evidence = evidence * F.col("weight")
+    features = F.expr("inline(array_append(features, struct('' AS feature, 0D AS weight)))")
     votes = join_derived(names.select("name", "known_sector", features), model, ["feature"])
     scores = votes.groupBy("name", "known_sector", "sector").agg(
         F.round(F.max(F.log(prior)) + F.sum(F.when(prior > 0, evidence)), 9).alias("score")

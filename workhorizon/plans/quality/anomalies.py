@@ -13,6 +13,7 @@ from workhorizon.operators.ranking import number_rows
 from workhorizon.operators.reshape import union_all, year_columns
 from workhorizon.plans.forecast.facts import CODE_LISTS, OCCUPATION_COLUMNS, classify_occupations
 from workhorizon.plans.forecast.inputs import (
+    EXPANSION,
     OCCUPATION_SERIES,
     OCCUPATION_SHEETS,
     OPENINGS,
@@ -20,13 +21,13 @@ from workhorizon.plans.forecast.inputs import (
     Forecast,
 )
 
+FLOWS = {"expansion": EXPANSION, "replacement": REPLACEMENT, "openings": OPENINGS}
 # What is measured on each series, as a share of its workforce.
 SIGNALS = (
     "employment_trend",
     "employment_jump",
     "negative_employment",
-    "replacement_level",
-    "openings_swing",
+    *(f"{flow}_{aspect}" for flow in FLOWS for aspect in ("level", "swing")),
 )
 # Added to every workforce, so that a change of a person or two in a tiny series is no alarm.
 CUSHION_PERSONS = 20
@@ -46,8 +47,17 @@ def _range(terms: Sequence[str]) -> str:
     return f"array_max({listed}) - array_min({listed})"
 
 
+def _median_size(terms: Sequence[str]) -> str:
+    sizes = f"sort_array(array_compact(array({', '.join(f'abs({term})' for term in terms)})))"
+    return f"get({sizes}, int((size({sizes}) - 1) / 2))"
+
+
 def _signals(forecast: Forecast) -> DataFrame:
-    """Measure each sheet row where it lies, then average a series' rows, so copies look normal."""
+    """Measure each sheet row where it lies, then average a series' rows, so copies look normal.
+
+    A series without employment figures gets the workforce that its demand in an ordinary year
+    suggests, so a spike in it still stands out.
+    """
     demand, employment = (forecast[name] for name in OCCUPATION_SHEETS)
     flows, stocks = (list(map(quoted, year_columns(s).values())) for s in (demand, employment))
     steps = [f"({later} - {earlier})" for earlier, later in pairwise(stocks)]
@@ -59,15 +69,23 @@ def _signals(forecast: Forecast) -> DataFrame:
             f"{_range(steps)} AS employment_jump",
             f"least({', '.join(stocks)}, 0D) AS negative_employment",
         ),
-        demand.where(F.col("variable").isin(REPLACEMENT, OPENINGS)).selectExpr(
+        demand.where(F.col("variable").isin(*FLOWS.values())).selectExpr(
             *OCCUPATION_SERIES,
-            f"if(variable = '{REPLACEMENT}', {_mean(flows)}, NULL) AS replacement_level",
-            f"if(variable = '{OPENINGS}', {_range(flows)}, NULL) AS openings_swing",
+            f"{_median_size(flows)} AS usual_demand",
+            *(
+                f"if(variable = '{variable}', {figure}, NULL) AS {flow}_{aspect}"
+                for flow, variable in FLOWS.items()
+                for aspect, figure in (("level", _mean(flows)), ("swing", _range(flows)))
+            ),
         ),
     ]
-    shares = (F.expr(f"avg({name}) / avg(workforce) AS {name}") for name in SIGNALS)
-    series = union_all(measured).groupBy(*OCCUPATION_SERIES).agg(*shares)
-    return classify_occupations(series, forecast)
+    means = (F.avg(name).alias(name) for name in ("workforce", "usual_demand", *SIGNALS))
+    series = materialize(union_all(measured).groupBy(*OCCUPATION_SERIES).agg(*means))
+    usual = F.col("usual_demand")
+    demand_per_worker = series.agg(F.percentile_approx(usual / F.col("workforce"), 0.5)).first()[0]
+    workforce = F.coalesce("workforce", usual / (demand_per_worker or 1.0) + CUSHION_PERSONS)
+    shares = ((F.col(name) / workforce).alias(name) for name in SIGNALS)
+    return classify_occupations(series.select(*OCCUPATION_SERIES, *shares), forecast)
 
 
 def unusual_series(forecast: Forecast, min_score: float = MIN_SCORE) -> DataFrame:
@@ -77,7 +95,7 @@ def unusual_series(forecast: Forecast, min_score: float = MIN_SCORE) -> DataFram
     scores its distance from the median in robust standard deviations. The lower score counts, so
     an area or a group that is in decline as a whole does not fill the list.
     """
-    series = compared = materialize(_signals(forecast))
+    series = compared = _signals(forecast)
     for peers, keys in {"in_group": ["broad", "teer"], "in_area": ["area"]}.items():
         # For a normal distribution these lie one standard deviation either side of the median.
         marks = F.array(*(F.percentile_approx(name, [0.16, 0.5, 0.84]) for name in SIGNALS))
@@ -102,6 +120,13 @@ def unusual_series(forecast: Forecast, min_score: float = MIN_SCORE) -> DataFram
     return number_rows(materialize(flagged), [], ["-score", *OCCUPATION_SERIES], "rank")
 
 
-def flag_unusual_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the series whose employment or demand stands out from similar occupations and areas."""
-    return unusual_series(Forecast.read(spark, folder, [*OCCUPATION_SHEETS, *CODE_LISTS]))
+def flag_unusual_series(
+    spark: SparkSession, folder: str, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Rank the series whose employment or demand stands out from similar occupations and areas.
+
+    Every series is scored. The list holds those at least ``min_score`` robust standard deviations
+    from their peers; with 0 it ranks all that have any figure.
+    """
+    forecast = Forecast.read(spark, folder, [*OCCUPATION_SHEETS, *CODE_LISTS])
+    return unusual_series(forecast, min_score)
