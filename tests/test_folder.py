@@ -88,3 +88,19 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution.scratch_path(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_folded_changes_still_beat_older_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_module, "MAX_CHANGE_SETS", 1)
+    stored, schema = TableFolder(spark, str(tmp_path)), "key int, made int"
+    with stored.transaction():
+        stored.replace("cells", spark.createDataFrame([(1, None), (2, None), (3, None)], schema))
+
+    def after(*rows):
+        with stored.transaction():
+            stored.upsert("cells", spark.createDataFrame(rows, schema), ["key"], ["made"])
+        return stored.read("cells")
+
+    after((1, 5))
+    assert all("cells-folded" in file for file in after((2, 5)).inputFiles())
+    assert_rows(after((1, 4), (2, 6), (3, 1)), [(1, 5), (2, 6), (3, 1)])

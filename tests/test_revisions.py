@@ -33,8 +33,8 @@ def folder(tmp_path):
 def test_a_stopped_merge_resumes_and_replays_change_nothing(spark, folder, monkeypatch):
     output, merge_batch = f"{folder}/out", merge.merge_batch
 
-    def stop_after_one(*arguments, **progress):
-        merge_batch(*arguments, **progress)
+    def stop_after_one(*arguments):
+        merge_batch(*arguments)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -44,7 +44,7 @@ def test_a_stopped_merge_resumes_and_replays_change_nothing(spark, folder, monke
 
     merge.merge_employment_revisions(spark, folder, output)
     stored = TableFolder(spark, output)
-    assert stored.version == 3
+    assert stored.version == 1 + 4
     late_set = read_table(spark, folder, "employment_revisions").where(F.col("revision_id") > 1)
     merge.merge_batch(late_set, stored)
     assert_matches_sql(merge.current_employment(stored), sql.MERGED_EMPLOYMENT, folder)
@@ -54,7 +54,24 @@ def test_a_stopped_merge_resumes_and_replays_change_nothing(spark, folder, monke
     )
 
 
-def test_rows_added_to_a_merged_month_are_picked_up(spark, folder):
+def test_a_feed_of_one_day_is_batched_in_order_without_being_read_again(spark, tmp_path):
+    rows = [(n, "#61", "A", 2000 + n, "set", 1.0, hours(0), hours(-n // 2)) for n in range(12)]
+    add_rows(tmp_path, "employment_revisions", rows)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    feed, stored = read_table(spark, str(tmp_path), "employment_revisions"), TableFolder(spark)
+    merge.merge_feed(feed.mapInArrow(counted, feed.schema), stored, batches=3)
+    assert (stored.version, read.value) == (3, len(rows))
+    first = spark.read.parquet(f"{stored.path}/00000001-*/employment")
+    assert_rows(first.select("revision_id"), [(11,), (10,), (9,), (7,)])
+
+
+def test_rows_that_are_added_late_are_picked_up(spark, folder):
     merge.merge_employment_revisions(spark, folder, f"{folder}/out")
     new_cell = (5, "#9", "C", 2050, "set", None, hours(1), hours(2))
     add_rows(folder, "employment_revisions", [new_cell])

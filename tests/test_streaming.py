@@ -66,6 +66,23 @@ def test_a_late_blank_withdraws_what_its_series_had_contributed(spark, tmp_path)
     assert_rows(after(*blank), [("A", 10)])
 
 
+def test_a_small_batch_reads_few_of_the_stored_series(spark, tmp_path):
+    folder, output = str(tmp_path / "in"), tmp_path / "out"
+    rows = [occupation_row("#61", f"Area {number}", [1.0] * 10, OPENINGS) for number in range(60)]
+    add_rows(folder, "noc_broad", [("6", "Service")])
+    add_rows(folder, "demand_occupation", rows)
+    sheets.stream_openings_by_broad(spark, folder, str(output))
+    files = list(output.glob("*/series/*/*.parquet"))
+    others = [f for f in files if "Area 0" not in pq.ParquetFile(f).read()["area"].to_pylist()]
+    assert len(others) >= 0.9 * len(files) > 0
+    for file in others:
+        # Deliberately damaged for the test: reading one would fail the batch.
+        file.write_bytes(b"not to be read")
+    add_rows(folder, "demand_occupation", rows[:1])
+    openings = sheets.stream_openings_by_broad(spark, folder, str(output))
+    assert_rows(openings.groupBy("job_openings").count(), [(10, 2 * 59), (20, 2)])
+
+
 def test_only_the_newest_readable_copy_stays_landed(spark, tmp_path, crash):
     folder, output = str(tmp_path / "in"), str(tmp_path / "out")
 
@@ -83,5 +100,6 @@ def test_only_the_newest_readable_copy_stays_landed(spark, tmp_path, crash):
         [(1, "a.xlsx", 960, 0, 0, 0), (1, "b.xlsx", 981, 2, 1, 3)],
     )
     stored = TableFolder(spark, output)
-    assert_rows(releases.landed_cells(stored).select("file_id", "value"), [(981, 3), (981, None)])
+    assert_rows(stored.read("cells").select("file_id", "value"), [(981, 3), (981, None)])
+    assert spark.read.parquet(f"{output}/*/cells").where("value = 9").isEmpty()
     assert_rows(stored.read("bad_workbooks").select("file_id"), [(961,)])

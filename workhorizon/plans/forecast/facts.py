@@ -74,6 +74,24 @@ def code_list(forecast: Forecast, level: str) -> DataFrame:
     return forecast[f"noc_{level}"].where(F.length(f"{level}_num") <= 1)
 
 
+def code_labels(forecast: Forecast) -> DataFrame:
+    """Both code lists as ``level``, ``code`` and ``label``."""
+    return union_all(
+        code_list(forecast, level).selectExpr(
+            *forecast.scope, f"'{level}' AS level", f"{level}_num AS code", f"{level} AS label"
+        )
+        for level in CODE_PLACES
+    )
+
+
+def labels_by_code(entries: DataFrame) -> dict[str, dict[str, str]]:
+    """One forecast's :func:`code_labels`, by level and code."""
+    labels = {level: {} for level in CODE_PLACES}
+    for entry in entries.collect():
+        labels[entry.level][entry.code] = entry.label
+    return labels
+
+
 def classify_occupations(rows: DataFrame, forecast: Forecast) -> DataFrame:
     """Label each ``noc`` from the forecast's code lists. Unknown digits get null."""
     for level, place in CODE_PLACES.items():

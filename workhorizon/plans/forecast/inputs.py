@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from workhorizon.execution import run_each
 from workhorizon.functions.columns import as_column
 from workhorizon.functions.text import number_as_text, spell_ampersands
 from workhorizon.operators.reshape import clean_names, year_columns
+from workhorizon.plans.forecast.aliases import NO_ALIASES, Aliases
 from workhorizon.sources.files import SharedPath
 from workhorizon.sources.lookups import read_lookup_csv
 from workhorizon.sources.tables import InputError, read_table, require_columns
@@ -78,12 +79,20 @@ def prepare(table: DataFrame, name: str) -> DataFrame:
     )
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One sheet or lookup, checked and prepared. A hand-kept lookup may be ``<name>.csv``."""
-    as_csv = f"{folder}/{name}.csv"
+def read_source(spark: SparkSession, folder: str, source: str, name: str) -> DataFrame:
+    """The table that stands for an input, as it is. A hand-kept lookup may be ``<source>.csv``."""
+    as_csv = f"{folder}/{source}.csv"
     if name in LOOKUPS and SharedPath(spark, as_csv).exists():
-        return prepare(read_lookup_csv(spark, as_csv), name)
-    return prepare(read_table(spark, folder, name), name)
+        return read_lookup_csv(spark, as_csv)
+    return read_table(spark, folder, source)
+
+
+def read_input(
+    spark: SparkSession, folder: str, name: str, aliases: Aliases = NO_ALIASES
+) -> DataFrame:
+    """One sheet or lookup, checked and prepared."""
+    table = read_source(spark, folder, aliases.source_table(spark, folder, name), name)
+    return prepare(aliases.rename(table, name), name)
 
 
 @dataclass(frozen=True)
@@ -98,8 +107,15 @@ class Forecast:
     scope: tuple[str, ...] = ()
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, names: Iterable[str] = INPUTS) -> "Forecast":
-        return cls(run_each(lambda name: read_input(spark, folder, name), dict.fromkeys(names)))
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        names: Iterable[str] = INPUTS,
+        aliases: Aliases = NO_ALIASES,
+    ) -> "Forecast":
+        read = partial(read_input, spark, folder, aliases=aliases)
+        return cls(run_each(read, dict.fromkeys(names)))
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Forecast":

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 from workhorizon.execution import scratch_scope
 from workhorizon.functions.aggregates import is_finite, sum_finite
 from workhorizon.operators.linked import composite_key
+from workhorizon.plans.forecast.aliases import NO_ALIASES, Aliases
 from workhorizon.plans.forecast.build import in_chart_order, map_results
+from workhorizon.plans.forecast.facts import code_labels, labels_by_code
 from workhorizon.plans.forecast.inputs import Forecast
 from workhorizon.plans.forecast.results import RESULTS, Result
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import InputError
 
+CODE_LABELS = "code_labels"
+
 
 def save_results(forecast: Forecast, saved: TableFolder) -> TableFolder:
     """Build the facts and all twenty results, and make those the folder's only tables.
 
-    Each is saved with its link group and link key, even if it is empty. Readers see either all
-    twenty of this run or all twenty of the last one.
+    Each is saved with its link group and link key, even if it is empty, and the labels of the two
+    code lists are noted beside them. Readers see all twenty of this run or all of the last one.
     """
 
     def save(result: Result, rows: DataFrame) -> DataFrame:
@@ -29,6 +33,7 @@ def save_results(forecast: Forecast, saved: TableFolder) -> TableFolder:
 
     with scratch_scope(saved.spark), saved.transaction(replace_all=True):
         map_results(forecast, RESULTS, save)
+        saved.progress[CODE_LABELS] = labels_by_code(code_labels(forecast))
     return saved
 
 
@@ -59,22 +64,22 @@ def control_totals(saved: TableFolder, *keys: str) -> DataFrame:
 
 
 def describe_catalog(catalog: TableFolder) -> DataFrame:
-    """One row per table of a folder: its link, and its rows, keys and undefined values counted."""
-    link_keys = {name: catalog.properties(name)["link_key"] for name in catalog}
+    """One row per linked table: its link, and its rows, keys and undefined values counted."""
+    link_keys = {name: key for name in catalog if (key := catalog.properties(name).get("link_key"))}
     keys = (
         F.when(
-            F.col("table_name").isin([name for name in catalog if link_keys[name] == link_key]),
+            F.col("table_name").isin([name for name in link_keys if link_keys[name] == link_key]),
             composite_key(link_key.split(",")),
         )
         for link_key in sorted(set(link_keys.values()))
     )
-    rows = catalog.read_stacked(catalog).withColumn("key", F.coalesce(*keys))
+    rows = catalog.read_stacked(link_keys).withColumn("key", F.coalesce(*keys))
     counts = rows.groupBy("table_name").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("key").alias("key_count"),
         F.count_if(~is_finite("value")).alias("non_finite_count"),
     )
-    links = _recorded_links(catalog, "table_name", {name: name for name in catalog})
+    links = _recorded_links(catalog, "table_name", {name: name for name in link_keys})
     return links.join(counts, "table_name", "left").fillna(0)
 
 
@@ -84,9 +89,11 @@ def _recorded_links(saved: TableFolder, column: str, labels: Mapping[str, str])
     return saved.spark.createDataFrame(pa.Table.from_pylist(links))
 
 
-def preprocess_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def preprocess_forecast(
+    spark: SparkSession, folder: str, output: str | None = None, aliases: Aliases = NO_ALIASES
+) -> DataFrame:
     """Turn the seven inputs into the twenty saved results; report rows and totals per area."""
-    saved = save_results(Forecast.read(spark, folder), TableFolder(spark, output))
+    saved = save_results(Forecast.read(spark, folder, aliases=aliases), TableFolder(spark, output))
     links = _recorded_links(saved, "dataset", {result.saved_as: result.name for result in RESULTS})
     totals = control_totals(saved, "area").join(links, "dataset")
     return totals.select("dataset", "area", "link_group", "link_key", "row_count", "value_sum")

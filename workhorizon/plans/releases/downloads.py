@@ -33,7 +33,8 @@ def scan_downloads(spark: SparkSession, path: str) -> DataFrame:
     gets a new id, and so counts as a new copy.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    release = F.regexp_extract("path", r"/([0-9]+)/[^/]*$", 1).try_cast("bigint")
+    # Taken from the file's metadata, a filter on the release skips files without opening them.
+    release = F.regexp_extract("_metadata.file_path", r"/([0-9]+)/[^/]*$", 1).try_cast("bigint")
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.zeroifnull(release).alias("release_id"),

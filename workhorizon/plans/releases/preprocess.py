@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, run_each, scratch_scope
 from workhorizon.functions.text import spell_ampersands
-from workhorizon.operators.joins import join_derived
-from workhorizon.operators.ranking import number_small_groups
+from workhorizon.operators.ranking import even_ranges, number_small_groups
 from workhorizon.plans.forecast.build import in_chart_order, map_results
 from workhorizon.plans.forecast.export import TABS, rows_by_tab
-from workhorizon.plans.forecast.facts import CODE_LISTS
+from workhorizon.plans.forecast.facts import CODE_LISTS, code_labels, labels_by_code
 from workhorizon.plans.forecast.inputs import LOOKUPS, Forecast
-from workhorizon.plans.forecast.preprocess import control_totals
+from workhorizon.plans.forecast.preprocess import CODE_LABELS, control_totals
 from workhorizon.plans.forecast.results import RESULT_NAMED, RESULTS, Result
 from workhorizon.plans.releases.downloads import (
     LOOKUP_FILES,
@@ -33,9 +32,10 @@ from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import InputError
 from workhorizon.sources.workbook_sink import write_workbooks
 
-RELEASES_PER_WAVE = 1_000_000
-# A release that is processed again gets a new edition; only the one in ``releases`` counts.
-EDITION = ("release_id", "edition")
+# A stop loses the work of one wave at most. A large cluster is kept busier by larger waves.
+RELEASES_PER_WAVE = 500
+# A release that is processed again gets a new edition; only the one in ``releases`` is read.
+CURRENT_EDITIONS = ("releases", ("release_id", "edition"))
 
 
 def process_releases(
@@ -44,24 +44,20 @@ def process_releases(
     """Bring a folder up to date with the received files.
 
     The folder gets the twenty result tables, ``workbooks`` with the path of each release's
-    spreadsheet, and ``releases`` with every verdict and its reason. Releases are taken in waves,
-    and each wave is published whole. A restart skips every release whose latest files are those
-    that it was judged by.
+    spreadsheet, and ``releases`` with every verdict and its reason. Releases are taken in waves
+    of consecutive ids, so a wave scans only its own files, and each wave is published whole. A
+    restart skips every release whose latest files are those that it was judged by.
     """
     with scratch_scope(saved.spark):
         pending = latest_copies(files)
         if "releases" in saved:
             pending = pending.join(saved.read("releases"), ["release_id", "file_ids"], "left_anti")
         pending = materialize(pending)
-        waves = max(math.ceil(pending.count() / releases_per_wave), 0 if saved.version else 1)
-        wave = F.pmod(F.hash("release_id"), F.lit(max(waves, 1)))
-        latest = chosen_files(files, pending).withColumn("wave", wave)
-        if waves > 1:
-            latest = materialize(latest, partition_by="wave")
-        for number in range(waves):
+        waves = math.ceil(pending.count() / releases_per_wave)
+        for wave in even_ranges(pending, "release_id", waves) if waves or not saved.version else []:
             with scratch_scope(saved.spark), saved.transaction():
-                in_wave = latest.where(F.col("wave") == number).drop("wave")
-                _process_wave(pending.where(wave == number), in_wave, saved)
+                releases = pending.where(wave)
+                _process_wave(releases, chosen_files(files.where(wave), releases), saved)
     return saved
 
 
@@ -79,15 +75,16 @@ def _process_wave(releases: DataFrame, files: DataFrame, saved: TableFolder) ->
 
     def save(result: Result, rows: DataFrame) -> DataFrame:
         table = in_chart_order(result, rows, forecast.scope).select("*", edition)
-        return saved.append(result.saved_as, table, **result.link.properties())
+        return saved.append(result.saved_as, table, CURRENT_EDITIONS, **result.link.properties())
 
     map_results(forecast, RESULTS, save)
+    saved.append(CODE_LABELS, code_labels(forecast).select("*", edition), CURRENT_EDITIONS)
     added = rows_by_tab(saved, saved.version)
     lines = number_small_groups(added, ["release_id", "tab"], ["area", "position"], "line")
     part = saved.new_part("xlsx")
     written = write_workbooks(lines, TABS, "release_id", "line", f"{saved.path}/{part}")
     path = F.concat(F.lit(f"{part}/"), "file_name").alias("path")
-    saved.append("workbooks", written.select("release_id", "part", path, edition))
+    saved.append("workbooks", written.select("release_id", "part", path, edition), CURRENT_EDITIONS)
 
 
 def as_forecast(sheet_rows: DataFrame, records: DataFrame) -> Forecast:
@@ -115,10 +112,6 @@ def as_forecast(sheet_rows: DataFrame, records: DataFrame) -> Forecast:
     return Forecast(tables, scope=("release_id",))
 
 
-def valid_editions(saved: TableFolder) -> DataFrame:
-    return saved.read("releases").where(F.col("status") == "ok").select(*EDITION)
-
-
 def rejected_releases(saved: TableFolder) -> DataFrame:
     rejected = saved.read("releases").where(F.col("status") != "ok")
     return rejected.select("release_id", "status", "reason")
@@ -126,28 +119,39 @@ def rejected_releases(saved: TableFolder) -> DataFrame:
 
 def current_rows(saved: TableFolder, name: str) -> DataFrame:
     """A result, or the ``workbooks`` list, for the current edition of every valid release."""
-    table = saved.read(RESULT_NAMED[name].saved_as if name in RESULT_NAMED else name)
-    return join_derived(table, valid_editions(saved), EDITION, "left_semi").drop("edition")
+    return saved.read(RESULT_NAMED[name].saved_as if name in RESULT_NAMED else name).drop("edition")
+
+
+def release_code_labels(saved: TableFolder, release_id: int) -> dict[str, dict[str, str]]:
+    return labels_by_code(saved.read(CODE_LABELS).where(F.col("release_id") == release_id))
 
 
 def of_release(saved: TableFolder, release_id: int) -> Column:
-    """A filter for the current rows of one release, which makes its results a plain forecast's."""
+    """A filter for the rows of one release, which makes its results a plain forecast's."""
     verdict = saved.read("releases").where(F.col("release_id") == release_id).first()
     if verdict is None or verdict.status != "ok":
         reason = verdict.reason if verdict else "it has not been processed"
         raise InputError(f"release {release_id} has no results: {reason}")
-    return (F.col("release_id") == release_id) & (F.col("edition") == verdict.edition)
+    return F.col("release_id") == release_id
 
 
 def describe_releases(saved: TableFolder) -> DataFrame:
     """Twenty rows per valid release: the size and total of each of its saved results."""
     datasets = F.explode(F.lit([result.name for result in RESULTS])).alias("dataset")
-    totals = control_totals(saved, *EDITION)
-    expected = valid_editions(saved).select(*EDITION, datasets)
-    return expected.join(totals, [*EDITION, "dataset"], "left").drop("edition").fillna(0)
+    expected = saved.read("releases").where(F.col("status") == "ok").select("release_id", datasets)
+    totals = control_totals(saved, "release_id")
+    return expected.join(totals, ["release_id", "dataset"], "left").fillna(0)
+
 
+def preprocess_releases(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    releases_per_wave: int = RELEASES_PER_WAVE,
+) -> DataFrame:
+    """Take every valid release from raw files to twenty saved results and a workbook.
 
-def preprocess_releases(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Take every valid release from raw files to twenty saved results and a workbook."""
-    files = read_release_files(spark, folder)
-    return describe_releases(process_releases(files, TableFolder(spark, output)))
+    Work is published about every ``releases_per_wave`` releases, and a restart resumes from there.
+    """
+    files, saved = read_release_files(spark, folder), TableFolder(spark, output)
+    return describe_releases(process_releases(files, saved, releases_per_wave))

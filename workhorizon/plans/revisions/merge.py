@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import run_each
+from workhorizon.execution import materialize, run_each, scratch_scope
+from workhorizon.operators.ranking import number_rows
 from workhorizon.operators.reshape import explode_years, per_year, year_columns
 from workhorizon.plans.forecast.inputs import read_input
 from workhorizon.plans.revisions.feed import (
@@ -17,6 +18,8 @@ from workhorizon.plans.revisions.feed import (
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import read_table
 
+BATCHES = 4
+
 
 def start_table(sheet: DataFrame, feed: DataFrame, stored: TableFolder) -> None:
     """Write the table ``employment`` with one cell per code, area and year, unless it exists."""
@@ -30,33 +33,36 @@ def start_table(sheet: DataFrame, feed: DataFrame, stored: TableFolder) -> None:
         stored.replace("employment", cells.withColumns({**unrevised, "is_deleted": F.lit(False)}))
 
 
-def merge_batch(batch: DataFrame, stored: TableFolder, **progress) -> None:
+def merge_batch(batch: DataFrame, stored: TableFolder) -> None:
     """Merge any part of the feed; invalid rows go to ``bad_revisions`` with their ``fault``.
 
     Only the cells that the batch touches are written. A deleted cell stays as a marker, and
     revisions compete by when they were made, so neither replays nor late arrivals do harm.
+    ``merged_revisions`` lists the ids that have been dealt with.
     """
     invalid = tidy_revisions(batch).where(F.col("fault").isNotNull())
     changes = {
         "employment": (winning_revisions(valid_revisions(batch)), CELL, PRECEDENCE),
         "bad_revisions": (invalid.select(*batch.columns, "fault").distinct(), ["revision_id"]),
+        "merged_revisions": (batch.select("revision_id").distinct(), ["revision_id"]),
     }
     with stored.transaction():
         run_each(lambda name: stored.upsert(name, *changes[name]), changes)
-        stored.progress.update(progress)
 
 
-def merge_feed(feed: DataFrame, stored: TableFolder) -> None:
-    """Merge the feed month by month in order of arrival, skipping months merged as they are."""
-    received = F.col("received_at")
-    start = F.trunc(received, "month")
-    months = feed.groupBy(start.cast("string"), F.add_months(start, 1).cast("string")).agg(
-        F.count("*"), F.sum(F.hash("revision_id"))
-    )
-    for month, next_month, *fingerprint in sorted(months.collect()):
-        if stored.progress.get(month) != fingerprint:
-            batch = feed.where((received >= month) & (received < next_month))
-            merge_batch(batch, stored, **{month: fingerprint})
+def merge_feed(feed: DataFrame, stored: TableFolder, batches: int = BATCHES) -> None:
+    """Merge the revisions that are new to the table, in equal batches by order of arrival.
+
+    They are staged once, a folder per batch, so the feed is not read again for each.
+    """
+    if "merged_revisions" in stored:
+        feed = feed.join(stored.read("merged_revisions"), "revision_id", "left_anti")
+    with scratch_scope(stored.spark):
+        queue = number_rows(feed.distinct(), [], ["received_at", "revision_id"], "place", "size")
+        batch = F.expr(f"int((place - 1) * {batches} DIV size)").alias("batch")
+        staged = materialize(queue.select(*feed.columns, batch), partition_by="batch")
+        for (number,) in sorted(staged.select("batch").distinct().collect()):
+            merge_batch(staged.where(F.col("batch") == number).drop("batch"), stored)
 
 
 def current_employment(stored: TableFolder) -> DataFrame:
@@ -65,10 +71,10 @@ def current_employment(stored: TableFolder) -> DataFrame:
 
 
 def merge_employment_revisions(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Yearly employment after all corrections: updates, inserts and deletes. It can be resumed."""
     feed, stored = read_table(spark, folder, FEED), TableFolder(spark, output)
     start_table(read_input(spark, folder, "employment_occupation"), feed, stored)
-    merge_feed(feed, stored)
+    merge_feed(feed, stored, batches)
     return current_employment(stored)

@@ -11,17 +11,20 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from workhorizon.execution import scratch_path
+from workhorizon.execution import input_bytes, scratch_path, shuffle_partitions
 from workhorizon.operators.joins import join_on
 from workhorizon.sources.files import SharedPath
 from workhorizon.sources.tables import InputError
 
-# A table's change sets are merged into one when there are more than this.
+# A table's change sets are merged into one when there are more than this. Once they reach the
+# given share of its size they are folded into it, which keeps rewriting in proportion to changes.
 MAX_CHANGE_SETS = 16
+FOLDING_SHARE = 0.25
+MIN_BUCKETS = 32
 
 
 class TableFolder:
@@ -50,21 +53,24 @@ class TableFolder:
         """A table's current rows, or ``only`` those whose keys agree with some rows given."""
         entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
+        in_reach = _in_buckets_of(only, entry)
 
         def scan(parts: Sequence[str], fields: StructType) -> DataFrame:
-            rows = self._scan(parts, fields)
+            rows = self._scan(parts, fields).where(in_reach)
             return rows if only is None else join_on(rows, only, only.columns, "left_semi")
 
         if not entry["changes"]:
-            return scan(entry["parts"], schema)
+            return self._still_listed(scan(entry["parts"], schema), entry)
         changes = scan(entry["changes"], _with_version(schema))
         newest = _newest(changes, entry) if len(entry["changes"]) > 1 else changes
-        newest = newest.select(*schema.names)
         if not entry["parts"]:
-            return newest
-        key = entry["key"]
-        untouched = join_on(scan(entry["parts"], schema), changes.select(*key), key, "left_anti")
-        return untouched.unionByName(newest)
+            return newest.select(*schema.names)
+        key, base = entry["key"], scan(entry["parts"], schema)
+        if entry["newest"] and entry.get("folded"):
+            rivals = join_on(base, changes.select(*key), key, "left_semi")
+            newest = _newest(changes.unionByName(rivals, allowMissingColumns=True), entry)
+        untouched = join_on(base, changes.select(*key), key, "left_anti")
+        return untouched.unionByName(newest.select(*schema.names))
 
     def read_stacked(self, names: Iterable[str], version: int | None = None) -> DataFrame:
         """Several tables in one scan, told apart by ``table_name``. Absent columns are null.
@@ -72,14 +78,15 @@ class TableFolder:
         Given a ``version``, it reads only the rows which that version added.
         """
         entries = [self._entry(name) for name in names]
-        if any(entry["changes"] for entry in entries):
-            raise ValueError("a table with upserts must be read on its own")
+        if any(e["changes"] or e.get("listed_in") != entries[0].get("listed_in") for e in entries):
+            raise ValueError("tables that change in different ways must be read on their own")
         fields = {field["name"]: field for entry in entries for field in entry["schema"]["fields"]}
         schema = StructType.fromJson({"fields": list(fields.values())})
         parts = (part for entry in entries for part in entry["parts"])
         rows = self._scan([part for part in parts if version in (None, int(part[:8]))], schema)
         folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        return rows.selectExpr(f"{folder_name} AS table_name", "*")
+        rows = rows.selectExpr(f"{folder_name} AS table_name", "*")
+        return rows if version else self._still_listed(rows, entries[0])
 
     @contextmanager
     def transaction(self, replace_all: bool = False) -> Iterator["TableFolder"]:
@@ -104,25 +111,47 @@ class TableFolder:
         self._tables[name] = {**_new_entry(rows), "parts": parts, "properties": properties}
         return self._scan(parts, rows.schema)
 
-    def append(self, name: str, rows: DataFrame, **properties) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        while_listed_in: tuple[str, Sequence[str]] | None = None,
+        **properties,
+    ) -> DataFrame:
+        """Add rows to a table.
+
+        Given another table and some key columns, rows count only while that one lists their key.
+        A single upsert there then replaces any number of rows here.
+        """
         earlier = self._tables[name]["parts"] if name in self else []
         stored = self.replace(name, rows, **properties)
         self._tables[name]["parts"][:0] = earlier
+        if while_listed_in:
+            listing, key = while_listed_in
+            self._tables[name]["listed_in"] = [listing, list(key)]
         return stored
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], newest: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        newest: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> DataFrame:
         """Override the table's rows by ``key``, writing only the given rows, one per key.
 
         Among several upserts of a key, the largest ``newest`` columns win, then the latest upsert.
+        A new table's files are split by a hash of ``bucket_by``, so that a read of ``only`` some
+        values of those columns skips the other files.
         """
-        part = self._write(name, rows.withColumn("_version", F.lit(self.version)))
         entry = self._tables.setdefault(name, _new_entry(rows))
+        if bucket_by and not entry["parts"] + entry["changes"]:
+            entry["buckets"] = [max(MIN_BUCKETS, shuffle_partitions(self.spark)), *bucket_by]
+        part = self._write(name, rows.withColumn("_version", F.lit(self.version)), entry)
         entry.update(key=list(key), newest=list(newest), changes=[*entry["changes"], part])
         if len(entry["changes"]) > MAX_CHANGE_SETS:
-            changes = self._scan(entry["changes"], _with_version(rows.schema))
-            entry["changes"] = [self._write(f"{name}-merged", _newest(changes, entry))]
+            self._compact(name)
         return self._scan([part], rows.schema)
 
     def new_part(self, name: str) -> str:
@@ -158,13 +187,47 @@ class TableFolder:
             raise InputError(f"there is no saved table {name} in {self.path}")
         return self._tables[name]
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = self.new_part(name)
-        rows.write.parquet(f"{self.path}/{part}")
+    def _compact(self, name: str) -> None:
+        entry = self._entry(name)
+        schema = StructType.fromJson(entry["schema"])
+        changes = self._scan(entry["changes"], _with_version(schema))
+        base_bytes = input_bytes(self._scan(entry["parts"], schema)) if entry["parts"] else 0
+        if input_bytes(changes) < FOLDING_SHARE * base_bytes:
+            entry["changes"] = [self._write(f"{name}-merged", _newest(changes, entry), entry)]
+        else:
+            folded = self._write(f"{name}-folded", self.read(name), entry)
+            entry.update(parts=[folded], changes=[], folded=True)
+
+    def _still_listed(self, rows: DataFrame, entry: dict) -> DataFrame:
+        if not entry.get("listed_in"):
+            return rows
+        listing, key = entry["listed_in"]
+        return rows.join(self.read(listing), key, "left_semi").select(*rows.columns)
+
+    def _write(self, name: str, rows: DataFrame, entry: dict | None = None) -> str:
+        part, writer = self.new_part(name), rows.write
+        if entry and "buckets" in entry:
+            bucketed = rows.withColumn("_bucket", _bucket(entry)).hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
+        writer.parquet(f"{self.path}/{part}")
         return part
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+        paths = (f"{self.path}/{part}" for part in parts)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _bucket(entry: dict) -> Column:
+    count, *columns = entry["buckets"]
+    return F.pmod(F.xxhash64(*columns), F.lit(count))
+
+
+def _in_buckets_of(keys: DataFrame | None, entry: dict) -> Column:
+    """A filter on file paths, which Spark applies before it opens any file."""
+    if keys is None or "buckets" not in entry or not set(entry["buckets"][1:]) <= set(keys.columns):
+        return F.lit(True)
+    buckets = [str(row[0]) for row in keys.select(_bucket(entry)).distinct().collect()]
+    return F.regexp_extract("_metadata.file_path", "([0-9]+)/[^/]*$", 1).isin(buckets)
 
 
 def _new_entry(rows: DataFrame) -> dict:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, run_each
 from workhorizon.functions.aggregates import sum_skip_missing
-from workhorizon.operators.joins import join_derived
+from workhorizon.operators.joins import join_lookup
+from workhorizon.operators.reshape import union_all
 from workhorizon.plans.releases.downloads import (
     EXPECTED_FILES,
     FILE_COLUMNS,
@@ -19,31 +20,27 @@ from workhorizon.sources.tables import stream_table
 from workhorizon.streaming.runner import follow
 
 
-def landed_cells(stored: TableFolder) -> DataFrame:
-    """The cells of the copies that are landed now; those of replaced copies no longer show."""
-    landed = stored.read("landed").select("file_id")
-    return join_derived(stored.read("cells"), landed, ["file_id"], "left_semi")
-
-
 def stream_workbook_landing(
     spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Decode workbooks on arrival, keep the newest readable copy of each, and count its cells.
 
-    ``landed`` names the current copies, :func:`landed_cells` gives their cells, and unreadable
-    files go to ``bad_workbooks``. A newer copy takes over by a single row in ``landed``.
+    ``landed`` names the current copies, ``cells`` holds their cells, and unreadable files go to
+    ``bad_workbooks``. A copy that arrives after a newer one is not stored at all.
     """
     workbook, order = ["release_id", "file_name"], ["received_at", "file_id"]
     stored = TableFolder(spark, output)
 
     def save(files: DataFrame) -> None:
         decoded = materialize(decode_workbooks(files))
-        readable = decoded.where(F.col("problem").isNull())
-        newest = readable.groupBy(*workbook).agg(F.max(arrival()).alias("copy"))
+        copies = decoded.where(F.col("problem").isNull()).select(*workbook, *order)
+        rivals = [stored.read("landed", copies.select(*workbook))] if "landed" in stored else []
+        newest = union_all([copies, *rivals]).groupBy(*workbook).agg(F.max(arrival()).alias("copy"))
+        landed = stored.upsert("landed", newest.select(*workbook, "copy.*"), workbook)
+        winners = join_lookup(decoded, landed.select("file_id"), ["file_id"], "left_semi")
         writes = [
-            lambda: stored.append("cells", yearly_cells(decoded)),
+            lambda: stored.append("cells", yearly_cells(winners), ("landed", ["file_id"])),
             lambda: stored.append("bad_workbooks", unusable_files(decoded)),
-            lambda: stored.upsert("landed", newest.select(*workbook, "copy.*"), workbook, order),
         ]
         run_each(lambda write: write(), writes)
 

@@ -36,7 +36,8 @@ def stream_openings_by_broad(
     """Keep in ``openings`` the job openings and their components per area and broad group.
 
     A late row with a blank cell voids its whole series. So the stream's state is the total of each
-    series, and the groups that a batch touches are summed afresh from the stored ``series``.
+    series, and the groups that a batch touches are summed afresh from the stored ``series``. Those
+    are bucketed by group, so a small batch reads a small part of them.
     """
     group = ["area", "broad"]
     code_list = Forecast.read(spark, folder, ["noc_broad"])
@@ -44,7 +45,7 @@ def stream_openings_by_broad(
 
     def save(changed: DataFrame) -> None:
         labelled = classify_occupations(changed, code_list)
-        written = stored.upsert("series", labelled, [*OCCUPATION_SERIES, "broad"])
+        written = stored.upsert("series", labelled, [*OCCUPATION_SERIES, "broad"], bucket_by=group)
         touched = materialize(written.select(*group).distinct())
         stored.upsert("openings", roll_up(stored.read("series", only=touched), group), group)
 
