@@ -1,5 +1,7 @@
 """The results as spreadsheets: one twenty-tab workbook per area."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,16 @@ from workhorizon.execution import scratch_scope
 from workhorizon.plans.forecast.inputs import Forecast
 from workhorizon.plans.forecast.preprocess import save_results
 from workhorizon.plans.forecast.results import RESULTS
+from workhorizon.sources.files import SharedPath
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.workbook_sink import DATA_ROWS_PER_TAB, measure_written, write_workbooks
 
 TABS = {result.tab: result.columns.split() for result in RESULTS}
+INDEX = "index.csv"
+
+_PLAIN_CSV = {
+    "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"
+}
 
 
 def rows_by_tab(saved: TableFolder, version: int | None = None) -> DataFrame:
@@ -25,13 +33,20 @@ def export_by_area(
 ) -> TableFolder:
     """Write :func:`rows_by_tab` as workbooks, and a ``workbooks`` table of which file is whose.
 
-    The new set replaces the earlier one as a whole; :func:`workbook_folder` tells where it is.
+    The new set replaces the earlier one as a whole. For people, ``index.csv`` at the top of the
+    folder always lists the current files by area.
     """
     with scratch_scope(exported.spark), exported.transaction(replace_all=True):
         files = exported.new_part("xlsx")
         folder = f"{exported.path}/{files}"
         written = write_workbooks(rows, TABS, "area", "position", folder, rows_per_tab)
         exported.replace("workbooks", written, files=files)
+    entry = F.struct("area", "part", F.concat(F.lit(f"{files}/"), "file_name"))
+    lines = exported.read("workbooks").orderBy("area", "part").select(F.to_csv(entry, _PLAIN_CSV))
+    listed = (line for (line,) in lines.toLocalIterator())
+    SharedPath(exported.spark, f"{exported.path}/{INDEX}").write_lines(
+        chain(["area,part,path"], listed)
+    )
     return exported
 
 
@@ -41,9 +56,10 @@ def workbook_folder(exported: TableFolder) -> str:
 
 def read_back(exported: TableFolder) -> DataFrame:
     """Open every exported file again, and count and total each area's tabs."""
+    files = exported.read("workbooks")
     return (
-        measure_written(exported.spark, workbook_folder(exported), "value")
-        .join(exported.read("workbooks"), "file_name")
+        measure_written(files, workbook_folder(exported), "value")
+        .join(files, "file_name")
         .groupBy("area", F.col("tab").alias("sheet"), F.col("tab_number").alias("sheet_number"))
         .agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("value_sum"))
     )

@@ -1,5 +1,7 @@
 """Small files and folder listings, on any file system that the session can reach."""
 
+from collections.abc import Iterable
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -47,5 +49,14 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.qualified()} was created by another writer")
 
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Make these the content of a file that keeps its name from run to run."""
+        stream = self._system.create(self._path, True)
+        try:
+            for some in batched(lines, 10_000):
+                stream.write(bytearray("\n".join([*some, ""]).encode()))
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -6,17 +6,19 @@ its rows into zip files, and no workbook is larger than the format's row limit a
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import IO
 from urllib.parse import quote
 from uuid import uuid4
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -85,14 +87,16 @@ def file_name(key: str, part: int) -> str:
     return f"{readable[:48]}-{sha256(key.encode()).hexdigest()[:24]}-{part}.xlsx"
 
 
-def measure_written(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    """Read written workbooks back: each tab's ``row_count``, and the ``total`` of one column.
+def measure_written(files: DataFrame, folder: str, column: str) -> DataFrame:
+    """Read listed workbooks back: each tab's ``row_count``, and the ``total`` of one column.
 
-    The markup is this module's own, so tasks only unzip it, and Spark picks out the cells.
+    The markup is this module's own, so tasks only unzip it, a piece at a time, and Spark picks out
+    the cells.
     """
-    files = spark.read.format("binaryFile").load(folder).select("_metadata.file_name", "content")
-    pieces = files.mapInArrow(
-        partial(_unzip_files, column=column),
+    spark = files.sparkSession
+    names = files.select("file_name").repartition(shuffle_partitions(spark), "file_name")
+    pieces = names.mapInArrow(
+        partial(_unzip_files, folder=SharedPath(spark, folder).qualified(), column=column),
         "file_name string, tab_number int, tab string, letter string, markup string",
     )
     cell = F.concat(F.lit('<c r="'), "letter", F.lit('[0-9]+"><v>([^<]*)'))
@@ -173,28 +177,39 @@ def _write_files(
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, bytes]]:
     """The file, tab and joined markup of each run of rows within a batch."""
     for batch in batches:
-        rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-        for (key, part, tab), run in groupby(rows, itemgetter(0, 1, 2)):
-            yield (key, part), tab, b"".join(map(itemgetter(3), run))
+        key, part, tab, markup = batch.columns
+        changes = reduce(pc.or_, (pc.not_equal(each[1:], each[:-1]) for each in (key, part, tab)))
+        starts = [0, *pc.add(pc.indices_nonzero(changes), 1).to_pylist()]
+        runs = pa.ListArray.from_arrays([*starts, len(batch)], markup)
+        for start, joined in zip(starts, pc.binary_join(runs, pa.scalar(b"", markup.type))):
+            yield (key[start].as_py(), part[start].as_py()), tab[start].as_py(), joined.as_py()
 
 
-def _unzip_files(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Every tab's markup in pieces of whole rows, with the ``letter`` of the wanted column."""
-    heading = re.compile(f'"([A-Z]+)1" t="inlineStr"><is><t>{re.escape(escape(column))}<'.encode())
-    for batch in batches:
-        for name, content in zip(*batch.to_pydict().values()):
-            for number, (tab, stream, _) in enumerate(xlsx.open_tabs(content), 1):
-                markup = stream.read(_PIECE_BYTES)
-                letter = heading.search(markup)[1].decode()
-                while markup:
-                    more = stream.read(_PIECE_BYTES)
-                    end = max(markup.rfind(b"<row "), 0) if more else len(markup)
-                    piece = pa.array([markup[:end]], pa.string())
+def _unzip_files(
+    batches: Iterator[pa.RecordBatch], folder: str, column: str
+) -> Iterator[pa.RecordBatch]:
+    system, path = _file_system(folder)
+    for name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
+        with system.open_input_file(f"{path}/{name}") as workbook:
+            for number, (tab, stream, _) in enumerate(xlsx.open_tabs(workbook), 1):
+                for letter, markup in _whole_rows(stream, column):
+                    piece = pa.array([markup], pa.string())
                     yield pa.record_batch(
                         [[name], pa.array([number], pa.int32()), [tab], [letter], piece],
                         ["file_name", "tab_number", "tab", "letter", "markup"],
                     )
-                    markup = markup[end:] + more
+
+
+def _whole_rows(tab: IO[bytes], column: str) -> Iterator[tuple[str, bytes]]:
+    """A tab's markup in pieces of whole rows, each with the letter of the wanted column."""
+    heading = f'"([A-Z]+)1" t="inlineStr"><is><t>{re.escape(escape(column))}<'
+    markup = tab.read(_PIECE_BYTES)
+    letter = re.search(heading.encode(), markup)[1].decode()
+    while markup:
+        more = tab.read(_PIECE_BYTES)
+        end = max(markup.rfind(b"<row "), 0) if more else len(markup)
+        yield letter, markup[:end]
+        markup = markup[end:] + more
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:

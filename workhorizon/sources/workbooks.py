@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -103,17 +104,30 @@ def _decode_files(batches: Iterator[pa.RecordBatch], **layout) -> Iterator[pa.Re
 def _blocks_or_problem(content: bytes, **layout) -> list[pa.RecordBatch]:
     """Nothing is handed on until the whole file has been read, since damage may come last."""
     try:
-        return [pa.RecordBatch.from_pylist([block], _BLOCK) for block in _blocks(content, **layout)]
+        return [
+            pa.RecordBatch.from_pylist([block], _BLOCK) for block in _checked(content, **layout)
+        ]
+    except _Unreadable as problem:
+        return [pa.RecordBatch.from_pylist([{"problem": str(problem)}], _BLOCK)]
+
+
+class _Unreadable(Exception):
+    """A fault of the file, as opposed to one in what is done with its rows."""
+
+
+def _checked(content: bytes, **layout) -> Iterator[dict]:
+    try:
+        yield from _blocks(content, **layout)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as many kinds of error from the zip, deflate and XML layers.
         problem = f"not a readable workbook ({type(error).__name__}: {ascii(str(error))})"
-        return [pa.RecordBatch.from_pylist([{"problem": problem}], _BLOCK)]
+        raise _Unreadable(problem) from error
 
 
 def _blocks(content: bytes, header_row: int, with_rows: bool) -> Iterator[dict]:
-    _, markup, strings = next(xlsx.open_tabs(content))
+    _, markup, strings = next(xlsx.open_tabs(BytesIO(content)))
     header, rows = (header_row, [], []), []
     for row in xlsx.parse_rows(markup, strings):
         if row[0] == header_row:

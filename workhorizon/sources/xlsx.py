@@ -4,7 +4,6 @@ import math
 import posixpath
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from io import BytesIO
 from itertools import chain
 from typing import IO
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -32,9 +31,9 @@ def column_letters(index: int) -> str:
     return (column_letters(earlier - 1) if earlier else "") + chr(ord("A") + last)
 
 
-def open_tabs(content: bytes) -> Iterator[tuple[str, IO[bytes], list[str]]]:
+def open_tabs(workbook: IO[bytes]) -> Iterator[tuple[str, IO[bytes], list[str]]]:
     """Each tab's name and markup, in the workbook's own order, with the shared strings."""
-    archive = ZipFile(BytesIO(content))
+    archive = ZipFile(workbook)
     book = dict(_links(archive, "").values())["officeDocument"]
     links = _links(archive, book)
     shared = dict(links.values()).get("sharedStrings")
@@ -110,7 +109,9 @@ def _text(item: Element) -> str:
 def _unescaped(text: str) -> str:
     if "_x" not in text:
         return text
-    return re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    # Escapes are UTF-16 units: two of them may be one character, and a lone half is none.
+    units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def pack(
