@@ -63,7 +63,7 @@ def test_unreadable_workbooks_give_no_rows_and_a_reason(spark, tmp_path):
 
 
 def test_headers_keep_their_column_and_repeats_are_numbered(spark, tmp_path):
-    header = ["Note", None, " note ", 2030, "2031", 1999, " ", "NOTE!"]
+    header = ["Note", None, " note ", 2030, "2031", 1999, " ", "NOTE!", "Note 2", 2030]
     files = {"a.xlsx": workbook(header, [[1]]), "b.xlsx": b"", "c.xlsx": workbook([], [])}
     add_rows(tmp_path, "release_files", file_rows(1, files))
     assert_rows(
@@ -75,10 +75,18 @@ def test_headers_keep_their_column_and_repeats_are_numbered(spark, tmp_path):
             (5, "2031", True, "2031"),
             (6, "1999", False, "x1999"),
             (8, "NOTE!", False, "note_3"),
+            (9, "Note 2", False, "note_2_2"),
+            (10, "2030", True, "2030_2"),
         ],
     )
 
 
+def test_escaped_surrogates_do_not_spoil_a_workbook(spark):
+    content = workbook(["a _xD83D__xDE00_", "half _xD83D_"], [[1]])
+    blocks = read_blocks(spark.createDataFrame([(content,)], "content binary"), 4)
+    assert_rows(blocks.select("headers", "problem"), [(["a 😀", "half \ufffd"], None)])
+
+
 UNTIDY_CSV = (
     '﻿note,broad,broad_num\r\n\r\nx,"Say ""a"",\nthen b", 07\t\r\n,NA,1\r\nshort\r\n,NA,1,extra'
 ).encode()
@@ -115,10 +123,10 @@ def test_text_and_numbers_survive_a_round_trip(spark, tmp_path):
     table = spark.createDataFrame(rows, "key string, line int, text string, figure double")
     target = str(tmp_path / "100% of it")
     tabbed = table.withColumn("tab", F.lit("A & B"))
-    write_workbooks(tabbed, {"A & B": ["text", "figure"]}, "key", "line", target)
+    files = write_workbooks(tabbed, {"A & B": ["text", "figure"]}, "key", "line", target)
     blocks = read_blocks(spark.read.format("binaryFile").load(target).select("content"), 1)
     assert_rows(blocks.select("headers"), [(["text", "figure"],)])
-    measured = measure_written(spark, target, "figure")
+    measured = measure_written(files, target, "figure")
     assert_rows(measured.drop("file_name"), [(1, "A & B", len(rows), 1.7e308)])
     cells = blocks.select(F.inline("rows"))
     as_stored = [(None, x) if x is None or abs(x) < inf else ("#NUM!", None) for x in numbers]

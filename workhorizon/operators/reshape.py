@@ -24,15 +24,14 @@ def year_columns(sheet: DataFrame) -> dict[int, str]:
 
 
 def clean_names(table: DataFrame) -> DataFrame:
-    """Give every column a unique snake_case name. Year headers stay as they are."""
-    names: list[str] = []
-    for header in table.columns:
-        name = base = header if re.fullmatch(YEAR_PATTERN, header) else snake_case_name(header)
-        use = 1
-        while name in names:
-            use += 1
-            name = f"{base}_{use}"
-        names.append(name)
+    """Name each column in snake_case, or by its year; number later uses until none repeats."""
+    names = [
+        header if re.fullmatch(YEAR_PATTERN, header) else snake_case_name(header)
+        for header in table.columns
+    ]
+    while len(set(names)) < len(names):
+        uses = [names[: index + 1].count(name) for index, name in enumerate(names)]
+        names = [name if use == 1 else f"{name}_{use}" for name, use in zip(names, uses)]
     return table if names == table.columns else table.toDF(*names)
 
 

@@ -117,17 +117,18 @@ def replacement_rate_model(
     )
     means = (elementwise("avg", side, len(years)) for side in "xy")
     local = rows.where(F.col("noc").isNotNull() & (F.col("area") != total_area))
-    series = classify_occupations(local.groupBy("noc", "area").agg(*means), forecast)
+    series = materialize(classify_occupations(local.groupBy("noc", "area").agg(*means), forecast))
+    observations = explode_years(series, years, "x", "y").where("x > 0 AND y IS NOT NULL")
+    group = ["broad", "teer"]
+    # The two code lists bound the number of rates. Residuals are summed as they are, because the
+    # shortcut through sums of squares cancels to nothing on a close fit.
+    rates = observations.groupBy(*group).agg(F.expr("sum(x * y) / sum(x * x) AS rate"))
     return (
-        explode_years(series, years, "x", "y")
-        .where("x > 0 AND y IS NOT NULL")
-        .groupBy("broad", "teer")
-        .agg(*map(F.expr, ("count(*) n", "sum(x * x) xx", "sum(x * y) xy", "sum(y * y) yy")))
-        .selectExpr(
-            "broad",
-            "teer",
-            "n AS observation_count",
-            "xy / xx AS rate",
-            "sqrt(greatest(yy - xy * xy / xx, 0) / n) AS rmse",
+        join_on(observations, F.broadcast(rates), group, "inner")
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("observation_count"),
+            F.max("rate").alias("rate"),
+            F.expr("sqrt(avg(pow(y - rate * x, 2))) AS rmse"),
         )
     )

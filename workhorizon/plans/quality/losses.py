@@ -48,6 +48,8 @@ def _collisions(sheet: DataFrame, name: str) -> DataFrame:
     rows = sheet.selectExpr(
         "*", f"'{name}' AS table_name", f"{title} AS title", f"string({code}) AS code"
     )
+    if "variable" not in rows.columns:
+        rows = rows.withColumn("variable", F.lit(None).cast("string"))
     restated = varies(*year_columns(sheet).values())
     kind = F.when(varies("code"), "shared_title").when(restated, "restated").otherwise("copy")
     return (

@@ -1,6 +1,6 @@
 """Landing raw downloads as tables. A bad file is set aside and never stops a job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, run_each, scratch_scope
@@ -63,26 +63,38 @@ def ingest_lookup_files(spark: SparkSession, folder: str, output: str | None = N
 def header_names(files: DataFrame) -> DataFrame:
     """One row per header cell of each readable workbook, with its snake_case name.
 
-    Years stay as they are, and a name's later uses in a file are numbered from 2.
+    A year is its own name. As in :func:`clean_names`, the later uses of any name in a file are
+    numbered from 2, again and again until all are unique.
     """
     blocks = read_blocks(files.select("file_id", "content"), HEADER_ROW, with_rows=False)
     names = F.transform("headers", lambda raw: F.when(is_year(raw), raw).otherwise(snake_case(raw)))
-    name, number = F.col("names")[F.col("index")], F.col("index") + 1
-    use = F.size(F.filter(F.slice("names", 1, number), lambda other: other == name))
+    names = F.zip_with("headers", names, lambda raw, name: F.when(raw.isNotNull(), name))
     return (
-        blocks.withColumn("names", names)
+        blocks.withColumn("names", F.aggregate("headers", names, lambda names, _: _numbered(names)))
         .select("file_id", "names", F.posexplode("headers").alias("index", "raw_header"))
         .where(F.col("raw_header").isNotNull())
         .select(
             "file_id",
-            number.alias("column_number"),
+            (F.col("index") + 1).alias("column_number"),
             "raw_header",
             is_year(F.col("raw_header")).alias("is_year"),
-            F.concat_ws("_", name, F.when(use > 1, use)).alias("clean_name"),
+            F.col("names")[F.col("index")].alias("clean_name"),
         )
     )
 
 
+def _numbered(names: Column) -> Column:
+    """One pass of numbering the later uses of each name, unless all are unique already."""
+
+    def with_use(name: Column, index: Column) -> Column:
+        use = F.size(F.filter(F.slice(names, 1, index + 1), lambda other: other == name))
+        return F.when(use > 1, F.concat_ws("_", name, use)).otherwise(name)
+
+    present = F.array_compact(names)
+    are_unique = F.size(F.array_distinct(present)) == F.size(present)
+    return F.when(are_unique, names).otherwise(F.transform(names, with_use))
+
+
 def clean_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every workbook's raw headers as snake_case names, with the year columns picked out."""
     return header_names(workbook_files(read_release_files(spark, folder)))
