@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import EXPANSION, OPENINGS, REPLACEMENT
 from tests.support import assert_rows
-from workhorizon.plans.dashboard.pages import OCCUPATION_PAGE, REGION_PAGE, show_page
+from workhorizon.plans.dashboard.pages import INDUSTRY_PAGE, OCCUPATION_PAGE, REGION_PAGE, show_page
 from workhorizon.plans.forecast.build import build_results
 from workhorizon.plans.forecast.inputs import Forecast
 
@@ -83,3 +83,70 @@ def test_a_group_without_openings_hides_its_employment(results):
         show_page(OCCUPATION_PAGE, results, area="South", **choice).select("dataset", "position"),
         [("openings_by_occupation", 3), ("openings_by_occupation", 4), ("growth_by_occupation", 2)],
     )
+
+
+# "Minning" is within two edits of two official names, "Unlisted" of none, and "Fishing" stands in
+# two sectors. With 44 larger crafts, "Smithing" and "Tanneries" tie for the last of 50 places.
+MAPPING = [("Mining", "Goods"), ("Dining", "Food"), ("Fishing", "Goods"), ("Fishing", "Food")]
+MAPPING += [(name, "Crafts") for name in ("Smithing", "Tanneries", "Weavers")]
+CRAFTS = [f"{a * 4}{b * 4}" for a in "abcd" for b in "klmnopqrstu"]
+# Employment in 2024 and 2025. Openings equal the former, a quarter of them from expansion.
+WORKERS = {
+    "Minning": (100, 150),
+    "Fishing": (60, 90),
+    "Unlisted": (40, 80),
+    **dict.fromkeys(CRAFTS, (20, 25)),
+    "Smithing": (8, 8),
+    "Tanneries": (8, 8),
+    "Weavers": (4, 2),
+}
+
+
+@pytest.fixture(scope="module")
+def industry_results(spark):
+    keys = ["Industry", "Geographic Area"]
+    parts = {EXPANSION: 0.25, REPLACEMENT: 0.75, OPENINGS: 1.0}
+    demand = [
+        (name, "South", variable, share * base)
+        for name, (base, _) in WORKERS.items()
+        for variable, share in parts.items()
+    ]
+    employment = [(name, "South", *figures) for name, figures in WORKERS.items()]
+    mapping = MAPPING + [(name, "Crafts") for name in CRAFTS]
+    forecast = Forecast.of(
+        demand_industry=spark.createDataFrame(demand, [*keys, "Variable", "2025"]),
+        employment_industry=spark.createDataFrame(employment, [*keys, "2024", "2025"]),
+        industry_mapping=spark.createDataFrame(mapping, ["industry_name", "aggregate_industry"]),
+    )
+    return build_results(forecast, INDUSTRY_PAGE.results)
+
+
+def test_sectors_count_a_double_match_twice_and_keep_the_unmatched(industry_results):
+    sizes = [(None, 40), ("Food", 160), ("Goods", 160), ("Crafts", 900)]
+    columns = ("position", "aggregate_industry", "value")
+    assert_rows(
+        industry_results["employment_by_sector"].select(*columns),
+        [(place, *sector) for place, sector in enumerate(sizes, 1)],
+    )
+    bars = [(sector, share * size) for sector, size in sizes for share in (0.25, 0.75)]
+    assert_rows(
+        industry_results["openings_by_sector"].select(*columns),
+        [(place, *bar) for place, bar in enumerate(bars, 1)],
+    )
+    assert_rows(
+        industry_results["growth_by_sector"].select(*columns),
+        [(1, "Crafts", 218 / 900), (2, "Food", 0.5), (3, "Goods", 0.5), (4, None, 1)],
+    )
+
+
+def test_a_tie_for_the_last_place_is_kept(industry_results):
+    def ends(name):
+        rows = industry_results[name].orderBy("position").collect()
+        return len(rows), [row.industry for row in rows if row.industry not in CRAFTS]
+
+    by_size = ["Smithing", "Tanneries", None, "Fishing", "Fishing", "Dining", "Mining"]
+    assert ends("top_industry_employment") == (51, by_size)
+    assert ends("top_industry_openings") == (102, [name for name in by_size for _ in range(2)])
+    # A name competes once in growth, so the tie is for places 49 and 50.
+    by_growth = ["Smithing", "Tanneries", "Dining", "Fishing", "Mining", None]
+    assert ends("top_industry_growth") == (50, by_growth)
