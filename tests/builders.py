@@ -51,6 +51,17 @@ SCHEMAS = {
         "received_at": pa.timestamp("us"),
         "content": pa.binary(),
     },
+    "forecast_releases": {
+        "release_id": pa.int64(),
+        "forecast_id": pa.int64(),
+        "published_at": pa.timestamp("us"),
+    },
+    "forecast_figures": {
+        "release_id": pa.int64(),
+        **_texts("noc", "description", "variable", "geographic_area"),
+        "year": pa.int32(),
+        "value": pa.float64(),
+    },
 }
 
 
@@ -164,8 +175,18 @@ def file_rows(release_id: int, files: dict[str, bytes], delivery: int = 0) -> li
     ]
 
 
+def release_figures(release_id, base_year, workers, openings, areas=RELEASE_AREAS, noc="#65100"):
+    """A sound release of one occupation, whose figures are the same in every area and year."""
+    return [
+        (release_id, noc, "A title", variable, area, year, value)
+        for variable, value, skipped in (("Employment", workers, 0), (OPENINGS, openings, 1))
+        for area in areas
+        for year in range(base_year + skipped, base_year + 11)
+    ]
+
+
 def write_awkward_forecast(folder: Path) -> None:
-    """All ten tables, small but dense with nulls, copies, ties, zeros and look-alike keys."""
+    """All tables, small but dense with nulls, copies, ties, zeros and look-alike keys."""
     dice = random.Random(7)
     pick = dice.choice
     areas = ["Orvandia"] * 5
@@ -234,3 +255,22 @@ def write_awkward_forecast(folder: Path) -> None:
     files = file_rows(1, sound_release()) + file_rows(1, partial, delivery=1)
     files += file_rows(2, partial) + file_rows(3, {"notes.txt": b""})
     deliver("release_files", files, copies=False)
+
+    published = [None, *map(hours, range(9))]
+    listed = [(release, pick([1, 1, 2]), pick(published)) for release in range(1, 17)]
+    deliver("forecast_releases", listed, copies=False)
+    cells = []
+    for release in range(16):
+        base_year = pick([2020, 2020, 2021, 2022, 2029, 2030])
+        covered = (*RELEASE_AREAS[1:], pick(["Whole"] * 4 + ["New", "North and Coast"]))
+        for noc in ("#65100", None):
+            cells += release_figures(release, base_year, 0, 0, covered, noc)
+    cells += dice.sample(cells, 900)
+    cells += [
+        (*cell[:3], pick(variables), *cell[4:]) for cell in cells[::50] if cell[3] == OPENINGS
+    ]
+    cells += [(*cell[:4], *pick([(None, 1999), ("Ninth", None)]), 0) for cell in cells[::200]]
+    values = [5.0] * 20 + [0.0, 0.0, 2.5, -1.25, None]
+    deliver(
+        "forecast_figures", [(*cell[:6], pick(values)) for cell in cells if dice.random() > 0.05]
+    )
