@@ -4,13 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured, data_folder
+from tests.support import PARTITIONS_APART, assert_matches_sql, configured, data_folder
 from workhorizon.plans.analysis import occupations, regions, series, sheets
 from workhorizon.plans.analysis import sql as analysis_sql
 from workhorizon.plans.dashboard import charts, pages, publish, selections
 from workhorizon.plans.dashboard import sql as dashboard_sql
 from workhorizon.plans.forecast import export, facts, preprocess, tables
 from workhorizon.plans.forecast import sql as forecast_sql
+from workhorizon.plans.history import comparisons, store
+from workhorizon.plans.history import sql as history_sql
 from workhorizon.plans.industries import spellings
 from workhorizon.plans.industries import sql as industries_sql
 from workhorizon.plans.quality import losses, reconcile
@@ -62,6 +64,11 @@ STATED = {
     charts.component_captions: dashboard_sql.COMPONENT_CAPTIONS,
     charts.measure_captions: dashboard_sql.MEASURE_CAPTIONS,
     publish.build_dashboard_pages: dashboard_sql.DASHBOARD_CHART_ROWS,
+    publish.publish_stacks_and_pies: dashboard_sql.STACKS_AND_PIES,
+    publish.show_saved_selection: dashboard_sql.DEFAULT_SELECTION,
+    comparisons.release_forecast_changes: history_sql.RELEASE_CHANGES,
+    comparisons.backtest_forecast_accuracy: history_sql.FORECAST_ACCURACY,
+    store.build_forecast_history: history_sql.FIGURE_HISTORY,
     sheets.drop_constant_columns: analysis_sql.CONSTANT_COLUMNS,
     sheets.pivot_measures: analysis_sql.PIVOTED_MEASURES,
     sheets.natural_full_join: analysis_sql.OPENINGS_BESIDE_EMPLOYMENT,
@@ -99,7 +106,7 @@ STATED = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward rows, large plans"])
+@pytest.fixture(scope="module", params=["sample", "awkward rows"])
 def comparisons(request, spark, awkward_folder):
     """Start the selected comparisons a few at a time, since each leaves most cores idle."""
     on_sample = request.param == "sample"
@@ -110,7 +117,7 @@ def comparisons(request, spark, awkward_folder):
     def compare(query):
         assert_matches_sql(query(spark, folder), STATED[query], folder)
 
-    with configured(spark, {} if on_sample else AS_IF_LARGE), ThreadPoolExecutor(4) as pool:
+    with configured(spark, {} if on_sample else PARTITIONS_APART), ThreadPoolExecutor(4) as pool:
         yield {query: pool.submit(compare, query) for query in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -1,5 +1,7 @@
 """The whole jobs as a user runs them: what they leave behind, and how they fail."""
 
+import csv
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,17 +13,16 @@ from tests.support import assert_rows
 from workhorizon.cli import main
 from workhorizon.plans.analysis.sheets import drop_constant_columns, pivot_measures
 from workhorizon.plans.dashboard.pages import OCCUPATION_PAGE
-from workhorizon.plans.dashboard.publish import read_page
+from workhorizon.plans.dashboard.publish import read_page, show_selection
+from workhorizon.plans.dashboard.saved import SavedForecast
 from workhorizon.plans.dashboard.selections import filter_options
-from workhorizon.plans.forecast.export import (
-    export_by_area,
-    read_back,
-    rows_by_tab,
-    workbook_folder,
-)
-from workhorizon.plans.forecast.inputs import read_input
+from workhorizon.plans.forecast.aliases import Aliases
+from workhorizon.plans.forecast.export import export_by_area, read_back, rows_by_tab
+from workhorizon.plans.forecast.inputs import INPUTS, SHEETS, read_input
 from workhorizon.plans.forecast.preprocess import describe_catalog, register_catalog
 from workhorizon.plans.forecast.results import RESULTS
+from workhorizon.plans.quality.inventory import describe_inputs
+from workhorizon.plans.quality.losses import repeated_series_report
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import InputError
 
@@ -39,9 +40,10 @@ def one_area_forecast(folder: Path, area: str) -> str:
     return str(folder)
 
 
-def exported_files(spark, output) -> list[Path]:
-    folder = workbook_folder(TableFolder(spark, str(output)))
-    return sorted(Path(folder.removeprefix("file:")).iterdir())
+def exported_files(output) -> list[Path]:
+    """The workbooks as a person finds them, from the one file whose path never changes."""
+    listed = csv.DictReader(Path(output, "index.csv").read_text().splitlines())
+    return [Path(output, entry["path"]) for entry in listed]
 
 
 def test_reruns_replace_results_and_workbooks_and_keep_empty_tables(spark, tmp_path):
@@ -60,7 +62,7 @@ def test_reruns_replace_results_and_workbooks_and_keep_empty_tables(spark, tmp_p
             ("jo_occ", "drilldown", "area,broad,teer", 4, 1, 0),
         ],
     )
-    assert [file.name[:5] for file in exported_files(spark, books)] == ["later", "later"]
+    assert [file.name[:5] for file in exported_files(books)] == ["later", "later"]
     tabs = read_back(TableFolder(spark, books)).where("sheet LIKE '%_all' OR sheet_number = 20")
     assert_rows(tabs.drop("area", "sheet"), [(12, 4, 0), (13, 2, 18), (14, 2, 0), (20, 0, 0)])
 
@@ -87,7 +89,7 @@ def test_from_a_folder_of_downloads_to_dashboard_and_workbooks(spark, tmp_path):
         bars.where("dataset NOT LIKE 'openings%'").select("caption"),
         [("Cashiers\nValue = 1",), ("Cashiers\nValue = 27.1%",)],
     )
-    files = exported_files(spark, books)
+    files = exported_files(books)
     tabs = brute_force.read_tabs(files[0].read_bytes())
     assert len(files) == 8
     assert [(name, list(rows[1].values())) for name, rows in tabs.items()] == [
@@ -97,6 +99,75 @@ def test_from_a_folder_of_downloads_to_dashboard_and_workbooks(spark, tmp_path):
         main(["export", str(saved), str(books), "--release", "3"])
 
 
+def test_other_names_then_pages_from_the_saved_results_alone(spark, tmp_path, capsys):
+    plain, renamed = one_area_forecast(tmp_path / "plain", "A"), tmp_path / "renamed"
+    columns = {"Region.Name": "geographic_area", "noc": "description", "description": "noc"}
+    aliases = Aliases({f"our_{name}": name for name in INPUTS}, columns)
+    own_names = {expected: own for own, expected in columns.items()}
+    # Only an office job is left with openings, so no result carries the default group's label.
+    others = [occupation_row(c, "A", [x] * 10, OPENINGS) for c, x in (("#65100", -1), ("#15", 2))]
+    add_rows(plain, "demand_occupation", others)
+    add_rows(plain, "noc_broad", [("1", "Office")])
+    for own, name in aliases.tables.items():
+        table = pq.read_table(f"{plain}/{name}.parquet")
+        add_file(
+            renamed, own, table.rename_columns([own_names.get(c, c) for c in table.schema.names])
+        )
+    report = describe_inputs(spark, str(renamed), aliases).where(
+        "column_name = 'noc' AND row_count = 2"
+    )
+    assert_rows(
+        report.drop("table_name"), [("noc", "our_employment_occupation", "description", 2, 0, 8)]
+    )
+
+    saved, site, names = (str(tmp_path / name) for name in ("saved", "site", "names.json"))
+    Path(names).write_text(json.dumps(vars(aliases)))
+    main(["preprocess", str(renamed), saved, "--aliases", names])
+    renamed.rename(tmp_path / "archived")
+    main(["dashboard", saved, site])
+    defaults = TableFolder(spark, site).read("filter_defaults").where("control <> 'area'")
+    assert_rows(defaults.select("choice"), [("Service",), ("Open",)])
+
+    capsys.readouterr()
+    main(["show", saved, "--area", "A", "--broad", "Office"])
+    bars = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    drilled = [
+        (bar["category"], bar["job_openings"]) for bar in bars if bar["page"] == "occupation"
+    ]
+    assert drilled == [("Title #15", 20)] * 2
+    forecast = SavedForecast.open(TableFolder(spark, saved))
+    assert_rows(show_selection(forecast, "A").select("page").distinct(), [("region",)])
+    assert show_selection(forecast, "Nowhere").isEmpty()
+    with pytest.raises(SystemExit, match="holds no complete results"):
+        main(["show", site])
+
+
+@pytest.mark.parametrize(
+    ("aliases", "message"),
+    [
+        (Aliases({"noc_teer": "noc_broad"}), "noc_broad and noc_teer would both be read as"),
+        (Aliases({"noc_broad": "other"}), "no table in .* is read as noc_broad"),
+        (Aliases(columns={"broad_num": "broad"}), "broad_num and broad would both be read as"),
+        (Aliases(columns={"broad": "label"}), r"lacks the column\(s\) broad"),
+    ],
+)
+def test_aliases_that_clash_or_hide_an_input_fail_clearly(spark, awkward_folder, aliases, message):
+    with pytest.raises(InputError, match=message):
+        read_input(spark, awkward_folder, "noc_broad", aliases)
+
+
+def test_repeats_are_reported_for_sheets_without_a_variable(spark, tmp_path):
+    plain = one_area_forecast(tmp_path / "plain", "A")
+    for name in SHEETS:
+        table = pq.read_table(f"{plain}/{name}.parquet")
+        for _ in range(2):
+            add_file(tmp_path, name, table if "demand" in name else table.drop_columns("variable"))
+    report = repeated_series_report(spark, str(tmp_path)).where("digits = '65'")
+    assert_rows(
+        report.select("variable", "row_count", "kind"), [(None, 2, "copy"), (OPENINGS, 2, "copy")]
+    )
+
+
 def test_inputs_that_lack_something_fail_clearly(spark, awkward_folder, tmp_path):
     sheet = pq.read_table(f"{awkward_folder}/demand_occupation.parquet")
     add_file(tmp_path, "demand_occupation", sheet.drop_columns(["noc", "variable"]))

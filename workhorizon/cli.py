@@ -7,13 +7,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.plans.dashboard.publish import publish_pages
-from workhorizon.plans.forecast.export import export_by_area, rows_by_tab, workbook_folder
+from workhorizon.plans.dashboard.publish import publish_pages, show_selection
+from workhorizon.plans.dashboard.saved import SavedForecast
+from workhorizon.plans.forecast.aliases import NO_ALIASES, Aliases
+from workhorizon.plans.forecast.export import INDEX, export_by_area, rows_by_tab
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
-from workhorizon.plans.forecast.preprocess import describe_catalog, save_results, saved_results
+from workhorizon.plans.forecast.preprocess import describe_catalog, save_results
+from workhorizon.plans.history.store import build_forecast_history
 from workhorizon.plans.releases.downloads import read_release_files, scan_downloads
-from workhorizon.plans.releases.preprocess import of_release, process_releases, rejected_releases
-from workhorizon.plans.revisions.merge import merge_employment_revisions
+from workhorizon.plans.releases.preprocess import (
+    RELEASES_PER_WAVE,
+    of_release,
+    process_releases,
+    rejected_releases,
+)
+from workhorizon.plans.revisions.merge import BATCHES, merge_employment_revisions
 from workhorizon.plans.revisions.refresh import refresh_growth_after_revisions
 from workhorizon.session import build_session
 from workhorizon.sources.folder import TableFolder
@@ -34,37 +42,52 @@ STREAMS = {
 
 def preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn the seven input tables into the twenty saved results."""
-    saved = save_results(Forecast.read(spark, options.input), TableFolder(spark, options.output))
+    aliases = Aliases.read(spark, options.aliases) if options.aliases else NO_ALIASES
+    forecast = Forecast.read(spark, options.input, aliases=aliases)
+    saved = save_results(forecast, TableFolder(spark, options.output))
     describe_catalog(saved).orderBy("table_name").show(truncate=False)
 
 
 def releases(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take every valid release from raw files to saved results and a workbook."""
     read = scan_downloads if options.downloads else read_release_files
-    saved = process_releases(read(spark, options.input), TableFolder(spark, options.output))
+    saved = TableFolder(spark, options.output)
+    process_releases(read(spark, options.input), saved, options.wave)
     saved.read("releases").groupBy("status").count().show()
     rejected_releases(saved).show(truncate=False)
 
 
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish chart rows and filter options from saved results."""
-    saved, published = TableFolder(spark, options.input), TableFolder(spark, options.output)
-    chosen = _chosen_forecast(saved, options.release)
-    results = {name: rows.where(chosen) for name, rows in saved_results(saved).items()}
-    publish_pages(results, published, options.default_area)
+    saved = SavedForecast.open(TableFolder(spark, options.input), options.release)
+    published = publish_pages(saved, TableFolder(spark, options.output), options.default_area)
     print(f"published {', '.join(published)} in {published.path}")
 
 
+def show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the three pages for one selection from saved results, as a JSON object per bar."""
+    saved = SavedForecast.open(TableFolder(spark, options.input), options.release)
+    rows = show_selection(saved, options.area, options.broad, options.teer)
+    lines = rows.orderBy("page", "dataset", "position").select(F.to_json(F.struct("*")))
+    for (line,) in lines.toLocalIterator():
+        print(line)
+
+
+def history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the valid releases that it lacks to the stored history of every figure."""
+    build_forecast_history(spark, options.input, options.output)
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write saved results as one workbook per area."""
     saved, exported = TableFolder(spark, options.input), TableFolder(spark, options.output)
     export_by_area(rows_by_tab(saved).where(_chosen_forecast(saved, options.release)), exported)
-    print(f"the workbooks are in {workbook_folder(exported)}")
+    print(f"the workbooks are listed in {exported.path}/{INDEX}")
 
 
 def revise(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply the feed of corrections to the stored employment and growth tables."""
-    merge_employment_revisions(spark, options.input, options.output)
+    merge_employment_revisions(spark, options.input, options.output, options.batches)
     refresh_growth_after_revisions(spark, options.input, options.output)
 
 
@@ -85,19 +108,27 @@ def _parser() -> argparse.ArgumentParser:
     def add(job: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.add_argument("input", help="the folder to read")
-        command.add_argument("output", help="the folder to write")
+        if job is not show:
+            command.add_argument("output", help="the folder to write")
         command.set_defaults(job=job)
         return command
 
-    add(preprocess)
-    add(releases).add_argument(
+    add(preprocess).add_argument("--aliases", help="a JSON file of other table and column names")
+    releasing = add(releases)
+    releasing.add_argument(
         "--downloads", action="store_true", help="read plain files, not the release_files table"
     )
-    publishing, exporting = add(dashboard), add(export)
+    releasing.add_argument(
+        "--wave", type=int, default=RELEASES_PER_WAVE, help="releases to publish at a time"
+    )
+    publishing, showing, exporting = add(dashboard), add(show), add(export)
     publishing.add_argument("--default-area", default=TOTAL_AREA, help="the area pages open on")
-    for command in (publishing, exporting):
+    for control in ("area", "broad", "teer"):
+        showing.add_argument(f"--{control}", help="the label to choose instead of the default")
+    for command in (publishing, showing, exporting):
         command.add_argument("--release", type=int, default=0, help="if the input holds releases")
-    add(revise)
+    add(history)
+    add(revise).add_argument("--batches", type=int, default=BATCHES, help="steps to merge in")
     following = add(follow)
     following.add_argument("--stream", required=True, choices=STREAMS)
     following.add_argument("--interval", help='the time between batches, such as "1 minute"')

@@ -29,11 +29,13 @@ def slice_shares(slices: DataFrame, pie: Sequence[str]) -> DataFrame:
     return slices.withColumns({"rounded": rounded, "share": F.try_divide(drawn, whole)})
 
 
-def order_categories(rows: DataFrame, category: str, value: str) -> DataFrame:
-    """Each non-null category's ``median_value``, and its ``ordinal`` by ascending median."""
+def order_categories(
+    rows: DataFrame, category: str, value: str, chart: Sequence[str] = ()
+) -> DataFrame:
+    """Each non-null category's ``median_value``, and its ``ordinal`` by that in its chart."""
     named = rows.where(F.col(category).isNotNull())
-    medians = exact_median(named, [category], value, "median_value")
-    return number_rows(medians, [], ["median_value", category], "ordinal")
+    medians = exact_median(named, [*chart, category], value, "median_value")
+    return number_rows(medians, chart, ["median_value", category], "ordinal")
 
 
 def _occupation_bars(spark: SparkSession, folder: str) -> DataFrame:

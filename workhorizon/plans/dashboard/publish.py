@@ -1,48 +1,60 @@
-"""The dashboard job: from saved results to chart-ready rows for every possible selection."""
+"""The dashboard jobs: from saved results to chart-ready rows, for every selection or for one."""
 
 from collections.abc import Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import run_each, scratch_scope
+from workhorizon.execution import materialize, run_each, scratch_scope
 from workhorizon.functions.formats import (
     component_caption,
     format_count,
     format_percent,
     measure_caption,
 )
-from workhorizon.functions.text import code_digit
+from workhorizon.operators.joins import join_lookup
 from workhorizon.operators.linked import keys_by_choice, linked_filter
 from workhorizon.operators.reshape import union_all
-from workhorizon.plans.dashboard.pages import (
-    DEFAULT_CODES,
-    OCCUPATION_PAGE,
-    PAGES,
-    Page,
-    category_column,
-)
+from workhorizon.plans.dashboard.charts import order_categories, slice_shares
+from workhorizon.plans.dashboard.pages import PAGES, Page, category_column
+from workhorizon.plans.dashboard.saved import SavedForecast
 from workhorizon.plans.dashboard.selections import numbered_choices
 from workhorizon.plans.forecast.facts import CODE_PLACES
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
-from workhorizon.plans.forecast.preprocess import save_results, saved_results
-from workhorizon.plans.forecast.results import Result
+from workhorizon.plans.forecast.preprocess import save_results
+from workhorizon.plans.forecast.results import RESULTS, Result
 from workhorizon.sources.folder import TableFolder
 
+STACKED_BARS = [result for result in RESULTS if result.chart == "openings"]
+PIES = [result for result in RESULTS if result.chart.endswith("_pie")]
+
+_PLACE = ("dataset", "area", "position", "page", "broad", "teer", "category")
+_FIGURES = ("component", "value", "job_openings", "colour")
+_DRAWING = ("rounded", "share", "median_value", "median_order")
+
 
 def publish_pages(
-    results: Mapping[str, DataFrame], published: TableFolder, default_area: str = TOTAL_AREA
+    saved: SavedForecast, published: TableFolder, default_area: str = TOTAL_AREA
 ) -> TableFolder:
     """Replace the published dashboard with one made from the saved results, and nothing else.
 
     It holds a ``<name>_page`` table per page, sorted so that a read by link key skips most of it,
     ``filter_options`` with the choices of the five filters, and ``filter_defaults``.
     """
-    builders = {f"{page.name}_page": partial(chart_rows, page, results) for page in PAGES}
-    builders["filter_options"] = partial(_filter_options, results)
-    builders["filter_defaults"] = partial(_filter_defaults, results, default_area)
     with scratch_scope(published.spark), published.transaction(replace_all=True):
+        orders = materialize(_median_orders(saved.results))
+        builders = {
+            **{
+                f"{page.name}_page": partial(chart_rows, page, saved.results, orders)
+                for page in PAGES
+            },
+            "filter_options": partial(_filter_options, saved.results),
+            "filter_defaults": partial(
+                _filter_defaults, published.spark, {"area": default_area, **saved.default_labels}
+            ),
+        }
         run_each(lambda name: published.replace(name, builders[name]()), builders)
     return published
 
@@ -55,21 +67,53 @@ def read_page(published: TableFolder, page: Page, **key: str) -> DataFrame:
     return rows
 
 
-def chart_rows(page: Page, results: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row of a page that some selection shows, with its category and hover text."""
-    key = page.link.key
-    stacked = union_all(_bars(result, results[result.name]) for result in page.results)
-    classes = (level if level in key else F.expr(f"string(NULL) {level}") for level in CODE_PLACES)
+def chart_rows(page: Page, results: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+    """Every row of a page that some selection shows, with all that it takes to draw it.
+
+    A pie's slice has its ``rounded`` count and ``share``. A stacked bar has the ``median_order``
+    of its category, which is the same under every selection.
+    """
+    rows = join_lookup(_shown_rows(page, results), orders, ["dataset", "category"])
+    if "share" not in rows.columns:
+        rows = rows.selectExpr("*", "bigint(NULL) AS rounded", "double(NULL) AS share")
     return (
-        linked_filter(stacked, results[page.source], key)
-        .sortWithinPartitions(*key, "dataset", "position")
-        .withColumns({"page": F.lit(page.name), "caption": _caption()})
-        .select("dataset", "area", "position", "page", *classes, "category", "value", "caption")
+        rows.sortWithinPartitions(*page.link.key, "dataset", "position")
+        .withColumn("caption", _caption())
+        .select(*_PLACE, *_FIGURES, *_DRAWING, "caption")
+    )
+
+
+def show_selection(
+    saved: SavedForecast, area: str | None = None, broad: str | None = None, teer: str | None = None
+) -> DataFrame:
+    """The rows of all three pages for one selection; a choice left out takes its default.
+
+    Nothing is recomputed or written. A page whose source lacks the selection shows nothing.
+    """
+    given = {"area": area, "broad": broad, "teer": teer}
+    choices = {"area": TOTAL_AREA, **saved.default_labels}
+    choices |= {name: choice for name, choice in given.items() if choice is not None}
+    shown = union_all(
+        _shown_rows(page, saved.results, {name: choices[name] for name in page.link.key})
+        for page in PAGES
+    )
+    return shown.select(
+        "dataset", "position", "page", *given, "category", *_FIGURES, _caption().alias("caption")
     )
 
 
+def _shown_rows(
+    page: Page, results: Mapping[str, DataFrame], choices: Mapping[str, str | None] | None = None
+) -> DataFrame:
+    key = page.link.key
+    stacked = union_all(_bars(result, results[result.name]) for result in page.results)
+    unlinked = {level: F.lit(None).cast("string") for level in CODE_PLACES if level not in key}
+    shown = linked_filter(stacked, results[page.source], key, choices)
+    return shown.withColumns({"page": F.lit(page.name), **unlinked})
+
+
 def _bars(result: Result, table: DataFrame) -> DataFrame:
-    return table.selectExpr(
+    return (slice_shares(table, ["area"]) if result in PIES else table).selectExpr(
         f"'{result.name}' AS dataset",
         f"'{result.chart}' AS chart",
         f"{category_column(table) or 'component'} AS category",
@@ -77,6 +121,12 @@ def _bars(result: Result, table: DataFrame) -> DataFrame:
     )
 
 
+def _median_orders(results: Mapping[str, DataFrame]) -> DataFrame:
+    bars = union_all(_bars(result, results[result.name]) for result in STACKED_BARS)
+    ordered = order_categories(bars, "category", "value", chart=["dataset"])
+    return ordered.withColumnRenamed("ordinal", "median_order")
+
+
 def _caption() -> Column:
     """The employment pie has no hover text, and that of the openings pie has no heading."""
     chart = F.col("chart")
@@ -98,27 +148,42 @@ def _filter_options(results: Mapping[str, DataFrame]) -> DataFrame:
     return numbered_choices(choice_keys, ["page", "control"])
 
 
-def _filter_defaults(results: Mapping[str, DataFrame], default_area: str) -> DataFrame:
-    """One row per filter. A default label is null if no occupation with openings carries it."""
-    labels = (
-        F.max(F.when(code_digit("noc", CODE_PLACES[level]) == code, F.col(level))).alias(level)
-        for level, code in DEFAULT_CODES.items()
-    )
-    defaults = results[OCCUPATION_PAGE.source].agg(F.lit(default_area).alias("area"), *labels)
-    filters = (
-        F.expr(f"named_struct('page', '{page.name}', 'control', '{name}', 'choice', {name})")
-        for page in PAGES
-        for name in page.link.key
-    )
-    return defaults.select(F.inline(F.array(*filters)))
+def _filter_defaults(spark: SparkSession, choices: Mapping[str, str | None]) -> DataFrame:
+    """One row per filter. A default label is null if its code list lacks the default code."""
+    filters = [(page.name, name, choices[name]) for page in PAGES for name in page.link.key]
+    columns = [pa.array(values, pa.string()) for values in zip(*filters)]
+    return spark.createDataFrame(pa.table(columns, ["page", "control", "choice"]))
 
 
-def build_dashboard_pages(
-    spark: SparkSession, folder: str, output: str | None = None, default_area: str = TOTAL_AREA
+def _published_rows(
+    spark: SparkSession, folder: str, output: str | None, default_area: str
 ) -> DataFrame:
-    """Preprocess, then publish the dashboard; return the chart rows of all three pages."""
     published = TableFolder(spark, output)
     with scratch_scope(spark):
         saved = save_results(Forecast.read(spark, folder), TableFolder(spark))
-        publish_pages(saved_results(saved), published, default_area)
+        publish_pages(SavedForecast.open(saved), published, default_area)
     return union_all(read_page(published, page) for page in PAGES)
+
+
+def build_dashboard_pages(
+    spark: SparkSession, folder: str, output: str | None = None, default_area: str = TOTAL_AREA
+) -> DataFrame:
+    """Preprocess, then publish the dashboard; return each chart row's value and hover text."""
+    return _published_rows(spark, folder, output, default_area).select(*_PLACE, "value", "caption")
+
+
+def publish_stacks_and_pies(
+    spark: SparkSession, folder: str, output: str | None = None, default_area: str = TOTAL_AREA
+) -> DataFrame:
+    """Preprocess, then publish the dashboard; return what draws its stacked bars and pies."""
+    rows = _published_rows(spark, folder, output, default_area)
+    drawn = F.col("dataset").isin([result.name for result in STACKED_BARS + PIES])
+    return rows.where(drawn).select(*_PLACE, *_FIGURES, *_DRAWING)
+
+
+def show_saved_selection(
+    spark: SparkSession, folder: str, output: str | None = None, **selection: str
+) -> DataFrame:
+    """Preprocess into ``output``, then :func:`show_selection` from what was saved there alone."""
+    saved = save_results(Forecast.read(spark, folder), TableFolder(spark, output))
+    return show_selection(SavedForecast.open(TableFolder(spark, saved.path)), **selection)

@@ -59,22 +59,56 @@ OCCUPATION_DRILLDOWN = _page(
     f"broad = {_DEFAULT_BROAD} AND teer = {_DEFAULT_TEER}",
 )
 
-_REACHABLE_ROWS = f"""(SELECT * FROM (
+
+def _reachable(results: str) -> str:
+    return f"""(SELECT * FROM (
         SELECT {_PAGE} AS page, * REPLACE (if(link_group = 'drilldown', broad, NULL) AS broad,
             if(link_group = 'drilldown', teer, NULL) AS teer)
-        FROM {ALL_RESULTS})
+        FROM {results})
     WHERE area IS NOT NULL AND (page <> 'occupation' OR broad || teer IS NOT NULL)
     QUALIFY bool_or(dataset IN {_SOURCES}) OVER (PARTITION BY page, area, broad, teer))"""
 
-DASHBOARD_CHART_ROWS = f"""
-SELECT dataset, area, position, page, broad, teer,
+
+_REACHABLE_ROWS = _reachable(ALL_RESULTS)
+
+_CHART_ROWS = f"""(SELECT dataset, area, position, page, broad, teer,
+    component, job_openings, colour,
     if(dataset = 'openings_by_region', component, r.category) AS category, value,
     CASE WHEN dataset = 'employment_share' THEN NULL
         WHEN dataset = 'openings_by_region' THEN {_component_caption("''")}
         WHEN dataset LIKE '%openings%' THEN {_component_caption("r.category")}
         WHEN dataset LIKE '%growth%' THEN {_measure_caption("r.category", _percent("value"))}
         ELSE {_measure_caption("r.category", _count("value"))} END AS caption
-FROM {_REACHABLE_ROWS} r"""
+FROM {_REACHABLE_ROWS} r)"""
+
+DASHBOARD_CHART_ROWS = f"""
+SELECT dataset, area, position, page, broad, teer, category, value, caption FROM {_CHART_ROWS}"""
+
+STACKS_AND_PIES = f"""
+WITH results AS MATERIALIZED (FROM {ALL_RESULTS}),
+orders AS (
+    SELECT dataset, category, median(value) AS median_value,
+        row_number() OVER (PARTITION BY dataset ORDER BY median(value), category) AS median_order
+    FROM results WHERE dataset LIKE '%openings%' AND category IS NOT NULL
+    GROUP BY dataset, category),
+drawn AS (
+    SELECT *, if(dataset IN ('openings_by_region', 'employment_share'),
+        round_even(value, 0), NULL)::BIGINT AS rounded
+    FROM {_reachable("results")} WHERE dataset LIKE '%openings%' OR dataset = 'employment_share')
+SELECT dataset, area, position, page, broad, teer,
+    if(dataset = 'openings_by_region', component, drawn.category) AS category,
+    component, value, job_openings, colour, rounded,
+    if(rounded >= 0, rounded, NULL)
+        / nullif(sum(rounded) FILTER (rounded >= 0) OVER (PARTITION BY dataset, area), 0) AS share,
+    median_value, median_order
+FROM drawn LEFT JOIN orders USING (dataset, category)"""
+
+DEFAULT_SELECTION = f"""
+SELECT dataset, position, page, area, broad, teer, category, component, value, job_openings, colour,
+    caption
+FROM {_CHART_ROWS}
+WHERE area = 'Orvandia'
+    AND (page <> 'occupation' OR broad = {_DEFAULT_BROAD} AND teer = {_DEFAULT_TEER})"""
 
 SELECTION_ANSWERS = f"""
 SELECT selection_id, listed.dataset, count(r.position) AS row_count, {FINITE_SUM} AS value_sum
