@@ -96,7 +96,9 @@ def without_boilerplate(docs, max_share=0.05, min_pages=3):
 
     pages = Counter(host for _, host, _ in docs)
     uses = Counter(
-        (host, line) for _, host, text in docs for line in set(map(content, (text or "").split("\n")))
+        (host, line) for _, host, text in docs for line in set(
+            map(content, (text or "").split("\n"))
+        )
     )
     dropped = {
         (host, line)
@@ -114,7 +116,9 @@ def pieces(docs, tokenizer, capacity=4096):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for number, start in enumerate(range(0, len(ids), capacity)):
             piece = ids[start : start + capacity]
-            yield doc_id, number, start, len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+            yield doc_id, number, start, len(piece), zlib.crc32(
+                struct.pack(f"<{len(piece)}I", *piece)
+            )
 
 
 def without_repeats(docs, width=50):

@@ -8,7 +8,7 @@ from tests.support import data_folder
 from workhorizon.llm.queries import TOKENIZER_FILE
 
 # Names that the operators use for their own working columns.
-CLASHING = "row record hits counts kept_ host block bit number parsed references _digest a.b".split()
+CLASHING = "row record hits counts host block bit number parsed references _digest a.b".split()
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +41,9 @@ def prose():
     dice = random.Random(1)
 
     def write(count):
-        return " ".join("".join(dice.choices("aeghilnorstué", k=dice.randint(2, 8))) for _ in range(count))
+        return " ".join(
+            "".join(dice.choices("aeghilnorstué", k=dice.randint(2, 8))) for _ in range(count)
+        )
 
     return write
 

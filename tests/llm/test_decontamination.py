@@ -16,7 +16,9 @@ ITEMS = "item_id bigint, text string"
 
 
 def test_the_sample_matches_brute_force(spark, folder, table_rows, sample_docs):
-    expected = list(brute_force.contamination(sample_docs, table_rows("benchmark", "item_id", "text")))
+    expected = list(
+        brute_force.contamination(sample_docs, table_rows("benchmark", "item_id", "text"))
+    )
     assert any(row[-1] for row in expected)
     assert_rows(benchmark_contamination(spark, folder), expected)
 

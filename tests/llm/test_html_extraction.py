@@ -90,7 +90,8 @@ def test_odd_pages(extract):
         ("<div>" * 3000 + f"<article>{ARTICLE}</span></article>", MAIN_TEXT),
         (long, "Long" + f"\n\n{FIRST}" * 20_000),
         (
-            f"<article>{ARTICLE}<p> a&amp;lt;<b>b</b>\n\tc<br>d &#x1F600;<i hidden>no</i>&#{'9' * 5000};",
+            f"<article>{ARTICLE}<p> a&amp;lt;<b>b</b>\n\tc<br>d &#x1F600;"
+            f"<i hidden>no</i>&#{'9' * 5000};",
             f"{MAIN_TEXT}\n\na&lt;b c d 😀�",
         ),
     ]

@@ -10,7 +10,9 @@ FILLER = "The public met under a general sense of duty to discuss the new versio
 
 @pytest.fixture
 def scan(with_clashing_columns, collect_intact):
-    return lambda texts: collect_intact(scan_licenses(with_clashing_columns(list(enumerate(texts)))))
+    return lambda texts: collect_intact(
+        scan_licenses(with_clashing_columns(list(enumerate(texts))))
+    )
 
 
 def test_the_sample_matches_a_search_for_its_notices(spark, folder, sample_docs):
@@ -37,7 +39,9 @@ def test_wording_differences_and_code_point_spans(scan):
     header = FULL_NOTICES["MIT"].replace("hereby ", "").replace("any person", "any living person")
     text = "😀 é\n * " + header.upper().replace("\n", "\n * ") + " All rights reserved."
     first, second = scan([text])[0].notices
-    assert (first.license, first.missing_words, first.added_words) == ("MIT", ["hereby"], ["living"])
+    assert (
+        first.license, first.missing_words, first.added_words
+    ) == ("MIT", ["hereby"], ["living"])
     assert (first.start, text[second.start : second.end]) == (7, "All rights reserved")
 
 

@@ -11,7 +11,9 @@ PAGES = "doc_id bigint, site string, text string"
 
 
 def test_the_sample_matches_brute_force(spark, folder, table_rows, capsys):
-    expected = list(brute_force.without_boilerplate(table_rows("documents", "doc_id", "source", "text")))
+    expected = list(
+        brute_force.without_boilerplate(table_rows("documents", "doc_id", "source", "text"))
+    )
     assert any(row[3] for row in expected)
     cleaned = text_without_boilerplate(spark, folder)
     assert_rows(cleaned, expected)
@@ -26,10 +28,14 @@ def test_odd_pages(with_clashing_columns, collect_intact, odd_docs, configure, b
     pages = [(doc_id, "odd", text) for doc_id, text in odd_docs]
     pages += [(n, "big", f"Menu\n\nown {n}" + "\nAt the limit" * (n < 5)) for n in range(100)]
     pages += [(n, "small", f" At the limit\r\nown {n}\nAt the limit") for n in range(3)]
-    pages += [(n, None, "Menu") for n in range(3)] + [(n, "tiny", "Menu\nMenu\nMenu") for n in range(2)]
+    pages += [(n, None, "Menu") for n in range(3)] + [
+        (n, "tiny", "Menu\nMenu\nMenu") for n in range(2)
+    ]
     pages += [(n, "long", f"{catalogue}\nown {n}") for n in range(3)]
     rows = collect_intact(remove_boilerplate(with_clashing_columns(pages, PAGES), "site"))
-    found = Counter((row.doc_id, row.site, row.n_lines, row.n_removed_lines, row.text) for row in rows)
+    found = Counter(
+        (row.doc_id, row.site, row.n_lines, row.n_removed_lines, row.text) for row in rows
+    )
     assert found == Counter(brute_force.without_boilerplate(pages))
     assert found[0, "big", 4, 1, "\nown 0\nAt the limit"] == found[0, "small", 3, 2, "own 0"] == 1
 

@@ -29,7 +29,9 @@ def spare_sequences(rows, capacity):
     return len(sequences) - -(-sum(row.length for row in rows) // capacity)
 
 
-def test_the_sample_is_tokenized_exactly_and_packed_tightly(spark, folder, sample_docs, tokenizer_file):
+def test_the_sample_is_tokenized_exactly_and_packed_tightly(
+    spark, folder, sample_docs, tokenizer_file
+):
     rows = packed_documents(spark, folder).collect()
     expected = brute_force.pieces(sample_docs, Tokenizer.from_file(tokenizer_file))
     assert sorted(row[:5] for row in rows) == sorted(expected)
@@ -58,7 +60,9 @@ def test_sequences_give_back_their_pieces(with_clashing_columns, prose, tokenize
 
 def test_shards_of_repeated_and_unpackable_rows(with_clashing_columns, collect_intact):
     lengths = [30] * 1000 + random.Random(0).choices(range(1, 101), k=2000) + [None, 0, 101]
-    pieces = with_clashing_columns([(None, length) for length in lengths], "doc_id bigint, length int")
+    pieces = with_clashing_columns(
+        [(None, length) for length in lengths], "doc_id bigint, length int"
+    )
     rows = collect_intact(pack_pieces(pieces, capacity=100, shard_pieces=500))
     assert len(rows) == len(lengths)
     assert {row.length for row in rows if row.sequence_id is None} == {None, 0, 101}

@@ -29,7 +29,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(
     assert sum((doc_id in kept) == quality for doc_id, quality in labels) >= 0.99 * len(labels)
 
     pages = [(row.doc_id, row.source, row.text) for row in good]
-    expected = sorted(((row[0], row[-1]) for row in brute_force.without_boilerplate(pages)), key=repr)
+    expected = sorted(
+        ((row[0], row[-1]) for row in brute_force.without_boilerplate(pages)), key=repr
+    )
     assert texts(good) != texts(stripped) == expected
     assert all(row.n_chars == len(row.text) for row in stripped)
 

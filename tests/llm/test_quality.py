@@ -80,7 +80,9 @@ def test_scores_of_odd_documents(with_clashing_columns, collect_intact, odd_docs
 def test_without_labels_nothing_is_rejected(spark, with_clashing_columns, prose):
     empty, labels = with_clashing_columns([]), spark.createDataFrame([], LABELS)
     model, rules = train_quality_model(empty, labels), learn_quality_rules(empty, labels)
-    assert score_quality(empty, model).collect() == apply_quality_rules(empty, rules).collect() == []
+    assert score_quality(
+        empty, model
+    ).collect() == apply_quality_rules(empty, rules).collect() == []
     docs = with_clashing_columns([(1, f"{prose(60)}\nb\nc")])
     assert score_quality(docs, model).first().score == 0.5
     assert apply_quality_rules(docs, rules).first().kept
@@ -91,7 +93,9 @@ def test_rule_verdicts_on_the_sample(spark, folder, sample_docs, held_out_labels
     rows = {row[0]: row for row in rows_of(verdicts)}
     assert all(rows[doc_id][1:7] == brute_force.text_counts(text) for doc_id, text in sample_docs)
     assert not any(row[6] and row[7] for row in rows.values())
-    judged = [rows[doc_id][7] == good for doc_id, good in held_out_labels.items() if not rows[doc_id][6]]
+    judged = [
+        rows[doc_id][7] == good for doc_id, good in held_out_labels.items() if not rows[doc_id][6]
+    ]
     assert np.mean(judged) >= 0.98
     verdicts.explain()
     assert "Python" not in capsys.readouterr().out
@@ -109,7 +113,9 @@ def test_rule_verdicts_on_odd_documents(
     rows = collect_intact(apply_quality_rules(docs, learn_quality_rules(docs, labels)))
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(texts)
     names = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
-    assert all(tuple(row[name] for name in names) == brute_force.text_counts(row.text) for row in rows)
+    assert all(
+        tuple(row[name] for name in names) == brute_force.text_counts(row.text) for row in rows
+    )
     kept = {row.doc_id: row.kept for row in rows}
     assert [kept[doc_id] for doc_id, _ in examples] == [True] * 40 + [False] * 15
     assert [kept[doc_id] for doc_id in range(4)] == [False, True, True, False]

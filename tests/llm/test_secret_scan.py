@@ -31,7 +31,9 @@ PATTERNS = st.recursive(
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.tuples(inner, inner).map(lambda pair: "({}|{})".format(*pair)),
-        st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}"])).map(lambda p: "(?:{}){}".format(*p)),
+        st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}"])).map(
+            lambda p: "(?:{}){}".format(*p)
+        ),
     ),
     max_leaves=6,
 )
@@ -64,7 +66,9 @@ def test_only_the_hexadecimal_rule_has_no_mandatory_trigram():
 
 
 def test_postings_are_intersected_per_document(spark):
-    texts = [(0, "a TOKEN"), (1, "toke"), (2, "ken"), (63, "api_key"), (64, "nothing"), (-1, "passwd")]
+    texts = [
+        (0, "a TOKEN"), (1, "toke"), (2, "ken"), (63, "api_key"), (64, "nothing"), (-1, "passwd")
+    ]
     index = build_trigram_index(spark.createDataFrame(texts, "doc_id bigint, text string"))
     blocks = candidate_blocks(index, [trigram_query("(?i)token|api_?key|passw(or)?d")])
     assert_rows(blocks, [(0, [1 - 2**63]), (-1, [-(2**63)])])
@@ -89,7 +93,9 @@ def test_odd_documents(with_clashing_columns, collect_intact, odd_docs, configur
 
 
 def test_formats_are_found_through_a_saved_index_and_redacted(spark):
-    texts = [f"é {secret} ." for secret in FORMATTED.values()] + [f"token={HEX}, {ACCESS}", "no", None]
+    texts = [f"é {secret} ." for secret in FORMATTED.values()] + [
+        f"token={HEX}, {ACCESS}", "no", None
+    ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = scan_secrets(docs, index=materialize(build_trigram_index(docs))).orderBy("doc_id")
     kinds, redacted = zip(*rows_of(found.select("secrets.kind", redact("text", "secrets", "#"))))

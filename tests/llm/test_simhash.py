@@ -24,7 +24,9 @@ def test_the_sample_matches_brute_force(spark, folder, sample_docs):
 
 
 def test_the_code_is_perfect_and_gives_one_key_or_six(spark):
-    keys = spark.range(1 << 11).select(golay.codeword_indices(F.col("id") + (77 << 11)).alias("keys"))
+    keys = spark.range(1 << 11).select(
+        golay.codeword_indices(F.col("id") + (77 << 11)).alias("keys")
+    )
     assert_rows(keys.groupBy(F.size("keys")).count(), [(1, 1 + 23 + 253), (6, 1771)])
 
 
@@ -57,11 +59,12 @@ def test_odd_documents(with_clashing_columns, collect_intact, odd_docs):
     rows = odd_docs + [(1, "One"), (2, "oNE"), (3, "É two"), (4, "é two"), (None, "all alone")]
     docs, expected = with_clashing_columns(rows), list(brute_force.near_duplicates(rows))
     groups = simhash.near_duplicate_groups(docs)
-    assert_rows(groups.selectExpr("doc_id", "printf('%016x', fingerprint)", "component_id"), expected)
-    kept = collect_intact(simhash.drop_near_duplicates(docs))
-    assert sorted((f"{brute_force.fingerprint(row.text):016x}", row.doc_id) for row in kept) == sorted(
-        {row[1:] for row in expected}
+    assert_rows(
+        groups.selectExpr("doc_id", "printf('%016x', fingerprint)", "component_id"), expected
     )
+    kept = collect_intact(simhash.drop_near_duplicates(docs))
+    found = sorted((f"{brute_force.fingerprint(row.text):016x}", row.doc_id) for row in kept)
+    assert found == sorted({row[1:] for row in expected})
 
 
 def test_empty_table(with_clashing_columns):

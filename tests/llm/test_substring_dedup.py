@@ -20,7 +20,9 @@ FEW_WORDS = st.lists(st.sampled_from("ab"), max_size=40).map(" ".join)
 @pytest.fixture
 def compare(with_clashing_columns, collect_intact):
     def run(docs, window, **settings):
-        rows = collect_intact(remove_repeated_passages(with_clashing_columns(docs), window, **settings))
+        rows = collect_intact(
+            remove_repeated_passages(with_clashing_columns(docs), window, **settings)
+        )
         found = Counter((row.doc_id, row.n_words, row.n_removed, row.kept_text) for row in rows)
         assert found == Counter(brute_force.without_repeats(docs, window))
         return {row.doc_id: row for row in rows}
@@ -29,7 +31,9 @@ def compare(with_clashing_columns, collect_intact):
 
 
 def test_the_sample_matches_brute_force(spark, folder, sample_docs):
-    expected = [(*row[:3], brute_force.sha256(row[3])) for row in brute_force.without_repeats(sample_docs)]
+    expected = [
+        (*row[:3], brute_force.sha256(row[3])) for row in brute_force.without_repeats(sample_docs)
+    ]
     assert_rows(repeated_passages(spark, folder), expected)
 
 
@@ -38,7 +42,9 @@ def test_the_sample_matches_brute_force(spark, folder, sample_docs):
 def test_factors_cover_exactly_the_repeated_windows(text, blocks, window):
     factors = factorize(split_words(pa.array([text])).values, split_words(pa.array(blocks)), window)
     known = {each for block in blocks for each in brute_force.windows(block.split(), window)}
-    starts = [at for at, each in enumerate(brute_force.windows(text.split(), window)) if each in known]
+    starts = [
+        at for at, each in enumerate(brute_force.windows(text.split(), window)) if each in known
+    ]
     covered = {at for start, end in factors for at in range(start, end)}
     assert covered == {at + step for at in starts for step in range(window)}
 
@@ -66,13 +72,18 @@ def test_odd_documents(compare, odd_docs, prose):
 def test_densely_overlapping_texts(compare, configure, window, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     dice = random.Random(window)
-    docs = [(dice.randrange(150), " ".join(dice.choices("ab", k=dice.randrange(60)))) for _ in range(200)]
+    docs = [
+        (dice.randrange(150), " ".join(dice.choices("ab", k=dice.randrange(60))))
+        for _ in range(200)
+    ]
     compare(docs, window, block_words=8)
 
 
 def test_a_ubiquitous_passage_gives_each_document_few_references(with_clashing_columns, prose):
     passage = prose(80)
-    docs = with_clashing_columns([(n, f"{prose(20)} <{n} {passage} {n}> {prose(20)}") for n in range(600)])
+    docs = with_clashing_columns(
+        [(n, f"{prose(20)} <{n} {passage} {n}> {prose(20)}") for n in range(600)]
+    )
     sizes = reference_blocks(docs, 50).groupBy(F.size("references")).count()
     assert_rows(sizes, [(1, 599)])
 

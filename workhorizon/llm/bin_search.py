@@ -112,7 +112,9 @@ def _sweep(underfull: list[_Bin]) -> bool:
     return changed
 
 
-def _best_exchange(taker: _Bin, singles: _Offers, pairs: _Offers) -> tuple[_Bin, tuple, tuple] | None:
+def _best_exchange(
+    taker: _Bin, singles: _Offers, pairs: _Offers
+) -> tuple[_Bin, tuple, tuple] | None:
     """The move, one-for-one or two-for-one swap that fills the taker most, if any adds to it."""
     options = [(singles, back) for back in ((), *taker.singles.values(), *taker.pairs.values())]
     options += [(pairs, back) for back in taker.singles.values()]

@@ -29,7 +29,7 @@ _KINDS = 3
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Log-potentials ``weights[state, feature]`` and ``edges[parent state, state, kind of child]``."""
+    """Log-potentials ``weights[state, feature]`` and ``edges[parent state, state, kind]``."""
 
     weights: np.ndarray
     edges: np.ndarray
@@ -182,7 +182,9 @@ def _fit(forest: Forest, penalty: float) -> ContentModel:
 
     def unpack(point: np.ndarray) -> ContentModel:
         weights, edges = np.split(point, [len(STATES) * count])
-        return ContentModel(weights.reshape(len(STATES), -1), edges.reshape(len(STATES), -1, _KINDS))
+        return ContentModel(
+            weights.reshape(len(STATES), -1), edges.reshape(len(STATES), -1, _KINDS)
+        )
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         evidence, edges = _potentials(unpack(point), features, kinds)

@@ -139,7 +139,8 @@ class _Layout:
         if self.chance(0.5):
             return inner
         if self.chance(0.08):
-            return self.random.choice(["<table><tr><td>{}</table>", "<form>{}</form>"]).format(inner)
+            wrappers = [f"<table><tr><td>{inner}</table>", f"<form>{inner}</form>"]
+            return self.random.choice(wrappers)
         names = ["page", "row", "main", "content", "content with-sidebar", "has-sidebar"]
         return self.region(tag, names, "frame", inner)
 

@@ -28,12 +28,12 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Words in a class, id or role that hint at an element's purpose.
-CLUTTER_WORDS = """ad ads advert advertisement advertising adsbygoogle sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead
-    header footer foot contentinfo copyright legal sidebar side aside rail widget complementary
-    related recommended popular trending share sharing social tags cookie cookies consent gdpr
-    notice alert popup modal overlay newsletter subscribe signup login search comment comments
-    reply replies respond responses discussion disqus""".split()
+CLUTTER_WORDS = """ad ads advert advertisement advertising adsbygoogle sponsor sponsored promo
+    banner nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
+    masthead header footer foot contentinfo copyright legal sidebar side aside rail widget
+    complementary related recommended popular trending share sharing social tags cookie cookies
+    consent gdpr notice alert popup modal overlay newsletter subscribe signup login search comment
+    comments reply replies respond responses discussion disqus""".split()
 CONTENT_WORDS = "article content main post entry story text body prose".split()
 
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(TAGS)}
@@ -81,7 +81,7 @@ class Forest:
 
 
 class _TreeBuilder(HTMLParser):
-    """Appends a page's nodes. Stray end tags are ignored, and open elements end with their parent."""
+    """Appends a page's nodes. Stray end tags are ignored; open elements end with their parent."""
 
     def __init__(self, nodes: list[tuple], texts: list[str]):
         super().__init__()

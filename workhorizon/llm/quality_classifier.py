@@ -97,7 +97,9 @@ def chain_marginals(
     """
     places = ranges(np.zeros_like(counts), counts)
     remaining = np.repeat(counts, counts) - 1 - places
-    odds, table = (np.exp(np.clip(x, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)) for x in (evidence, transitions))
+    odds, table = (
+        np.exp(np.clip(x, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)) for x in (evidence, transitions)
+    )
     forward = _filtered_odds(odds, table, places)
     backward = _filtered_odds(odds[::-1], table.T, remaining[::-1])[::-1]
     inner = np.flatnonzero(places)

@@ -122,7 +122,9 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier document."""
     parsed = remove_repeated_passages(_documents(spark, folder))
-    return parsed.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+    return parsed.selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

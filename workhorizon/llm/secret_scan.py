@@ -89,7 +89,7 @@ def scan_secrets(
 
 
 def redact(text: Column | str, secrets: Column | str, mark: str = "[secret]") -> Column:
-    """The text with each run of overlapping ``secrets`` replaced by ``mark``; null becomes empty."""
+    """The text with each run of overlapping ``secrets`` replaced by ``mark``; empty for null."""
     secrets = F.col(secrets) if isinstance(secrets, str) else secrets
 
     def stitched(characters: Column, reach: Column) -> Column:
@@ -109,7 +109,7 @@ def redact(text: Column | str, secrets: Column | str, mark: str = "[secret]") ->
 
 
 def _matches(text: Column, rule: SecretRule, place: int) -> Column:
-    """A match ends where the lengths of all matches so far and of the gaps before them add up to."""
+    """A match ends at the summed lengths of all matches so far and of the gaps before them."""
     pattern = F.lit(rule.pattern)
     steps = F.zip_with(
         F.split(text, pattern),

@@ -102,7 +102,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 def near_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Close pairs ``a``, ``b`` of stored, distinct fingerprints: enough to connect every close pair.
+    """Close pairs ``a``, ``b`` of stored, distinct fingerprints: enough to connect all that are.
 
     ``max_distance`` may be 0 to 5. ``bucket_limit`` changes the cost and never the components.
     """

@@ -62,7 +62,9 @@ def remove_repeated_passages(
     parsed = (
         wrap_rows(docs, doc_id=F.col("doc_id"))
         .join(reference_blocks(docs, window, block_words), "doc_id", "left")
-        .withColumn("parsed", batches.text_udf(parse, f"struct<{fields}>")("row.text", "references"))
+        .withColumn(
+            "parsed", batches.text_udf(parse, f"struct<{fields}>")("row.text", "references")
+        )
     )
     return unwrap_rows(parsed, **{name: F.col("parsed")[name] for name in _RESULTS})
 

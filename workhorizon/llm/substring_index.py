@@ -41,7 +41,9 @@ def reference_blocks(docs: DataFrame, window: int, block_words: int = BLOCK_WORD
         keys = materialize(_index_keys(involved, window, block_words))
         firsts = (
             keys.groupBy("key")
-            .agg(F.min(F.struct("doc_id", "block")).alias("first"), F.max("doc_id").alias("last_id"))
+            .agg(
+                F.min(F.struct("doc_id", "block")).alias("first"), F.max("doc_id").alias("last_id")
+            )
             .where("first.doc_id < last_id")
             .selectExpr("key", "first.doc_id AS source_id", "first.block")
         )
@@ -89,7 +91,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _shared_minimizers(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the minimizers that others have too: with ``alike`` and with ``varied`` runs."""
+    """Per document, the minimizers that others have too, with ``alike`` or ``varied`` runs."""
 
     def list_runs(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in source for rows in slices(batch["text"])):

@@ -63,8 +63,8 @@ def candidate_blocks(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     def evaluate(term: str | Query) -> Column:
         if isinstance(term, str):
             return F.coalesce(F.col("postings")[term], F.lit(0))
-        combine = (lambda a, b: a.bitwiseAND(b)) if term.needs_all else (lambda a, b: a.bitwiseOR(b))
-        return reduce(combine, map(evaluate, term.terms))
+        bitmaps = map(evaluate, term.terms)
+        return reduce(lambda a, b: a.bitwiseAND(b) if term.needs_all else a.bitwiseOR(b), bitmaps)
 
     return (
         index.where(F.col("trigram").isin(trigrams))

@@ -59,7 +59,9 @@ def _part(kind, content) -> set[str] | Query:
         case syntax.LITERAL:
             return {chr(content).lower()} if content < 128 else ANYTHING
         case syntax.RANGE if content[1] - content[0] < MAX_SPELLINGS:
-            return _either([_part(syntax.LITERAL, code) for code in range(content[0], content[1] + 1)])
+            return _either(
+                [_part(syntax.LITERAL, code) for code in range(content[0], content[1] + 1)]
+            )
         case syntax.IN:
             return _either([_part(*member) for member in content])
         case syntax.BRANCH:
