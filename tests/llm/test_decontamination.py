@@ -47,6 +47,7 @@ def test_odd_documents_and_items(
         (9, " ".join(passage[5:20])),
         (None, "an item without id"),
         (3, "Lonely!"),
+        (8, odd_docs[6][1]),
         (4, None),
         (5, "?!"),
         (6, " ".join(odd_docs[4][1].split()[-20:])),

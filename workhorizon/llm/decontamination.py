@@ -1,7 +1,7 @@
 """Find benchmark passages in training documents, by Wu-Manber search over words.
 
 The benchmark is compiled into shift tables one bounded block at a time. Each block is broadcast
-and the documents are scanned where they lie, so the corpus is never shuffled.
+and the documents are scanned where they lie. Between blocks, only the hits are stored.
 """
 
 import math
@@ -20,6 +20,8 @@ from workhorizon.execution import materialize
 from workhorizon.llm import batches
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
 from workhorizon.llm.wu_manber import ShiftTable, build_table, find_occurrences
+from workhorizon.operators.joins import join_derived
+from workhorizon.operators.reshape import union_all
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -58,13 +60,11 @@ def find_contamination(
     empty documents, and all documents under an empty benchmark, are clean. Rows are judged one by
     one, repeats included, and other columns pass through.
     """
-    no_hits = F.struct(F.lit(0), F.array(), F.array()).cast(_HITS)
-    rows = wrap_rows(docs, hits=no_hits)
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        # Storing the previous pass keeps one block at a time in a task's memory.
-        rows = materialize(rows) if number else rows
-        block = docs.sparkSession.sparkContext.broadcast(_compile(items, window))
-        rows = rows.withColumn("hits", _with_hits_of(block, F.col("row.text"), F.col("hits")))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    blocks = (broadcast(_compile(items, window)) for items in _blocks(benchmark, block_bytes))
+    final_block = next(blocks)
+    rows = _with_stored_hits(wrap_rows(docs, digest=F.sha2("text", 256)), blocks)
+    rows = rows.withColumn("hits", _with_hits_of(final_block, F.col("row.text"), F.col("hits")))
     n_words, spans = F.col("hits.n_words"), F.col("hits.spans")
     n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
     return unwrap_rows(
@@ -112,6 +112,25 @@ def _compile(items: list[Row], window: int) -> tuple[pa.Array, pa.Array, list[tu
     return coded.dictionary, pa.array([item.item_id for item in items], pa.string()), sets
 
 
+def _with_stored_hits(rows: DataFrame, blocks: Iterator[Broadcast]) -> DataFrame:
+    """Add the ``hits`` of some blocks. Each has a job of its own, so a task holds one at a time."""
+    no_hits = F.struct(F.lit(0), F.array(), F.array()).cast(_HITS)
+    passes = [
+        materialize(
+            rows.select("digest", _with_hits_of(block, F.col("row.text"), no_hits).alias("hits"))
+            .where(F.size("hits.spans") > 0)
+            .distinct()
+        )
+        for block in blocks
+    ]
+    if not passes:
+        return rows.withColumn("hits", no_hits)
+    gathered = (F.flatten(F.collect_list(f"hits.{name}")) for name in ("spans", "item_ids"))
+    hits = F.struct(F.lit(0), *gathered).cast(_HITS).alias("hits")
+    by_text = union_all(passes).groupBy("digest").agg(hits)
+    return join_derived(rows, by_text, ["digest"]).withColumn("hits", F.coalesce("hits", no_hits))
+
+
 def _with_hits_of(block: Broadcast, text: Column, earlier: Column) -> Column:
     scan = batches.text_udf(lambda texts, spans: _scan(texts, spans, *block.value), _HITS)
     hits = scan(text, earlier.spans)
