@@ -38,6 +38,7 @@ LAYOUTS = {
         <form><p>Get our newsletter every week.</p><input><button>Go</button></form>
         <div id=comments><p>{OPINION}</p></div></article>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>The Valley Post</table>",
+    "line breaks": f"{MENU}<div><h1>Bridge closed</h1>{FIRST}<br> <br>Stay<br>away.<p>{SECOND}",
     "nothing else": ARTICLE,
 }
 

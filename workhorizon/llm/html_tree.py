@@ -89,7 +89,7 @@ class _TreeBuilder(HTMLParser):
         self.blocks = [len(nodes)]
         nodes.append((-1, 0, _TAG_NUMBERS["body"], 0, False, 0, 0))
         self.elements, self.open_tags = [], Counter()
-        self.run, self.linked, self.hiding = [], 0, 0
+        self.run, self.line_start, self.linked, self.hiding = [], 0, 0, 0
 
     def read(self, html: str) -> None:
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
@@ -114,8 +114,9 @@ class _TreeBuilder(HTMLParser):
         is_block = is_block and not self.hiding
         if is_block:
             self._end_run()
+        if tag == "br" and not self.hiding:
+            self._break_line()
         if tag in VOID_TAGS:
-            self.handle_data(" " if tag == "br" else "")
             return
         if is_block:
             self._add_node(_TAG_NUMBERS.get(tag, _TAG_NUMBERS["div"]), hint, label, 0, 0)
@@ -138,6 +139,13 @@ class _TreeBuilder(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _break_line(self) -> None:
+        """One break is white space. Two in a row leave an empty line, which ends a block."""
+        if self.line_start and not "".join(self.run[self.line_start :]).strip():
+            self._end_run()
+        self.run.append(" ")
+        self.line_start = len(self.run)
+
     def _block_tag(self) -> str:
         return TAGS[self.nodes[self.blocks[-1]][2]]
 
@@ -155,7 +163,7 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self.run).split()):
             self._add_node(_TAG_NUMBERS[TEXT], 0, None, len(text), min(self.linked, len(text)))
             self.texts.append(text)
-        self.run, self.linked = [], 0
+        self.run, self.line_start, self.linked = [], 0, 0
 
     def _add_node(self, tag: int, hint: int, label: bool | None, chars: int, linked: int) -> None:
         parent = self.blocks[-1]
