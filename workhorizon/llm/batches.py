@@ -28,10 +28,10 @@ def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[...
     return F.arrow_udf(by_slices, result_type)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that exceed ``SLICE_BYTES`` by less than their first text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that exceed ``size`` bytes by less than their first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 

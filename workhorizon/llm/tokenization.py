@@ -1,5 +1,6 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -14,11 +15,15 @@ from tokenizers import Tokenizer
 from workhorizon.llm.batches import ranges, slices, split_words
 
 ID_BYTES = 4
-# Each worker remembers the ids of so many words, in roughly 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# Each worker remembers the ids of so many words, in roughly 60 MB.
+REMEMBERED_WORDS = 1_500_000
+# Every slice of text is matched against all those words, so slices are larger than elsewhere.
+SLICE_BYTES = 10 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SPACING_PROBE = " Two  words,\tand\n\nit's 12 3 !\v?\f\ré ́ New York "
+# Latin, Greek and Cyrillic letters, which normalising never merges with each other.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_PROBE = " Two  WORDS,\tand\n\nit's 12 3 !\v?\f\r\xe9 \u0301 New York. "
 
 
 def tokenize_into_pieces(
@@ -38,50 +43,70 @@ def tokenize_into_pieces(
     tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    ignores_spacing = _encode(tokenizer, [_SPACING_PROBE]) == [
-        b"".join(_encode(tokenizer, _SPACING_PROBE.split()))
-    ]
+    probe = pa.array([_PROBE])
+    goes_by_words = _encode_by_words(tokenizer, {}, probe) == _encode_whole(tokenizer, probe)
     # A worker keeps a broadcast between tasks, and with it the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def pieces(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_tokenizer, known = shared.value
+        own_tokenizer, memory = shared.value
         for batch in source:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], SLICE_BYTES):
                 texts = batch["text"][rows]
-                if ignores_spacing:
-                    encoded = _encode_by_words(own_tokenizer, known, texts)
+                if goes_by_words:
+                    encoded = _encode_by_words(own_tokenizer, memory, texts)
                 else:
-                    encoded = _encode(own_tokenizer, texts.to_pylist())
+                    encoded = _encode_whole(own_tokenizer, texts)
                 yield _cut(batch["doc_id"][rows], encoded, end_id, max_length)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(pieces, _PIECES)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
     return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-def _encode_by_words(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
-    """For a tokenizer that drops white space, a text's ids are those of its words in a row."""
+def _encode_by_words(tokenizer: Tokenizer, memory: dict, texts: pa.Array) -> list[bytes]:
+    """For a tokenizer that drops case and white space, a text's ids are those of its words."""
     words = split_words(texts)
-    coded = words.values.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(known.get, distinct), object, len(distinct))
-    is_new = np.equal(ids, None)
-    new_words = distinct[is_new].tolist()
-    new_ids = _encode(tokenizer, new_words)
-    ids[is_new] = np.array(new_ids, object)
-    known.update(zip(new_words, new_ids))
-    if len(known) > REMEMBERED_WORDS:
-        # Frequent words are met early, so the latest ones make room.
-        for _ in range(len(known) - REMEMBERED_WORDS * 3 // 4):
-            known.popitem()
-    in_order = pa.array(ids, pa.large_binary()).take(coded.indices)
-    by_text = pa.LargeListArray.from_arrays(words.bounds, in_order)
-    return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+    known, known_ids = memory.get("words", (words.values[:0], pa.array([], pa.binary())))
+    coded = pa.concat_arrays([known, words.values]).dictionary_encode()
+    new_ids = pa.array(_encode_words(tokenizer, coded.dictionary[len(known) :]), pa.binary())
+    ids = pa.concat_arrays([known_ids, new_ids])
+    # Frequent words are met early, so it is the latest ones that make room.
+    kept = len(ids) if len(ids) <= REMEMBERED_WORDS else REMEMBERED_WORDS * 2 // 3
+    memory["words"] = coded.dictionary[:kept], ids[:kept]
+    by_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(coded.indices[len(known) :]))
+    return pc.binary_join(by_text, b"").to_pylist()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[bytes]:
+    """A word of plain letters skips normalising and splitting, which cost more than its merges."""
+    merge, spellings = tokenizer.model.tokenize, _letter_spellings(tokenizer)
+    letters = "".join(map(chr, spellings))
+    plain_word = re.compile(f"([{letters}]+)([.,]?)" if letters else "(?!)")
+    ends = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
+    for word in words.to_numpy(zero_copy_only=False):
+        if plain := plain_word.fullmatch(word):
+            ids = [token.id for token in merge(plain[1].translate(spellings))] + ends[plain[2]]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        yield array("I", ids).tobytes()
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the tokenizer's model, for those at which it splits no word."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    spellings = {}
+    for letter in _LETTERS:
+        word = tokenizer.normalizer.normalize_str(f"a{letter}a")
+        (spelled, _), *split_off = tokenizer.pre_tokenizer.pre_tokenize_str(word)
+        if not split_off:
+            spellings[ord(letter)] = spelled[1:-1]
+    return spellings
 
 
 def _cut(doc_ids: pa.Array, encoded: list[bytes], end_id: int, max_length: int) -> pa.RecordBatch:
