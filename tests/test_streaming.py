@@ -73,7 +73,8 @@ def test_a_small_batch_reads_few_of_the_stored_series(spark, tmp_path):
     add_rows(folder, "demand_occupation", rows)
     sheets.stream_openings_by_broad(spark, folder, str(output))
     files = list(output.glob("*/series/*/*.parquet"))
-    others = [f for f in files if "Area 0" not in pq.ParquetFile(f).read()["area"].to_pylist()]
+    (own,) = (f for f in files if "Area 0" in pq.ParquetFile(f).read()["area"].to_pylist())
+    others = [file for file in files if file.parent != own.parent]
     assert len(others) >= 0.9 * len(files) > 0
     for file in others:
         # Deliberately damaged for the test: reading one would fail the batch.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from workhorizon.execution import input_bytes, scratch_path, shuffle_partitions
+from workhorizon.execution import input_bytes, rereadable, scratch_path, shuffle_partitions
 from workhorizon.operators.joins import join_on
 from workhorizon.sources.files import SharedPath
 from workhorizon.sources.tables import InputError
@@ -148,8 +148,9 @@ class TableFolder:
         entry = self._tables.setdefault(name, _new_entry(rows))
         if bucket_by and not entry["parts"] + entry["changes"]:
             entry["buckets"] = [max(MIN_BUCKETS, shuffle_partitions(self.spark)), *bucket_by]
+        entry.update(key=list(key), newest=list(newest))
         part = self._write(name, rows.withColumn("_version", F.lit(self.version)), entry)
-        entry.update(key=list(key), newest=list(newest), changes=[*entry["changes"], part])
+        entry["changes"].append(part)
         if len(entry["changes"]) > MAX_CHANGE_SETS:
             self._compact(name)
         return self._scan([part], rows.schema)
@@ -207,8 +208,10 @@ class TableFolder:
     def _write(self, name: str, rows: DataFrame, entry: dict | None = None) -> str:
         part, writer = self.new_part(name), rows.write
         if entry and "buckets" in entry:
-            bucketed = rows.withColumn("_bucket", _bucket(entry)).hint("rebalance", "_bucket")
-            writer = bucketed.write.partitionBy("_bucket")
+            # Ranges give a small bucket one file, and a hot one several tasks.
+            bucketed = rereadable(rows).withColumn("_bucket", _bucket(entry))
+            ranges = bucketed.repartitionByRange("_bucket", *entry["key"])
+            writer = ranges.write.partitionBy("_bucket")
         writer.parquet(f"{self.path}/{part}")
         return part
 
