@@ -39,6 +39,8 @@ LAYOUTS = {
         <div id=comments><p>{OPINION}</p></div></article>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>The Valley Post</table>",
     "line breaks": f"{MENU}<div><h1>Bridge closed</h1>{FIRST}<br> <br>Stay<br>away.<p>{SECOND}",
+    "blocks for paragraphs": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div>",
+    "no container": f"<nav>{MENU}</nav>{ARTICLE}<aside>{OPINION}</aside><footer>The Post</footer>",
     "nothing else": ARTICLE,
 }
 

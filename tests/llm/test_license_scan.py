@@ -50,7 +50,7 @@ def test_lookalikes_are_not_confirmed(scan):
         "This is not licensed under the MIT License.",
         "Licensed under the Apache License, Version 1.1.",
         "Licensed under CC BY-NC 3.0.",
-        "The table was reserved, and the driver's licence was released under protest.",
+        "The table was reserved, and the fishing licence was released under protest.",
         "Released under the Frobnitz License.",
     ]
     assert [row.licenses for row in scan(lookalikes)] == [[]] * len(lookalikes)

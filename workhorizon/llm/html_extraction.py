@@ -39,7 +39,7 @@ def train_content_model(
     pages: DataFrame,
     max_pages: int = MAX_TRAINING_PAGES,
     max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
-    penalty: float = 0.5,
+    penalty: float = 1.5,
 ) -> ContentModel:
     """Fit the model by conditional likelihood to pages whose ``html`` is annotated.
 
@@ -136,21 +136,30 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
 
     chars, linked = forest.within(forest.chars), forest.within(forest.linked)
     runs = forest.within(kinds == 0)
-    # A container's prose is the unlinked text that stands in it or in its own paragraphs.
+    is_headline = forest.has_tag("h1") & (linked < chars)
+    headlines = forest.within(is_headline)
+    own_headlines = np.bincount(parents, is_headline, len(kinds))
+    # Plain text is neither a link nor in what calls itself clutter, unless that holds a headline.
+    is_marked = (forest.hint & 2 > 0) | forest.has_tag("nav", "aside", "footer")
+    plain = (forest.chars - forest.linked) * ~forest.under(is_marked & (headlines == 0))
+    plain_within = forest.within(plain)
+    # A container's prose is the plain text that stands in it or in its own paragraphs.
     holders = np.where(kinds[parents] == 2, parents, parents[parents])
-    prose = np.bincount(holders, forest.chars - forest.linked, len(kinds))
+    prose = np.bincount(holders, plain, len(kinds))
     most_prose = np.maximum.reduceat(prose, forest.roots)[forest.page]
-    is_headline = forest.has_tag("h1") & (linked < chars)
 
     kind, tag, hint = (kinds, _KINDS), (forest.tag, len(TAGS)), (forest.hint, 4)
     headline = beside(is_headline)
-    headed = bucket(forest.within(is_headline), 1)
+    headed = bucket(headlines, 1)
     links = bucket(linked / np.maximum(chars, 1), 0.01, 0.25, 0.5, 0.9)
-    share = bucket((chars - linked) / np.maximum(of_page(chars - linked), 1), 0.05, 0.25, 0.6, 1)
+    share = bucket(plain_within / np.maximum(of_page(plain_within), 1), 1e-9, 0.05, 0.25, 0.6, 1)
     size = bucket(runs, 2, 3, 5, 9)
+    density = bucket(prose / np.maximum(most_prose, 1), 0.01, 0.3, 1)
+    densest = beside((prose == most_prose) & (prose > 0))
     combinations = [
         (tag,),
         (tag, headed),
+        (tag, headed, beside(forest.has_tag("article"))),
         (hint,),
         (hint, headed),
         (kind, links, size),
@@ -158,11 +167,14 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
         (kind, share),
         (kind, bucket(chars / np.maximum(runs, 1), 15, 40, 100)),
         (kind, headline),
-        (kind, headline, bucket(np.bincount(parents, is_headline, len(kinds)), 1)),
-        (kind, headline, bucket(prose / np.maximum(most_prose, 1), 0.01, 0.3, 1)),
+        (kind, headline, bucket(own_headlines, 1)),
+        (kind, beside(own_headlines > 0)),
+        (kind, headline, density),
+        (tag, density),
+        (tag, hint, densest),
         (kind, beside(forest.has_tag("article"))),
         (kind, beside(forest.has_tag("main"))),
-        (kind, headline, beside((prose == most_prose) & (prose > 0))),
+        (kind, headline, densest),
     ]
     rows, count = [], 0
     for traits in combinations:
@@ -195,4 +207,4 @@ def _fit(forest: Forest, penalty: float) -> ContentModel:
         return loss + penalty / 2 * (point @ point), gradient + penalty * point
 
     start = np.zeros(len(STATES) * (count + len(STATES) * _KINDS))
-    return unpack(minimize(objective, start, max_steps=120))
+    return unpack(minimize(objective, start, max_steps=150))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workhorizon.llm.html_tree import CLUTTER_WORDS, CONTENT_WORDS, LABEL_ATTRIBUTE
 
-STARTER_PAGES = 500
+STARTER_PAGES = 700
 
 
 def starter_pages(spark: SparkSession, count: int = STARTER_PAGES, seed: int = 0) -> DataFrame:
@@ -24,12 +24,16 @@ class _Layout:
 
     def __init__(self, random: Random):
         self.random = random
-        self.semantic, self.named = random.choice([(1, 0.9), (1, 0.3), (0.5, 0.7), (0, 1), (0, 0)])
+        habits = [(1, 0.9), (1, 0.3), (0.5, 0.7), (0, 1), (0, 0.5), (0, 0), (0, 0)]
+        self.semantic, self.named = random.choice(habits)
+        self.paragraph_form = random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
 
     def page(self) -> str:
-        if self.chance(0.04):
-            return f'<body {LABEL_ATTRIBUTE}="content">{self.story()}{self.some(self.footer)}'
-        article = self.article() if self.chance(0.94) else ""
+        if self.chance(0.1) and "div" not in self.paragraph_form:
+            above, below = (self.some(self.inset, self.inset, self.inset) for _ in range(2))
+            story = self.element("h1", self.words(2, 10)) * self.chance(0.8) + self.passages()
+            return f'<body {LABEL_ATTRIBUTE}="content">{above}{story}{below}'
+        article = self.article() if self.chance(0.95) else ""
         below = self.some(self.links, self.advert, self.comments, self.form)
         column = self.frame(self.some(self.menu, self.advert, odds=0.2) + article + below, "main")
         columns = [column, self.some(self.sidebar)]
@@ -40,21 +44,30 @@ class _Layout:
 
     def article(self) -> str:
         tag = self.random.choice(["article", "article", "article", "main", "section"])
-        return self.region(tag, CONTENT_WORDS, "content", self.story())
+        story = self.story()
+        names = ["post has-comments"] if "<h1>" in story and self.chance(0.1) else CONTENT_WORDS
+        return self.region(tag, names, "content", story)
 
     def story(self) -> str:
-        count = self.random.choice([1, 1, 2, 3, 5, 8, 14])
-        body = "".join(self.passage() for _ in range(count))
+        body = self.passages()
+        if self.chance(0.3):
+            body = self.part(body)
+        tag = self.random.choice(["h1"] * 6 + ["h2", "p"])
+        headline = self.element(tag, self.words(2, 10)) if self.chance(0.9) else ""
         if self.chance(0.25):
-            body = self.region("section", CONTENT_WORDS, "content", body)
-        tag = self.random.choice(["h1", "h1", "h1", "h1", "h2", "p"])
-        headline = self.element(tag, self.words(2, 10))
-        if tag == "h1" and self.chance(0.15):
-            headline = self.region("header", ["entry-header"], "content", headline)
-        return headline + body + self.some(self.inset, odds=0.3)
+            headline = self.region("header", ["header", "entry-header"], "content", headline)
+        if self.named >= 0.9 and self.chance(0.2):
+            return self.part(headline + body) + self.some(self.inset) + self.part(self.passages())
+        return headline + body + self.some(self.inset, self.inset, odds=0.2)
+
+    def part(self, inner: str) -> str:
+        return self.region(self.random.choice(["section", "div"]), CONTENT_WORDS, "content", inner)
+
+    def passages(self) -> str:
+        return "".join(self.passage() for _ in range(self.random.choice([1, 1, 2, 3, 5, 9])))
 
     def passage(self) -> str:
-        paragraph = self.element("p", self.prose())
+        paragraph = self.paragraph_form.format(self.prose())
         if self.chance(0.6):
             return paragraph
         cells = self.repeated(lambda: self.element("td", self.words(1, 4)))
@@ -75,12 +88,13 @@ class _Layout:
 
     def inset(self) -> str:
         """Clutter inside an article, which only its markup can give away."""
-        if self.chance(0.4):
+        if self.chance(0.25):
             return self.random.choice([self.form, self.links])()
         habits = self.semantic, self.named
         self.semantic, self.named = self.random.choice([(0, 1), (0, 1), (1, 0)])
-        by_name = [self.advert, self.advert, self.notice, self.comments]
-        inset = self.random.choice(by_name if self.named else [self.sidebar, self.footer])()
+        by_name = [self.advert, self.notice, self.comments]
+        by_tag = [self.sidebar, self.footer, self.menu]
+        inset = self.random.choice(by_name if self.named else by_tag)()
         self.semantic, self.named = habits
         return inset
 
@@ -112,12 +126,13 @@ class _Layout:
 
     def comments(self) -> str:
         tag, signed = self.random.choice(["div", "div", "li", "article"]), self.chance(0.7)
+        author_tag = self.random.choice(["div", "b"])
 
         def comment() -> str:
-            author = self.element("div", self.random.choice([self.link(), self.words(1, 4)]))
+            author = self.element(author_tag, self.random.choice([self.link(), self.words(1, 4)]))
             return self.clutter(tag, author * signed + self.element("p", self.prose()))
 
-        return self.clutter("section", self.some(self.caption) + self.repeated(comment))
+        return self.clutter("section", self.some(self.caption, odds=0.7) + self.repeated(comment))
 
     def form(self) -> str:
         fields = self.some(self.caption) + self.blurb()
