@@ -60,11 +60,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once, into shared storage.
 
     This cuts lineage in a way that outlives any executor. It also gives the table a real size,
-    by which a later join can decide whether to broadcast it.
+    by which a later join can decide whether to broadcast it. It is removed when the enclosing
+    :func:`scratch_scope` ends, or else with the application.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
+    if _scope.get() is None:
+        SharedPath(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

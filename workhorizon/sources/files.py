@@ -60,3 +60,6 @@ class SharedPath:
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
