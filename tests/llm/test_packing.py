@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tests.support import assert_rows
+from workhorizon.llm import tokenization
 from workhorizon.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from workhorizon.llm.packing import assemble_sequences, pack_pieces
 from workhorizon.llm.queries import packed_documents
@@ -49,6 +50,19 @@ def test_odd_documents(with_clashing_columns, odd_docs, tokenizer_file, name):
     assert_rows(pieces.withColumn("ids", F.crc32("ids")), expected)
 
 
+def test_forgotten_and_colliding_words_are_encoded_again(
+    with_clashing_columns, prose, tokenizer_file, monkeypatch, configure
+):
+    monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(tokenization, "WORD_SLOTS", 16)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    vocabulary, dice = prose(60).split(), random.Random(0)
+    docs = [(number, " ".join(dice.choices(vocabulary, k=20))) for number in range(30)]
+    pieces = tokenize_into_pieces(with_clashing_columns(docs).coalesce(1), tokenizer_file, 1, 4096)
+    expected = brute_force.pieces(docs, Tokenizer.from_file(tokenizer_file))
+    assert_rows(pieces.withColumn("ids", F.crc32("ids")), expected)
+
+
 def test_sequences_give_back_their_pieces(with_clashing_columns, prose, tokenizer_file):
     docs = with_clashing_columns([(n, prose(n)) for n in range(40)]).coalesce(1)
     placed = pack_pieces(tokenize_into_pieces(docs, tokenizer_file, 1, 64), 64)

@@ -2,12 +2,15 @@
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,10 +18,9 @@ from tokenizers import Tokenizer
 from workhorizon.llm.batches import ranges, slices, split_words
 
 ID_BYTES = 4
-# Each worker remembers the ids of so many words, in roughly 60 MB.
+# Each worker remembers the ids of so many words, in roughly 80 MB.
 REMEMBERED_WORDS = 1_500_000
-# Every slice of text is matched against all those words, so slices are larger than elsewhere.
-SLICE_BYTES = 10 << 20
+WORD_SLOTS = 4 * REMEMBERED_WORDS
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # Latin, Greek and Cyrillic letters, which normalising never merges with each other.
@@ -44,20 +46,19 @@ def tokenize_into_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = pa.array([_PROBE])
-    goes_by_words = _encode_by_words(tokenizer, {}, probe) == _encode_whole(tokenizer, probe)
+    goes_by_words = _WordEncoder(tokenizer).encode(probe) == _encode_whole(tokenizer, probe)
     # A worker keeps a broadcast between tasks, and with it the words that it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def pieces(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_tokenizer, memory = shared.value
+        own = shared.value
+        if goes_by_words and "encode" not in own:
+            own["encode"] = _WordEncoder(own["tokenizer"]).encode
+        encode = own.get("encode", partial(_encode_whole, own["tokenizer"]))
         for batch in source:
-            for rows in slices(batch["text"], SLICE_BYTES):
-                texts = batch["text"][rows]
-                if goes_by_words:
-                    encoded = _encode_by_words(own_tokenizer, memory, texts)
-                else:
-                    encoded = _encode_whole(own_tokenizer, texts)
-                yield _cut(batch["doc_id"][rows], encoded, end_id, max_length)
+            for rows in slices(batch["text"]):
+                yield _cut(batch["doc_id"][rows], encode(batch["text"][rows]), end_id, max_length)
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(pieces, _PIECES)
@@ -68,32 +69,73 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
     return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-def _encode_by_words(tokenizer: Tokenizer, memory: dict, texts: pa.Array) -> list[bytes]:
-    """For a tokenizer that drops case and white space, a text's ids are those of its words."""
-    words = split_words(texts)
-    known, known_ids = memory.get("words", (words.values[:0], pa.array([], pa.binary())))
-    coded = pa.concat_arrays([known, words.values]).dictionary_encode()
-    new_ids = pa.array(_encode_words(tokenizer, coded.dictionary[len(known) :]), pa.binary())
-    ids = pa.concat_arrays([known_ids, new_ids])
-    # Frequent words are met early, so it is the latest ones that make room.
-    kept = len(ids) if len(ids) <= REMEMBERED_WORDS else REMEMBERED_WORDS * 2 // 3
-    memory["words"] = coded.dictionary[:kept], ids[:kept]
-    by_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(coded.indices[len(known) :]))
-    return pc.binary_join(by_text, b"").to_pylist()
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[bytes]:
-    """A word of plain letters skips normalising and splitting, which cost more than its merges."""
-    merge, spellings = tokenizer.model.tokenize, _letter_spellings(tokenizer)
-    letters = "".join(map(chr, spellings))
-    plain_word = re.compile(f"([{letters}]+)([.,]?)" if letters else "(?!)")
-    ends = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
-    for word in words.to_numpy(zero_copy_only=False):
-        if plain := plain_word.fullmatch(word):
-            ids = [token.id for token in merge(plain[1].translate(spellings))] + ends[plain[2]]
-        else:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
-        yield array("I", ids).tobytes()
+class _WordEncoder:
+    """For a tokenizer that drops white space, a text's ids are those of its words in a row.
+
+    A word's hash picks a slot, which points into the remembered words and their ids. A word that
+    finds another one there is encoded afresh.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.spellings = tokenizer, _letter_spellings(tokenizer)
+        letters = "".join(map(chr, self.spellings))
+        self.plain_word = re.compile(f"([{letters}]+)([.,]?)" if letters else "(?!)")
+        self.slots = np.zeros(WORD_SLOTS, np.int32)
+        self.words, self.ids = _Log(), _Log()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if len(self.words) > REMEMBERED_WORDS:
+            # Frequent words are met early, so it is the latest ones that make room.
+            kept = REMEMBERED_WORDS * 2 // 3
+            self.slots[self.slots >= kept] = 0
+            self.words.truncate(kept)
+            self.ids.truncate(kept)
+        words = split_words(texts)
+        coded = words.values.cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64) % WORD_SLOTS
+        places = self.slots[slots]
+        is_new = np.asarray(pc.not_equal(self.words.take(places), coded.dictionary))
+        self.slots[slots[is_new]] = places[is_new] = len(self.words) + np.arange(is_new.sum())
+        self.words.extend(distinct[is_new])
+        self.ids.extend(list(self._encode_words(distinct[is_new])))
+        in_order = self.ids.take(places).take(coded.indices)
+        return pc.binary_join(
+            pa.LargeListArray.from_arrays(words.bounds, in_order), b""
+        ).to_pylist()
+
+    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
+        """A word of plain letters skips normalising and splitting, which cost more than merging."""
+        merge = self.tokenizer.model.tokenize
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        ends = {mark: encode(mark).ids for mark in ("", ".", ",")}
+        for word in map(bytes.decode, words):
+            if plain := self.plain_word.fullmatch(word):
+                tokens = merge(plain[1].translate(self.spellings))
+                yield array("I", [token.id for token in tokens] + ends[plain[2]]).tobytes()
+            else:
+                yield array("I", encode(word).ids).tobytes()
+
+
+class _Log:
+    """A growing list of byte strings in one buffer. It starts with an empty one."""
+
+    def __init__(self):
+        self.content, self.offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def extend(self, values: Sequence[bytes]) -> None:
+        self.offsets.extend(accumulate(map(len, values), initial=self.offsets.pop()))
+        self.content += b"".join(values)
+
+    def truncate(self, count: int) -> None:
+        del self.content[self.offsets[count] :], self.offsets[count + 1 :]
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.content)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
 
 
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
