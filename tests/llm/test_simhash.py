@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -67,5 +68,11 @@ def test_odd_documents(with_clashing_columns, collect_intact, odd_docs):
     assert found == sorted({row[1:] for row in expected})
 
 
+def test_dropping_shuffles_the_texts_once(with_clashing_columns, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    simhash.drop_near_duplicates(with_clashing_columns([(1, "a text")])).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_empty_table(with_clashing_columns):
     assert simhash.near_duplicate_groups(with_clashing_columns([])).collect() == []

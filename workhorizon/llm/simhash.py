@@ -69,17 +69,18 @@ def drop_near_duplicates(
 
     It has the group's smallest id, or a null id if there is no other.
     """
-    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
     prints = docs.select(
         "doc_id",
         fingerprint("text", shingle_words).alias("fingerprint"),
         identity.alias("identity"),
     )
     groups = group_fingerprints(materialize(prints), max_distance)
-    keepers = groups.groupBy("component").agg(F.min("identity").alias("identity"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity"))
+    keepers = groups.groupBy("component").agg(first["identity"].alias("identity"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     distinct = wrap_rows(docs, identity=identity).withColumn("copy", copy).where("copy = 1")
-    return unwrap_rows(distinct.join(keepers, "identity", "left_semi"))
+    return unwrap_rows(distinct.join(keepers, "identity"))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
