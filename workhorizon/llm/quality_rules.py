@@ -36,12 +36,15 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Rules that reject what ``labels`` (``doc_id``; ``quality`` 1 or 0) marks as bad.
 
-    They are fitted to the statistics of at most ``max_docs`` labelled documents. Null labels are
-    ignored. Unless there are both good and bad examples, no rule is learned.
+    They are fitted to the statistics of at most ``max_docs`` labelled documents, less those that
+    the fixed rules already cover. Null labels are ignored. Unless there are both good and bad
+    examples, no rule is learned.
     """
     sample = labelled_sample(docs, labels, max_docs).withColumn("counts", text_statistics("text"))
-    rows = sorted(sample.select("doc_id", "good", *_ratios(F.col("counts")).values()).collect())
-    values = np.array([row[2:] for row in rows], float).reshape(-1, len(RATIOS))
+    counts = F.col("counts")
+    described = sample.select("doc_id", "good", _base_failed(counts), *_ratios(counts).values())
+    rows = sorted(row for row in described.collect() if not row[2])
+    values = np.array([row[3:] for row in rows], float).reshape(-1, len(RATIOS))
     return learn_rules(dict(zip(RATIOS, values.T)), np.array([not row.good for row in rows], bool))
 
 
@@ -60,9 +63,7 @@ def apply_quality_rules(
     """
     counted = wrap_rows(docs, counts=text_statistics("text"))
     counts = F.col("counts")
-    base_failed = (counts.n_words < min_words) | (
-        100 * counts.n_repeat_words > max_repeat_percent * counts.n_words
-    )
+    base_failed = _base_failed(counts, min_words, max_repeat_percent)
     rejected_by = first_match(rules, _ratios(counts))
     return unwrap_rows(
         counted,
@@ -73,6 +74,13 @@ def apply_quality_rules(
     )
 
 
+def _base_failed(
+    counts: Column, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT
+) -> Column:
+    is_repetitive = 100 * counts.n_repeat_words > max_repeat_percent * counts.n_words
+    return (counts.n_words < min_words) | is_repetitive
+
+
 def _ratios(counts: Column) -> dict[str, Column]:
     return {
         name: counts[dividend] / F.greatest(counts[divisor], F.lit(1))
