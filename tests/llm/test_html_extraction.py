@@ -37,6 +37,18 @@ LAYOUTS = {
         <aside>Read also: the flood of last year.</aside><p>{SECOND}</p>
         <form><p>Get our newsletter every week.</p><input><button>Go</button></form>
         <div id=comments><p>{OPINION}</p></div></article>""",
+    "split over sections": f"""<nav>{MENU}</nav><section><h1>Bridge closed</h1><p>{FIRST}</section>
+        <div class=ad>Buy our boats.</div><section><p>Stay away.<p>{SECOND}</section>
+        <footer>The Valley Post</footer>""",
+    "split under generated names": f"""<div class=k1>{MENU}</div>
+        <div class=k2><h1>Bridge closed</h1><p>{FIRST}</div><div class=k3><a href=/>Boats</a></div>
+        <div class=k2><p>Stay away.<p>{SECOND}</div><div class=k4><h3>About</h3><p>{OPINION}</div>
+        <div class=k5><p>&copy; The Valley Post</div>""",
+    "a box for each paragraph": f"""<div>{MENU}</div><div><h1>Bridge closed</h1>
+        <div class=b><p>{FIRST}</div><div class=b><p>Stay away.</div><div class=b><p>{SECOND}</div>
+        </div><div><div class=c><b>Ann</b> wrote:<p>{OPINION}</div></div><div>The Post</div>""",
+    "notices known by their wording": f"""<div><p>We use cookies to improve your visit.</div>
+        <div>{MENU}</div><div>{ARTICLE}</div><div><p>Copyright The Valley Post</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>The Valley Post</table>",
     "line breaks": f"{MENU}<div><h1>Bridge closed</h1>{FIRST}<br> <br>Stay<br>away.<p>{SECOND}",
     "blocks for paragraphs": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div>",
@@ -103,6 +115,11 @@ def test_odd_pages(extract):
     assert extract() == []
 
 
+def test_a_page_is_judged_apart_from_those_in_its_batch(extract):
+    pages = ["<h1>Only a headline</h1>", *LAYOUTS.values(), ""]
+    assert extract(*pages) == extract(*reversed(pages))[::-1]
+
+
 def test_message_passing_equals_enumeration():
     forest = Forest(["<div><p>a</p>b</div>", "c"])
     count, dice = len(forest.parent), np.random.default_rng(0)

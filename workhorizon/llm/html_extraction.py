@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 from workhorizon.llm.batches import lists_by_row, record, text_udf
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
 from workhorizon.llm.fitting import minimize
-from workhorizon.llm.html_tree import CONTAINER_TAGS, PARAGRAPH_TAGS, TAGS, Forest
+from workhorizon.llm.html_features import KINDS, node_features, node_kinds
+from workhorizon.llm.html_tree import Forest
 
 CLUTTER, CONTENT, FRAME = STATES = range(3)
 MAX_TRAINING_PAGES = 1000
 MAX_TRAINING_PAGE_BYTES = 200_000
 MIN_PROBABILITY = 0.5
 
-# A child is a text run, a paragraph-like element or a container.
-_KINDS = 3
-
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -65,8 +63,9 @@ def extract_main_text(
 
     def blocks_of(htmls: pa.Array) -> pa.Array:
         forest = Forest(htmls.to_pylist())
-        features, _ = _features(forest)
-        marginals, _, _ = tree_marginals(forest, *_potentials(model, features, _kinds(forest)))
+        features, _ = node_features(forest)
+        evidence, edges = _potentials(model, features, node_kinds(forest))
+        marginals, _, _ = tree_marginals(forest, evidence, edges)
         blocks = record(
             text=pa.array(forest.texts, pa.string()), probability=marginals[CONTENT, forest.leaves]
         )
@@ -114,97 +113,32 @@ def _potentials(
     return evidence, np.exp(model.edges).take(kinds, axis=2)
 
 
-def _kinds(forest: Forest) -> np.ndarray:
-    return forest.has_tag(*PARAGRAPH_TAGS) + 2 * forest.has_tag(*CONTAINER_TAGS)
-
-
-def _features(forest: Forest) -> tuple[np.ndarray, int]:
-    """For each combination of traits a row with every node's feature number; and their count."""
-    kinds, parents = _kinds(forest), np.maximum(forest.parent, forest.roots[forest.page])
-
-    def of_page(values: np.ndarray) -> np.ndarray:
-        return values[forest.roots[forest.page]]
-
-    def bucket(values: np.ndarray, *limits: float) -> tuple[np.ndarray, int]:
-        return np.digitize(values, limits), len(limits) + 1
-
-    def beside(marked: np.ndarray) -> tuple[np.ndarray, int]:
-        """Whether a node lies in, holds, follows or precedes a marked one, or its page has none."""
-        held, earlier = forest.within(marked), np.cumsum(marked)
-        cases = [forest.under(marked), held > 0, earlier > of_page(earlier), of_page(held) > 0]
-        return np.select(cases, [0, 1, 2, 3], 4), 5
-
-    chars, linked = forest.within(forest.chars), forest.within(forest.linked)
-    runs = forest.within(kinds == 0)
-    is_headline = forest.has_tag("h1") & (linked < chars)
-    headlines = forest.within(is_headline)
-    own_headlines = np.bincount(parents, is_headline, len(kinds))
-    # Plain text is neither a link nor in what calls itself clutter, unless that holds a headline.
-    is_marked = (forest.hint & 2 > 0) | forest.has_tag("nav", "aside", "footer")
-    plain = (forest.chars - forest.linked) * ~forest.under(is_marked & (headlines == 0))
-    plain_within = forest.within(plain)
-    # A container's prose is the plain text that stands in it or in its own paragraphs.
-    holders = np.where(kinds[parents] == 2, parents, parents[parents])
-    prose = np.bincount(holders, plain, len(kinds))
-    most_prose = np.maximum.reduceat(prose, forest.roots)[forest.page]
-
-    kind, tag, hint = (kinds, _KINDS), (forest.tag, len(TAGS)), (forest.hint, 4)
-    headline = beside(is_headline)
-    headed = bucket(headlines, 1)
-    links = bucket(linked / np.maximum(chars, 1), 0.01, 0.25, 0.5, 0.9)
-    share = bucket(plain_within / np.maximum(of_page(plain_within), 1), 1e-9, 0.05, 0.25, 0.6, 1)
-    size = bucket(runs, 2, 3, 5, 9)
-    density = bucket(prose / np.maximum(most_prose, 1), 0.01, 0.3, 1)
-    densest = beside((prose == most_prose) & (prose > 0))
-    combinations = [
-        (tag,),
-        (tag, headed),
-        (tag, headed, beside(forest.has_tag("article"))),
-        (hint,),
-        (hint, headed),
-        (kind, links, size),
-        (kind, links),
-        (kind, share),
-        (kind, bucket(chars / np.maximum(runs, 1), 15, 40, 100)),
-        (kind, headline),
-        (kind, headline, bucket(own_headlines, 1)),
-        (kind, beside(own_headlines > 0)),
-        (kind, headline, density),
-        (tag, density),
-        (tag, hint, densest),
-        (kind, beside(forest.has_tag("article"))),
-        (kind, beside(forest.has_tag("main"))),
-        (kind, headline, densest),
-    ]
-    rows, count = [], 0
-    for traits in combinations:
-        values, sizes = zip(*traits)
-        rows.append(count + np.ravel_multi_index(values, sizes))
-        count += np.prod(sizes)
-    return np.array(rows), count
-
-
 def _fit(forest: Forest, penalty: float) -> ContentModel:
-    (features, count), kinds = _features(forest), _kinds(forest)
+    (features, count), kinds = node_features(forest), node_kinds(forest)
+    # Most nodes share all their features with others; such a pattern is weighed once.
+    patterns, pattern_of = np.unique(features, axis=1, return_inverse=True)
+    patterns, pattern_of = np.ascontiguousarray(patterns), pattern_of.ravel()
     holds_content = forest.within(forest.labelled) > 0
     states = np.select([forest.labelled > 0, holds_content], [CONTENT, FRAME], CLUTTER)
     seen = np.equal.outer(STATES, states)
     seen_pairs = seen[:, None, forest.parent] & seen & (forest.parent >= 0)
-    by_kind = np.eye(_KINDS)[kinds]
+    by_kind = np.eye(len(KINDS))[kinds]
 
     def unpack(point: np.ndarray) -> ContentModel:
         weights, edges = np.split(point, [len(STATES) * count])
         return ContentModel(
-            weights.reshape(len(STATES), -1), edges.reshape(len(STATES), -1, _KINDS)
+            weights.reshape(len(STATES), -1), edges.reshape(len(STATES), -1, len(KINDS))
         )
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        evidence, edges = _potentials(unpack(point), features, kinds)
+        evidence, edges = _potentials(unpack(point), patterns, kinds)
+        evidence = evidence.take(pattern_of, axis=1)
         marginals, pairs, normaliser = tree_marginals(forest, evidence, edges)
-        excess = [sum(np.bincount(row, own, count) for row in features) for own in marginals - seen]
+        by_pattern = (np.bincount(pattern_of, own) for own in marginals - seen)
+        excess = [sum(np.bincount(row, own, count) for row in patterns) for own in by_pattern]
         gradient = np.append(excess, (pairs - seen_pairs) @ by_kind)
         loss = normaliser - evidence[seen].sum() - np.log(edges[seen_pairs]).sum()
         return loss + penalty / 2 * (point @ point), gradient + penalty * point
 
-    start = np.zeros(len(STATES) * (count + len(STATES) * _KINDS))
+    start = np.zeros(len(STATES) * (count + len(STATES) * len(KINDS)))
     return unpack(minimize(objective, start, max_steps=150))

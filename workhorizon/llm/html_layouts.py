@@ -1,16 +1,16 @@
 """A starter set of labelled pages, for use until one has annotated pages of one's own.
 
 The pages are composed from common layouts, so their labels are known. Their wording is filler:
-the content model reads structure, lengths and links, and no words of the text.
+the content model reads structure, lengths, links and a few stock phrases, and no other words.
 """
 
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workhorizon.llm.html_tree import CLUTTER_WORDS, CONTENT_WORDS, LABEL_ATTRIBUTE
+from workhorizon.llm.html_tree import CLUTTER_WORDS, CONTENT_WORDS, LABEL_ATTRIBUTE, STOCK_PHRASES
 
-STARTER_PAGES = 700
+STARTER_PAGES = 900
 
 
 def starter_pages(spark: SparkSession, count: int = STARTER_PAGES, seed: int = 0) -> DataFrame:
@@ -20,13 +20,17 @@ def starter_pages(spark: SparkSession, count: int = STARTER_PAGES, seed: int = 0
 
 
 class _Layout:
-    """One site's habits: how often it uses semantic elements, and telling class names."""
+    """One site's habits: semantic elements, telling or generated class names, stock phrases."""
 
     def __init__(self, random: Random):
         self.random = random
         habits = [(1, 0.9), (1, 0.3), (0.5, 0.7), (0, 1), (0, 0.5), (0, 0), (0, 0)]
         self.semantic, self.named = random.choice(habits)
-        self.paragraph_form = random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
+        self.generated = self.chance(0.5)
+        self.stock = random.choice([0, 0.6])
+        wrapped = f'<div class="{self.class_name(CONTENT_WORDS)}"><p>{{}}</p></div>'
+        forms = ["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br><br>", wrapped]
+        self.paragraph_form = random.choice(forms)
 
     def page(self) -> str:
         if self.chance(0.1) and "div" not in self.paragraph_form:
@@ -34,7 +38,8 @@ class _Layout:
             story = self.element("h1", self.words(2, 10)) * self.chance(0.8) + self.passages()
             return f'<body {LABEL_ATTRIBUTE}="content">{above}{story}{below}'
         article = self.article() if self.chance(0.95) else ""
-        below = self.some(self.links, self.advert, self.comments, self.form)
+        further = self.random.choice([self.links, self.teasers])
+        below = self.some(further, self.advert, self.comments, self.form)
         column = self.frame(self.some(self.menu, self.advert, odds=0.2) + article + below, "main")
         columns = [column, self.some(self.sidebar)]
         self.random.shuffle(columns)
@@ -43,23 +48,40 @@ class _Layout:
         return f"<body>{self.frame(above + self.frame(''.join(columns)) + closing)}</body>"
 
     def article(self) -> str:
+        if self.chance(0.12):
+            return self.parts(self.headline())
         tag = self.random.choice(["article", "article", "article", "main", "section"])
         story = self.story()
         names = ["post has-comments"] if "<h1>" in story and self.chance(0.1) else CONTENT_WORDS
         return self.region(tag, names, "content", story)
 
     def story(self) -> str:
-        body = self.passages()
-        if self.chance(0.3):
-            body = self.part(body)
-        tag = self.random.choice(["h1"] * 6 + ["h2", "p"])
-        headline = self.element(tag, self.words(2, 10)) if self.chance(0.9) else ""
-        if self.chance(0.25):
-            headline = self.region("header", ["header", "entry-header"], "content", headline)
+        headline, body = self.headline(), self.passages()
+        if self.chance(0.4):
+            body = self.parts() if self.chance(0.4) else self.part(body)
         if self.named >= 0.9 and self.chance(0.2):
             return self.part(headline + body) + self.some(self.inset) + self.part(self.passages())
         return headline + body + self.some(self.inset, self.inset, odds=0.2)
 
+    def headline(self) -> str:
+        tag = self.random.choice(["h1"] * 6 + ["h2", "p"])
+        headline = self.element(tag, self.words(2, 10)) if self.chance(0.9) else ""
+        if self.chance(0.25):
+            return self.region("header", ["header", "entry-header"], "content", headline)
+        return headline
+
+    def parts(self, headline: str = "") -> str:
+        """A text that runs on through containers of one kind, with interruptions between them."""
+        part = self.part("{}").format
+        later = (
+            self.some(self.interruption, odds=0.65) + part(self.passages())
+            for _ in range(self.random.randint(1, 2))
+        )
+        return part(headline + self.passages()) + "".join(later)
+
+    def interruption(self) -> str:
+        return self.clutter("div", self.link(20)) if self.chance(0.6) else self.inset()
+
     def part(self, inner: str) -> str:
         return self.region(self.random.choice(["section", "div"]), CONTENT_WORDS, "content", inner)
 
@@ -120,17 +142,24 @@ class _Layout:
     def links(self) -> str:
         return self.clutter("div", self.some(self.caption) + self.link_list())
 
+    def teasers(self) -> str:
+        teaser = self.clutter(self.random.choice(["article", "div"]), "<h3>{}</h3><p>{}</p>").format
+        listed = self.repeated(lambda: teaser(self.link(), self.prose(30)))
+        return self.clutter("section", self.some(self.caption) + listed)
+
     def sidebar(self) -> str:
         parts = self.some(self.caption, self.link_list, self.blurb, self.advert)
         return self.clutter("aside", parts or self.blurb())
 
     def comments(self) -> str:
         tag, signed = self.random.choice(["div", "div", "li", "article"]), self.chance(0.7)
-        author_tag = self.random.choice(["div", "b"])
+        author_tag, phrase = self.random.choice(["div", "b"]), self.phrase()
+        boxed, action = self.clutter(tag, "{}").format, self.some(self.link, odds=0.25)
 
         def comment() -> str:
-            author = self.element(author_tag, self.random.choice([self.link(), self.words(1, 4)]))
-            return self.clutter(tag, author * signed + self.element("p", self.prose()))
+            name = self.random.choice([self.link(), self.words(1, 4)])
+            author = self.element(author_tag, f"{name} {phrase}")
+            return boxed(author * signed + self.element("p", self.prose()) + action)
 
         return self.clutter("section", self.some(self.caption, odds=0.7) + self.repeated(comment))
 
@@ -147,9 +176,14 @@ class _Layout:
 
     def region(self, tag: str, names: list[str], label: str, inner: str) -> str:
         tag = tag if self.chance(self.semantic) else "div"
-        name = self.random.choice(names) if self.chance(self.named) else ""
+        name = self.class_name(names)
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
 
+    def class_name(self, telling: list[str]) -> str:
+        if self.chance(self.named):
+            return self.random.choice(telling)
+        return f"x{self.random.getrandbits(24)}" if self.generated else ""
+
     def frame(self, inner: str, tag: str = "div") -> str:
         if self.chance(0.5):
             return inner
@@ -160,20 +194,24 @@ class _Layout:
         return self.region(tag, names, "frame", inner)
 
     def blurb(self) -> str:
-        return self.random.choice(["{}", "<p>{}</p>"]).format(self.prose(40))
+        return self.random.choice(["{} {}", "<p>{} {}</p>"]).format(self.phrase(), self.prose(40))
 
     def caption(self) -> str:
-        return self.element(self.random.choice(["h2", "h3", "h4"]), self.words(1, 3))
+        wording = self.phrase() or self.words(1, 3)
+        return self.element(self.random.choice(["h2", "h3", "h4"]), wording)
+
+    def phrase(self) -> str:
+        return self.random.choice(STOCK_PHRASES) if self.chance(self.stock) else ""
 
     def link_list(self) -> str:
         return self.element("ul", self.repeated(lambda: self.element("li", self.link())))
 
-    def link(self) -> str:
-        return self.element("a", self.words(1, self.random.choice([1, 2, 8])))
+    def link(self, longest: int = 8) -> str:
+        return self.element("a", self.words(1, self.random.choice([1, 2, longest])))
 
     def prose(self, longest: int = 120) -> str:
         text = self.words(1, self.random.choice([6, longest // 2, longest]))
-        return f"{text} {self.some(self.link, odds=0.2)}"
+        return f"{text} {self.some(self.link, odds=0.2)} {self.some(self.phrase, odds=0.1)}"
 
     def words(self, fewest: int, most: int) -> str:
         return " ".join(["lorem"] * self.random.randint(fewest, most))

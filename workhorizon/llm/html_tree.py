@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from html.parser import HTMLParser
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 
@@ -35,29 +37,59 @@ CLUTTER_WORDS = """ad ads advert advertisement advertising adsbygoogle sponsor s
     consent gdpr notice alert popup modal overlay newsletter subscribe signup login search comment
     comments reply replies respond responses discussion disqus""".split()
 CONTENT_WORDS = "article content main post entry story text body prose".split()
+# Stock wording of notices, footers, adverts and comment threads. It counts in short runs only.
+STOCK_PHRASES = (
+    "©,copyright,all rights reserved,privacy policy,terms of use,cookies,advertisement,sponsored,"
+    "subscribe,newsletter,sign up,log in,share,related,read more,comments,reply,wrote:,says:"
+).split(",")
+MAX_STOCK_CHARS = 250
 
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(TAGS)}
 _HINT_BITS = dict.fromkeys(CONTENT_WORDS, 1) | dict.fromkeys(CLUTTER_WORDS, 2)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_STOCK_PHRASE = re.compile(rf"(?<!\w)(?:{'|'.join(STOCK_PHRASES)})(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
+class _Node(NamedTuple):
+    parent: int = -1
+    depth: int = 0
+    tag: int = _TAG_NUMBERS["body"]
+    labelled: bool = False
+    path: int = 0
+    hint: int = 0
+    has_class: bool = False
+    chars: int = 0
+    linked: int = 0
+    is_stock: bool = False
+
+
+class _Attributes(NamedTuple):
+    hint: int
+    classes: str
+    label: bool | None
+    hidden: bool
+
+
 class Forest:
     """The nodes of several pages in document order, as one array per property.
 
     ``parent`` is -1 for a page's root. ``hint`` has bit 1 for a content word and bit 2 for a
-    clutter word. ``labelled`` marks what lies within ``data-label="content"`` and no nearer
-    ``data-label`` of another value. ``texts`` belong to the nodes listed in ``leaves``.
+    clutter word. Two nodes of a page have the same ``path`` if the same tags and classes lead to
+    them. ``labelled`` marks what lies within ``data-label="content"`` and no nearer ``data-label``
+    of another value. ``texts`` belong to the nodes listed in ``leaves``.
     """
 
     def __init__(self, pages: Iterable[str]):
         nodes, self.texts = [], []
         for html in pages:
             _TreeBuilder(nodes, self.texts).read(html)
-        columns = np.array(nodes, np.int64).reshape(-1, 7).T.copy()
-        self.parent, depth, self.tag, self.hint, self.labelled, self.chars, self.linked = columns
+        columns = np.array(nodes, np.int64).reshape(-1, len(_Node._fields)).T.copy()
+        self.parent, depth, self.tag, self.labelled, path = columns[:5]
+        self.hint, self.has_class, self.chars, self.linked, self.is_stock = columns[5:]
         self.page = np.cumsum(depth == 0) - 1
+        _, self.path = np.unique(self.page << 32 | path, return_inverse=True)
         self.leaves = np.flatnonzero(self.has_tag(TEXT))
         by_depth = np.argsort(depth, kind="stable")
         self.roots, *self.levels = np.split(by_depth, np.cumsum(np.bincount(depth))[:-1])
@@ -83,11 +115,11 @@ class Forest:
 class _TreeBuilder(HTMLParser):
     """Appends a page's nodes. Stray end tags are ignored; open elements end with their parent."""
 
-    def __init__(self, nodes: list[tuple], texts: list[str]):
+    def __init__(self, nodes: list[_Node], texts: list[str]):
         super().__init__()
         self.nodes, self.texts = nodes, texts
         self.blocks = [len(nodes)]
-        nodes.append((-1, 0, _TAG_NUMBERS["body"], 0, False, 0, 0))
+        nodes.append(_Node())
         self.elements, self.open_tags = [], Counter()
         self.run, self.line_start, self.linked, self.hiding = [], 0, 0, 0
 
@@ -99,10 +131,10 @@ class _TreeBuilder(HTMLParser):
         self._end_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        hint, label, hidden = _read_attributes(attrs) if attrs else (0, None, False)
+        hint, classes, label, hidden = _read_attributes(attrs)
         if tag in ("html", "head", "body"):
             if label is not None:
-                self.nodes[self.blocks[0]] = (-1, 0, _TAG_NUMBERS["body"], 0, label, 0, 0)
+                self.nodes[self.blocks[0]] = _Node(labelled=label)
             return
         is_block = tag in _TAG_NUMBERS
         if is_block and not self.hiding:
@@ -119,7 +151,7 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID_TAGS:
             return
         if is_block:
-            self._add_node(_TAG_NUMBERS.get(tag, _TAG_NUMBERS["div"]), hint, label, 0, 0)
+            self._add_node(tag if tag in _TAG_NUMBERS else "div", classes, label, hint)
             self.blocks.append(len(self.nodes) - 1)
         self.elements.append((tag, is_block, hidden))
         self.open_tags[tag] += 1
@@ -147,7 +179,7 @@ class _TreeBuilder(HTMLParser):
         self.line_start = len(self.run)
 
     def _block_tag(self) -> str:
-        return TAGS[self.nodes[self.blocks[-1]][2]]
+        return TAGS[self.nodes[self.blocks[-1]].tag]
 
     def _end_element(self) -> str:
         tag, is_block, hidden = self.elements.pop()
@@ -161,20 +193,27 @@ class _TreeBuilder(HTMLParser):
 
     def _end_run(self) -> None:
         if text := " ".join("".join(self.run).split()):
-            self._add_node(_TAG_NUMBERS[TEXT], 0, None, len(text), min(self.linked, len(text)))
+            chars = len(text)
+            is_stock = chars <= MAX_STOCK_CHARS and bool(_STOCK_PHRASE.search(text.lower()))
+            self._add_node(TEXT, chars=chars, linked=min(self.linked, chars), is_stock=is_stock)
             self.texts.append(text)
         self.run, self.line_start, self.linked = [], 0, 0
 
-    def _add_node(self, tag: int, hint: int, label: bool | None, chars: int, linked: int) -> None:
-        parent = self.blocks[-1]
-        label = self.nodes[parent][4] if label is None else label
-        self.nodes.append((parent, len(self.blocks), tag, hint, label, chars, linked))
+    def _add_node(
+        self, tag: str, classes: str = "", label: bool | None = None, hint: int = 0, **of_text: int
+    ) -> None:
+        parent = self.nodes[self.blocks[-1]]
+        label = parent.labelled if label is None else label
+        path = crc32(f"<{tag} {classes}".encode(), parent.path)
+        place = self.blocks[-1], len(self.blocks), _TAG_NUMBERS[tag]
+        self.nodes.append(_Node(*place, label, path, hint, bool(classes), **of_text))
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool | None, bool]:
-    """An element's hint bits, its training label if it has one, and whether it is hidden."""
-    hint, label, hidden = 0, None, False
+def _read_attributes(attrs: list[tuple[str, str | None]]) -> _Attributes:
+    hint, classes, label, hidden = 0, "", None, False
     for name, value in attrs:
+        if name == "class":
+            classes = value or ""
         if name in ("class", "id", "role", "itemprop"):
             for word in _NAME_WORD.findall(value or ""):
                 hint |= _HINT_BITS.get(word.lower(), 0)
@@ -182,4 +221,4 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool | N
             label = value == "content"
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             hidden = True
-    return hint, label, hidden
+    return _Attributes(hint, classes, label, hidden)
