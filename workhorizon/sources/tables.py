@@ -32,6 +32,13 @@ def stream_table(
     )
 
 
+def files_digest(spark: SparkSession, folder: str, names: Iterable[str]) -> int:
+    """A number that changes with the path, size or time of any file of some tables."""
+    paths = [f"{folder}/{name}.parquet" for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def require_columns(table: DataFrame, name: str, needed: Iterable[str]) -> DataFrame:
     """The table itself, or an error that names every column it lacks."""
     missing = [column for column in needed if column not in table.columns]
