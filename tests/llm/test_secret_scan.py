@@ -62,7 +62,28 @@ def test_a_query_admits_every_text_that_matches(pattern, parts):
 
 def test_only_the_hexadecimal_rule_has_no_mandatory_trigram():
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == ANYTHING] == ["hex"]
-    assert trigram_query(r"\p{L}abc") == trigram_query("[a[bc]]def") == ANYTHING
+    assert trigram_query("[a[bc]]def") == trigram_query("(?x)a b c") == ANYTHING
+    assert trigram_query(r"\p{L}abc").trigrams() == {"abc"}
+
+
+def test_expressions_are_read_in_the_dialect_that_runs_them(spark):
+    matches = [
+        (r"key\0101", "keyA"),
+        (r"\Qa.b\E+cd", "a.bbcd"),
+        (r"(?<name>key)-\d", "key-1"),
+        (r"(key)\1\x41bc", "keykeyAbc"),
+        (r"key\vid", "key\nid"),
+        (r"k[\]\-]y[]x]z", "k-y]z"),
+        ("(?iu)secret", "\u017fecret"),
+        ("(?x) k e y", "key"),
+        ("k[a-f&&e]y", "key"),
+        ("ke(?!xyz)y{0,2}s(?<=es)", "kes"),
+        ("(?>ab|cd)++e{2}", "abcdee"),
+    ]
+    table = spark.createDataFrame(matches, "pattern string, text string")
+    assert table.where("text NOT RLIKE pattern").collect() == []
+    assert [pattern for pattern, text in matches if not admits(trigram_query(pattern), text)] == []
+    assert not admits(trigram_query(r"(?<name>key)-\d"), "kay-1")
 
 
 def test_postings_are_intersected_per_document(spark):

@@ -1,19 +1,34 @@
 """The trigrams that any match of a regular expression must contain, as a Boolean query.
 
-See Cox, "Regular expression matching with a trigram index", 2012. The expression is read by
-Python's own parser. Whatever is not understood requires nothing, which can only add candidates.
+See Cox, "Regular expression matching with a trigram index", 2012. Expressions are in Spark's
+dialect, which is Java's. Whatever is not understood requires nothing, and so only adds candidates.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from re import _parser as syntax
 
 # A part of an expression is spelled out as long as it matches no more strings than this.
 MAX_SPELLINGS = 16
 
-# Spark's dialect reads these in its own way: nested and intersected classes, and \v.
-_FOREIGN_SYNTAX = re.compile(r"\[(?:\\.|[^]\\])*(?:\[|&&)|\\v")
+_TOKEN = re.compile(
+    r"""
+      (?P<repeat>   [?*+] | \{\d+(?:,\d*)?\} ) [?+]?
+    | (?P<empty>    [$^] | \\[bBAGzZ] | \(\?[idms-]+\) )
+    | (?P<look>     \(\?<?[=!] )
+    | (?P<open>     \((?!\?) | \(\?(?: > | <\w+> | [idms-]*: ) )
+    | (?P<close>    \) )
+    | (?P<bar>      \| )
+    | (?P<members>  \[ \^?+ \]?+ (?: \\[^Qc] | [^][\\] )* \] )
+    | (?P<wildcard> \. | \\[dDwWsShHvVRtnrf] | \\[pP]\{[^}]*\} | \\x\w{2} | \\u\w{4} | \\\d+ )
+    | (?P<literal>  \\[^A-Za-z0-9] | [^\\\[({] )
+    | (?P<unknown>  . )
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+_MEMBER = re.compile(r"\\?(.)(?:-\\?(.))?", re.DOTALL)
+# Negation, intersection and named classes: such a class is not spelled out.
+_OPEN_CLASS = re.compile(r"^\^|&&|\\[A-Za-z0-9]")
 
 
 @dataclass(frozen=True)
@@ -33,18 +48,44 @@ ANYTHING = Query(True, frozenset())
 
 def trigram_query(pattern: str) -> Query:
     """A query over lower-case ASCII trigrams; ``ANYTHING`` if none is mandatory."""
-    if _FOREIGN_SYNTAX.search(pattern):
+    tokens = list(_TOKEN.finditer(pattern))
+    if any(token.lastgroup == "unknown" for token in tokens):
         return ANYTHING
-    try:
-        return _required(_sequence(syntax.parse(pattern)))
-    except re.error:
-        return ANYTHING
-
-
-def _sequence(parts: Iterable[tuple]) -> set[str] | Query:
+    return _required(_group(iter(tokens)))
+
+
+def _group(tokens: Iterator[re.Match]) -> set[str] | Query:
+    """What is known of the alternatives up to the bracket that closes them."""
+    branches = [[]]
+    for token in tokens:
+        parts = branches[-1]
+        match token.lastgroup:
+            case "close":
+                break
+            case "bar":
+                branches.append([])
+            case "open":
+                parts.append(_group(tokens))
+            case "look":
+                _group(tokens)
+                parts.append({""})
+            case "empty":
+                parts.append({""})
+            case "literal":
+                parts.append(_characters(token[0][-1]))
+            case "members":
+                parts.append(_members(token[0][1:-1]))
+            case "repeat" if parts:
+                parts.append(_repeated(parts.pop(), token["repeat"]))
+            case _:
+                parts.append(ANYTHING)
+    return _either(list(map(_sequence, branches)))
+
+
+def _sequence(parts: Iterable[set[str] | Query]) -> set[str] | Query:
     """All strings that the parts match in a row if those are few, or else a query."""
     settled, spellings = [], {""}
-    for known in (_part(*part) for part in parts):
+    for known in parts:
         if isinstance(known, Query):
             settled, spellings = [*settled, spellings, known], {""}
         elif len(spellings) * len(known) > MAX_SPELLINGS:
@@ -54,28 +95,23 @@ def _sequence(parts: Iterable[tuple]) -> set[str] | Query:
     return _all_of(map(_required, [*settled, spellings])) if settled else spellings
 
 
-def _part(kind, content) -> set[str] | Query:
-    match kind:
-        case syntax.LITERAL:
-            return {chr(content).lower()} if content < 128 else ANYTHING
-        case syntax.RANGE if content[1] - content[0] < MAX_SPELLINGS:
-            return _either(
-                [_part(syntax.LITERAL, code) for code in range(content[0], content[1] + 1)]
-            )
-        case syntax.IN:
-            return _either([_part(*member) for member in content])
-        case syntax.BRANCH:
-            return _either([_sequence(branch) for branch in content[1]])
-        case syntax.SUBPATTERN:
-            return _sequence(content[-1])
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT:
-            fewest, most, repeated = content
-            if fewest:
-                return _required(_sequence(list(repeated) * min(fewest, 3)))
-            return _either([{""}, _sequence(repeated)]) if most == 1 else ANYTHING
-        case syntax.AT | syntax.ASSERT | syntax.ASSERT_NOT:
-            return {""}
-    return ANYTHING
+def _characters(first: str, last: str = "") -> set[str] | Query:
+    codes = range(ord(first), ord(last or first) + 1)
+    is_listable = 0 < len(codes) <= MAX_SPELLINGS and codes[-1] < 128
+    return {chr(code).lower() for code in codes} if is_listable else ANYTHING
+
+
+def _members(listed: str) -> set[str] | Query:
+    if _OPEN_CLASS.search(listed):
+        return ANYTHING
+    return _either([_characters(*ends) for ends in _MEMBER.findall(listed)])
+
+
+def _repeated(part: set[str] | Query, times: str) -> set[str] | Query:
+    if times == "?":
+        return _either([{""}, part])
+    fewest = int(times[1:-1].partition(",")[0]) if times[0] == "{" else int(times == "+")
+    return _required(_sequence([part] * min(fewest, 3)))
 
 
 def _either(choices: list[set[str] | Query]) -> set[str] | Query:
