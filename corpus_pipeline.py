@@ -2,19 +2,33 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents with the columns that they were given.
+
+    spark-submit corpus_pipeline.py INPUT OUTPUT [--sequences]
 """
 
+import argparse
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, spread
+from workhorizon.execution import scratch_scope, spread
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
 from workhorizon.llm.decontamination import find_contamination
 from workhorizon.llm.line_dedup import remove_boilerplate
 from workhorizon.llm.quality_classifier import score_quality, train_quality_model
-from workhorizon.llm.queries import MIN_QUALITY, packing_plan, training_labels
+from workhorizon.llm.queries import MIN_QUALITY, packing_plan, training_labels, training_sequences
 from workhorizon.llm.simhash import drop_near_duplicates
-from workhorizon.sources.tables import read_table
+from workhorizon.session import build_session
+from workhorizon.sources.folder import TableFolder
+from workhorizon.sources.tables import InputError, files_digest, read_table, require_columns
+
+INPUTS = {
+    "documents": ["doc_id", "text", "source"],
+    "labels": ["doc_id", "quality"],
+    "benchmark": ["item_id", "text"],
+}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +76,54 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    Each is published in ``output`` under its stage's name as soon as it is whole. A rerun goes on
+    after the last published stage, or starts afresh if any input file has changed. All inputs are
+    checked before the first stage starts.
+    """
+    inputs = {
+        name: require_columns(read_table(spark, sf_dir, name), name, columns)
+        for name, columns in INPUTS.items()
+    }
+    saved, digest = TableFolder(spark, output), files_digest(spark, sf_dir, INPUTS)
+    if saved.progress.get("inputs") != digest:
+        with saved.transaction(replace_all=True):
+            saved.progress["inputs"] = digest
+    docs = inputs["documents"]
+    for name, stage in STAGES:
+        if name not in saved:
+            with scratch_scope(spark), saved.transaction():
+                saved.replace(name, stage(spark, docs, sf_dir))
+        docs = saved.read(name)
     return docs
+
+
+def save_sequences(saved: TableFolder) -> None:
+    """Add ``sequences``, the token ids to train on, to the output of a finished :func:`run`."""
+    if "sequences" not in saved:
+        docs, plan = (saved.read(name) for name, _ in STAGES[-2:])
+        with saved.transaction():
+            saved.replace("sequences", training_sequences(docs, plan))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help=f"the folder of the tables {', '.join(INPUTS)}")
+    parser.add_argument("output", help="the folder to write, or to resume in")
+    parser.add_argument("--sequences", action="store_true", help="also write the token ids")
+    options, spark = parser.parse_args(arguments), build_session()
+    try:
+        run(spark, options.input, options.output)
+    except InputError as error:
+        sys.exit(f"corpus_pipeline: {error}")
+    saved = TableFolder(spark, options.output)
+    if options.sequences:
+        save_sequences(saved)
+    for name, _ in STAGES:
+        print(f"{name}: {saved.read(name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

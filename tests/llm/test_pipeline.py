@@ -1,3 +1,7 @@
+import os
+import shutil
+import zlib
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -5,6 +9,8 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.support import assert_rows
 from workhorizon.execution import materialize
+from workhorizon.sources.folder import TableFolder
+from workhorizon.sources.tables import InputError
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -62,6 +68,54 @@ def test_a_stage_takes_odd_rows_and_columns_named_like_results(
         assert len(kept) == len(rows)
 
 
+@pytest.fixture
+def own_inputs(folder, tmp_path):
+    for name in corpus_pipeline.INPUTS:
+        shutil.copyfile(f"{folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def test_a_rerun_resumes_unless_an_input_changed(spark, own_inputs, monkeypatch):
+    sizes = []
+
+    def shorten(spark, docs, sf_dir):
+        sizes.append(docs.count())
+        if len(sizes) == 2:
+            raise OSError("the cluster went away")
+        return docs.limit(sizes[-1] - 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shorten), ("second", shorten)])
+    output = f"{own_inputs}/output"
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, own_inputs, output)
+    whole = sizes[0]
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, own_inputs, output).count() == whole - 2
+        assert sizes == [whole, whole - 1, whole - 1]
+    os.utime(f"{own_inputs}/benchmark.parquet", (1, 1))
+    corpus_pipeline.run(spark, own_inputs, output)
+    assert sizes[3:] == [whole, whole - 1]
+
+
+def test_an_unfit_input_is_reported_before_any_stage(spark, own_inputs, writes):
+    shutil.copyfile(f"{own_inputs}/labels.parquet", f"{own_inputs}/benchmark.parquet")
+    with pytest.raises(InputError, match="benchmark lacks"):
+        corpus_pipeline.run(spark, own_inputs)
+    assert writes == []
+
+
+def test_the_command_writes_the_planned_sequences(spark, folder, tmp_path, capsys):
+    corpus_pipeline.main([folder, str(tmp_path), "--sequences"])
+    saved = TableFolder(spark, str(tmp_path))
+    plan = saved.read("best_fit_packing").collect()
+    ids = {row.sequence_id: row.ids for row in saved.read("sequences").collect()}
+    assert f"best_fit_packing: {len(plan):,} rows" in capsys.readouterr().out
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in plan) > 0
+    for piece in plan:
+        placed = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(placed) == piece.ids_crc32
+
+
 def test_a_run_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = spark.read.parquet(f"{folder}/{name}.parquet")

@@ -16,7 +16,7 @@ from workhorizon.llm.html_extraction import extract_main_text, train_content_mod
 from workhorizon.llm.html_layouts import starter_pages
 from workhorizon.llm.license_scan import scan_licenses
 from workhorizon.llm.line_dedup import remove_boilerplate
-from workhorizon.llm.packing import SEQUENCE_TOKENS, pack_pieces
+from workhorizon.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_pieces
 from workhorizon.llm.quality_classifier import score_quality, train_quality_model
 from workhorizon.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from workhorizon.llm.secret_scan import GENERIC_RULES, scan_secrets
@@ -111,12 +111,25 @@ def packed_documents(
 
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Tokenize and pack documents. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    return pack_pieces(_token_pieces(docs, tokenizer_folder).drop("ids"))
+
+
+def training_sequences(
+    docs: DataFrame, plan: DataFrame, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """The token ``ids`` of each sequence of a :func:`packing_plan` for the same documents."""
+    key = F.struct("doc_id", "piece", "ids_crc32").alias("key")
+    pieces = _token_pieces(docs, tokenizer_folder).select(key, "ids").dropDuplicates(["key"])
+    return assemble_sequences(plan.select(key, "sequence_id", "offset").join(pieces, "key"))
+
+
+def _token_pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
     tokenizer_folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_folder:
         raise InputError(f"name the folder of {TOKENIZER_FILE}, or set TOKENIZER_DIR to it")
     tokenizer_file = os.path.join(tokenizer_folder, TOKENIZER_FILE)
     pieces = tokenize_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
