@@ -73,6 +73,29 @@ def test_upserts_override_by_key_and_survive_being_merged(reopen, rows, monkeypa
     assert_rows(reopen().read("latest", only=wanted), [("b", 0), (None, 2)])
 
 
+def test_small_appends_are_merged_and_not_taken_for_new_rows(spark, reopen, monkeypatch):
+    monkeypatch.setattr(folder_module, "PARTS_PER_MERGE", 2)
+    for number in range(5):
+        with reopen().transaction() as saved:
+            saved.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert len(reopen().read("log").inputFiles()) == 2
+    assert_rows(saved.read_stacked(["log"]), [("log", number) for number in range(5)])
+    assert_rows(saved.read_stacked(["log"], saved.version), [("log", 4)])
+    assert len(saved.superseded()) == 4
+
+
+@pytest.mark.parametrize(("split", "lists_files"), [("256b", False), ("128m", True)])
+def test_large_appends_and_lists_of_files_stay_as_written(
+    spark, reopen, monkeypatch, configure, writes, split, lists_files
+):
+    monkeypatch.setattr(folder_module, "PARTS_PER_MERGE", 2)
+    configure("spark.sql.files.maxPartitionBytes", split)
+    for _ in range(4):
+        with reopen().transaction() as saved:
+            saved.append("log", spark.range(0, 100, numPartitions=1), lists_files=lists_files)
+    assert (len(writes), saved.superseded(), saved.read("log").count()) == (4, [], 400)
+
+
 def test_scratch_lies_in_the_checkpoint_folder_until_its_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = execution.materialize(spark.range(3))

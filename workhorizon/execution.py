@@ -112,11 +112,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Ahead of costly per-row work, reshuffle an input that has too few splits for the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
-    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * split_bytes else rows
+    splits = input_bytes(rows) / split_bytes(rows.sparkSession)
+    return rows.repartition(cores, *keys) if splits < cores else rows
 
 
 def run_each(action: Callable[[Item], Outcome], items: Iterable[Item]) -> dict[Item, Outcome]:

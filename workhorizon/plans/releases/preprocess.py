@@ -84,7 +84,8 @@ def _process_wave(releases: DataFrame, files: DataFrame, saved: TableFolder) ->
     part = saved.new_part("xlsx")
     written = write_workbooks(lines, TABS, "release_id", "line", f"{saved.path}/{part}")
     path = F.concat(F.lit(f"{part}/"), "file_name").alias("path")
-    saved.append("workbooks", written.select("release_id", "part", path, edition), CURRENT_EDITIONS)
+    listed = written.select("release_id", "part", path, edition)
+    saved.append("workbooks", listed, CURRENT_EDITIONS, lists_files=True)
 
 
 def as_forecast(sheet_rows: DataFrame, records: DataFrame) -> Forecast:

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from workhorizon.execution import input_bytes, rereadable, scratch_path, shuffle_partitions
+from workhorizon.execution import (
+    input_bytes,
+    rereadable,
+    scratch_path,
+    shuffle_partitions,
+    split_bytes,
+)
 from workhorizon.operators.joins import join_on
 from workhorizon.sources.files import SharedPath
 from workhorizon.sources.tables import InputError
@@ -25,6 +31,10 @@ from workhorizon.sources.tables import InputError
 MAX_CHANGE_SETS = 16
 FOLDING_SHARE = 0.25
 MIN_BUCKETS = 32
+# Appended parts are looked at this many at a time, and merged if they are small.
+PARTS_PER_MERGE = 16
+
+_MERGED = "merged"
 
 
 class TableFolder:
@@ -75,7 +85,7 @@ class TableFolder:
     def read_stacked(self, names: Iterable[str], version: int | None = None) -> DataFrame:
         """Several tables in one scan, told apart by ``table_name``. Absent columns are null.
 
-        Given a ``version``, it reads only the rows which that version added.
+        Given the latest ``version``, it reads only the rows which that version added.
         """
         entries = [self._entry(name) for name in names]
         if any(e["changes"] or e.get("listed_in") != entries[0].get("listed_in") for e in entries):
@@ -83,7 +93,7 @@ class TableFolder:
         fields = {field["name"]: field for entry in entries for field in entry["schema"]["fields"]}
         schema = StructType.fromJson({"fields": list(fields.values())})
         parts = (part for entry in entries for part in entry["parts"])
-        rows = self._scan([part for part in parts if version in (None, int(part[:8]))], schema)
+        rows = self._scan([part for part in parts if version in (None, _added_by(part))], schema)
         folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
         rows = rows.selectExpr(f"{folder_name} AS table_name", "*")
         return rows if version else self._still_listed(rows, entries[0])
@@ -116,16 +126,24 @@ class TableFolder:
         name: str,
         rows: DataFrame,
         while_listed_in: tuple[str, Sequence[str]] | None = None,
+        lists_files: bool = False,
         **properties,
     ) -> DataFrame:
         """Add rows to a table.
 
         Given another table and some key columns, rows count only while that one lists their key.
         A single upsert there then replaces any number of rows here.
+
+        Small earlier parts are merged, so their number grows with the data and not with the
+        appends. Only a table that ``lists_files`` under :meth:`new_part` is left as it is, since
+        its parts keep those files from counting as :meth:`superseded`.
         """
-        earlier = self._tables[name]["parts"] if name in self else []
+        earlier = self._tables.get(name) or _new_entry(rows)
+        if not lists_files:
+            self._merge_small_parts(name, earlier)
         stored = self.replace(name, rows, **properties)
-        self._tables[name]["parts"][:0] = earlier
+        self._tables[name]["parts"][:0] = earlier["parts"]
+        self._tables[name]["settled"] = earlier.get("settled", 0)
         if while_listed_in:
             listing, key = while_listed_in
             self._tables[name]["listed_in"] = [listing, list(key)]
@@ -199,6 +217,18 @@ class TableFolder:
             folded = self._write(f"{name}-folded", self.read(name), entry)
             entry.update(parts=[folded], changes=[], folded=True)
 
+    def _merge_small_parts(self, name: str, entry: dict) -> None:
+        """The first ``settled`` parts average a split or more, and are never written again."""
+        parts, settled = entry["parts"], entry.get("settled", 0)
+        if len(parts) - settled < PARTS_PER_MERGE:
+            return
+        recent = self._scan(parts[settled:], StructType.fromJson(entry["schema"]))
+        splits = input_bytes(recent) // split_bytes(self.spark)
+        if splits < len(parts) - settled:
+            parts[settled:] = [self._write(f"{_MERGED}/{name}", recent.coalesce(splits + 1))]
+        if splits:
+            entry["settled"] = len(parts)
+
     def _still_listed(self, rows: DataFrame, entry: dict) -> DataFrame:
         if not entry.get("listed_in"):
             return rows
@@ -220,6 +250,11 @@ class TableFolder:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+def _added_by(part: str) -> int:
+    """The version whose new rows a part holds; 0 for a merge of earlier parts."""
+    return 0 if f"/{_MERGED}/" in part else int(part[:8])
+
+
 def _bucket(entry: dict) -> Column:
     count, *columns = entry["buckets"]
     return F.pmod(F.xxhash64(*columns), F.lit(count))
