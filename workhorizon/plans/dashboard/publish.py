@@ -1,7 +1,6 @@
 """The dashboard jobs: from saved results to chart-ready rows, for every selection or for one."""
 
 from collections.abc import Mapping
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,19 +42,21 @@ def publish_pages(
     It holds a ``<name>_page`` table per page, sorted so that a read by link key skips most of it,
     ``filter_options`` with the choices of the five filters, and ``filter_defaults``.
     """
-    with scratch_scope(published.spark), published.transaction(replace_all=True):
+
+    def publish_page(page: Page, orders: DataFrame) -> None:
+        published.replace(f"{page.name}_page", chart_rows(page, saved.results, orders))
+
+    def publish_charts() -> None:
         orders = materialize(_median_orders(saved.results))
-        builders = {
-            **{
-                f"{page.name}_page": partial(chart_rows, page, saved.results, orders)
-                for page in PAGES
-            },
-            "filter_options": partial(_filter_options, saved.results),
-            "filter_defaults": partial(
-                _filter_defaults, published.spark, {"area": default_area, **saved.default_labels}
-            ),
-        }
-        run_each(lambda name: published.replace(name, builders[name]()), builders)
+        run_each(lambda page: publish_page(page, orders), PAGES)
+
+    def publish_filters() -> None:
+        defaults = {"area": default_area, **saved.default_labels}
+        published.replace("filter_options", _filter_options(saved.results))
+        published.replace("filter_defaults", _filter_defaults(published.spark, defaults))
+
+    with scratch_scope(published.spark), published.transaction(replace_all=True):
+        run_each(lambda publish: publish(), [publish_charts, publish_filters])
     return published
 
 
