@@ -120,9 +120,9 @@ def even_ranges(table: DataFrame, key: str, count: int) -> list[Column]:
     Unlike a hash, such a filter reaches the scan of any table that has the key.
     """
     fractions = [part / count for part in range(1, count)]
-    cuts = table.agg(
-        F.percentile_approx(key, fractions, 100 * count)
-    ).first()[0] if fractions else []
+    if not fractions:
+        return [F.lit(True)]
+    cuts = table.agg(F.percentile_approx(key, fractions, 100 * count)).first()[0]
     filters, above = [], F.lit(True)
     for cut in sorted(set(cuts or [])):
         filters.append(above & (F.col(key) <= cut))
