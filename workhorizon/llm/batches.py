@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,10 +29,10 @@ def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[...
     return F.arrow_udf(by_slices, result_type)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that exceed ``SLICE_BYTES`` by less than their first text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that exceed ``size`` bytes by less than their first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 
@@ -63,6 +64,20 @@ def split_words(texts: pa.Array) -> Words:
     return Words(values.filter(is_word), bounds - np.searchsorted(blanks, bounds))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every task. Equal words are hashed once."""
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[coded.indices.to_numpy()]
+
+
+def extended_hashes(hashes: np.ndarray, following: np.ndarray | int) -> np.ndarray:
+    """The hashes of some word sequences, each with one more word."""
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ mixed >> np.uint64(32)) + np.uint64(following)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each pair, end to end."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
