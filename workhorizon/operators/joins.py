@@ -1,17 +1,28 @@
 """Equi-joins in which null equals null and no key, however hot, lands in one task."""
 
+import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import fits_broadcast, materialize, rereadable, shuffle_partitions
 from workhorizon.functions.columns import as_column, quoted, row_digest
+from workhorizon.operators.sketches import heavy_hitters
 
 CENSUS_FRACTION = 0.01
 
 _SALTED_KEY = ["_digest", "_salt", "_key"]
+_GRID = pa.schema(
+    {
+        "_digest": pa.int64(),
+        "_left_slices": pa.int32(),
+        "_right_slices": pa.int32(),
+        "_has_partners": pa.bool_(),
+    }
+)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -132,7 +143,7 @@ def _join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         side: rereadable(rows).withColumn("_digest", row_digest(*keys))
         for side, rows in (("left", left), ("right", right))
     }
-    hot = F.broadcast(materialize(_hot_keys(sides["left"], sides["right"])))
+    hot = F.broadcast(_hot_keys(sides["left"], sides["right"]))
     joined = join_on(
         _sliced(sides["left"], hot, "left", "right"),
         _sliced(sides["right"], hot, "right", "left"),
@@ -151,29 +162,30 @@ def _hot_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     """A grid of slices for each key with more than one task's share of the rows read and made.
 
     So there are fewer such keys than tasks, and about as many cells as tasks in all their grids.
+    A sketch names the suspects, and only their rows are counted exactly.
     """
+    spark, all_tasks = left.sparkSession, shuffle_partitions(left.sparkSession)
     digests = left.select("_digest", F.lit(True).alias("is_left")).union(
         right.select("_digest", F.lit(False))
     )
-    m, n = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    counts = digests.groupBy("_digest").agg(
-        ((m + 1.0) * (n + 1.0) - 1).alias("work"),
-        ((m + 1) / (n + 1)).alias("lopsidedness"),
-        (F.least(m, n) > 0).alias("_has_partners"),
-    )
-    tasks = F.col("work") / F.col("total") * shuffle_partitions(left.sparkSession)
-    # Slices of equal size on both sides repeat the fewest rows.
-    left_slices = F.ceil(F.least(F.sqrt(tasks * F.col("lopsidedness")), tasks))
-    return (
-        with_totals(counts, [], total=F.sum("work"))
-        .where(tasks > 1)
-        .select(
-            "_digest",
-            left_slices.alias("_left_slices"),
-            F.ceil(tasks / left_slices).alias("_right_slices"),
-            "_has_partners",
-        )
+    rows, estimates = heavy_hitters(digests, "_digest")
+    # A key makes the most pairs if each side has half of its rows.
+    suspects = [key for key, n in estimates.items() if n + (n // 2) ** 2 > rows / all_tasks]
+    listed = spark.createDataFrame(pa.table({"_digest": pa.array(suspects, pa.int64())}))
+    sizes = (
+        digests.join(F.broadcast(listed), "_digest", "left_semi")
+        .groupBy("_digest")
+        .agg(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+        .collect()
     )
+    all_work, grids = rows + sum(m * n for _, m, n in sizes), []
+    for key, m, n in sizes:
+        if (tasks := (m + n + m * n) / all_work * all_tasks) > 1:
+            # Slices of equal size on both sides repeat the fewest rows.
+            left_slices = math.ceil(min(math.sqrt(tasks * (m + 1) / (n + 1)), tasks))
+            grid = key, left_slices, math.ceil(tasks / left_slices), m * n > 0
+            grids.append(dict(zip(_GRID.names, grid)))
+    return spark.createDataFrame(pa.Table.from_pylist(grids, _GRID))
 
 
 def _sliced(rows: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
