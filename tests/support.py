@@ -15,13 +15,14 @@ PARTITIONS_APART = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def data_folder(scale: str) -> str:

@@ -15,6 +15,7 @@ from tests.support import assert_rows
 from workhorizon.operators import joins, linked, ranking, reshape, series
 from workhorizon.operators.components import connected_components
 from workhorizon.operators.profile import drop_constant
+from workhorizon.operators.selection import exact_median
 
 
 def known(value):
@@ -68,7 +69,7 @@ def test_top_keeps_ties_and_fills_short_groups(table, groups, count, either_join
 def test_exact_median(table, groups, either_join):
     numbers = {key: list(filter(known, values)) for key, values in groups.items()}
     expected = [(key, median(values) if values else None) for key, values in numbers.items()]
-    assert_rows(ranking.exact_median(table, ["key"], "value", "middle"), expected)
+    assert_rows(exact_median(table, ["key"], "value", "middle"), expected)
 
 
 def test_full_join_keeps_every_pair_of_hot_keys(spark, either_join, monkeypatch):

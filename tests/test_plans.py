@@ -9,8 +9,10 @@ from workhorizon.operators import ranking
 from workhorizon.operators.balancing import fit_margins
 from workhorizon.operators.fuzzy import close_pairs
 from workhorizon.operators.joins import RepeatedJoin, join_lookup, join_on, join_on_shared_columns
+from workhorizon.operators.sketches import heavy_hitters
 from workhorizon.plans.analysis.series import series_cagr
 from workhorizon.plans.dashboard.pages import industry_overview
+from workhorizon.plans.dashboard.publish import build_dashboard_pages
 from workhorizon.plans.forecast import tables
 from workhorizon.plans.forecast.inputs import Forecast
 from workhorizon.plans.forecast.preprocess import preprocess_forecast
@@ -110,8 +112,8 @@ def test_millions_of_copies_of_one_row_are_numbered_by_many_tasks(spark):
     numbered = ranking.number_rows(copies, ["key"], ["value"], "place")
     totals = numbered.agg(F.min("place"), F.max("place"), F.sum("place"))
     assert totals.first() == (1, 2_000_000, 1_000_000 * 2_000_001)
-    ranges = spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata.file_path").count()
-    assert ranges.agg(F.max("count")).first()[0] <= 500_000
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("place"), F.max("place"))
+    assert max(size for _, size, _ in tasks.collect()) <= 500_000
 
 
 def test_one_hot_key_of_a_full_join_is_spread_over_the_tasks(spark, partitions_apart):
@@ -121,13 +123,39 @@ def test_one_hot_key_of_a_full_join_is_spread_over_the_tasks(spark, partitions_a
     assert max(sizes) < 0.5 * sum(sizes) and sum(sizes) == 600 * 600
 
 
+def test_hot_keys_of_a_full_join_are_found_among_more_keys_than_a_sketch_holds(
+    spark, partitions_apart, writes
+):
+    left, right = (
+        spark.range(300_000).selectExpr("if(id % 200 = 0, NULL, id) AS key", f"id AS {name}")
+        for name in "ab"
+    )
+    joined = join_on_shared_columns(left, right)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * sum(sizes) and sum(sizes) == 1500 * 1500 + 298_500
+    assert not writes
+
+
+def test_a_sketch_names_few_values_and_never_counts_too_low(spark):
+    values = spark.range(1, 200_001, numPartitions=16).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN -1 WHEN id <= 3000 THEN -2 ELSE id END AS value"
+    )
+    rows, estimates = heavy_hitters(values, "value", counters=600)
+    assert rows == 200_000 and len(estimates) <= 600
+    assert 20_000 <= estimates[-1] <= 22_000 and 2700 <= estimates[-2] <= 4700
+    assert heavy_hitters(values.limit(0), "value").rows == 0
+
+
 @pytest.mark.parametrize(
     ("query", "most"),
     [
-        (tables.openings_by_occupation, 1),
-        (tables.top_industry_openings, 4),
-        (industry_overview, 13),
-        (preprocess_forecast, 20 + 19),
+        (tables.openings_by_occupation, 0),
+        (tables.employment_by_occupation, 0),
+        (tables.growth_by_occupation, 0),
+        (tables.top_industry_openings, 3),
+        (industry_overview, 7),
+        (preprocess_forecast, 20 + 10),
+        (build_dashboard_pages, 20 + 5 + 16),
     ],
 )
 def test_intermediate_writes_are_few(spark, folder, writes, query, most):

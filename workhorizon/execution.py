@@ -10,8 +10,9 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from workhorizon.sources.files import SharedPath
 
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 10
 ROW_BY_ROW_STEPS = ("Project", "Filter", "Generate", "Union", "SubqueryAlias", "Repartition")
+ORDER_KEEPING_STEPS = ("Project", "Filter", "Generate", "Expand", "Union")
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -73,14 +75,32 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 def rereadable(rows: DataFrame) -> DataFrame:
     """Rows that can be read twice for the cost of a scan: stored, unless that is all they take."""
-    steps = [rows._jdf.queryExecution().analyzed()]
-    while steps:
-        step = steps.pop()
-        inputs = step.children()
-        if inputs.nonEmpty() and step.nodeName() not in ROW_BY_ROW_STEPS:
-            return materialize(rows)
-        steps += map(inputs.apply, range(inputs.size()))
-    return rows
+    steps = _steps_above_scans(rows._jdf.queryExecution().analyzed())
+    return rows if all(s.nodeName() in ROW_BY_ROW_STEPS for s in steps) else materialize(rows)
+
+
+def reads_alike(rows: DataFrame) -> bool:
+    """Whether every read gives the same rows in the same partitions and order: none is shuffled."""
+    return all(
+        step.nodeName() in ORDER_KEEPING_STEPS
+        or (step.nodeName() == "Join" and "broadcast" in step.hint().toString())
+        for step in _steps_above_scans(rows._jdf.queryExecution().optimizedPlan())
+    )
+
+
+def _steps_above_scans(plan) -> Iterator:
+    inputs = plan.children()
+    if inputs.nonEmpty():
+        yield plan
+    for index in range(inputs.size()):
+        yield from _steps_above_scans(inputs.apply(index))
+
+
+def as_list(spark: SparkSession, few_rows: pa.Table) -> Column:
+    """A small table as a constant array of structs, which reaches the tasks with their plan."""
+    structs = few_rows.to_struct_array().combine_chunks()
+    whole = pa.ListArray.from_arrays([0, len(structs)], structs)
+    return spark.createDataFrame(pa.table({"rows": whole})).scalar()
 
 
 @contextmanager

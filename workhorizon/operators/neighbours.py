@@ -55,7 +55,7 @@ def cells_of(points: DataFrame, orderings: range, cell_size: int) -> DataFrame:
     codes = points.withColumn("ordering", F.explode(F.lit(list(orderings)))).withColumn(
         "code", F.arrow_udf(_curve_codes, "binary")("vector", "ordering")
     )
-    numbered = number_rows(codes, ["ordering"], ["code", "key"], "place", size="size")
+    numbered = number_rows(materialize(codes), ["ordering"], ["code", "key"], "place", size="size")
     cell = F.expr(f"(place - 1) * ceil(size / {cell_size}) DIV size")
     return numbered.select("ordering", cell.alias("cell"), "key", "vector")
 

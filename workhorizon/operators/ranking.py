@@ -1,4 +1,4 @@
-"""Row numbers, top-k and medians within groups of any size.
+"""Row numbers and top-k within groups of any size.
 
 A window sorts each group in one task. These operators use one only where the size of a group is
 bounded, and otherwise spread every group over as many tasks as it needs, whatever the input size.
@@ -11,27 +11,22 @@ from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, shuffle_partitions
 from workhorizon.functions.aggregates import nan_to_null
-from workhorizon.functions.columns import as_column
 from workhorizon.operators.joins import join_on
+from workhorizon.operators.slicing import SortKey, slice_large_groups
 
 
 def sort_keys(table: DataFrame, order: Sequence[str]) -> list[Column]:
     """Sort expressions for column names; a leading ``-`` descends. Null and NaN tie, last."""
-    types = dict(table.dtypes)
-    keys = []
-    for entry in order:
-        name = entry.removeprefix("-")
-        key = nan_to_null(name) if types[name] == "double" else as_column(name)
-        keys.append(key.asc_nulls_last() if name == entry else key.desc_nulls_last())
-    return keys
+    return [SortKey.of(table, entry).ordering() for entry in order]
 
 
 def number_small_groups(
-    table: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    table: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str | None = None
 ) -> DataFrame:
     """Number the rows of each group from 1, where every group is known to fit one task."""
-    ordered = Window.partitionBy(*keys).orderBy(*sort_keys(table, order))
-    return table.withColumn(name, F.row_number().over(ordered).cast("bigint"))
+    group = Window.partitionBy(*keys)
+    number = F.row_number().over(group.orderBy(*sort_keys(table, order))).cast("bigint")
+    return table.withColumns({name: number, **({size: F.count("*").over(group)} if size else {})})
 
 
 def number_rows(
@@ -39,49 +34,21 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1. Ties take consecutive numbers.
 
-    ``size`` names a further column for the number of rows in the group.
-    """
-    if not keys:
-        one_group = table.withColumn("_group", F.lit(0))
-        return _number_by_ranges(one_group, ["_group"], order, name, size).drop("_group")
-    return _number_by_ranges(table, keys, order, name, size)
-
-
-def _number_by_ranges(
-    table: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str | None
-) -> DataFrame:
-    """Sort into even ranges, count within each, and add the rows of a group's earlier ranges.
-
-    The ranges come from a sample, so they are stored before anything is derived from them. The
-    input partition is the last sort key: it splits a run of ties, and is the same on a retry.
+    ``size`` names a further column for the number of rows in the group. Whole rows are shuffled
+    once. The sort keys are read up to twice before that, to cut the large groups into slices, so
+    store a table first if it is much costlier to compute than to read.
     """
-    sorting = [*keys, *sort_keys(table, order)]
-    # Ties compress so well that Spark would merge their ranges again, unless the count is fixed.
-    count = shuffle_partitions(table.sparkSession)
-    ranges = materialize(
-        table.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(count, *sorting, "_range")
-        .sortWithinPartitions(*sorting)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
-    group = Window.partitionBy(*keys)
-    rows_so_far = F.sum("_rows").over(group.orderBy("_range"))
-    shifts = (
-        ranges.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
-        .select(
-            *keys,
-            "_range",
-            (rows_so_far - F.col("_last")).alias("_shift"),
-            *([F.sum("_rows").over(group).alias(size)] if size else []),
-        )
-    )
-    # No key of this join has more rows than one range.
-    return (
-        join_on(ranges, shifts, [*keys, "_range"], "inner")
-        .withColumn(name, F.col("_row") + F.col("_shift"))
-        .drop("_range", "_row", "_shift")
+    sliced = slice_large_groups(table, keys, [SortKey.of(table, entry) for entry in order])
+    if sliced is None:
+        return number_small_groups(table, keys, order, name, size)
+    numbered = number_small_groups(sliced, ["_task", "_slice", *keys], order, name, size)
+    in_slice = F.col(name)
+    overflow = F.raise_error(F.lit("the sort keys changed while rows were numbered; store them"))
+    number = F.when(in_slice > F.col("_counted.rows"), overflow).otherwise(
+        in_slice + F.zeroifnull("_counted.before")
     )
+    whole = {size: F.coalesce("_counted.total", size)} if size else {}
+    return numbered.withColumns({name: number, **whole}).drop("_task", "_slice", "_counted")
 
 
 def top_with_ties(table: DataFrame, keys: Sequence[str], measure: str, count: int) -> DataFrame:
@@ -128,15 +95,3 @@ def even_ranges(table: DataFrame, key: str, count: int) -> list[Column]:
         filters.append(above & (F.col(key) <= cut))
         above = F.col(key) > cut
     return [*filters, above]
-
-
-def exact_median(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median of its known values, null if it has none.
-
-    Spark's ``median`` holds a group's distinct values in the memory of one task.
-    """
-    values = table.select(*keys, nan_to_null(value).alias("_value"))
-    known_apart = values.withColumn("_known", F.col("_value").isNotNull())
-    numbered = number_rows(known_apart, [*keys, "_known"], ["_value"], "_place", size="_size")
-    in_the_middle = (2 * F.col("_place") - F.col("_size")).between(0, 2)
-    return numbered.where(in_the_middle).groupBy(*keys).agg(F.avg("_value").alias(name))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from workhorizon.execution import materialize
 from workhorizon.functions.formats import (
     component_caption,
     format_count,
@@ -12,7 +13,8 @@ from workhorizon.functions.formats import (
     measure_caption,
     round_half_even,
 )
-from workhorizon.operators.ranking import exact_median, number_rows
+from workhorizon.operators.ranking import number_rows
+from workhorizon.operators.selection import exact_median
 from workhorizon.plans.forecast import measures
 from workhorizon.plans.forecast.facts import horizon_demand, roll_up
 from workhorizon.plans.forecast.inputs import OCCUPATION_SERIES, Forecast, read_input
@@ -34,7 +36,7 @@ def order_categories(
 ) -> DataFrame:
     """Each non-null category's ``median_value``, and its ``ordinal`` by that in its chart."""
     named = rows.where(F.col(category).isNotNull())
-    medians = exact_median(named, [*chart, category], value, "median_value")
+    medians = materialize(exact_median(named, [*chart, category], value, "median_value"))
     return number_rows(medians, chart, ["median_value", category], "ordinal")
 
 

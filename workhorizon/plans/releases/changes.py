@@ -46,7 +46,7 @@ def changed_figures(files: DataFrame) -> DataFrame:
 
 def _comparisons(copies: DataFrame) -> DataFrame:
     """Each pair of successive copies, ``old_id`` and ``new_id``, under both their ``file_id``."""
-    numbered = number_rows(copies, WORKBOOK, ["received_at", "file_id"], "copy")
+    numbered = number_rows(materialize(copies), WORKBOOK, ["received_at", "file_id"], "copy")
     step, copy = F.col("step"), F.col("copy")
     return (
         numbered.withColumn("step", F.explode(F.array(copy, copy + 1)))

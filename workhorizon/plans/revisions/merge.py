@@ -58,7 +58,8 @@ def merge_feed(feed: DataFrame, stored: TableFolder, batches: int = BATCHES) ->
     if "merged_revisions" in stored:
         feed = feed.join(stored.read("merged_revisions"), "revision_id", "left_anti")
     with scratch_scope(stored.spark):
-        queue = number_rows(feed.distinct(), [], ["received_at", "revision_id"], "place", "size")
+        new = materialize(feed.distinct())
+        queue = number_rows(new, [], ["received_at", "revision_id"], "place", "size")
         batch = F.expr(f"int((place - 1) * {batches} DIV size)").alias("batch")
         staged = materialize(queue.select(*feed.columns, batch), partition_by="batch")
         for (number,) in sorted(staged.select("batch").distinct().collect()):
