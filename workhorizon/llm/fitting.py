@@ -4,20 +4,23 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``good`` of at most ``max_docs`` documents with a quality label.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_docs: int, verdict: Column | None = None
+) -> DataFrame:
+    """``doc_id``, a verdict and ``text`` of at most ``max_docs`` labelled documents.
 
-    The documents are picked by a hash of their id, so the sample is the same under any
-    partitioning. Null ids and labels are ignored. A document with conflicting labels counts as
-    bad, and of rows that share an id only the smallest text is taken.
+    ``verdict`` aggregates a document's labels. By default it is ``good``: all say quality 1. The
+    documents are picked by a hash of their id, so the sample is the same under any partitioning.
+    Null ids and labels are ignored, and of rows that share an id only the smallest text is taken.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")).dropna()
+    verdict = (F.min("quality") == 1).alias("good") if verdict is None else verdict
+    verdicts = labels.groupBy("doc_id").agg(verdict).dropna()
     chosen = (
         verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -26,11 +29,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "good")
+        .groupBy(*chosen.columns)
         .agg(F.min("text").alias("text"))
     )
 
 
+def within_budget(sample: DataFrame, size: Column, budget: int) -> DataFrame:
+    """The start of a :func:`labelled_sample`, in its order, whose sizes add up to ``budget``.
+
+    A document that is over the budget on its own is passed over.
+    """
+    size = F.coalesce(size, F.lit(0))
+    so_far = F.sum(size).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sample.where(size <= budget).withColumn("so_far", so_far)
+    return fitting.where(F.col("so_far") <= budget).drop("so_far")
+
+
 def minimize(
     objective: Objective, start: np.ndarray, max_steps: int = 200, tolerance: float = 1e-5
 ) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Online logistic regression by FTRL-proximal.
 
 See McMahan et al., "Ad click prediction: a view from the trenches", 2013. Every coordinate has a
-learning rate of its own, so a rare feature learns as fast as a common one once did. A weight stays
-exactly zero until the gradients summed for it outweigh the L1 penalty.
+learning rate of its own, so a rare feature still learns fast when the common ones have settled. A
+weight stays exactly zero until the gradients summed for it outweigh the L1 penalty.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ import numpy as np
 class Settings(NamedTuple):
     """A coordinate's rate is ``alpha / (beta + sqrt(its squared gradients so far))``."""
 
-    alpha: float = 1.0
+    alpha: float = 2.5
     beta: float = 0.1
     l1: float = 1.0
     l2: float = 0.0
@@ -22,31 +22,31 @@ class Settings(NamedTuple):
 
 
 class Example(NamedTuple):
-    """Distinct feature ``slots`` with their ``values``, standing for ``importance`` such rows."""
+    """Distinct feature ``slots`` with their ``values``."""
 
     slots: np.ndarray
     values: np.ndarray
     label: bool
-    importance: float = 1.0
 
 
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
-def fit(examples: Sequence[Example], dimensions: int, settings: Settings) -> np.ndarray:
-    """The weights after some passes over the examples, in the order given."""
+def fit(examples: Sequence[Example], floors: np.ndarray, settings: Settings) -> np.ndarray:
+    """The weights after some passes over the examples in order; each is at least its floor."""
     alpha, beta, l1, l2, epochs = settings
-    adjusted_sums, root_squares = np.zeros(dimensions), np.zeros(dimensions)
+    adjusted_sums, root_squares = np.zeros(len(floors)), np.zeros(len(floors))
 
-    def weights_of(sums: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        return (sums.clip(-l1, l1) - sums) / ((beta + roots) / alpha + l2)
+    def weights_at(slots: np.ndarray | slice) -> np.ndarray:
+        sums = adjusted_sums[slots]
+        unbounded = (sums.clip(-l1, l1) - sums) / ((beta + root_squares[slots]) / alpha + l2)
+        return np.maximum(unbounded, floors[slots])
 
     for _ in range(epochs):
-        for slots, values, label, importance in examples:
-            sums, roots = adjusted_sums[slots], root_squares[slots]
-            weights = weights_of(sums, roots)
-            gradients = importance * (sigmoid((weights * values).sum()) - label) * values
+        for slots, values, label in examples:
+            weights, roots = weights_at(slots), root_squares[slots]
+            gradients = (sigmoid((weights * values).sum()) - label) * values
             root_squares[slots] = grown = np.sqrt(roots * roots + gradients * gradients)
-            adjusted_sums[slots] = sums + gradients - (grown - roots) / alpha * weights
-    return weights_of(adjusted_sums, root_squares)
+            adjusted_sums[slots] += gradients - (grown - roots) / alpha * weights
+    return weights_at(slice(None))
