@@ -5,7 +5,7 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import xxhash
 
@@ -150,3 +150,69 @@ def generic_secrets(text):
     )
     counts = [sum(place == wanted for _, place, _ in found) for wanted in range(len(rules))]
     return *counts, sha256(",".join(span for _, _, span in found))
+
+
+def phrase_counts(docs, max_words=4):
+    """Every phrase by group, as a tuple of words. The empty one counts the words."""
+    counts = Counter()
+    for group, text in docs:
+        for clause in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            own = words(clause)
+            counts[group, ()] += len(own)
+            for width in range(1, max_words + 1):
+                counts.update((group, window) for window in windows(own, width))
+    return counts
+
+
+def collocations(docs, min_count=30, top=2000):
+    f = phrase_counts(docs)
+    candidates = {key: a for key, a in f.items() if len(key[1]) > 1 and a >= min_count}
+    fragments = {
+        (group, inner)
+        for (group, phrase), longer in candidates.items()
+        for width in range(2, len(phrase))
+        for inner in windows(phrase, width)
+        if 100 * longer >= 80 * f[group, inner]
+    }
+    scored = defaultdict(list)
+    for group, phrase in candidates.keys() - fragments:
+        a = f[group, phrase]
+        cuts = [(f[group, phrase[:k]], f[group, phrase[k:]]) for k in range(1, len(phrase))]
+        parts = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
+        score = 2_000_000 * a // sum(parts)
+        scored[group].append((" ".join(phrase), a, *parts, f[group, ()], score))
+    for group, rows in scored.items():
+        rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        yield from ((group, rank, *row) for rank, row in enumerate(rows[:top], 1))
+
+
+def filter_audit(docs, good, toxic):
+    """Really apply the five filters in each order, to rows of id, part and text."""
+
+    def failures(doc_id, text):
+        own = words(text)
+        earlier = (o for o, _, t in docs if (t or "") == text and None not in (o, doc_id))
+        return {
+            "A": len(own) < 100,
+            "B": 100 * len(set(own)) < 80 * len(own),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 10 * len(text),
+            "D": bool(re.search("[#$%&*|]", text)),
+            "E": any(other < doc_id for other in earlier),
+        }
+
+    parts = defaultdict(list)
+    for doc_id, part, text in docs:
+        parts[part].append((doc_id, failures(doc_id, text or "")))
+    for part, rows in parts.items():
+        steps, shapley = [], Counter()
+        for order in permutations("ABCDE"):
+            alive = rows
+            for step, name in enumerate(order, 1):
+                removed = [doc_id for doc_id, fails in alive if fails[name]]
+                alive = [row for row in alive if not row[1][name]]
+                failing = [sum(fails.values()) for _, fails in rows if fails[name]]
+                lost = (sum(doc_id in ids for doc_id in removed) for ids in (good, toxic))
+                counts = len(alive), len(removed), len(failing) - len(removed), failing.count(1)
+                steps.append((name, (part, "".join(order), step, *counts, *lost)))
+                shapley[name] += len(removed)
+        yield from ((*row, shapley[name]) for name, row in steps)

@@ -8,7 +8,8 @@ from tests.support import data_folder
 from workhorizon.llm.queries import TOKENIZER_FILE
 
 # Names that the operators use for their own working columns.
-CLASHING = "row record hits counts host block bit number parsed references _digest a.b".split()
+CLASHING = """row record hits counts host block bit number parsed references _digest a.b
+    group shard support buckets row_id part prefix finding_0""".split()
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,8 @@ STATED = {
     queries.benchmark_contamination: sql.BENCHMARK_CONTAMINATION,
     queries.text_without_boilerplate: sql.TEXT_WITHOUT_BOILERPLATE,
     queries.repeated_passages: sql.REPEATED_PASSAGES,
+    queries.language_collocations: sql.LANGUAGE_COLLOCATIONS,
+    queries.filter_interactions: sql.FILTER_INTERACTIONS,
 }
 
 

@@ -1,8 +1,9 @@
 """Each corpus operator with its production settings, over the tables of a folder.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``pages`` (``page_id``, ``url``,
-``html``), ``benchmark`` (``item_id``, ``text``) and ``labels`` (``doc_id``, ``quality``). These are
-reports with a row per document: long outputs are given as digests, for comparing runs.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``pages`` (``page_id``,
+``url``, ``html``), ``benchmark`` (``item_id``, ``text``) and ``labels`` (``doc_id``, ``quality``,
+``toxic``). Most are reports with a row per document: long outputs are given as digests, for
+comparing runs.
 """
 
 import os
@@ -11,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.execution import spread
+from workhorizon.llm.collocations import best_collocations, mine_collocations
+from workhorizon.llm.columns import text_or_empty, words_of
 from workhorizon.llm.decontamination import find_contamination
+from workhorizon.llm.filter_audit import Repeats, audit_orders, find_failures
 from workhorizon.llm.html_extraction import extract_main_text, train_content_model
 from workhorizon.llm.html_layouts import starter_pages
 from workhorizon.llm.license_scan import scan_licenses
@@ -23,15 +27,18 @@ from workhorizon.llm.secret_scan import GENERIC_RULES, scan_secrets
 from workhorizon.llm.simhash import near_duplicate_groups
 from workhorizon.llm.substring_dedup import remove_repeated_passages
 from workhorizon.llm.tokenization import tokenize_into_pieces
+from workhorizon.llm.toxicity import score_toxicity, train_toxicity_model
 from workhorizon.sources.tables import InputError, read_table
 
 MIN_QUALITY = 0.5
+MIN_TOXICITY = 0.3
+COLLOCATIONS_PER_LANGUAGE = 2000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
-    """The third of all documents whose labels no model learns from."""
+    """The third of all documents whose quality labels no model learns from."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
 
 
@@ -159,5 +166,60 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest collocations; documents without a language count as ``und``.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts at its weakest cut, and ``n`` all words.
+    """
+    language = F.coalesce("lang", F.lit("und"))
+    found = mine_collocations(read_table(spark, folder, "documents"), language)
+    return best_collocations(found, COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "group AS lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "group_words AS n",
+        "score",
+    )
+
+
+def heuristic_filters() -> dict[str, Column | Repeats]:
+    """Five common reasons to drop a text: short, repetitive, shouting, markup, or a copy."""
+    text, words = text_or_empty("text"), words_of("text")
+    n_words = F.size(words).cast("bigint")
+    capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("bigint")
+    return {
+        "A": n_words < 100,
+        "B": 100 * F.size(F.array_distinct(words)).cast("bigint") < 80 * n_words,
+        "C": 10 * capitals > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats("text"),
+    }
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the :func:`heuristic_filters` remove from each language, in each of their orders."""
+    labels = read_table(spark, folder, "labels")
+    failures = find_failures(_documents(spark, folder), heuristic_filters(), text_or_empty("lang"))
+    good, toxic = (labels.where(F.col(name) == 1).select("doc_id") for name in ("quality", "toxic"))
+    audit = audit_orders(failures, good=good, toxic=toxic)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The model never saw the labels of the quarter that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents")
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(spread(docs), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted"),
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))

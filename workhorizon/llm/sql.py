@@ -1,9 +1,9 @@
 """The corpus reports that SQL can state, restated for DuckDB by comparing every window or line."""
 
 _SPACED_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-_FOLDED_WORDS = r"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_FOLDED = """translate(
+    coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+_FOLDED_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH items AS (
@@ -59,3 +59,69 @@ SELECT doc_id, len(words) AS n_words, coalesce(len(places), 0) AS n_removed,
         list_filter(words, lambda word, i: NOT coalesce(list_contains(places, i), false)),
         ' '), '')) AS kept_sha256
 FROM docs LEFT JOIN removed USING (doc_id)"""
+
+LANGUAGE_COLLOCATIONS = rf"""
+WITH clauses AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(clause, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+        unnest(regexp_split_to_array({_FOLDED}, '[.,;:!?\x0A-\x0D]')) AS clause FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest(list_transform(range(1, len(words) - width + 2),
+            lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS width FROM clauses))
+    GROUP BY ALL HAVING f >= 30),
+candidates AS MATERIALIZED (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts
+    WHERE len(words) > 1),
+weakest AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1),
+holders AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, max(a) AS longer
+    FROM (SELECT lang, a, words, first, unnest(range(first + 1, len(words) + 1)) AS last
+        FROM (SELECT *, unnest(range(1, len(words))) AS first FROM candidates))
+    WHERE last - first + 1 < len(words) GROUP BY ALL)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest LEFT JOIN holders USING (lang, phrase)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM clauses GROUP BY lang) USING (lang)
+WHERE longer IS NULL OR 100 * longer < 80 * a
+QUALIFY rank <= 2000"""
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+    WHERE NOT contains(filter_order, letter)),
+docs AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body, {_SPACED_WORDS} AS words
+    FROM documents),
+judged AS (
+    SELECT part,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        concat(if(len(words) < 100, 'A', ''),
+            if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM docs),
+steps AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, range(1, 6) AS t(step) WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INT AS step,
+    count(*) FILTER (NOT fails AND NOT gone) AS kept,
+    count(*) FILTER (fails AND NOT gone) AS removed,
+    count(*) FILTER (fails AND gone) AS redundant,
+    count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
+    count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+    count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM steps GROUP BY part, filter_order, step"""
