@@ -1,5 +1,7 @@
 """Successive releases of one forecast, with answers worked out by hand."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,38 @@ def test_a_late_release_splits_a_run_and_a_reload_changes_nothing(spark, folder,
         assert [row.value for row in standing.collect()] == values
 
 
+def test_rows_that_add_up_to_the_same_value_continue_a_run(spark, tmp_path):
+    terms = [0.1, 1e9 + 0.7, -0.3, 1e-7, 2 / 3]
+    cells = {
+        "with zeros": ([100 / 3], [0.0, 100 / 3, 0.0, None]),
+        "reordered": (terms, terms[::-1]),
+        "tiny": ([1e-300], [1e-300, 0.0, 0.0]),
+        "huge": ([1.7e308], [0.0, 1.7e308, 0.0]),
+        "last bit": ([0.3], [0.1 + 0.2]),
+    }
+    add_rows(tmp_path, "forecast_releases", [(release, 1, hours(release)) for release in (0, 1)])
+    add_rows(
+        tmp_path,
+        "forecast_figures",
+        [
+            (release, noc, None, "Employment", "A", 2020, value)
+            for noc, versions in cells.items()
+            for release, values in enumerate(versions)
+            for value in values
+        ],
+    )
+    stored, folder = TableFolder(spark), str(tmp_path)
+    store.load_releases(read_releases(spark, folder), read_figures(spark, folder), stored)
+    assert sorted(rows_of(store.read_history(stored).select("noc", "value"))) == [
+        ("huge", 1.7e308),
+        ("last bit", 0.3),
+        ("last bit", 0.1 + 0.2),
+        ("reordered", math.fsum(terms)),
+        ("tiny", 1e-300),
+        ("with zeros", 100 / 3),
+    ]
+
+
 def test_a_stopped_load_resumes(spark, folder, tmp_path, monkeypatch):
     upsert = TableFolder.upsert
 

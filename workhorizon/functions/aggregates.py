@@ -4,6 +4,8 @@ Spark's own ``sum`` skips nulls yet gives null for a group of nulls, and lets Na
 """
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +40,20 @@ def sum_skip_missing(value: ColumnOrName, where: Column | None = None) -> Column
     return F.coalesce(F.sum(term if where is None else F.when(where, term)), F.lit(0.0))
 
 
+def sum_repeatable(value: ColumnOrName) -> Column:
+    """The sum of the non-null values, down to its last bit the same in any order; null if none.
+
+    Each value is split at fixed binary places into parts of 24 bits, which add up without rounding
+    for a billion terms between 1e-13 and 1e14. A lone value, with or without zeros, is unchanged.
+    """
+    rest, sums = as_column(value), []
+    for unit in (2.0**place for place in range(24, -73, -24)):
+        part = F.rint(rest / unit) * unit
+        sums.append(F.sum(part))
+        rest = rest - part
+    return reduce(operator.add, reversed(sums), F.sum(rest))
+
+
 def sum_finite(value: ColumnOrName) -> Column:
     """The sum of the finite values, 0 if there are none: a control total for any measure."""
     return sum_skip_missing(value, where=is_finite(value))

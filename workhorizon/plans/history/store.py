@@ -6,10 +6,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, scratch_scope
+from workhorizon.functions.aggregates import sum_repeatable
 from workhorizon.operators.joins import join_lookup
 from workhorizon.operators.ranking import even_ranges
 from workhorizon.plans.history.validity import (
@@ -36,7 +37,7 @@ def load_releases(releases: DataFrame, figures: DataFrame, stored: TableFolder)
             return
         places = timelines.selectExpr("forecast_id", "added", "timeline.release_id AS ids")
         added = places.withColumn("release_id", F.explode("added"))
-        cells = figures.groupBy("release_id", *CELL[1:]).agg(_stable_sum("value").alias("value"))
+        cells = figures.groupBy("release_id", *CELL[1:]).agg(sum_repeatable("value").alias("value"))
         held = join_lookup(cells, added, ["release_id"], "inner")
         if "history" in stored:
             runs = join_lookup(stored.read("history"), places, ["forecast_id"], "inner")
@@ -99,13 +100,6 @@ def _grown_timelines(releases: DataFrame, stored: TableFolder) -> DataFrame:
     )
 
 
-def _stable_sum(name: str) -> Column:
-    """A sum that the order of its terms cannot change, so that rounding never ends a run."""
-    exact = F.try_sum(F.col(name).try_cast("decimal(28, 12)")).cast("double")
-    agrees = F.abs(exact - F.sum(name)) < 1e-6
-    return F.when((F.count(name) > 2) & agrees, exact).otherwise(F.sum(name))
-
-
 def _per_release(runs: DataFrame) -> DataFrame:
     """A stored run once for each release in it. A late release is in none of them yet."""
     first, after = (F.array_position("ids", F.col(f"{end}_release_id")) for end in ("from", "to"))
