@@ -1,5 +1,7 @@
 """Reading and writing XLSX and CSV. The damaged files here are made up for the test."""
 
+import tracemalloc
+from io import BytesIO
 from math import inf, nan
 
 import pytest
@@ -10,9 +12,10 @@ from tests.builders import add_rows, file_rows, row_markup, workbook, workbook_o
 from tests.support import assert_rows, rows_of
 from workhorizon.plans.forecast.inputs import read_input
 from workhorizon.plans.releases.ingest import clean_headers, ingest_lookup_files, ingest_workbooks
+from workhorizon.sources import xlsx
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.workbook_sink import measure_written, write_workbooks
-from workhorizon.sources.workbooks import ROWS_PER_BLOCK, read_blocks
+from workhorizon.sources.workbooks import ROWS_PER_BLOCK, in_blocks, read_blocks, read_year_rows
 
 
 def test_every_way_to_store_a_cell(spark, tmp_path):
@@ -62,6 +65,39 @@ def test_unreadable_workbooks_give_no_rows_and_a_reason(spark, tmp_path):
     assert all(row.reason.startswith("not a readable workbook") for row in rejected)
 
 
+def numbered_rows(count, cell=None):
+    return row_markup(4, [2030]) + "".join(row_markup(5 + n, [cell or n]) for n in range(count))
+
+
+def test_late_damage_voids_the_blocks_of_that_file_alone(spark, either_join):
+    rows = numbered_rows(3 * ROWS_PER_BLOCK)
+    sound = workbook_of_markup(rows)
+    wrong_checksum = sound.replace(b">5990<", b">5999<")
+    contents = [workbook_of_markup(rows + "<row>"), wrong_checksum, sound, None]
+    files = spark.createDataFrame([("same", c) for c in contents], "name string, content binary")
+    verdicts = read_blocks(files.limit(1), 4).select(F.size("rows"), "voids").collect()
+    assert verdicts == [(ROWS_PER_BLOCK, None)] * 2 + [(None, True)]
+    decoded = read_year_rows(files, ["noc"], 4)
+    assert_rows(
+        decoded.groupBy(F.isnull("problem"), F.isnull("sheet_row")).count(),
+        [(True, False, 3 * ROWS_PER_BLOCK), (False, True, 3)],
+    )
+
+
+@pytest.mark.parametrize(("count", "cell"), [(5000, None), (100, "x" * 30_000)], ids=type)
+def test_the_memory_for_decoding_does_not_grow_with_the_sheet(count, cell):
+    def peak(count):
+        content = BytesIO(workbook_of_markup(numbered_rows(count, cell)))
+        tracemalloc.start()
+        blocks = in_blocks(xlsx.parse_rows(*xlsx.open_tab(content, 0)), header_row=4)
+        decoded, (_, most) = sum(len(b["rows"]) for b in blocks), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert decoded == count
+        return most
+
+    assert peak(8 * count) < 1.2 * peak(count)
+
+
 def test_headers_keep_their_column_and_repeats_are_numbered(spark, tmp_path):
     header = ["Note", None, " note ", 2030, "2031", 1999, " ", "NOTE!", "Note 2", 2030]
     files = {"a.xlsx": workbook(header, [[1]]), "b.xlsx": b"", "c.xlsx": workbook([], [])}
@@ -126,8 +162,8 @@ def test_text_and_numbers_survive_a_round_trip(spark, tmp_path):
     files = write_workbooks(tabbed, {"A & B": ["text", "figure"]}, "key", "line", target)
     blocks = read_blocks(spark.read.format("binaryFile").load(target).select("content"), 1)
     assert_rows(blocks.select("headers"), [(["text", "figure"],)])
-    measured = measure_written(files, target, "figure")
-    assert_rows(measured.drop("file_name"), [(1, "A & B", len(rows), 1.7e308)])
+    paths = files.select(F.concat(F.lit(f"file:{target}/"), "file_name").alias("path"))
+    assert_rows(measure_written(paths, "figure").drop("path"), [(1, "A & B", len(rows), 1.7e308)])
     cells = blocks.select(F.inline("rows"))
     as_stored = [(None, x) if x is None or abs(x) < inf else ("#NUM!", None) for x in numbers]
     assert_rows(

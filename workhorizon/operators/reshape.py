@@ -25,16 +25,20 @@ def year_columns(sheet: DataFrame) -> dict[int, str]:
 
 def clean_names(table: DataFrame) -> DataFrame:
     """Name each column in snake_case, or by its year; number later uses until none repeats."""
-    names = [
-        header if re.fullmatch(YEAR_PATTERN, header) else snake_case_name(header)
-        for header in table.columns
-    ]
-    while len(set(names)) < len(names):
-        uses = [names[: index + 1].count(name) for index, name in enumerate(names)]
-        names = [name if use == 1 else f"{name}_{use}" for name, use in zip(names, uses)]
+    names = unique_names(
+        [raw if re.fullmatch(YEAR_PATTERN, raw) else snake_case_name(raw) for raw in table.columns]
+    )
     return table if names == table.columns else table.toDF(*names)
 
 
+def unique_names(names: list[str]) -> list[str]:
+    """Number the later uses of each name from 2, until none repeats even when case is ignored."""
+    while len(set(folded := [name.lower() for name in names])) < len(names):
+        uses = [folded[: index + 1].count(name) for index, name in enumerate(folded)]
+        names = [name if use == 1 else f"{name}_{use}" for name, use in zip(names, uses)]
+    return names
+
+
 def per_year(years: Mapping[int, str], figure: Callable[[Column], Column] | None = None) -> Column:
     """An array with one element per year: its cell, or ``figure`` of it, such as a sum."""
     cells = map(as_column, years.values())

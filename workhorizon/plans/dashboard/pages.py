@@ -17,23 +17,13 @@ from workhorizon.plans.forecast.results import (
     RESULTS,
     Link,
     Result,
+    category_column,
     inputs_of,
 )
 
 # The codes of the broad group and tier that the drill-down opens on.
 DEFAULT_CODES = {"broad": "6", "teer": "5"}
 
-# A result's bars are named by the first of these columns that it has.
-CATEGORY_COLUMNS = (
-    "description",
-    "industry",
-    "aggregate_industry",
-    "two_digit",
-    "broad",
-    "teer",
-    "label",
-)
-
 
 @dataclass(frozen=True)
 class Page:
@@ -57,10 +47,6 @@ INDUSTRY_PAGE = Page("industry", INDUSTRY_LINK, "top_industry_openings")
 PAGES = (REGION_PAGE, OCCUPATION_PAGE, INDUSTRY_PAGE)
 
 
-def category_column(table: DataFrame) -> str | None:
-    return next((name for name in CATEGORY_COLUMNS if name in table.columns), None)
-
-
 def default_label(forecast: Forecast, level: str) -> str | None:
     """The label of the default broad group or tier; None if the code list lacks it."""
     entry = forecast[f"noc_{level}"].where(F.col(f"{level}_num") == DEFAULT_CODES[level]).first()

@@ -1,23 +1,28 @@
-"""The results as spreadsheets: one twenty-tab workbook per area."""
+"""The results as spreadsheets of twenty tabs: one for each area, or one for all of them."""
 
-from itertools import chain
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.execution import scratch_scope
+from workhorizon.operators.ranking import number_rows
 from workhorizon.plans.forecast.inputs import Forecast
 from workhorizon.plans.forecast.preprocess import save_results
 from workhorizon.plans.forecast.results import RESULTS
-from workhorizon.sources.files import SharedPath
 from workhorizon.sources.folder import TableFolder
+from workhorizon.sources.workbook_set import WorkbookSet
 from workhorizon.sources.workbook_sink import DATA_ROWS_PER_TAB, measure_written, write_workbooks
 
 TABS = {result.tab: result.columns.split() for result in RESULTS}
-INDEX = "index.csv"
 
-_PLAIN_CSV = {
-    "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"
+# In a workbook of all areas, these tabs compare the areas: they are sorted by these columns first.
+SORTED_ACROSS_AREAS = {
+    "job_openings_pie": ("component",),
+    "employment_broad": ("value", "broad"),
+    "cagr_broad": ("value", "broad"),
+    "employment_teer": ("value", "teer"),
+    "cagr_teer": ("value", "teer"),
 }
 
 
@@ -29,37 +34,36 @@ def rows_by_tab(saved: TableFolder, version: int | None = None) -> DataFrame:
 
 
 def export_by_area(
-    rows: DataFrame, exported: TableFolder, rows_per_tab: int = DATA_ROWS_PER_TAB
-) -> TableFolder:
-    """Write :func:`rows_by_tab` as workbooks, and a ``workbooks`` table of which file is whose.
+    rows: DataFrame, books: WorkbookSet, rows_per_tab: int = DATA_ROWS_PER_TAB
+) -> None:
+    """Replace a set of workbooks by one for each non-null area of :func:`rows_by_tab`."""
+    write = partial(write_workbooks, rows, TABS, "area", "position", rows_per_tab=rows_per_tab)
+    books.replace(write)
 
-    The new set replaces the earlier one as a whole. For people, ``index.csv`` at the top of the
-    folder always lists the current files by area.
+
+def export_all_areas(
+    rows: DataFrame, books: WorkbookSet, rows_per_tab: int = DATA_ROWS_PER_TAB
+) -> str:
+    """Replace a set of workbooks by one with all of :func:`rows_by_tab`; return its location.
+
+    Rows go by area, the null area last, and then by position. Without rows it has only headers.
     """
-    with scratch_scope(exported.spark), exported.transaction(replace_all=True):
-        files = exported.new_part("xlsx")
-        folder = f"{exported.path}/{files}"
-        written = write_workbooks(rows, TABS, "area", "position", folder, rows_per_tab)
-        exported.replace("workbooks", written, files=files)
-    entry = F.struct("area", "part", F.concat(F.lit(f"{files}/"), "file_name"))
-    lines = exported.read("workbooks").orderBy("area", "part").select(F.to_csv(entry, _PLAIN_CSV))
-    listed = (line for (line,) in lines.toLocalIterator())
-    SharedPath(exported.spark, f"{exported.path}/{INDEX}").write_lines(
-        chain(["area,part,path"], listed)
-    )
-    return exported
 
+    def where_it_leads(name: str) -> Column:
+        tabs = [tab for tab, names in SORTED_ACROSS_AREAS.items() if name in names]
+        return F.when(F.col("tab").isin(tabs), F.col(name))
 
-def workbook_folder(exported: TableFolder) -> str:
-    return f"{exported.path}/{exported.properties('workbooks')['files']}"
+    names = dict.fromkeys(name for names in SORTED_ACROSS_AREAS.values() for name in names)
+    leading = {f"by_{name}": where_it_leads(name) for name in names}
+    lines = number_rows(rows.withColumns(leading), ["tab"], [*leading, "area", "position"], "line")
+    books.replace(partial(write_workbooks, lines, TABS, None, "line", rows_per_tab=rows_per_tab))
+    return books.files().where("part = 1").first().path
 
 
-def read_back(exported: TableFolder) -> DataFrame:
-    """Open every exported file again, and count and total each area's tabs."""
-    files = exported.read("workbooks")
+def read_back(books: WorkbookSet) -> DataFrame:
+    """Open every area's workbooks again, and count and total their tabs."""
     return (
-        measure_written(files, workbook_folder(exported), "value")
-        .join(files, "file_name")
+        measure_written(books.files(), "value")
         .groupBy("area", F.col("tab").alias("sheet"), F.col("tab_number").alias("sheet_number"))
         .agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("value_sum"))
     )
@@ -67,8 +71,8 @@ def read_back(exported: TableFolder) -> DataFrame:
 
 def export_area_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the twenty results as one workbook per area; report what the files really hold."""
-    exported = TableFolder(spark, output)
+    books = WorkbookSet(spark, output)
     with scratch_scope(spark):
         saved = save_results(Forecast.read(spark, folder), TableFolder(spark))
-        export_by_area(rows_by_tab(saved), exported)
-    return read_back(exported)
+        export_by_area(rows_by_tab(saved), books)
+    return read_back(books)

@@ -224,6 +224,21 @@ RESULTS = (
 )
 RESULT_NAMED = {result.name: result for result in RESULTS}
 
+# A result's bars are named by the first of these columns that it has.
+CATEGORY_COLUMNS = (
+    "description",
+    "industry",
+    "aggregate_industry",
+    "two_digit",
+    "broad",
+    "teer",
+    "label",
+)
+
+
+def category_column(table: DataFrame) -> str | None:
+    return next((name for name in CATEGORY_COLUMNS if name in table.columns), None)
+
 
 def inputs_of(results: Iterable[Result]) -> list[str]:
     return list(dict.fromkeys(name for result in results for name in result.inputs))

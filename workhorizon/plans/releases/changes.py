@@ -26,7 +26,7 @@ def changed_figures(files: DataFrame) -> DataFrame:
     """
     workbooks = workbook_files(files)
     resent = workbooks.groupBy(*WORKBOOK).count().where("count > 1").drop("count")
-    decoded = materialize(decode_workbooks(join_derived(workbooks, resent, WORKBOOK, "left_semi")))
+    decoded = decode_workbooks(join_derived(workbooks, resent, WORKBOOK, "left_semi"))
     readable = decoded.where(F.col("problem").isNull()).select(*FILE_COLUMNS).distinct()
     rows = join_derived(
         decoded.where(F.col("sheet_row").isNotNull()), _comparisons(readable), ["file_id"], "inner"

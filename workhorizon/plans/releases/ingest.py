@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, run_each, scratch_scope
+from workhorizon.execution import materialize, run_each, scratch_scope, spread
 from workhorizon.functions.text import snake_case
 from workhorizon.plans.releases.downloads import (
     FILE_COLUMNS,
@@ -37,7 +37,7 @@ def ingest_workbooks(spark: SparkSession, folder: str, output: str | None = None
     """Decode every workbook into the table ``cells``; unreadable ones go to ``bad_workbooks``."""
     saved = TableFolder(spark, output)
     with scratch_scope(spark), saved.transaction():
-        decoded = materialize(decode_workbooks(read_release_files(spark, folder)))
+        decoded = decode_workbooks(read_release_files(spark, folder))
         tables = {"cells": yearly_cells(decoded), "bad_workbooks": unusable_files(decoded)}
         run_each(lambda name: saved.replace(name, tables[name]), tables)
     return saved.read("cells")
@@ -66,7 +66,7 @@ def header_names(files: DataFrame) -> DataFrame:
     A year is its own name. As in :func:`clean_names`, the later uses of any name in a file are
     numbered from 2, again and again until all are unique.
     """
-    blocks = read_blocks(files.select("file_id", "content"), HEADER_ROW, with_rows=False)
+    blocks = read_blocks(spread(files.select("file_id", "content")), HEADER_ROW, with_rows=False)
     names = F.transform("headers", lambda raw: F.when(is_year(raw), raw).otherwise(snake_case(raw)))
     names = F.zip_with("headers", names, lambda raw, name: F.when(raw.isNotNull(), name))
     return (

@@ -62,8 +62,8 @@ def process_releases(
 
 
 def _process_wave(releases: DataFrame, files: DataFrame, saved: TableFolder) -> None:
-    decoded = run_each(lambda read: materialize(read(files)), [decode_workbooks, decode_lookups])
-    sheet_rows, records = decoded.values()
+    reads = [lambda: decode_workbooks(files), lambda: materialize(decode_lookups(files))]
+    sheet_rows, records = run_each(lambda read: read(), reads).values()
     edition = F.lit(saved.version).alias("edition")
     verdicts = judge_releases(releases, sheet_rows, records).join(releases, "release_id")
     verdicts = saved.upsert("releases", verdicts.select("*", edition), ["release_id"])

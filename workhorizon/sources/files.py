@@ -1,12 +1,18 @@
 """Small files and folder listings, on any file system that the session can reach."""
 
-from collections.abc import Iterable
-from itertools import batched
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(qualified: str) -> tuple[FileSystem, str]:
+    """Arrow's view of a Hadoop location, which is not percent-encoded and calls S3 ``s3a``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(qualified, safe=":/@")))
+
+
 class SharedPath:
     """A location on shared storage, opened with the session's own Hadoop configuration."""
 
@@ -49,15 +55,6 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.qualified()} was created by another writer")
 
-    def write_lines(self, lines: Iterable[str]) -> None:
-        """Make these the content of a file that keeps its name from run to run."""
-        stream = self._system.create(self._path, True)
-        try:
-            for some in batched(lines, 10_000):
-                stream.write(bytearray("\n".join([*some, ""]).encode()))
-        finally:
-            stream.close()
-
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

@@ -1,84 +1,121 @@
-"""Writing tables as many XLSX workbooks at once.
+"""Writing tables as XLSX workbooks, many at once and each by many tasks.
 
-Spark assigns rows to workbooks, sorts them and renders their markup. A task then only streams
-its rows into zip files, and no workbook is larger than the format's row limit allows.
+Spark deals runs of rows to tasks, which sort, render and compress them. Only those compressed
+segments are brought together by workbook, where a task copies them into the file.
 """
 
+import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import cache, partial, reduce
 from hashlib import sha256
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import IO
-from urllib.parse import quote
 from uuid import uuid4
 from xml.sax.saxutils import escape
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from workhorizon.execution import materialize, shuffle_partitions, spread
+from workhorizon.execution import materialize, rereadable, shuffle_partitions
 from workhorizon.functions.aggregates import sum_skip_missing
-from workhorizon.functions.columns import quoted
+from workhorizon.functions.columns import as_column
 from workhorizon.functions.text import snake_case_name
 from workhorizon.sources import xlsx
-from workhorizon.sources.files import SharedPath
+from workhorizon.sources.files import SharedPath, arrow_location
+from workhorizon.sources.workbook_markup import (
+    Tabs,
+    continue_long_texts,
+    header_markup,
+    with_markup,
+)
+from workhorizon.sources.zip_segments import Member, Segment, deflate, write_zip
 
 DATA_ROWS_PER_TAB = xlsx.MAX_ROWS - 1
-
-# What XML cannot carry, and an underscore that would read as the start of an escape for it.
-_NEEDS_CODE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_(?=x[0-9A-Fa-f]{4})"
-_UNUSUAL = r"[\x00-\x1F_\x{FFFE}\x{FFFF}]"
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+ROWS_PER_RUN = 5000
+# The name of a file: what all parts of its workbook share, and the number of the part.
+PART_PATTERN = r"(.*-[0-9a-f]{24})-([0-9]+)\.xlsx"
+
+_RUN = ["_key", "_part", "_tab", "_run"]
+_SEGMENTS = """key string, part int, tab int, line int, width int,
+    deflated binary, crc bigint, size bigint"""
+_ONLY_KEY = "all"
 _PIECE_BYTES = 1 << 20
 
 
 def write_workbooks(
     rows: DataFrame,
-    tabs: Mapping[str, Sequence[str]],
-    key: str,
+    tabs: Tabs,
+    key: str | None,
     number: str,
     folder: str,
     rows_per_tab: int = DATA_ROWS_PER_TAB,
 ) -> DataFrame:
     """Write one workbook per non-null ``key``, and list them by key, ``part`` and ``file_name``.
 
-    Each row names its ``tab``, and ``tabs`` lists the columns that each tab shows. Every file has
-    all the tabs, even empty ones. ``number`` counts a key's rows in a tab from 1; those beyond
-    ``rows_per_tab`` continue in further parts, which other tasks write.
+    Without a key there is exactly one, listed as ``workbook``. Each row names its ``tab``, and
+    ``tabs`` lists the columns that each tab shows. Every file has all the tabs, even empty ones.
+    ``number`` counts a key's rows in a tab from 1. Those beyond ``rows_per_tab`` continue in
+    further parts, and a text beyond the size of a cell in further columns.
     """
     for name in tabs:
         if not re.fullmatch(rf"[^][\\/?*:]{{1,{xlsx.MAX_TAB_NAME}}}", name):
             raise ValueError(f"{name!r} cannot be the name of a tab")
     if not 0 < rows_per_tab <= DATA_ROWS_PER_TAB:
         raise ValueError(f"a tab holds between 1 and {DATA_ROWS_PER_TAB} rows below its header")
-    target = SharedPath(rows.sparkSession, folder)
+    spark, target = rows.sparkSession, SharedPath(rows.sparkSession, folder)
     target.make_folder()
-    headers = {name: _header_markup(columns) for name, columns in tabs.items()}
-    write = partial(_write_files, folder=target.qualified(), headers=headers)
     earlier_rows = F.col(number) - 1
-    placed = rows.where(F.col(key).isNotNull()).withColumns(
+    placed = rereadable(rows).withColumns(
         {
-            "_key": F.col(key).cast("string"),
+            "_key": F.col(key).cast("string") if key else F.lit(_ONLY_KEY),
             "_part": (F.floor(earlier_rows / rows_per_tab) + 1).cast("int"),
             "_tab": F.array_position(F.lit(list(tabs)), F.col("tab")).cast("int") - 1,
-            "_line": earlier_rows % rows_per_tab + 2,
+            "_line": (earlier_rows % rows_per_tab + 2).cast("int"),
         }
     )
+    segments = compressed_segments(placed.dropna(subset="_key"), tabs)
+    if not key:
+        # A segment past the last tab is never written, but makes the file even if it has no rows.
+        spare = spark.sql(f"SELECT '{_ONLY_KEY}' AS key, 1 AS part, {len(tabs)} AS tab")
+        segments = segments.unionByName(spare, allowMissingColumns=True)
+    whole_tab = Window.partitionBy("key", "part", "tab").orderBy("line")
+    whole_tab = whole_tab.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    write = partial(_write_files, folder=target.qualified(), tabs=tabs)
     written = (
-        _with_markup(spread(placed, "_key", "_line"), tabs)
-        .repartition(shuffle_partitions(rows.sparkSession), "_key", "_part")
-        .sortWithinPartitions("_key", "_part", "_tab", "_line")
-        .select("_key", "_part", "_tab", "_markup")
+        segments.repartition(shuffle_partitions(spark), "key", "part")
+        .withColumn("tab_size", F.sum("size").over(whole_tab))
+        .withColumn("columns", F.max("columns").over(whole_tab))
+        .sortWithinPartitions("key", "part", "tab", "line")
         .mapInArrow(write, "key string, part int, file_name string")
     )
-    typed_key = F.col("key").cast(rows.schema[key].dataType).alias(key)
-    return materialize(written.select(typed_key, "part", "file_name"))
+    typed_key = F.col("key").cast(rows.schema[key].dataType if key else "string")
+    return materialize(written.select(typed_key.alias(key or "workbook"), "part", "file_name"))
+
+
+def compressed_segments(placed: DataFrame, tabs: Tabs) -> DataFrame:
+    """The markup of placed rows, compressed a run at a time, with the ``columns`` that it fills."""
+    placed, widened = continue_long_texts(placed, tabs)
+
+    def width(tab: str) -> Column:
+        further = list(enumerate(widened[tab], 1))[len(tabs[tab]) :]
+        filled = (F.when(as_column(name).isNotNull(), place) for place, name in reversed(further))
+        return F.coalesce(*filled, F.lit(len(tabs[tab])))
+
+    runs = (
+        placed.withColumn("_run", F.floor(F.col("_line") / ROWS_PER_RUN))
+        .repartition(shuffle_partitions(placed.sparkSession), *_RUN)
+        .sortWithinPartitions("_key", "_part", "_tab", "_line")
+    )
+    widths = F.array(*map(width, tabs))[F.col("_tab")].alias("_width")
+    rendered = with_markup(runs, widened).select(*_RUN, "_line", widths, "_markup")
+    layouts = F.from_json(F.lit(json.dumps(list(widened.values()))), "array<array<string>>")
+    columns = F.slice(layouts[F.col("tab")], 1, F.col("width"))
+    return rendered.mapInArrow(_compress_runs, _SEGMENTS).withColumn("columns", columns)
 
 
 def file_name(key: str, part: int) -> str:
@@ -87,116 +124,86 @@ def file_name(key: str, part: int) -> str:
     return f"{readable[:48]}-{sha256(key.encode()).hexdigest()[:24]}-{part}.xlsx"
 
 
-def measure_written(files: DataFrame, folder: str, column: str) -> DataFrame:
-    """Read listed workbooks back: each tab's ``row_count``, and the ``total`` of one column.
+def measure_written(files: DataFrame, column: str) -> DataFrame:
+    """Read each ``path`` back: every tab's ``row_count``, and the ``total`` of one column.
 
     The markup is this module's own, so tasks only unzip it, a piece at a time, and Spark picks out
     the cells.
     """
-    spark = files.sparkSession
-    names = files.select("file_name").repartition(shuffle_partitions(spark), "file_name")
-    pieces = names.mapInArrow(
-        partial(_unzip_files, folder=SharedPath(spark, folder).qualified(), column=column),
-        "file_name string, tab_number int, tab string, letter string, markup string",
+    paths = files.select("path").repartition(shuffle_partitions(files.sparkSession), "path")
+    pieces = paths.mapInArrow(
+        partial(_unzip_files, column=column),
+        "path string, tab_number int, tab string, letter string, markup string",
     )
     cell = F.concat(F.lit('<c r="'), "letter", F.lit('[0-9]+"><v>([^<]*)'))
     figures = F.regexp_extract_all("markup", cell).cast("array<double>")
     total = F.aggregate(figures, F.lit(0.0), lambda so_far, figure: so_far + figure)
-    return pieces.groupBy("file_name", "tab_number", "tab").agg(
+    measured = pieces.groupBy("path", "tab_number", "tab").agg(
         (F.sum(F.regexp_count("markup", F.lit("</row>"))) - 1).alias("row_count"),
         sum_skip_missing(total).alias("total"),
     )
+    return files.join(measured, "path")
 
 
-def _with_markup(placed: DataFrame, tabs: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Render the ``contents`` of all columns once, and let each row's tab pick its cells."""
-    names = list(dict.fromkeys(chain(*tabs.values())))
-    texts = [name for name in names if not isinstance(placed.schema[name].dataType, NumericType)]
-    contents = ", ".join(_cell_content(quoted(name), name in texts) for name in names)
-    layouts = ", ".join(
-        f"array({', '.join(str(names.index(name)) for name in shown)})" for shown in tabs.values()
-    )
-    letters = ", ".join(f"'{xlsx.column_letters(index)}'" for index in range(len(names)))
-    cell = f"""'<c r="' || array({letters})[index] || _line || '"' || contents[place] || '</c>'"""
-    cells = f"""transform(array(array({contents})), contents ->
-        transform(array({layouts})[_tab], (place, index) -> {cell}))[0]"""
-    rendered = placed.selectExpr(
-        "*", f"""concat_ws('', '<row r="', _line, '">', {cells}, '</row>') AS _markup"""
-    )
-    markup, unusual = F.col("_markup"), F.concat_ws("", *map(quoted, texts)).rlike(_UNUSUAL)
-    coded = F.when(unusual, _with_codes(markup)).otherwise(markup)
-    return rendered.withColumn("_markup", coded.cast("binary"))
-
-
-def _cell_content(value: str, is_text: bool) -> str:
-    """SQL for the inside of a cell: null for a null, and an error for NaN or an infinity."""
-    if not is_text:
-        return f"""CASE abs({value}) < double('inf')
-            WHEN true THEN '><v>' || {value} || '</v>'
-            WHEN false THEN ' t="e"><v>#NUM!</v>' END"""
-    for character, entity in _ENTITIES.items():
-        value = f"replace({value}, '{character}', '{entity}')"
-    return f"""' t="inlineStr"><is><t>' || {value} || '</t></is>'"""
-
-
-def _with_codes(markup: Column) -> Column:
-    """Write as ``_xHHHH_`` what XML cannot carry, and protect carriage returns from its parser."""
-
-    def coded(piece: Column) -> Column:
-        code = F.hex(F.encode(F.substring(piece, 1, 1), "UTF-16BE"))
-        replaced = F.concat(F.lit("_x"), code, F.lit("_"), F.substr(piece, F.lit(2)))
-        return F.when(piece.rlike(f"^(?:{_NEEDS_CODE})"), replaced).otherwise(piece)
-
-    pieces = F.transform(F.split(markup, f"(?={_NEEDS_CODE})"), coded)
-    return F.replace(F.concat_ws("", pieces), F.lit("\r"), F.lit("&#13;"))
-
-
-def _header_markup(columns: Sequence[str]) -> bytes:
-    cells = "".join(
-        f'<c r="{xlsx.column_letters(index)}1" t="inlineStr"><is><t>{escape(name)}</t></is></c>'
-        for index, name in enumerate(columns)
-    )
-    return f'<row r="1">{cells}</row>'.encode()
+def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _RUN)
+        starts = [0, *pc.add(pc.indices_nonzero(reduce(pc.or_, changes)), 1).to_pylist()]
+        runs = pa.ListArray.from_arrays([*starts, len(batch)], batch["_markup"])
+        joined = pc.binary_join(runs, pa.scalar(b"", runs.type.value_type))
+        places = batch.select(["_key", "_part", "_tab", "_line"]).take(starts)
+        widths = np.maximum.reduceat(batch["_width"].to_numpy(), starts)
+        segments = map(pa.array, zip(*(deflate(markup.as_buffer()) for markup in joined)))
+        names = ["key", "part", "tab", "line", "width", *Segment._fields]
+        yield pa.record_batch([*places.columns, widths, *segments], names)
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, headers: dict[str, bytes]
+    batches: Iterator[pa.RecordBatch], folder: str, tabs: Tabs
 ) -> Iterator[pa.RecordBatch]:
     """Each file is written under a hidden name and then moved, so a retried task does no harm."""
-    system, path = _file_system(folder)
-    for (key, part), pieces in groupby(_pieces(batches), itemgetter(0)):
+    system, path = arrow_location(folder)
+    segments = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for (key, part), own in groupby(segments, itemgetter("key", "part")):
         name, draft = file_name(key, part), f"{path}/.{uuid4().hex}"
         with system.open_output_stream(draft, buffer_size=1 << 16) as target:
-            by_tab = groupby(pieces, itemgetter(1))
-            xlsx.pack(target, headers, ((tab, map(itemgetter(2), run)) for tab, run in by_tab))
+            write_zip(target, _members(own, tabs))
         system.move(draft, f"{path}/{name}")
         listed = {"key": [key], "part": pa.array([part], pa.int32()), "file_name": [name]}
         yield pa.record_batch(listed)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, bytes]]:
-    """The file, tab and joined markup of each run of rows within a batch."""
-    for batch in batches:
-        key, part, tab, markup = batch.columns
-        changes = reduce(pc.or_, (pc.not_equal(each[1:], each[:-1]) for each in (key, part, tab)))
-        starts = [0, *pc.add(pc.indices_nonzero(changes), 1).to_pylist()]
-        runs = pa.ListArray.from_arrays([*starts, len(batch)], markup)
-        for start, joined in zip(starts, pc.binary_join(runs, pa.scalar(b"", markup.type))):
-            yield (key[start].as_py(), part[start].as_py()), tab[start].as_py(), joined.as_py()
-
-
-def _unzip_files(
-    batches: Iterator[pa.RecordBatch], folder: str, column: str
-) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
-    for name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
-        with system.open_input_file(f"{path}/{name}") as workbook:
-            for number, (tab, stream, _) in enumerate(xlsx.open_tabs(workbook), 1):
+def _members(segments: Iterator[dict], tabs: Tabs) -> Iterator[Member]:
+    """The parts of one workbook, from its segments in order."""
+    framing, parts = xlsx.package(list(tabs))
+    yield from (Member(name, [_deflate_once(text.encode())]) for name, text in framing.items())
+    by_tab = groupby(segments, itemgetter("tab", "tab_size", "columns"))
+    upcoming = next(by_tab, None)
+    for tab, (part, columns) in enumerate(zip(parts, tabs.values())):
+        has_rows = upcoming is not None and upcoming[0][0] == tab
+        (_, size, columns), rows = upcoming if has_rows else ((tab, 0, columns), ())
+        body = (Segment(row["deflated"], row["crc"], row["size"]) for row in rows)
+        start, end = map(_deflate_once, (xlsx.TAB_START + header_markup(columns), xlsx.TAB_END))
+        yield Member(part, chain([start], body, [end]), size)
+        if has_rows:
+            upcoming = next(by_tab, None)
+
+
+@cache
+def _deflate_once(markup: bytes) -> Segment:
+    return deflate(markup)
+
+
+def _unzip_files(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        system, path = arrow_location(location)
+        with system.open_input_file(path) as workbook:
+            for number, (tab, stream) in enumerate(xlsx.open_tabs(workbook), 1):
                 for letter, markup in _whole_rows(stream, column):
                     piece = pa.array([markup], pa.string())
                     yield pa.record_batch(
-                        [[name], pa.array([number], pa.int32()), [tab], [letter], piece],
-                        ["file_name", "tab_number", "tab", "letter", "markup"],
+                        [[location], pa.array([number], pa.int32()), [tab], [letter], piece],
+                        ["path", "tab_number", "tab", "letter", "markup"],
                     )
 
 
@@ -210,8 +217,3 @@ def _whole_rows(tab: IO[bytes], column: str) -> Iterator[tuple[str, bytes]]:
         end = max(markup.rfind(b"<row "), 0) if more else len(markup)
         yield letter, markup[:end]
         markup = markup[end:] + more
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a Hadoop location, which is not percent-encoded and calls S3 ``s3a``."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(folder, safe=":/@")))

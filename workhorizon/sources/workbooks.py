@@ -1,8 +1,12 @@
-"""Reading XLSX files held in a ``content`` column. Files are decoded in parallel, on executors."""
+"""Reading XLSX files held in a ``content`` column. Files are decoded in parallel, on executors.
 
-from collections.abc import Iterator, Sequence
+A task hands on each block of rows as soon as it is decoded, so it never holds a whole sheet. Damage
+may only show at the very end. The file then closes with a verdict that voids its earlier blocks.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from io import BytesIO
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,31 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from workhorizon.execution import spread
+from workhorizon.execution import materialize, spread
 from workhorizon.functions.text import number_as_text, trimmed
+from workhorizon.operators.joins import join_derived
 from workhorizon.operators.reshape import YEAR_PATTERN
 from workhorizon.sources import xlsx
 
+# A block ends at this many rows, or at this many cells and letters together.
 ROWS_PER_BLOCK = 2000
+BLOCK_SIZE = 1 << 20
 
 _ROW = pa.struct(
     {"sheet_row": pa.int32(), "texts": pa.list_(pa.string()), "numbers": pa.list_(pa.float64())}
 )
-_BLOCK = pa.schema({"problem": pa.string(), "header": _ROW, "rows": pa.list_(_ROW)})
+BLOCK = pa.schema(
+    {"problem": pa.string(), "voids": pa.bool_(), "header": _ROW, "rows": pa.list_(_ROW)}
+)
 
 
 def read_blocks(files: DataFrame, header_row: int, with_rows: bool = True) -> DataFrame:
     """The first tab of each workbook, as one or more blocks of the ``rows`` below its ``headers``.
 
-    Every block keeps the file's other columns. A file that cannot be read to its end gives a
-    single row with only its ``problem``.
+    Every block keeps the file's other columns. A file that cannot be read to its end closes with a
+    row that has only its ``problem``, and that ``voids`` earlier blocks if there were any.
     """
     carried = [field for field in files.schema if field.name != "content"]
-    schema = StructType(carried + from_arrow_schema(_BLOCK).fields)
+    schema = StructType(carried + from_arrow_schema(BLOCK).fields)
     decode = partial(_decode_files, header_row=header_row, with_rows=with_rows)
     headers = F.zip_with("header.texts", "header.numbers", cell_text)
-    blocks = spread(files).mapInArrow(decode, schema)
-    return blocks.withColumn("headers", headers).drop("header")
+    return files.mapInArrow(decode, schema).withColumn("headers", headers).drop("header")
 
 
 def cell_text(text: Column, number: Column) -> Column:
@@ -51,7 +59,9 @@ def read_year_rows(files: DataFrame, fields: Sequence[str], header_row: int) ->
     Headers match a field ignoring case and non-letters, and the leftmost of equal ones counts.
     ``found`` lists the fields that the file has. An unreadable or empty file still gives a row,
     without a ``sheet_row``, so that one pass serves both the data and the verdict on the file.
+    The rows are stored, so reading them again decodes nothing.
     """
+    files = spread(files).withColumn("_file", F.monotonically_increasing_id())
     carried = [name for name in files.columns if name != "content"]
     letters = F.transform("headers", lambda header: F.lower(F.regexp_replace(header, r"\P{L}", "")))
     wanted = F.lit([field.replace("_", "") for field in fields])
@@ -75,12 +85,13 @@ def read_year_rows(files: DataFrame, fields: Sequence[str], header_row: int) ->
         }
     )
     found = F.filter(F.lit(list(fields)), lambda _, index: F.col("places")[index] >= 0)
-    return (
+    return _without_voided(
         located.withColumn("found", found)
         .select("*", F.inline_outer(F.filter("rows", has_content)))
         .select(
             *carried,
             "problem",
+            "voids",
             "found",
             "sheet_row",
             *(text_at(F.col("places")[index]).alias(field) for index, field in enumerate(fields)),
@@ -90,51 +101,60 @@ def read_year_rows(files: DataFrame, fields: Sequence[str], header_row: int) ->
     )
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch], **layout) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        carried = batch.drop_columns("content")
-        for index, content in enumerate(batch["content"]):
-            for block in _blocks_or_problem(content.as_py(), **layout):
-                yield pa.record_batch(
-                    carried.slice(index, 1).columns + block.columns,
-                    names=carried.schema.names + block.schema.names,
-                )
-
+def in_blocks(rows: Iterable[xlsx.Row], header_row: int) -> Iterator[dict]:
+    """The rows below the header in one or more bounded blocks. The last comes after all is read."""
+    header, block, size = (header_row, [], []), [], 0
+    for row in rows:
+        if row[0] == header_row:
+            header = row
+        elif row[0] > header_row:
+            if len(block) == ROWS_PER_BLOCK or size > BLOCK_SIZE:
+                yield {"header": header, "rows": block}
+                block, size = [], 0
+            block.append(row)
+            size += len(row[1]) + sum(map(len, filter(None, row[1])))
+    yield {"header": header, "rows": block}
 
-def _blocks_or_problem(content: bytes, **layout) -> list[pa.RecordBatch]:
-    """Nothing is handed on until the whole file has been read, since damage may come last."""
-    try:
-        return [
-            pa.RecordBatch.from_pylist([block], _BLOCK) for block in _checked(content, **layout)
-        ]
-    except _Unreadable as problem:
-        return [pa.RecordBatch.from_pylist([{"problem": str(problem)}], _BLOCK)]
 
+def blocks_with_verdict(file: pa.RecordBatch, blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """A file's one row beside each of its blocks, as they come, and beside its verdict if bad."""
 
-class _Unreadable(Exception):
-    """A fault of the file, as opposed to one in what is done with its rows."""
+    def checked() -> Iterator[dict]:
+        with xlsx.blaming_the_file():
+            yield from blocks
 
+    def beside_file(block: dict) -> pa.RecordBatch:
+        own = pa.RecordBatch.from_pylist([block], BLOCK)
+        return pa.record_batch(file.columns + own.columns, file.schema.names + BLOCK.names)
 
-def _checked(content: bytes, **layout) -> Iterator[dict]:
+    has_blocks = False
     try:
-        yield from _blocks(content, **layout)
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damaged bytes surface as many kinds of error from the zip, deflate and XML layers.
-        problem = f"not a readable workbook ({type(error).__name__}: {ascii(str(error))})"
-        raise _Unreadable(problem) from error
-
-
-def _blocks(content: bytes, header_row: int, with_rows: bool) -> Iterator[dict]:
-    _, markup, strings = next(xlsx.open_tabs(BytesIO(content)))
-    header, rows = (header_row, [], []), []
-    for row in xlsx.parse_rows(markup, strings):
-        if row[0] == header_row:
-            header = row
-        elif row[0] > header_row and with_rows:
-            if len(rows) == ROWS_PER_BLOCK:
-                yield {"header": header, "rows": rows}
-                rows = []
-            rows.append(row)
-    yield {"header": header, "rows": rows}
+        for block in checked():
+            yield beside_file(block)
+            has_blocks = True
+    except xlsx.Unreadable as problem:
+        yield beside_file({"problem": str(problem), "voids": has_blocks})
+
+
+def _decode_files(
+    batches: Iterator[pa.RecordBatch], header_row: int, with_rows: bool
+) -> Iterator[pa.RecordBatch]:
+    def blocks_of(workbook: IO[bytes]) -> Iterator[dict]:
+        rows = xlsx.parse_rows(*xlsx.open_tab(workbook, 0))
+        wanted = rows if with_rows else (row for row in rows if row[0] == header_row)
+        yield from in_blocks(wanted, header_row)
+
+    for batch in batches:
+        carried = batch.drop_columns("content")
+        for index, content in enumerate(batch["content"].fill_null(b"")):
+            blocks = blocks_of(pa.BufferReader(content.as_buffer()))
+            yield from blocks_with_verdict(carried.slice(index, 1), blocks)
+
+
+def _without_voided(rows: DataFrame) -> DataFrame:
+    """Store decoded rows, and leave of each voided ``_file`` only its verdict."""
+    stored = materialize(rows)
+    voided = stored.where("voids").selectExpr("_file", "string(NULL) AS problem")
+    if not voided.isEmpty():
+        stored = join_derived(stored, voided, voided.columns, "left_anti")
+    return stored.drop("_file", "voids")

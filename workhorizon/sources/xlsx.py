@@ -3,47 +3,109 @@
 import math
 import posixpath
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import IO
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from xml.sax.saxutils import quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZipFile
 
 # Limits and namespaces of the Office Open XML format.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
+MAX_CELL_UNITS = 32_767
 MAX_TAB_NAME = 31
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 MEDIA = "application/vnd.openxmlformats"
 
-LARGE_TAB_BYTES = 128 << 20
+TAB_START = f'<worksheet xmlns="{MAIN}" xml:space="preserve"><sheetData>'.encode()
+TAB_END = b"</sheetData></worksheet>"
 
 # A row's number, then its text cells and its numeric cells, both by column.
 Row = tuple[int, list[str | None], list[float | None]]
 
 
+class Unreadable(Exception):
+    """A fault of the file, as opposed to one in what is done with its rows."""
+
+
+@contextmanager
+def blaming_the_file() -> Iterator[None]:
+    try:
+        yield
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged bytes surface as many kinds of error from the zip, deflate and XML layers.
+        problem = f"not a readable workbook ({type(error).__name__}: {ascii(str(error))})"
+        raise Unreadable(problem) from error
+
+
+class SharedStrings:
+    """A workbook's distinct texts in one buffer, at little more than the size of their letters."""
+
+    def __init__(self, items: Iterable[Element]):
+        self._letters, self._edges = bytearray(), array("Q", [0])
+        for item in items:
+            self._letters += _text(item).encode()
+            self._edges.append(len(self._letters))
+
+    def __getitem__(self, index: int) -> str:
+        if not 0 <= index < len(self._edges) - 1:
+            raise IndexError(f"there is no shared string {index}")
+        return self._letters[self._edges[index] : self._edges[index + 1]].decode()
+
+
 def column_letters(index: int) -> str:
     """The name of a column counted from 0: A, B, ..., Z, AA."""
     earlier, last = divmod(index, 26)
     return (column_letters(earlier - 1) if earlier else "") + chr(ord("A") + last)
 
 
-def open_tabs(workbook: IO[bytes]) -> Iterator[tuple[str, IO[bytes], list[str]]]:
-    """Each tab's name and markup, in the workbook's own order, with the shared strings."""
+def tab_names(workbook: IO[bytes]) -> list[str]:
+    return [name for name, _ in _contents(ZipFile(workbook))[0]]
+
+
+def open_tabs(workbook: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]]:
+    """Each tab's name and markup, in the workbook's own order."""
+    archive = ZipFile(workbook)
+    return ((name, archive.open(part)) for name, part in _contents(archive)[0])
+
+
+def open_tab(workbook: IO[bytes], index: int) -> tuple[IO[bytes], SharedStrings]:
+    """What :func:`parse_rows` needs for one tab."""
     archive = ZipFile(workbook)
+    tabs, shared = _contents(archive)
+    strings = SharedStrings(_children(archive.open(shared), "*") if shared else ())
+    return archive.open(tabs[index][1]), strings
+
+
+def _contents(archive: ZipFile) -> tuple[list[tuple[str, str]], str | None]:
+    """The name and part of each tab, and the part with the shared strings if there is one."""
     book = dict(_links(archive, "").values())["officeDocument"]
-    links = _links(archive, book)
-    shared = dict(links.values()).get("sharedStrings")
-    strings = [_text(item) for item in fromstring(archive.read(shared))] if shared else []
-    tabs = fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
+    links, tabs = _links(archive, book), []
+    for tab in fromstring(archive.read(book)).findall("{*}sheets/{*}sheet"):
+        (link,) = (value for name, value in tab.items() if name.endswith("}id"))
+        tabs.append((tab.get("name"), links[link][1]))
     if not tabs:
         raise ValueError("the workbook has no sheet")
-    for tab in tabs:
-        (link,) = (value for name, value in tab.items() if name.endswith("}id"))
-        yield tab.get("name"), archive.open(links[link][1]), strings
+    return tabs, dict(links.values()).get("sharedStrings")
+
+
+def _children(part: IO[bytes], path: str) -> Iterator[Element]:
+    """The children of one element, each taken out of the tree as soon as it is whole."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    while piece := part.read(1 << 14):
+        parser.feed(piece)
+        if (parent := document.find(path)) is not None:
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
 def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -58,9 +120,12 @@ def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def parse_rows(part: IO[bytes], strings: Sequence[str]) -> Iterator[Row]:
+def parse_rows(
+    part: IO[bytes], strings: SharedStrings, error_number: float | None = None
+) -> Iterator[Row]:
+    """A tab's rows, one at a time. An error cell has its code as text, and ``error_number``."""
     number, places = 0, {}
-    for _, row in iterparse(part):
+    for row in _children(part, "*/{*}sheetData"):
         if not row.tag.endswith("}row"):
             continue
         number, value_tag = int(row.get("r", number + 1)), row.tag[:-3] + "v"
@@ -80,6 +145,8 @@ def parse_rows(part: IO[bytes], strings: Sequence[str]) -> Iterator[Row]:
                 figure = parsed if math.isfinite(parsed := float(raw)) else None
             elif raw and kind == "b":
                 text = "FALSE" if raw == "0" else "TRUE"
+            elif raw and kind == "e":
+                text, figure = raw, error_number
             elif raw:
                 text = strings[int(raw)] if kind == "s" else _unescaped(raw)
             texts.append(text)
@@ -114,41 +181,21 @@ def _unescaped(text: str) -> str:
     return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
-def pack(
-    target: IO[bytes], headers: Mapping[str, bytes], bodies: Iterable[tuple[int, Iterable[bytes]]]
-) -> None:
-    """Stream a workbook to ``target``.
-
-    ``headers`` gives every tab's name and first ``<row>``. ``bodies`` gives the markup of the
-    further rows for the tabs that have some, by their index.
-    """
-    parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(headers) + 1)]
+def package(tabs: Sequence[str]) -> tuple[dict[str, str], list[str]]:
+    """For a workbook with these tabs: its other parts by name, and the names of the tabs' parts."""
+    parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(tabs) + 1)]
     listed = "".join(
         f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
-        for number, name in enumerate(headers, 1)
+        for number, name in enumerate(tabs, 1)
     )
-    unwritten = dict(enumerate(headers.values()))
-    with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
-        archive.writestr("[Content_Types].xml", _content_types(parts))
-        archive.writestr("_rels/.rels", _link_list("officeDocument", ["xl/workbook.xml"]))
-        archive.writestr("xl/_rels/workbook.xml.rels", _link_list("worksheet", parts))
-        archive.writestr(
-            "xl/workbook.xml",
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>',
-        )
-        for index, body in bodies:
-            _write_tab(archive, parts[index], chain([unwritten.pop(index)], body))
-        for index, header in unwritten.items():
-            _write_tab(archive, parts[index], iter([header]))
-
-
-def _write_tab(archive: ZipFile, part: str, rows: Iterator[bytes]) -> None:
-    """A part that may pass 2 GiB must say so before it starts, so its beginning is held back."""
-    start = bytearray(f'<worksheet xmlns="{MAIN}" xml:space="preserve"><sheetData>'.encode())
-    while len(start) <= LARGE_TAB_BYTES and (piece := next(rows, None)):
-        start += piece
-    with archive.open(f"xl/{part}", "w", force_zip64=len(start) > LARGE_TAB_BYTES) as tab:
-        tab.writelines(chain([start], rows, [b"</sheetData></worksheet>"]))
+    book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>'
+    framing = {
+        "[Content_Types].xml": _content_types(parts),
+        "_rels/.rels": _link_list("officeDocument", ["xl/workbook.xml"]),
+        "xl/_rels/workbook.xml.rels": _link_list("worksheet", parts),
+        "xl/workbook.xml": book,
+    }
+    return framing, [f"xl/{part}" for part in parts]
 
 
 def _link_list(kind: str, targets: Sequence[str]) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, run_each
+from workhorizon.execution import run_each
 from workhorizon.functions.aggregates import sum_skip_missing
 from workhorizon.operators.joins import join_lookup
 from workhorizon.operators.reshape import union_all
@@ -32,7 +32,7 @@ def stream_workbook_landing(
     stored = TableFolder(spark, output)
 
     def save(files: DataFrame) -> None:
-        decoded = materialize(decode_workbooks(files))
+        decoded = decode_workbooks(files)
         copies = decoded.where(F.col("problem").isNull()).select(*workbook, *order)
         rivals = [stored.read("landed", copies.select(*workbook))] if "landed" in stored else []
         newest = union_all([copies, *rivals]).groupBy(*workbook).agg(F.max(arrival()).alias("copy"))
