@@ -17,7 +17,7 @@ from workhorizon.plans.industries import spellings
 from workhorizon.plans.industries import sql as industries_sql
 from workhorizon.plans.quality import losses, reconcile
 from workhorizon.plans.quality import sql as quality_sql
-from workhorizon.plans.revisions import merge, refresh
+from workhorizon.plans.revisions import merge, refresh, republish
 from workhorizon.plans.revisions import sql as revisions_sql
 from workhorizon.streaming import releases as release_streams
 from workhorizon.streaming import revisions as revision_streams
@@ -98,6 +98,7 @@ STATED = {
     spellings.industry_mapping_issues: industries_sql.MAPPING_ISSUES,
     merge.merge_employment_revisions: revisions_sql.MERGED_EMPLOYMENT,
     refresh.refresh_growth_after_revisions: revisions_sql.REFRESHED_GROWTH,
+    republish.republish_after_revisions: revisions_sql.MOVED_FIGURES,
     revision_streams.stream_latest_cells: streaming_sql.LATEST_CELLS,
     revision_streams.stream_revision_activity: streaming_sql.REVISION_ACTIVITY,
     sheet_streams.stream_openings_by_broad: streaming_sql.CURRENT_OPENINGS_BY_BROAD,

@@ -25,6 +25,7 @@ from workhorizon.plans.quality.inventory import describe_inputs
 from workhorizon.plans.quality.losses import repeated_series_report
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import InputError
+from workhorizon.sources.workbook_set import WorkbookSet
 
 
 def one_area_forecast(folder: Path, area: str) -> str:
@@ -50,7 +51,7 @@ def test_reruns_replace_results_and_workbooks_and_keep_empty_tables(spark, tmp_p
     saved, books = str(tmp_path / "saved"), str(tmp_path / "books")
     for area in ("Earlier", "Later"):
         main(["preprocess", one_area_forecast(tmp_path / area, area), saved])
-        export_by_area(rows_by_tab(TableFolder(spark, saved)), TableFolder(spark, books), 3)
+        export_by_area(rows_by_tab(TableFolder(spark, saved)), WorkbookSet(spark, books), 3)
 
     catalog = register_catalog(spark, saved)
     assert all(spark.table(r.saved_as).columns == r.columns.split() for r in RESULTS)
@@ -63,7 +64,7 @@ def test_reruns_replace_results_and_workbooks_and_keep_empty_tables(spark, tmp_p
         ],
     )
     assert [file.name[:5] for file in exported_files(books)] == ["later", "later"]
-    tabs = read_back(TableFolder(spark, books)).where("sheet LIKE '%_all' OR sheet_number = 20")
+    tabs = read_back(WorkbookSet(spark, books)).where("sheet LIKE '%_all' OR sheet_number = 20")
     assert_rows(tabs.drop("area", "sheet"), [(12, 4, 0), (13, 2, 18), (14, 2, 0), (20, 0, 0)])
 
 
@@ -156,6 +157,16 @@ def test_aliases_that_clash_or_hide_an_input_fail_clearly(spark, awkward_folder,
         read_input(spark, awkward_folder, "noc_broad", aliases)
 
 
+def test_an_alias_for_one_table_leaves_the_others_alone(spark):
+    table = spark.sql("SELECT 1 AS industry, 2 AS region")
+    aliases = Aliases(
+        columns={"region": "geographic_area", "industry": "trade"},
+        columns_of={"industry_mapping": {"industry": "industry_name"}},
+    )
+    assert aliases.rename(table, "industry_mapping").columns == ["industry_name", "geographic_area"]
+    assert aliases.rename(table, "demand_industry").columns == ["trade", "geographic_area"]
+
+
 def test_repeats_are_reported_for_sheets_without_a_variable(spark, tmp_path):
     plain = one_area_forecast(tmp_path / "plain", "A")
     for name in SHEETS:

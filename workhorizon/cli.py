@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from workhorizon.plans.dashboard.publish import publish_pages, show_selection
 from workhorizon.plans.dashboard.saved import SavedForecast
 from workhorizon.plans.forecast.aliases import NO_ALIASES, Aliases
-from workhorizon.plans.forecast.export import INDEX, export_by_area, rows_by_tab
-from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
+from workhorizon.plans.forecast.export import export_all_areas, export_by_area, rows_by_tab
+from workhorizon.plans.forecast.inputs import INPUTS, TOTAL_AREA, Forecast
+from workhorizon.plans.forecast.passed_on import import_workbook, loaded_sheets
 from workhorizon.plans.forecast.preprocess import describe_catalog, save_results
+from workhorizon.plans.forecast.results import inputs_of
 from workhorizon.plans.history.store import build_forecast_history
+from workhorizon.plans.industries.remap import MAPPED_RESULTS, MAPPING, adopt_mapping
 from workhorizon.plans.releases.downloads import read_release_files, scan_downloads
 from workhorizon.plans.releases.preprocess import (
     RELEASES_PER_WAVE,
@@ -21,11 +24,15 @@ from workhorizon.plans.releases.preprocess import (
     process_releases,
     rejected_releases,
 )
+from workhorizon.plans.revisions.feed import FEED
 from workhorizon.plans.revisions.merge import BATCHES, merge_employment_revisions
 from workhorizon.plans.revisions.refresh import refresh_growth_after_revisions
+from workhorizon.plans.revisions.republish import REVISED_RESULTS, republish
 from workhorizon.session import build_session
 from workhorizon.sources.folder import TableFolder
-from workhorizon.sources.tables import InputError
+from workhorizon.sources.lookups import read_lookup_csv
+from workhorizon.sources.tables import InputError, read_table
+from workhorizon.sources.workbook_set import INDEX, WorkbookSet
 from workhorizon.streaming.releases import stream_release_readiness, stream_workbook_landing
 from workhorizon.streaming.revisions import stream_latest_cells, stream_revision_activity
 from workhorizon.streaming.sheets import stream_openings_by_broad, stream_sector_employment
@@ -42,9 +49,7 @@ STREAMS = {
 
 def preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn the seven input tables into the twenty saved results."""
-    aliases = Aliases.read(spark, options.aliases) if options.aliases else NO_ALIASES
-    forecast = Forecast.read(spark, options.input, aliases=aliases)
-    saved = save_results(forecast, TableFolder(spark, options.output))
+    saved = save_results(_read_forecast(spark, options, INPUTS), TableFolder(spark, options.output))
     describe_catalog(saved).orderBy("table_name").show(truncate=False)
 
 
@@ -79,10 +84,38 @@ def history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write saved results as one workbook per area."""
-    saved, exported = TableFolder(spark, options.input), TableFolder(spark, options.output)
-    export_by_area(rows_by_tab(saved).where(_chosen_forecast(saved, options.release)), exported)
-    print(f"the workbooks are listed in {exported.path}/{INDEX}")
+    """Write saved results as one workbook per area, or as one for all areas."""
+    saved, books = TableFolder(spark, options.input), WorkbookSet(spark, options.output)
+    write = export_all_areas if options.all_areas else export_by_area
+    write(rows_by_tab(saved).where(_chosen_forecast(saved, options.release)), books)
+    print(f"the workbooks are listed in {books.path}/{INDEX}")
+
+
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save every sheet of a workbook as a typed table."""
+    loaded = import_workbook(spark, options.input, options.output)
+    for sheet, table in loaded_sheets(loaded).items():
+        print(f"{sheet}: {table.schema.toDDL()}")
+
+
+def remap(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the saved industry results from an edited mapping; show the largest shifts."""
+    forecast = _read_forecast(spark, options, inputs_of(MAPPED_RESULTS))
+    path, own_names = options.mapping, (options.name_column, options.sector_column)
+    edited = read_lookup_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    aliases = Aliases(columns={own: name for own, name in zip(own_names, INPUTS[MAPPING]) if own})
+    shifts = adopt_mapping(forecast, edited, TableFolder(spark, options.output), aliases)
+    turnover = F.abs("gained") + F.abs("lost")
+    shifts.where(turnover > 0).orderBy(turnover.desc()).show(truncate=False)
+
+
+def correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry the feed of corrections through to saved results and published pages."""
+    forecast = _read_forecast(spark, options, inputs_of(REVISED_RESULTS))
+    feed = read_table(spark, options.input, FEED)
+    saved, published = TableFolder(spark, options.output), TableFolder(spark, options.pages)
+    moved = republish(forecast, feed, saved, published, options.default_area)
+    moved.groupBy("dataset", "change").count().orderBy("dataset", "change").show(99, truncate=False)
 
 
 def revise(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,6 +129,13 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.stream](spark, options.input, options.output, options.interval)
 
 
+def _read_forecast(
+    spark: SparkSession, options: argparse.Namespace, names: Iterable[str]
+) -> Forecast:
+    aliases = Aliases.read(spark, options.aliases) if options.aliases else NO_ALIASES
+    return Forecast.read(spark, options.input, names, aliases)
+
+
 def _chosen_forecast(saved: TableFolder, release: int) -> Column:
     """A folder holds the results of either one forecast or many releases."""
     return of_release(saved, release) if "releases" in saved else F.lit(True)
@@ -107,13 +147,19 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(job: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.add_argument("input", help="the folder to read")
+        command.add_argument("input", help=f"the {'workbook' if job is load else 'folder'} to read")
         if job is not show:
             command.add_argument("output", help="the folder to write")
         command.set_defaults(job=job)
         return command
 
-    add(preprocess).add_argument("--aliases", help="a JSON file of other table and column names")
+    preprocessing, remapping, correcting = add(preprocess), add(remap), add(correct)
+    for command in (preprocessing, remapping, correcting):
+        command.add_argument("--aliases", help="a JSON file of other table and column names")
+    remapping.add_argument("mapping", help="the edited mapping, as CSV or Parquet")
+    remapping.add_argument("--name-column", help="its column of industry names")
+    remapping.add_argument("--sector-column", help="its column of sectors")
+    correcting.add_argument("pages", help="the folder of the published pages")
     releasing = add(releases)
     releasing.add_argument(
         "--downloads", action="store_true", help="read plain files, not the release_files table"
@@ -122,7 +168,10 @@ def _parser() -> argparse.ArgumentParser:
         "--wave", type=int, default=RELEASES_PER_WAVE, help="releases to publish at a time"
     )
     publishing, showing, exporting = add(dashboard), add(show), add(export)
-    publishing.add_argument("--default-area", default=TOTAL_AREA, help="the area pages open on")
+    for command in (publishing, correcting):
+        command.add_argument("--default-area", default=TOTAL_AREA, help="the area pages open on")
+    exporting.add_argument("--all-areas", action="store_true", help="one workbook for all areas")
+    add(load)
     for control in ("area", "broad", "teer"):
         showing.add_argument(f"--{control}", help="the label to choose instead of the default")
     for command in (publishing, showing, exporting):

@@ -1,12 +1,12 @@
 """The dashboard jobs: from saved results to chart-ready rows, for every selection or for one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, run_each, scratch_scope
+from workhorizon.execution import run_each, scratch_scope
 from workhorizon.functions.formats import (
     component_caption,
     format_count,
@@ -17,13 +17,13 @@ from workhorizon.operators.joins import join_lookup
 from workhorizon.operators.linked import keys_by_choice, linked_filter
 from workhorizon.operators.reshape import union_all
 from workhorizon.plans.dashboard.charts import order_categories, slice_shares
-from workhorizon.plans.dashboard.pages import PAGES, Page, category_column
+from workhorizon.plans.dashboard.pages import PAGES, Page
 from workhorizon.plans.dashboard.saved import SavedForecast
 from workhorizon.plans.dashboard.selections import numbered_choices
 from workhorizon.plans.forecast.facts import CODE_PLACES
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
 from workhorizon.plans.forecast.preprocess import save_results
-from workhorizon.plans.forecast.results import RESULTS, Result
+from workhorizon.plans.forecast.results import RESULTS, Result, category_column
 from workhorizon.sources.folder import TableFolder
 
 STACKED_BARS = [result for result in RESULTS if result.chart == "openings"]
@@ -35,28 +35,42 @@ _DRAWING = ("rounded", "share", "median_value", "median_order")
 
 
 def publish_pages(
-    saved: SavedForecast, published: TableFolder, default_area: str = TOTAL_AREA
+    saved: SavedForecast,
+    published: TableFolder,
+    default_area: str = TOTAL_AREA,
+    only_stale: bool = False,
 ) -> TableFolder:
     """Replace the published dashboard with one made from the saved results, and nothing else.
 
     It holds a ``<name>_page`` table per page, sorted so that a read by link key skips most of it,
-    ``filter_options`` with the choices of the five filters, and ``filter_defaults``.
+    ``filter_options`` with the choices of the five filters, ``filter_defaults`` and
+    ``median_orders``. With ``only_stale``, a table stays if its results have not been saved anew.
     """
 
+    def publish(name: str, sources: Iterable[str], rows: Callable[[], DataFrame]) -> DataFrame:
+        editions = [saved.editions.get(source) for source in sources]
+        if name in published and all(editions):
+            if published.properties(name).get("made_from") == editions:
+                return published.read(name)
+        return published.replace(name, rows(), made_from=editions)
+
     def publish_page(page: Page, orders: DataFrame) -> None:
-        published.replace(f"{page.name}_page", chart_rows(page, saved.results, orders))
+        shown = (result.name for result in page.results)
+        publish(f"{page.name}_page", shown, lambda: chart_rows(page, saved.results, orders))
 
     def publish_charts() -> None:
-        orders = materialize(_median_orders(saved.results))
+        bars = (result.name for result in STACKED_BARS)
+        orders = publish("median_orders", bars, lambda: _median_orders(saved.results))
         run_each(lambda page: publish_page(page, orders), PAGES)
 
     def publish_filters() -> None:
         defaults = {"area": default_area, **saved.default_labels}
-        published.replace("filter_options", _filter_options(saved.results))
+        sources = (page.source for page in PAGES)
+        publish("filter_options", sources, lambda: _filter_options(saved.results))
         published.replace("filter_defaults", _filter_defaults(published.spark, defaults))
 
-    with scratch_scope(published.spark), published.transaction(replace_all=True):
-        run_each(lambda publish: publish(), [publish_charts, publish_filters])
+    with scratch_scope(published.spark), published.transaction(replace_all=not only_stale):
+        run_each(lambda step: step(), [publish_charts, publish_filters])
     return published
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from workhorizon.plans.dashboard.pages import DEFAULT_CODES
-from workhorizon.plans.forecast.preprocess import CODE_LABELS, saved_results
+from workhorizon.plans.forecast.preprocess import CODE_LABELS, EDITIONS, saved_results
 from workhorizon.plans.forecast.results import RESULTS
 from workhorizon.plans.releases.preprocess import of_release, release_code_labels
 from workhorizon.sources.folder import TableFolder
@@ -15,10 +15,14 @@ from workhorizon.sources.tables import InputError
 
 @dataclass(frozen=True)
 class SavedForecast:
-    """The twenty results by name, and the ``broad`` and ``teer`` that the drill-down opens on."""
+    """The twenty results by name, and the ``broad`` and ``teer`` that the drill-down opens on.
+
+    A result's entry in ``editions``, if it has one, changes whenever the result is saved.
+    """
 
     results: Mapping[str, DataFrame]
     default_labels: Mapping[str, str | None]
+    editions: Mapping[str, str]
 
     @classmethod
     def open(cls, saved: TableFolder, release: int = 0) -> "SavedForecast":
@@ -32,6 +36,5 @@ class SavedForecast:
             labels = release_code_labels(saved, release)
         elif (labels := saved.progress.get(CODE_LABELS)) is None:
             raise InputError(f"{saved.path} has no record of its labels; preprocess it again")
-        return cls(
-            results, {level: labels[level].get(code) for level, code in DEFAULT_CODES.items()}
-        )
+        defaults = {level: labels[level].get(code) for level, code in DEFAULT_CODES.items()}
+        return cls(results, defaults, dict(saved.progress.get(EDITIONS, {})))

@@ -15,14 +15,17 @@ class Aliases:
     """The caller's names, each with the expected name that it stands for.
 
     Aliases match exactly and apply all at once, so two names can be swapped. Others stay.
+    ``columns`` holds for every table. ``columns_of`` holds only for the table that it is listed
+    under, by expected name, and comes first there.
     """
 
     tables: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
+    columns_of: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Aliases":
-        """From a JSON file with the objects ``tables`` and ``columns``."""
+        """From a JSON file with any of the objects ``tables``, ``columns`` and ``columns_of``."""
         return cls(**json.loads(SharedPath(spark, path).read_text()))
 
     def source_table(self, spark: SparkSession, folder: str, name: str) -> str:
@@ -39,14 +42,14 @@ class Aliases:
 
     def rename(self, table: DataFrame, name: str) -> DataFrame:
         """The table with the expected column names."""
-        sources = {}
+        sources, columns = {}, {**self.columns, **self.columns_of.get(name, {})}
         for own in table.columns:
-            expected = self.columns.get(own, own)
+            expected = columns.get(own, own)
             if sources.setdefault(expected, own) != own:
                 raise InputError(
                     f"in {name}, {sources[expected]} and {own} would both be read as {expected}"
                 )
-        return table.toDF(*(self.columns.get(own, own) for own in table.columns))
+        return table.toDF(*(columns.get(own, own) for own in table.columns))
 
 
 NO_ALIASES = Aliases()

@@ -160,7 +160,7 @@ def build_facts(forecast: Forecast) -> dict[str, DataFrame]:
     """The compact fact table of every sheet in the forecast. Names are matched once for all."""
     facts = {s: occupation_fact(forecast, s) for s in OCCUPATION_SHEETS if s in forecast}
     if "industry_mapping" in forecast:
-        matches = match_industries(forecast)
+        matches = match_industries(forecast) if forecast.matches is None else forecast.matches
         facts |= {s: industry_fact(forecast, s, matches) for s in INDUSTRY_SHEETS if s in forecast}
     return facts
 

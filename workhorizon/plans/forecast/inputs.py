@@ -100,11 +100,13 @@ class Forecast:
     """Prepared inputs by name. A job is given only those that it reads.
 
     ``scope`` names columns that tell independent forecasts apart within the same tables, such as
-    a release number. No label, match, total or rank ever crosses a scope.
+    a release number. No label, match, total or rank ever crosses a scope. ``matches`` spares
+    matching the industry names again, if that has been done.
     """
 
     tables: Mapping[str, DataFrame]
     scope: tuple[str, ...] = ()
+    matches: DataFrame | None = None
 
     @classmethod
     def read(
@@ -131,6 +133,10 @@ class Forecast:
     def only(self, names: Iterable[str]) -> "Forecast":
         return replace(self, tables={name: self[name] for name in names})
 
+    def using(self, name: str, table: DataFrame) -> "Forecast":
+        """The forecast with one input exchanged."""
+        return Forecast({**self.tables, name: prepare(table, name)}, self.scope)
+
     def within(self, area: str, sheets: Iterable[str]) -> "Forecast":
         """The forecast with some sheets narrowed to one area."""
         # Both spellings agree up to the first "and". Unlike the equality, that reaches the scan.

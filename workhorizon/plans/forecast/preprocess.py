@@ -1,6 +1,7 @@
 """The preprocessing job, and the catalog of the results that it saves."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import InputError
 
 CODE_LABELS = "code_labels"
+EDITIONS = "editions"
 
 
 def save_results(forecast: Forecast, saved: TableFolder) -> TableFolder:
@@ -26,15 +28,26 @@ def save_results(forecast: Forecast, saved: TableFolder) -> TableFolder:
     Each is saved with its link group and link key, even if it is empty, and the labels of the two
     code lists are noted beside them. Readers see all twenty of this run or all of the last one.
     """
+    with scratch_scope(saved.spark), saved.transaction(replace_all=True):
+        replace_results(forecast, RESULTS, saved)
+        saved.progress[CODE_LABELS] = labels_by_code(code_labels(forecast))
+    return saved
+
+
+def replace_results(
+    forecast: Forecast, results: Sequence[Result], saved: TableFolder
+) -> dict[str, DataFrame]:
+    """Within a transaction, save some results in place of their namesakes, as a new edition."""
+    if "releases" in saved:
+        raise InputError(f"{saved.path} holds many releases, not the results of one forecast")
+    editions = saved.progress.setdefault(EDITIONS, {})
 
     def save(result: Result, rows: DataFrame) -> DataFrame:
+        editions[result.name] = uuid4().hex
         table = in_chart_order(result, rows, forecast.scope)
         return saved.replace(result.saved_as, table, **result.link.properties())
 
-    with scratch_scope(saved.spark), saved.transaction(replace_all=True):
-        map_results(forecast, RESULTS, save)
-        saved.progress[CODE_LABELS] = labels_by_code(code_labels(forecast))
-    return saved
+    return map_results(forecast, results, save)
 
 
 def saved_results(saved: TableFolder) -> dict[str, DataFrame]:

@@ -272,13 +272,17 @@ _RESULTS = {
 }
 
 
-def stacked_results(*groups: str) -> str:
-    """The results of some link groups in one table, with ``dataset`` and ``category``."""
+def stacked_results(*groups: str, reading: str = "") -> str:
+    """The results of some link groups in one table, with ``dataset`` and ``category``.
+
+    Only those are taken whose query names ``reading``.
+    """
     selects = (
         f"""SELECT '{name}' AS dataset, '{group}' AS link_group, {category} AS category, *
         FROM ({query})"""
         for group in groups
         for name, (query, _, _, category) in _RESULTS[group].items()
+        if reading in query
     )
     return f"({' UNION ALL BY NAME '.join(selects)})"
 

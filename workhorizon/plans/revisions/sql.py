@@ -1,6 +1,12 @@
 """The outcome of applying all corrections, restated in DuckDB SQL."""
 
-from workhorizon.plans.forecast.sql import AREA, cells_of, ten_year_growth
+from workhorizon.plans.forecast.sql import (
+    AREA,
+    EMPLOYMENT_YEARS,
+    cells_of,
+    stacked_results,
+    ten_year_growth,
+)
 
 WINNING_REVISIONS = f"""(SELECT *, count(*) OVER (PARTITION BY noc, area, year) AS revision_count
     FROM (SELECT DISTINCT noc, {AREA} AS area, forecast_year AS year, revision_id, revised_at,
@@ -29,3 +35,38 @@ FROM (SELECT area, broad, coalesce(sum(value) FILTER (year = 2024), 0) AS first,
     FROM {_REVISED_CELLS} LEFT JOIN noc_broad ON broad_num = substr(noc, 2, 1)
     WHERE year IN (2024, 2034)
     GROUP BY ALL HAVING count(revision_id) > 0)"""
+
+_YEAR_COLUMNS = ", ".join(f"y{year}" for year in EMPLOYMENT_YEARS)
+_CORRECTED_CELLS = ", ".join(
+    f"coalesce(revised[{year}], if(count(s.noc) = 0, 0, sum(y{year})))" for year in EMPLOYMENT_YEARS
+)
+_EMPLOYMENT_FIGURES = f"""SELECT dataset, area, noc, category, sum(value) AS value
+    FROM {stacked_results("region1", "drilldown", reading="employment_occupation")} GROUP BY ALL"""
+
+MOVED_FIGURES = f"""
+WITH sheet AS (SELECT *, {AREA} AS area FROM employment_occupation),
+series AS (
+    SELECT noc, area, map(list(year), list(coalesce(revised, 0))) AS revised
+    FROM {WINNING_REVISIONS} WHERE year BETWEEN 2024 AND 2034 GROUP BY ALL),
+titles AS (SELECT noc, min(description) AS title FROM sheet GROUP BY noc),
+corrected AS MATERIALIZED (
+    SELECT noc, description, geographic_area, {_YEAR_COLUMNS}
+    FROM sheet ANTI JOIN series USING (noc, area)
+    UNION ALL
+    SELECT r.noc, title, r.area, {_CORRECTED_CELLS}
+    FROM series r LEFT JOIN titles t ON t.noc = r.noc
+    LEFT JOIN sheet s ON s.noc = r.noc AND s.area = r.area
+    GROUP BY r.noc, title, r.area, revised),
+earlier AS ({_EMPLOYMENT_FIGURES}),
+later AS (WITH employment_occupation AS (FROM corrected) {_EMPLOYMENT_FIGURES})
+SELECT * FROM (
+    SELECT coalesce(a.dataset, b.dataset) AS dataset, coalesce(a.area, b.area) AS area,
+        coalesce(a.noc, b.noc) AS noc, coalesce(a.category, b.category) AS category,
+        CASE WHEN a.dataset IS NULL THEN 'added' WHEN b.dataset IS NULL THEN 'removed'
+            WHEN if(isfinite(a.value) AND isfinite(b.value),
+                abs(b.value - a.value) > 1e-9 * greatest(1, abs(a.value)),
+                a.value IS DISTINCT FROM b.value) THEN 'changed' END AS change,
+        a.value AS old_value, b.value AS new_value
+    FROM earlier a FULL JOIN later b ON a.dataset = b.dataset AND a.area IS NOT DISTINCT FROM b.area
+        AND a.noc IS NOT DISTINCT FROM b.noc AND a.category IS NOT DISTINCT FROM b.category)
+WHERE change IS NOT NULL"""
