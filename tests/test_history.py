@@ -1,18 +1,25 @@
 """Successive releases of one forecast, with answers worked out by hand."""
 
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import RELEASE_AREAS, add_rows, hours, release_figures
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 from workhorizon.plans.history import store
 from workhorizon.plans.history.comparisons import (
     backtest_forecast_accuracy,
     release_forecast_changes,
 )
-from workhorizon.plans.history.validity import read_figures, read_releases
+from workhorizon.plans.history.sql import FIGURE_HISTORY
+from workhorizon.plans.history.validity import (
+    judge_releases,
+    only_valid,
+    read_figures,
+    read_releases,
+)
 from workhorizon.sources.folder import TableFolder
 
 # In order of publication: the base year, and the workers and yearly openings in every area.
@@ -124,7 +131,38 @@ def test_rows_that_add_up_to_the_same_value_continue_a_run(spark, tmp_path):
     ]
 
 
+def test_a_new_release_writes_only_the_runs_that_change(spark, folder):
+    stored, releases = TableFolder(spark), read_releases(spark, folder)
+    figures = read_figures(spark, folder).where("area = 'A' AND variable = 'Employment'")
+    sizes = []
+    for release_id in (20, 30, 40):
+        store.load_releases(releases.where(F.col("release_id") == release_id), figures, stored)
+        sizes.append((stored.read("history").count(), stored.read("retired").count()))
+    # The earlier release starts nine runs sooner. The latest ends ten, and continues the year 2032.
+    assert sizes == [(11, 0), (11 + 11, 9), (22 + 10 + 10, 9 + 10)]
+
+
+def test_any_order_of_loading_gives_the_same_history(spark, awkward_folder):
+    releases, figures = read_releases(spark, awkward_folder), read_figures(spark, awkward_folder)
+    valid, stored = only_valid(judge_releases(releases, figures)), TableFolder(spark)
+    for turn in range(3):
+        store.load_releases(valid.where(F.col("release_id") % 3 == turn), figures, stored)
+    assert_matches_sql(store.read_history(stored), FIGURE_HISTORY, awkward_folder)
+
+
+def test_growth_is_compared_between_the_years_that_both_releases_cover(spark, tmp_path):
+    add_rows(tmp_path, "forecast_releases", [(release, 1, hours(release)) for release in (1, 2)])
+    for release, factor in ((1, 1.1), (2, 0.5)):
+        rows = release_figures(release, 2019 + release, 100, 1)
+        add_rows(tmp_path, "forecast_figures", [(*r[:6], factor ** (r[5] - 2020)) for r in rows])
+    changes = release_forecast_changes(spark, str(tmp_path)).where("area = 'A'")
+    assert_rows(changes.select("old_growth", "new_growth", "growth_change"), [(0.1, -0.5, -0.6)])
+
+
 def test_a_stopped_load_resumes(spark, folder, tmp_path, monkeypatch):
+    inputs, output = str(shutil.copytree(folder, tmp_path / "in")), str(tmp_path / "out")
+    add_rows(inputs, "forecast_releases", [(60, 2, hours(0))])
+    add_rows(inputs, "forecast_figures", release_figures(60, 2020, 7, 1))
     upsert = TableFolder.upsert
 
     def stop_in_the_second_batch(stored, *arguments):
@@ -134,9 +172,7 @@ def test_a_stopped_load_resumes(spark, folder, tmp_path, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(TableFolder, "upsert", stop_in_the_second_batch)
-        store.build_forecast_history(spark, folder, str(tmp_path))
-    so_far = runs_of_one_cell(store.read_history(TableFolder(spark, str(tmp_path))))
-    assert (20, None, 100) in rows_of(so_far)
-    assert_rows(
-        runs_of_one_cell(store.build_forecast_history(spark, folder, str(tmp_path))), ITS_RUNS
-    )
+        store.build_forecast_history(spark, inputs, output)
+    assert_rows(runs_of_one_cell(store.read_history(TableFolder(spark, output))), ITS_RUNS)
+    resumed = store.build_forecast_history(spark, inputs, output)
+    assert_rows(runs_of_one_cell(resumed), [*ITS_RUNS, (60, None, 7)])

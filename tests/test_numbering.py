@@ -25,7 +25,7 @@ def mixed(spark):
     dice = random.Random(3)
     choices = [
         ["hot"] * 12 + [None] * 5 + ["", "é", "z", "😀"],
-        [None, "", "a", "ab", "Z", "￿", "😀"],
+        [None, "", "a", "ab", "Z", "\uffff", "😀"],
         [None, nan, inf, -inf, 0.0, 1e308, -1e308, 0.1 + 0.2, 0.3, *map(float, range(9))],
         [None, -(2**63), 2**63 - 1, 0],
         [None, *(datetime(2024, 1, 1) + timedelta(microseconds=n) for n in range(40))],

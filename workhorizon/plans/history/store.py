@@ -1,18 +1,20 @@
 """A stored history of every figure, from which a forecast can be read as it stood at any time.
 
-``history`` has a row per cell and unbroken run of releases that hold it with one value.
+``history`` has a row per cell and unbroken run of releases that hold it with one value. Rows are
+only ever added to it, and ``retired`` lists those that later loads have replaced.
 ``forecasts`` has each forecast's ``timeline`` of loaded releases, of which it has a few a year.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, scratch_scope
+from workhorizon.execution import materialize, run_each, scratch_scope
 from workhorizon.functions.aggregates import sum_repeatable
 from workhorizon.operators.joins import join_lookup
 from workhorizon.operators.ranking import even_ranges
+from workhorizon.operators.reshape import union_all
 from workhorizon.plans.history.validity import (
     judge_releases,
     only_valid,
@@ -23,13 +25,16 @@ from workhorizon.plans.history.validity import (
 from workhorizon.sources.folder import TableFolder
 
 CELL = ("forecast_id", "noc", "variable", "area", "year")
+RUN = (*CELL, "from_release_id", "to_release_id", "value")
 BATCHES = 3
 
+_NO_EARLIER_RUN = "CAST(NULL AS struct<run_id: string, start: bigint, end: bigint>) AS earlier"
+
 
 def load_releases(releases: DataFrame, figures: DataFrame, stored: TableFolder) -> None:
     """Add valid releases in one transaction, in any order; those already loaded are skipped.
 
-    Only the forecasts that gain a release are rewritten, from their stored runs and its figures.
+    Only the runs beside a new release are looked at again, and only those that change are written.
     """
     with scratch_scope(stored.spark):
         timelines = materialize(_grown_timelines(releases, stored))
@@ -37,22 +42,31 @@ def load_releases(releases: DataFrame, figures: DataFrame, stored: TableFolder)
             return
         places = timelines.selectExpr("forecast_id", "added", "timeline.release_id AS ids")
         added = places.withColumn("release_id", F.explode("added"))
-        cells = figures.groupBy("release_id", *CELL[1:]).agg(sum_repeatable("value").alias("value"))
-        held = join_lookup(cells, added, ["release_id"], "inner")
+        cells = (
+            join_lookup(figures, added.select("release_id"), ["release_id"], "left_semi")
+            .groupBy("release_id", *CELL[1:])
+            .agg(sum_repeatable("value").alias("value"))
+        )
+        held = [join_lookup(cells, added, ["release_id"], "inner").selectExpr("*", _NO_EARLIER_RUN)]
         if "history" in stored:
-            runs = join_lookup(stored.read("history"), places, ["forecast_id"], "inner")
-            held = held.union(_per_release(runs).select(*held.columns))
+            known = places.where(F.size("ids") > F.size("added"))
+            runs = join_lookup(stored.read("history"), known, ["forecast_id"], "inner")
+            held.append(_per_release(_without_retired(_beside_added(runs), stored)))
+        changed = materialize(_changed_runs(union_all(held)))
         with stored.transaction():
-            edition = F.lit(stored.version).alias("edition")
-            current = ("forecasts", ["forecast_id", "edition"])
-            stored.append("history", _runs(held).select("*", edition), while_listed_in=current)
-            listed = timelines.select("forecast_id", "timeline", edition)
-            stored.upsert("forecasts", listed, ["forecast_id"])
+            run_id = F.concat_ws("-", F.lit(stored.version), F.monotonically_increasing_id())
+            retired = changed.select(F.explode("replaces").alias("run_id"))
+            writes = [
+                lambda: stored.append("history", changed.select(*RUN, run_id.alias("run_id"))),
+                lambda: stored.append("retired", retired),
+                lambda: stored.upsert("forecasts", timelines.drop("added"), ["forecast_id"]),
+            ]
+            run_each(lambda write: write(), writes)
 
 
 def read_history(stored: TableFolder) -> DataFrame:
     """Each run starts with ``from_release_id`` and ends before ``to_release_id``, if ever."""
-    return stored.read("history").select(*CELL, "from_release_id", "to_release_id", "value")
+    return _without_retired(stored.read("history"), stored).select(*RUN)
 
 
 def forecast_as_of(stored: TableFolder, forecast_id: int, moment: datetime) -> DataFrame:
@@ -71,12 +85,13 @@ def forecast_as_of(stored: TableFolder, forecast_id: int, moment: datetime) -> D
 def build_forecast_history(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Load all valid releases, in batches by id, and return the history. It can be resumed."""
+    """Load all valid releases, in batches of forecasts, and return the history. It resumes."""
     releases, figures = read_releases(spark, folder), read_figures(spark, folder)
     stored = TableFolder(spark, output)
-    for batch in even_ranges(releases, "release_id", batches):
-        judged = judge_releases(releases.where(batch), figures.where(batch))
-        load_releases(only_valid(judged), figures.where(batch), stored)
+    with scratch_scope(spark):
+        valid = materialize(only_valid(judge_releases(releases, figures)))
+        for batch in even_ranges(valid, "forecast_id", batches):
+            load_releases(valid.where(batch), figures, stored)
     return read_history(stored)
 
 
@@ -100,26 +115,45 @@ def _grown_timelines(releases: DataFrame, stored: TableFolder) -> DataFrame:
     )
 
 
-def _per_release(runs: DataFrame) -> DataFrame:
-    """A stored run once for each release in it. A late release is in none of them yet."""
+def _without_retired(runs: DataFrame, stored: TableFolder) -> DataFrame:
+    return runs.join(stored.read("retired"), "run_id", "left_anti")
+
+
+def _spanned(lead: int = 0) -> Column:
+    """The releases that now lie within a stored run, and so many before it."""
     first, after = (F.array_position("ids", F.col(f"{end}_release_id")) for end in ("from", "to"))
-    spanned = F.slice("ids", first, F.coalesce(after, F.size("ids") + 1) - first)
-    return runs.withColumn("release_id", F.explode(F.array_except(spanned, "added")))
+    first = F.greatest(first - lead, F.lit(1))
+    return F.slice("ids", first, F.coalesce(after, F.size("ids") + 1) - first)
+
+
+def _beside_added(runs: DataFrame) -> DataFrame:
+    return runs.where(F.arrays_overlap(_spanned(lead=1), "added"))
+
+
+def _per_release(runs: DataFrame) -> DataFrame:
+    """A stored run, as ``earlier``, once for each release in it. A new one is in none yet."""
+    earlier = F.expr("struct(run_id, from_release_id AS start, to_release_id AS end) AS earlier")
+    release = F.explode(F.array_except(_spanned(), "added")).alias("release_id")
+    return runs.select(*CELL, "value", "ids", earlier, release)
 
 
-def _runs(held: DataFrame) -> DataFrame:
+def _changed_runs(held: DataFrame) -> DataFrame:
+    """The runs that are not stored as they are, each with the stored ones that it ``replaces``."""
     place, value = F.col("place"), F.col("value")
     in_order = Window.partitionBy(*CELL).orderBy("place")
     before = F.lag(F.struct(place, value)).over(in_order)
     continues = (before["place"] == place - 1) & before["value"].eqNullSafe(value)
     return (
         held.withColumn("place", F.array_position("ids", F.col("release_id")).cast("int"))
-        .select(*CELL, "release_id", "value", "place", F.get("ids", place).alias("next_id"))
+        .select(*CELL, "release_id", value, place, "earlier", F.get("ids", place).alias("next_id"))
         .withColumn("run", F.sum(F.when(continues, 0).otherwise(1)).over(in_order))
         .groupBy(*CELL, "run")
         .agg(
             F.min_by("release_id", "place").alias("from_release_id"),
             F.max_by("next_id", "place").alias("to_release_id"),
             F.max("value").alias("value"),
+            F.collect_set("earlier").alias("earlier"),
         )
+        .where("NOT exists(earlier, e -> e.start = from_release_id AND e.end <=> to_release_id)")
+        .select(*RUN, F.col("earlier.run_id").alias("replaces"))
     )
