@@ -27,10 +27,14 @@ def boilerplate_lines(
     host: Column | str,
     max_share: float = MAX_PAGE_SHARE,
     min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """``host``, ``line_hash``, ``pages`` and ``host_pages`` of every line that is boilerplate."""
     pages = docs.select(as_column(host).alias("host"), "text")
     hashes = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_hash)))
+    if copies_count_once:
+        distinct = pages.select("host", hashes.alias("hashes"), F.xxhash64("text")).distinct()
+        pages, hashes = materialize(distinct.select("host", "hashes")), F.col("hashes")
     repeated = (
         pages.select("host", F.explode(hashes).alias("line_hash"))
         .groupBy("host", "line_hash")
@@ -48,12 +52,14 @@ def remove_boilerplate(
     host: Column | str,
     max_share: float = MAX_PAGE_SHARE,
     min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Drop from ``text`` each line that over ``max_share`` of its host's pages hold.
 
     It must also be on ``min_pages`` pages. Lines are compared without their outer white space, and
     count once per page. Blank lines, and lines at exactly the share, stay. Adds ``n_lines`` and
-    ``n_removed_lines``.
+    ``n_removed_lines``. With ``copies_count_once``, a host's equal texts are counted as one page,
+    so that a much-copied article is not taken for boilerplate.
 
     Every row is a page and comes out once, repeats included. Null hosts form one site. A null
     text stays null and has no lines; a text of nothing but boilerplate becomes empty. Other
@@ -63,7 +69,7 @@ def remove_boilerplate(
         raise ValueError("max_share must be above 0 and at most 1")
     # However many pages a host has, this list is shorter than its mean page over ``max_share``.
     by_host = (
-        boilerplate_lines(docs, host, max_share, min_pages)
+        boilerplate_lines(docs, host, max_share, min_pages, copies_count_once)
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate"))
     )
