@@ -1,7 +1,9 @@
 """What each corpus operator must return, in the plainest Python."""
 
 import hashlib
+import math
 import re
+import string
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -80,6 +82,59 @@ def near_duplicates(docs):
         yield doc_id, f"{bits:016x}", min(reached, default=None)
 
 
+def quality(text, weights, transitions):
+    """Describe each line, run forward-backward a line at a time, and weigh by length."""
+    lines = (text or "").split("\n")
+    kinds = [string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-", "!?"]
+    kinds += ["|/\\_=~", "#$%&*+<>@[]^`{}"]
+    uses = Counter(phrases := windows(words(text), 3))
+    ends_an_echo = iter([False, False, *(uses[phrase] > 1 for phrase in phrases)])
+
+    def describe(line):
+        own, counts = words(line), Counter(words(line))
+        short, stutter, echoed, echoes, letters = (
+            sum(values) / max(len(own), 1)
+            for values in (
+                [len(word.encode()) <= 3 for word in own],
+                [a == b for a, b in zip(own, own[1:])],
+                [counts[word] > 1 for word in own],
+                [next(ends_an_echo) for _ in own],
+                [len(word.encode()) for word in own],
+            )
+        )
+        shares = [math.sqrt(sum(map(line.count, kind)) / max(len(line), 1)) for kind in kinds]
+        sizes = math.log1p(min(letters, 50)) / 2, math.log1p(min(len(own), 200)) / 5
+        return [*shares, short, stutter, echoed, echoes, *sizes, not own]
+
+    def messages(odds, table):
+        message = 1
+        for own in odds:
+            yield message
+            bad, good = (math.exp(a) + message * own * math.exp(b) for a, b in zip(*table))
+            message = good / bad
+
+    own = [describe(line) for line in lines]
+    inputs = zip(own, own[:1] + own, own[1:] + own[-1:])
+    odds = [math.exp(math.sumprod(weights, [1, *a, *b, *c])) for a, b, c in inputs]
+    backward = list(messages(odds[::-1], list(zip(*transitions))))[::-1]
+    both = map(math.prod, zip(messages(odds, transitions), odds, backward))
+    lengths = [len(line) + 1 for line in lines]
+    return math.sumprod(lengths, [x / (1 + x) for x in both]) / sum(lengths)
+
+
+def fewest_bins(sizes, capacity):
+    """Try every bin for every size."""
+    states = {()}
+    for size in sizes:
+        states = {
+            tuple(sorted([*fills[:at], fill + size, *fills[at + 1 :]]))
+            for fills in states
+            for at, fill in enumerate([*fills, 0])
+            if fill + size <= capacity
+        }
+    return min(map(len, states))
+
+
 def text_counts(text):
     own = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]

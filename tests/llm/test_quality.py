@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.support import rows_of
 from workhorizon.llm.decision_list import first_match, learn_rules
-from workhorizon.llm.quality_classifier import chain_marginals, score_quality, train_quality_model
-from workhorizon.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from workhorizon.llm.quality_classifier import (
+    LineChainModel,
+    chain_marginals,
+    score_quality,
+    train_quality_model,
+)
+from workhorizon.llm.quality_rules import RATIOS, apply_quality_rules, learn_quality_rules
 from workhorizon.llm.queries import document_quality, quality_rule_verdicts, training_labels
+from workhorizon.sources.tables import InputError
 
 LABELS = "doc_id bigint, quality int"
 
@@ -77,6 +83,38 @@ def test_scores_of_odd_documents(with_clashing_columns, collect_intact, odd_docs
     assert by_id[1].line_scores[1] > 0.5 > by_id[1].line_scores[-2]
 
 
+def test_scores_equal_plain_python(spark, sample_docs, odd_docs):
+    dice = np.random.default_rng(1)
+    model = LineChainModel(dice.normal(size=43), dice.normal(size=(2, 2)))
+    texts = [text for _, text in sample_docs[:200] + odd_docs] + ["a a a\na a\n\na", "x y"]
+    scored = score_quality(spark.createDataFrame(zip(texts), "text string"), model)
+    for row in scored.collect():
+        assert row.score == pytest.approx(brute_force.quality(row.text, *vars(model).values()))
+
+
+def test_long_labelled_texts_train_the_model_or_fail_clearly(spark, prose):
+    texts = ["\n".join(prose(8) for _ in range(400)) for _ in range(8)]
+    # Half of them are deliberately corrupted for the test.
+    rows = [(n, text if n % 2 else text.replace(" ", " $$ ")) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    scored = score_quality(docs, train_quality_model(docs, labels)).collect()
+    assert all(abs(row.score - row.doc_id % 2) < 0.2 for row in scored)
+    with pytest.raises(InputError, match="over 399 lines"):
+        train_quality_model(docs, labels, max_lines=399)
+
+
+def test_kept_is_the_verdict_of_the_learned_rules_in_order(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rules = learn_quality_rules(docs, training_labels(spark, folder))
+    rows = apply_quality_rules(docs, rules).collect()
+    ratios = [{name: row[a] / max(row[b], 1) for name, (a, b) in RATIOS.items()} for row in rows]
+    broken = [[str(rule) for rule in rules if rule.holds(own)] for own in ratios]
+    assert [row.kept for row in rows] == [not (r.base_failed or b) for r, b in zip(rows, broken)]
+    firsts = [(row.rejected_by, b[0]) for row, b in zip(rows, broken) if b and not row.base_failed]
+    assert firsts and all(found == expected for found, expected in firsts)
+
+
 def test_without_labels_nothing_is_rejected(spark, with_clashing_columns, prose):
     empty, labels = with_clashing_columns([]), spark.createDataFrame([], LABELS)
     model, rules = train_quality_model(empty, labels), learn_quality_rules(empty, labels)

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from workhorizon.llm.batches import lists_by_row, ranges, record, text_udf
 from workhorizon.llm.columns import text_or_empty, with_fields
-from workhorizon.llm.fitting import labelled_sample, minimize
+from workhorizon.llm.fitting import labelled_sample, minimize, within_budget
 from workhorizon.llm.line_features import FEATURES, Lines, describe_lines
+from workhorizon.sources.tables import InputError
 
 MAX_TRAINING_DOCS = 4000
-MAX_TRAINING_LINES = 250
+MAX_TRAINING_LINES = 100_000
 # Before any training, neighbouring lines are taken to agree at these log-odds.
 PRIOR_AGREEMENT = 2.0
 # Log-potentials are clipped here, so that products of them cannot overflow.
@@ -48,18 +49,21 @@ def train_quality_model(
 ) -> LineChainModel:
     """Fit the chain to ``labels`` (``doc_id``; ``quality`` 1 for good, 0 for bad).
 
-    The sample is bounded: up to ``max_docs`` labelled documents, less those of over ``max_lines``
-    lines. Null labels are ignored. Without any label, every text scores 0.5.
+    The sample is bounded: up to ``max_docs`` whole documents of ``max_lines`` lines in all. If
+    none of them fits, that is an error. Null labels are ignored. Without any labelled document,
+    every text scores 0.5.
     """
     sample = labelled_sample(docs, labels, max_docs)
     described = text_udf(_described, "struct<features: array<double>, lengths: array<bigint>>")
     table = (
-        sample.where(F.regexp_count(text_or_empty("text"), F.lit("\n")) < max_lines)
+        within_budget(sample, F.regexp_count(text_or_empty("text"), F.lit("\n")) + 1, max_lines)
         .select("doc_id", "good", described("text").alias("lines"))
         .select("doc_id", "good", "lines.*")
         .toArrow()
         .sort_by("doc_id")
     )
+    if not len(table) and not sample.isEmpty():
+        raise InputError(f"every labelled document has over {max_lines} lines; raise max_lines")
     features, lengths = (table[name].combine_chunks() for name in ("features", "lengths"))
     lines = Lines(
         features.flatten().to_numpy().reshape(-1, len(FEATURES)),
