@@ -1,3 +1,4 @@
+import json
 import os
 import random
 from collections import defaultdict
@@ -83,6 +84,34 @@ def test_shards_of_repeated_and_unpackable_rows(with_clashing_columns, collect_i
     assert spare_sequences([row for row in rows if row.sequence_id is not None], 100) <= 70
 
 
+def test_partitioning_changes_no_place(spark):
+    rows = list(enumerate(random.Random(1).choices(range(1, 60), k=900)))
+    pieces = spark.createDataFrame(rows + rows[:50], "doc_id bigint, length int")
+    first, second = (pack_pieces(t, 100, 200) for t in (pieces.coalesce(1), pieces.repartition(7)))
+    assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_a_token_of_two_words_is_kept_whole(with_clashing_columns, tokenizer_file, tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file), str(tmp_path / "tokenizer.json")
+    assert tokenization.encodes_words_apart(json.loads(tokenizer.to_str()))
+    tokenizer.add_tokens(["ice cream"])
+    tokenizer.save(path)
+    docs = [(1, "more ice cream, please")]
+    pieces = tokenize_into_pieces(with_clashing_columns(docs).coalesce(1), path, 1, 4096)
+    assert_rows(pieces.withColumn("ids", F.crc32("ids")), brute_force.pieces(docs, tokenizer))
+
+
+def test_small_cases_come_close_to_an_exhaustive_search():
+    dice = random.Random(4)
+    cases = [dice.choices(range(8, 26), k=9) for _ in range(150)]
+    excess = [
+        len(improve_by_swaps(best_fit_decreasing(sizes, 50), 50))
+        - brute_force.fewest_bins(sizes, 50)
+        for sizes in cases
+    ]
+    assert set(excess) <= {0, 1} and sum(excess) <= 3
+
+
 def test_empty_table(with_clashing_columns, tokenizer_file):
     pieces = tokenize_into_pieces(with_clashing_columns([]), tokenizer_file, 1, 4096)
     assert pack_pieces(pieces).collect() == []

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from heapq import heappop, heappush
 from itertools import combinations_with_replacement
 
-# The search gives up after so many sweeps in a row that empty no bin.
+# By default the search gives up after so many sweeps in a row that empty no bin.
 PATIENCE = 4
 
 
@@ -31,11 +31,13 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve_by_swaps(bins: list[list[int]], capacity: int) -> list[list[int]]:
+def improve_by_swaps(
+    bins: list[list[int]], capacity: int, patience: int = PATIENCE
+) -> list[list[int]]:
     """Exchange sizes between underfull bins for as long as that empties some."""
     fewest = -(-sum(map(sum, bins)) // capacity)
     packed, idle_sweeps = [_Bin(sizes, capacity) for sizes in bins], 0
-    while len(packed) > fewest and idle_sweeps < PATIENCE:
+    while len(packed) > fewest and idle_sweeps < patience:
         if not _sweep([each for each in packed if each.room]):
             break
         idle_sweeps = idle_sweeps + 1 if all(each.sizes for each in packed) else 0

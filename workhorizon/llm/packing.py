@@ -1,6 +1,6 @@
 """Pack pieces of documents into as few fixed-length training sequences as possible.
 
-Pieces are dealt evenly into shards of a bounded size, so each shard has the corpus's mix of
+Pieces are dealt in order of length into shards of a bounded size, so each has the corpus's mix of
 lengths. Shards are packed apart, from lengths alone, at a cost of under one sequence per shard.
 """
 
@@ -12,39 +12,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
-from workhorizon.llm.bin_search import best_fit_decreasing, improve_by_swaps
+from workhorizon.llm.bin_search import PATIENCE, best_fit_decreasing, improve_by_swaps
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
+from workhorizon.operators.ranking import number_rows
 
 SEQUENCE_TOKENS = 4096
 SHARD_PIECES = 20_000
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    shard_pieces: int = SHARD_PIECES,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """Give each row a ``sequence_id``, and the ``offset`` at which it lies in that sequence.
 
     A sequence's rows follow each other without gaps from 0, and their ``length`` adds up to
     ``capacity`` at most. No row is cut. Repeated rows and rows of equal length each get a place of
     their own. A length that is null or not in 1 to ``capacity`` gets a null sequence and offset.
-    Other columns pass through, and no rows give none.
+    Other columns pass through, and no rows give none. The same rows get the same places under any
+    partitioning. A shard's search ends after ``patience`` sweeps in a row that save no sequence.
     """
     # Stored, the row numbers stay the same when a later task is run again.
-    rows = materialize(wrap_rows(pieces, number=F.monotonically_increasing_id()))
-    sizes = rows.select("number", F.col("row.length").cast("bigint").alias("length"))
+    rows = wrap_rows(pieces, number=F.monotonically_increasing_id())
+    rows = materialize(rows.withColumn("digest", F.xxhash64(F.to_json("row"))))
+    sizes = rows.select("number", "digest", F.col("row.length").cast("bigint").alias("length"))
     sizes = sizes.where(F.col("length").between(1, capacity))
     shard_count = max(math.ceil(sizes.count() / shard_pieces), 1)
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        sequences, offsets = _places(shard["length"].to_numpy(), capacity)
+        sequences, offsets = _places(shard["length"].to_numpy(), capacity, patience)
         ids = sequences * shard_count + key[0].as_py()
         return pa.table({"number": shard["number"], "sequence_id": ids, "offset": offsets})
 
     places = (
-        sizes.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shard_count)))
+        number_rows(sizes, [], ["length", "digest"], "turn")
+        .withColumn("shard", F.col("turn") % shard_count)
         .groupBy("shard")
         .applyInArrow(
-            lambda key, shard: pack(key, shard.sort_by("number")),
+            lambda key, shard: pack(key, shard.sort_by("turn")),
             "number bigint, sequence_id bigint, offset bigint",
         )
     )
@@ -67,9 +74,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _places(lengths: np.ndarray, capacity: int, patience: int) -> tuple[np.ndarray, np.ndarray]:
     """Each length's bin and its offset there."""
-    bins = improve_by_swaps(best_fit_decreasing(lengths.tolist(), capacity), capacity)
+    bins = improve_by_swaps(best_fit_decreasing(lengths.tolist(), capacity), capacity, patience)
     counts = np.array([len(sizes) for sizes in bins])
     sizes = np.concatenate(bins)
     before = np.cumsum(sizes) - sizes

@@ -1,5 +1,6 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import json
 import re
 from array import array
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,17 @@ WORD_SLOTS = 4 * REMEMBERED_WORDS
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # Latin, Greek and Cyrillic letters, which normalising never merges with each other.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-_PROBE = " Two  WORDS,\tand\n\nit's 12 3 !\v?\f\r\xe9 \u0301 New York. "
+# The normaliser and pre-tokenizer steps under which no id depends on a neighbouring word.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Whitespace"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+]
 
 
 def tokenize_into_pieces(
@@ -42,11 +53,11 @@ def tokenize_into_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = pa.array([_PROBE])
-    goes_by_words = _WordEncoder(tokenizer).encode(probe) == _encode_whole(tokenizer, probe)
+    goes_by_words = encodes_words_apart(json.loads(definition))
     # A worker keeps a broadcast between tasks, and with it the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
@@ -64,6 +75,23 @@ def tokenize_into_pieces(
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(pieces, _PIECES)
 
 
+def encodes_words_apart(definition: dict) -> bool:
+    """Whether, by its configuration, a tokenizer gives a text the ids of its words in a row."""
+
+    def steps(part: str, listed_as: str) -> list[dict]:
+        return definition[part].get(listed_as, [definition[part]]) if definition.get(part) else []
+
+    splitter, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+    added = (token["content"] for token in definition.get("added_tokens", []))
+    return (
+        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and splitter in _WORD_SPLITTERS
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
+        and all(re.fullmatch(r"[<\[]\S+[>\]]", token) for token in added)
+        and not definition["model"].get("dropout")
+    )
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
     encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
     return [array("I", encoding.ids).tobytes() for encoding in encodings]
