@@ -9,6 +9,7 @@ from tests.llm import brute_force
 from tests.support import assert_rows, rows_of
 from workhorizon.execution import materialize
 from workhorizon.llm import golay, simhash
+from workhorizon.llm.membership import split_by_listing
 from workhorizon.llm.queries import near_duplicates
 
 
@@ -39,12 +40,15 @@ def test_close_fingerprints_always_share_a_key(spark, distance):
         errors = [1 << a | 1 << b for a, b in combinations(range(64), 2)]
     rows = [(signed(dice.getrandbits(64)), signed(error)) for error in errors]
     pairs = spark.createDataFrame(rows, "a bigint, error bigint").selectExpr("a", "a ^ error AS b")
-    keys = (simhash.fuzzy_keys(F.col(side), distance) for side in "ab")
-    assert pairs.where(~F.arrays_overlap(*keys)).count() == 0
+    shared = F.zip_with(
+        *(simhash.ring_cuts(F.col(side), 64, distance) for side in "ab"),
+        lambda a, b: (a.segment == b.segment) & F.arrays_overlap(a.indices, b.indices),
+    )
+    assert pairs.where(~F.array_contains(shared, True)).count() == 0
 
 
 @pytest.mark.parametrize(("distance", "bucket_limit"), [(2, 10_000), (2, 4), (1, 4), (3, 4)])
-def test_links_connect_exactly_what_all_pairs_would(spark, distance, bucket_limit):
+def test_links_are_exactly_the_close_pairs(spark, distance, bucket_limit):
     dice = random.Random(1)
     centres = [dice.getrandbits(64) for _ in range(30)]
     prints = {signed(centres[0] ^ flips(dice, 6, among=22)) for _ in range(500)}
@@ -52,8 +56,7 @@ def test_links_connect_exactly_what_all_pairs_would(spark, distance, bucket_limi
     table = materialize(spark.createDataFrame([(bits,) for bits in prints], "fingerprint bigint"))
     links = rows_of(simhash.near_links(table, distance, bucket_limit))
     expected = brute_force.close_pairs(sorted(prints), distance)
-    assert set(links) <= set(expected)
-    assert brute_force.components(prints, links) == brute_force.components(prints, expected)
+    assert sorted(links) == expected
 
 
 def test_odd_documents(with_clashing_columns, collect_intact, odd_docs):
@@ -74,5 +77,13 @@ def test_dropping_shuffles_the_texts_once(with_clashing_columns, configure, caps
     assert len(re.findall(r"Exchange\nInput.*\brow#", capsys.readouterr().out)) == 1
 
 
+@pytest.mark.parametrize(("max_words", "most_doubtful"), [(1 << 20, 2300), (3, 20_000)])
+def test_a_bounded_filter_sets_aside_only_unlisted_rows(spark, max_words, most_doubtful):
+    rows, listed = spark.range(20_000), spark.range(0, 20_000, 10)
+    safe, doubtful = map(rows_of, split_by_listing(rows, listed, ["id"], max_words))
+    assert sorted(safe + doubtful) == rows_of(rows)
+    assert set(rows_of(listed)) <= set(doubtful) and len(doubtful) <= most_doubtful
+
+
 def test_empty_table(with_clashing_columns):
     assert simhash.near_duplicate_groups(with_clashing_columns([])).collect() == []

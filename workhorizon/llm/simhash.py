@@ -5,7 +5,7 @@ are joined on fuzzy keys that no close pair can miss, verified by their bit dist
 into connected components. Only fingerprints and ids are shuffled on the way.
 """
 
-from itertools import combinations, repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,16 @@ from workhorizon.execution import materialize
 from workhorizon.llm import golay
 from workhorizon.llm.batches import text_udf
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
+from workhorizon.llm.membership import split_by_listing
 from workhorizon.operators.components import connected_components
 from workhorizon.operators.joins import join_derived, join_lookup
+from workhorizon.operators.reshape import union_all
 
 BITS = 64
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-# A key with more fingerprints than this is not joined with itself; see ``_links_by_centres``.
+# A key with more fingerprints than this is split further before it is joined with itself.
 BUCKET_LIMIT = 128
 
 
@@ -67,20 +69,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
-    It has the group's smallest id, or a null id if there is no other.
+    It has the group's smallest id, or a null id if there is no other. A document that is alone in
+    its group nearly always stays where it lies; only the others' texts are shuffled.
     """
     identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
-    prints = docs.select(
-        "doc_id",
-        fingerprint("text", shingle_words).alias("fingerprint"),
-        identity.alias("identity"),
-    )
-    groups = group_fingerprints(materialize(prints), max_distance)
+    bits = fingerprint("text", shingle_words).alias("fingerprint")
+    prints = materialize(docs.select("doc_id", bits, identity.alias("identity")))
+    groups = group_fingerprints(prints, max_distance)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity"))
-    keepers = groups.groupBy("component").agg(first["identity"].alias("identity"))
+    firsts = groups.groupBy("component").agg(first["identity"].alias("identity"))
+    keepers = materialize(firsts.select("identity"))
+    # The further copies of a row that is repeated whole are losers under its own identity.
+    losers = materialize(prints.select("identity").exceptAll(keepers).distinct())
+    safe, doubtful = split_by_listing(wrap_rows(docs, identity=identity), losers, ["identity"])
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    distinct = wrap_rows(docs, identity=identity).withColumn("copy", copy).where("copy = 1")
-    return unwrap_rows(distinct.join(keepers, "identity"))
+    distinct = doubtful.withColumn("copy", copy).where("copy = 1")
+    return unwrap_rows(union_all([safe, distinct.join(keepers, "identity", "left_semi")]))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -103,74 +107,59 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 def near_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Close pairs ``a``, ``b`` of stored, distinct fingerprints: enough to connect all that are.
+    """All close pairs ``a`` < ``b`` of stored, distinct fingerprints. ``max_distance`` is 0 to 5.
 
-    ``max_distance`` may be 0 to 5. ``bucket_limit`` changes the cost and never the components.
+    The fingerprints of a crowded key agree in one segment. They are keyed again in the same way on
+    the ``rest`` of their bits, within the ``crowd`` that has that segment, until no key is crowded
+    or no bits are left to cut. So ``bucket_limit`` changes the cost and never the pairs.
     """
     if not 0 <= max_distance <= 5:
         raise ValueError("max_distance must be between 0 and 5")
-    keys = fingerprints.select(
-        "fingerprint", F.explode(fuzzy_keys(F.col("fingerprint"), max_distance)).alias("key")
-    )
-    sizes = materialize(keys.groupBy("key").count().where("count > 1"))
-    shared = materialize(join_lookup(keys, sizes, ["key"], "inner"))
-    is_crowded = F.col("count") > bucket_limit
-    sparse = shared.where(~is_crowded).select("key", "fingerprint")
-    a, b = F.col("a"), F.col("b")
-    verified = (
-        sparse.toDF("key", "a")
-        .join(sparse.toDF("key", "b"), "key")
-        .where((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance))
-    )
-    crowded = shared.where(is_crowded).select("fingerprint").distinct()
-    return verified.select(a, b).union(_links_by_centres(crowded, max_distance)).distinct()
-
-
-def fuzzy_keys(bits: Column, max_distance: int) -> Column:
-    """Keys of which two fingerprints within ``max_distance`` bits always share one.
-
-    The bits form a ring of ``max_distance + 1`` segments. With fewer errors than segments, some
-    segment has none while the next two together have two at most (the cycle lemma). So a key is a
-    segment as it is, with a codeword index near the 23 bits that follow it.
+    members, width = fingerprints.selectExpr("*", "0L AS crowd", "fingerprint AS rest"), BITS
+    a, b, sparse = F.col("a"), F.col("b"), []
+    while not sparse or not members.isEmpty():
+        cuts = F.inline(ring_cuts(F.col("rest"), width, max_distance))
+        crowd = F.xxhash64("crowd", "place", "segment").alias("crowd")
+        keys = (
+            members.select("fingerprint", "crowd", cuts)
+            .select("fingerprint", "rest", crowd, F.explode("indices").alias("index"))
+            .select("fingerprint", "rest", "crowd", F.xxhash64("crowd", "index").alias("key"))
+        )
+        sizes = materialize(keys.groupBy("key").count().where("count > 1"))
+        shared = materialize(join_lookup(keys, sizes, ["key"], "inner"))
+        is_crowded = (F.col("count") > bucket_limit) & F.lit(width > max_distance)
+        sparse.append(shared.where(~is_crowded).select("key", "fingerprint"))
+        members = shared.where(is_crowded).select(*members.columns).distinct()
+        width -= width // (max_distance + 1)
+    keyed = union_all(sparse)
+    pairs = keyed.toDF("key", "a").join(keyed.toDF("key", "b"), "key").select(a, b)
+    return pairs.where((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)).distinct()
+
+
+def ring_cuts(bits: Column, width: int, max_distance: int) -> Column:
+    """For each ``place`` on a ring of bits: its ``segment``, codeword ``indices`` and the ``rest``.
+
+    The ring has ``max_distance + 1`` segments. With fewer errors than segments, some segment has
+    none while the next two together have two at most (the cycle lemma). So two close values share,
+    at some place, the segment as it is and a codeword index near the 23 bits that follow it.
     """
     count = max_distance + 1
-    edges = [BITS * place // count for place in range(count + 3)]
-
-    def keys_from(place: int) -> Column:
-        exact = _ring_bits(bits, edges[place], edges[place + 1] - edges[place])
-        width = min(golay.WORD_BITS, edges[place + 3] - edges[place + 1])
-        indices = golay.codeword_indices(_ring_bits(bits, edges[place + 1], width))
-        return F.transform(indices, lambda index: F.xxhash64(F.lit(place), exact, index))
-
-    return F.concat(*map(keys_from, range(count)))
-
-
-def _ring_bits(bits: Column, start: int, width: int) -> Column:
-    turned = F.shiftrightunsigned(bits, start % BITS).bitwiseOR(F.shiftleft(bits, -start % BITS))
-    return F.shiftrightunsigned(F.shiftleft(turned, BITS - width), BITS - width)
-
-
-def _links_by_centres(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Connect a dense crowd of fingerprints exactly, in work linear in their number.
-
-    All fingerprints within half the distance of one centre are close to each other, so a link to
-    the least of them does for all their pairs. An odd distance also links adjacent centres.
-    """
-
-    def flipped(bits: str, counts: range) -> Column:
-        places = (chosen for count in counts for chosen in combinations(range(BITS), count))
-        masks = np.array([sum(1 << place for place in chosen) for chosen in places], np.uint64)
-        return F.explode(
-            F.transform(F.lit(masks.view(np.int64)), lambda mask: mask.bitwiseXOR(F.col(bits)))
+    edges = [width * place // count for place in range(count + 3)]
+
+    def ring_bits(start: int, length: int) -> Column:
+        if not length:
+            return F.lit(0).cast("bigint")
+        turn = start % width
+        turned = F.shiftrightunsigned(bits, turn).bitwiseOR(F.shiftleft(bits, -turn % width))
+        return F.shiftrightunsigned(F.shiftleft(turned, BITS - length), BITS - length)
+
+    def cut(place: int, start: int, end: int) -> Column:
+        decoded = ring_bits(end, min(golay.WORD_BITS, edges[place + 3] - end, width))
+        return F.struct(
+            F.lit(place).alias("place"),
+            ring_bits(start, end - start).alias("segment"),
+            golay.codeword_indices(decoded).alias("indices"),
+            ring_bits(end, width - end + start).alias("rest"),
         )
 
-    around = fingerprints.select(
-        F.col("fingerprint").alias("b"),
-        flipped("fingerprint", range(max_distance // 2 + 1)).alias("centre"),
-    )
-    links = around.select(F.min("b").over(Window.partitionBy("centre")).alias("a"), "b")
-    if max_distance % 2:
-        least = around.groupBy("centre").agg(F.min("b").alias("b"))
-        beside = least.select(F.col("b").alias("a"), flipped("centre", range(1, 2)).alias("centre"))
-        links = links.union(beside.join(least, "centre").select("a", "b"))
-    return links.where("a < b")
+    return F.array(*(cut(place, *ends) for place, ends in enumerate(pairwise(edges[: count + 1]))))
