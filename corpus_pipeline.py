@@ -34,7 +34,8 @@ INPUTS = {
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the line classifier on ``labels``, and drop the documents that it rejects.
 
-    Without labels it rejects none. A null text is scored as an empty one.
+    Without labels it rejects none, and a score of exactly one half stays. A null text is scored as
+    an empty one and a long one whole. Repeated rows stay or go together, and no rows give none.
     """
     model = train_quality_model(docs, training_labels(spark, sf_dir))
     scored = score_quality(wrap_rows(spread(docs), text=F.col("text")), model)
@@ -42,28 +43,45 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines and recount ``n_chars``. Every document stays."""
+    """Drop each source's boilerplate lines and recount ``n_chars``. Every row stays.
+
+    Equal texts of a source count as one page, so a much-copied article reaches the next stage
+    whole. A line on exactly a twentieth of the pages stays. Null sources are one source, a null
+    text stays null, a long one is read whole, and no rows give none.
+    """
     pages = wrap_rows(docs, text=F.col("text"), source=F.col("source"))
     without_old_text = pages.withColumn("row", F.col("row").withField("text", F.lit("")))
-    cleaned = remove_boilerplate(without_old_text, "source")
+    cleaned = remove_boilerplate(without_old_text, "source", copies_count_once=True)
     recount = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
     return unwrap_rows(cleaned, text=F.col("text"), **recount)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with close SimHash fingerprints, keep the first. Blank ones are one group."""
+    """Of documents with close SimHash fingerprints of their whole texts, keep the smallest id.
+
+    Null and blank texts are one group. Of repeated rows, and of rows that tie in their id, exactly
+    one stays. A null id comes last, and no rows give none.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats ``benchmark``. Blank ones stay."""
+    """Drop the documents of whose whole text a twentieth or more repeats ``benchmark``.
+
+    Null and blank ones stay. Repeated rows stay or go together, and no rows give none.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     judged = find_contamination(wrap_rows(docs, text=F.col("text")), benchmark)
     return unwrap_rows(judged.where(~F.col("contaminated")))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence."""
+    """Tokenize the documents, and give each piece its place in a sequence.
+
+    A null or empty text is one end token, and a long one is cut into pieces. Repeated rows, null
+    ids and pieces of equal length each get a place of their own. Only ``doc_id`` and ``text`` are
+    read, and no rows give none.
+    """
     return packing_plan(docs)
 
 
