@@ -34,10 +34,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(
     assert set(good) < set(raw)
     assert sum((doc_id in kept) == quality for doc_id, quality in labels) >= 0.99 * len(labels)
 
-    pages = [(row.doc_id, row.source, row.text) for row in good]
-    expected = sorted(
-        ((row[0], row[-1]) for row in brute_force.without_boilerplate(pages)), key=repr
-    )
+    pages = {(row.text, row.source, row.text) for row in good}
+    cleaned = {row[:2]: row[-1] for row in brute_force.without_boilerplate(pages)}
+    expected = sorted(((row.doc_id, cleaned[row.text, row.source]) for row in good), key=repr)
     assert texts(good) != texts(stripped) == expected
     assert all(row.n_chars == len(row.text) for row in stripped)
 
@@ -68,6 +67,24 @@ def test_a_stage_takes_odd_rows_and_columns_named_like_results(
         assert len(kept) == len(rows)
 
 
+def test_packing_takes_odd_rows(spark, folder, with_clashing_columns, odd_docs, tokenizer_file):
+    schema = "doc_id bigint, text string, length int, sequence_id int"
+    docs = with_clashing_columns([(*doc, None, 7) for doc in odd_docs], schema)
+    packed = corpus_pipeline.pack_into_sequences(spark, docs, folder).dropna(subset="sequence_id")
+    pieces = brute_force.pieces(odd_docs, Tokenizer.from_file(tokenizer_file))
+    assert_rows(packed.drop("sequence_id", "offset"), pieces)
+
+
+def test_an_article_that_is_a_third_of_its_source_leaves_one_whole_copy(spark, folder, prose):
+    article = f"{prose(40)}\n{prose(40)}"
+    bodies = [article if number % 3 == 0 else prose(60) for number in range(90)]
+    rows = [(n, f"{body}\nHome | About", "en", "site", 0) for n, body in enumerate(bodies)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, folder))
+    assert_rows(docs.select("doc_id", "text"), {(bodies.index(body), body) for body in bodies})
+
+
 @pytest.fixture
 def own_inputs(folder, tmp_path):
     for name in corpus_pipeline.INPUTS:
