@@ -1,11 +1,59 @@
+import time
+
 import pytest
 
 from tests.support import assert_rows
-from workhorizon.llm.license_scan import scan_licenses
-from workhorizon.llm.license_templates import FULL_NOTICES, TEMPLATES, Template
+from workhorizon.llm.license_scan import MIN_AGREEMENT, Scanner, scan_licenses
+from workhorizon.llm.license_sentences import Passage
+from workhorizon.llm.license_templates import (
+    FULL_NOTICES,
+    NAME,
+    NOTICE,
+    TEMPLATES,
+    UNKNOWN,
+    Template,
+)
 from workhorizon.llm.queries import document_licenses
 
 FILLER = "The public met under a general sense of duty to discuss the new version of the plan. " * 4
+FOUR_CLAUSES = FULL_NOTICES["BSD-4-Clause"].replace("by Neither", "by Example Ltd. 4. Neither")
+STATEMENTS = {
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0-only", "MIT"],
+    "/* SPDX-License-Identifier: (mit OR GPL-2.0+) */": ["GPL-2.0-or-later", "MIT"],
+    "<!-- SPDX-License-Identifier: MIT-0-->": ["MIT-0"],
+    "SPDX-License-Identifier: EPL-2.0.": ["EPL-2.0"],
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["Apache-2.0 WITH LLVM-exception"],
+    "Licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"],
+    "Released under GPLv2+.": ["GPL-2.0-or-later"],
+    "Distributed under the GNU GPL v2 only.": ["GPL-2.0-only"],
+    "Licensed under the MIT-0 License.": ["MIT-0"],
+    "Licensed under the terms of the\n# MIT license": ["MIT"],
+    "License: MIT": ["MIT"],
+    '{"name": "thing", "license": "ISC"}': ["ISC"],
+    "The MIT License (MIT)\nCopyright 2020 Somebody": ["MIT"],
+    "GNU General Public License v3.0": ["GPL-3.0"],
+    "Text is available under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+    "Licensed under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+    "Dual-licensed under MIT or the Apache License 2.0.": ["Apache-2.0", "MIT"],
+    """This library is free software; you can redistribute it and/or modify it under the terms of
+    the GNU General Public License version 2 as published by the Free Software Foundation.""": [
+        "GPL-2.0-only"
+    ],
+    FOUR_CLAUSES: ["BSD-4-Clause"],
+    "Use it or not. Licensed under the MIT License.": ["MIT"],
+    "It has no warranty and is licensed under the MIT License, not the GPLv3.": ["MIT"],
+    "This is not licensed under the MIT License.": [],
+    "It is no longer licensed under the MIT License.": [],
+    "It isn't licensed under the MIT License.": [],
+    "The MIT License is shorter than the Apache License 2.0.": [],
+    "The table was reserved, and the fishing licence was released under protest.": [],
+    "Licensed under the Apache License, Version 1.1.": [UNKNOWN],
+    "Released under the Frobnitz License.": [UNKNOWN],
+    "Licensed under the MIT License for non-commercial use.": [UNKNOWN],
+    "Licensed under the MIT License and the GPL.": [UNKNOWN, "MIT"],
+    FULL_NOTICES["MIT"].replace("and/or sell ", ""): [UNKNOWN],
+    FULL_NOTICES["BSD-2-Clause"] + "\n3. It may be used on Sundays alone.": [UNKNOWN],
+}
 
 
 @pytest.fixture
@@ -31,8 +79,15 @@ def test_the_sample_matches_a_search_for_its_notices(spark, folder, sample_docs)
 
 
 def test_every_template_is_told_from_its_relatives(scan):
-    rows = scan(f"{FILLER}{template.wording}\n{FILLER}" for template in TEMPLATES)
-    assert [row.licenses for row in rows] == [[template.license] for template in TEMPLATES]
+    forms = {NOTICE: ["{}"], NAME: ["Licensed under {}", "Released under {}"]}
+    cases = [
+        (form.format(template.wording), template.license)
+        for template in TEMPLATES
+        for form in forms.get(template.kind, [])
+    ]
+    cases += [(f"SPDX-License-Identifier: {license}", license) for _, license in cases]
+    rows = scan(f"{FILLER}{wording}\n{FILLER}" for wording, _ in cases)
+    assert [row.licenses for row in rows] == [[license] for _, license in cases]
 
 
 def test_wording_differences_and_code_point_spans(scan):
@@ -45,15 +100,30 @@ def test_wording_differences_and_code_point_spans(scan):
     assert (first.start, text[second.start : second.end]) == (7, "All rights reserved")
 
 
-def test_lookalikes_are_not_confirmed(scan):
-    lookalikes = [
-        "This is not licensed under the MIT License.",
-        "Licensed under the Apache License, Version 1.1.",
-        "Licensed under CC BY-NC 3.0.",
-        "The table was reserved, and the fishing licence was released under protest.",
-        "Released under the Frobnitz License.",
-    ]
-    assert [row.licenses for row in scan(lookalikes)] == [[]] * len(lookalikes)
+def test_sentences_are_read_to_their_end(scan):
+    assert {row.text: row.licenses for row in scan(STATEMENTS)} == STATEMENTS
+
+
+def test_cues_and_ranking_lose_nothing_against_trying_every_block(scan, sample_docs):
+    everything = Scanner(TEMPLATES, min_saving=-1e9, min_agreement=MIN_AGREEMENT)
+    texts = [f"{FILLER}{statement}\n\n{FILLER}" for statement in STATEMENTS]
+    for row in scan(texts + [text for _, text in sample_docs[:250]]):
+        passage = Passage(row.text)
+        expected = everything.notices(passage, range(len(passage.words)))
+        assert [notice[:3] for notice in row.notices] == [notice[:3] for notice in expected]
+
+
+@pytest.mark.parametrize("phrase", ["Released under the MIT License. ", "license permission mit "])
+def test_a_long_text_full_of_cues_takes_linear_time(phrase):
+    scanner = Scanner(TEMPLATES, 0.4, MIN_AGREEMENT)
+
+    def seconds(count):
+        passage, start = Passage(phrase * count), time.process_time()
+        found = list(scanner.notices(passage, range(len(passage.words))))
+        assert len(found) == count * ("under" in phrase)
+        return time.process_time() - start
+
+    assert seconds(4000) < 25 * seconds(400)
 
 
 def test_odd_documents(with_clashing_columns, collect_intact, odd_docs):

@@ -1,46 +1,43 @@
 """Find licence notices by conditional compression.
 
 A block of text that holds a notice compresses much better with that notice as the dictionary.
-Each block around a cue word is compressed with every template, the templates are ranked by the
-bytes that they save, and the winners are confirmed by a word-for-word comparison.
+Each block around a cue is compressed with every template, the templates are ranked by the bytes
+that they save, and the winners are confirmed by a word-for-word comparison that runs on to the end
+of their sentence.
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from typing import NamedTuple
+from itertools import groupby
 
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.llm.batches import text_udf
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
-from workhorizon.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
+from workhorizon.llm.license_sentences import Match, Passage, read_notices
+from workhorizon.llm.license_templates import (
+    CUES,
+    DECISIVE_WORDS,
+    NOTICE,
+    TEMPLATES,
+    UNKNOWN,
+    Template,
+)
 
 MIN_SAVING = 0.4
 MIN_AGREEMENT = 0.8
 
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_SHORTEST_STRIDE = 16
 _NOTICES = """array<struct<license: string, start: bigint, end: bigint, saving: double,
     missing_words: array<string>, added_words: array<string>>>"""
 
 
-class _Notice(NamedTuple):
-    license: str
-    start: int
-    end: int
-    saving: float
-    missing_words: list[str]
-    added_words: list[str]
-
-    def merit(self) -> int:
-        """The words in common with the template, less those that differ."""
-        return self.end - self.start - 2 * len(self.added_words) - len(self.missing_words)
-
-
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -52,23 +49,32 @@ def scan_licenses(
 
     A notice has its ``license``, its ``start`` and ``end`` in code points, its ``saving`` as a
     share of what the template saves on itself, and the template's ``missing_words`` and the text's
-    ``added_words``. It takes ``min_saving`` to be compared, and ``min_agreement`` of the words to
-    be confirmed, with no difference in a version number, a negation or a licence's name. Case,
-    punctuation and line breaks are ignored. Of rival templates the one with most words in common
-    wins, and in a tie the first by rank.
+    ``added_words``. It takes ``min_saving`` to be compared. A name must then agree in every word,
+    and a full notice in ``min_agreement`` of them. Case, punctuation and articles are ignored. Of
+    rival templates the one with most words in common wins, and in a tie the first by rank.
+
+    A negated notice is none. One that differs in a version or a condition, or that grants a licence
+    without a template, is ``LicenseRef-Unknown``. An SPDX tag gives every licence that it names.
 
-    A null or empty text has no notices. Rows are scanned one by one, repeats included, and other
-    columns pass through. Only texts with one of the ``cues`` leave the JVM.
+    A null or empty text has no notices, and the work is linear in a text's length. Rows are scanned
+    one by one, repeats included, and other columns pass through. Only texts with one of the
+    ``cues`` leave the JVM.
     """
-    cue = "(?i)" + "|".join(map(re.escape, cues))
-    if unreachable := [each.license for each in templates if not re.search(cue, each.wording)]:
+    cue = "(?i)" + "|".join(r"[\W_]+".join(map(re.escape, phrase.split())) for phrase in cues)
+    notices = (template for template in templates if template.kind == NOTICE)
+    if unreachable := [each.license for each in notices if not re.search(cue, each.wording)]:
         raise ValueError(f"no cue occurs in the template of {', '.join(unreachable)}")
 
     def notices_of(texts: pa.Array) -> pa.Array:
-        scanner = _Scanner(templates, cue, min_saving, min_agreement)
+        scanner = Scanner(templates, min_saving, min_agreement)
+
+        def scan(text: str) -> list[tuple]:
+            passage = Passage(text)
+            return [found[:-1] for found in scanner.notices(passage, _cued_words(passage, cue))]
+
         types = [pa.string(), pa.int64(), pa.int64(), pa.float64(), *[pa.list_(pa.string())] * 2]
-        found = [list(scanner.notices(text)) if text else [] for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.struct(zip(_Notice._fields, types))))
+        found = [scan(text) if text else [] for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct(zip(Match._fields, types))))
 
     candidate = F.when(F.col("text").rlike(cue), F.make_valid_utf8("text"))
     return unwrap_rows(
@@ -82,107 +88,108 @@ class _Dictionary:
     """A template's words, and a compressor that has read them."""
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
-        self.license = template.license
-        self.words = [_spelling(word) for word in _WORD.findall(template.wording)]
-        # A block reaches this many words to either side of its cue, wherever the template has it.
-        self.reach = 1 << (len(self.words) * 5 // 4).bit_length()
-        content = " ".join(self.words).encode()
+        self.template, self.words = template, Passage(template.wording).words
+        # Blocks are two strides long, so that wherever the template stands, one holds it whole.
+        self.stride = max(1 << (len(self.words) * 5 // 4).bit_length(), _SHORTEST_STRIDE)
+        content = _coded(self.words)
         self.compressor = _compressor(content)
-        self.best_saving = max(_size(plain, content) - _size(self.compressor, content), 1)
+        self.best_saving = len(plain.compress(content)) - len(self.compressor.compress(content))
 
 
-class _Scanner:
-    def __init__(
-        self, templates: Sequence[Template], cue: str, min_saving: float, min_agreement: float
-    ):
+class Scanner:
+    def __init__(self, templates: Sequence[Template], min_saving: float, min_agreement: float):
         self.plain = _compressor(b"")
-        self.dictionaries = [_Dictionary(template, self.plain) for template in templates]
-        self.cue, self.min_saving, self.min_agreement = re.compile(cue), min_saving, min_agreement
-
-    def notices(self, text: str) -> Iterator[_Notice]:
-        found = list(_WORD.finditer(text))
-        words, starts = [_spelling(word[0]) for word in found], [word.start() for word in found]
-        unread = 0
-        for cue in self.cue.finditer(text):
-            place = bisect_right(starts, cue.start()) - 1
-            if place < unread:
-                continue
-            ranked = sorted(self._winners(words, place, unread), key=lambda winner: -winner[0])
-            confirmed = filter(None, (self._confirm(words, place, *winner) for winner in ranked))
-            if best := max(confirmed, key=_Notice.merit, default=None):
-                unread = best.end
-                yield best._replace(start=starts[best.start], end=found[best.end - 1].end())
+        dictionaries = (_Dictionary(template, self.plain) for template in templates)
+        self.dictionaries = sorted(dictionaries, key=lambda dictionary: dictionary.stride)
+        self.min_saving, self.min_agreement = min_saving, min_agreement
+
+    def notices(self, passage: Passage, cued: Sequence[int]) -> Iterator[Match]:
+        """The notices from the blocks that hold any of the ``cued`` words."""
+        ranked = sorted(self._winners(passage.words, cued), key=lambda winner: -winner[0])
+        confirmed = (match for winner in ranked for match in self._confirm(passage.words, *winner))
+        taken, matches = bytearray(len(passage.words)), {}
+        for match in sorted(confirmed, key=_merit, reverse=True):
+            if not any(taken[match.start : match.end]):
+                taken[match.start : match.end] = b"\1" * (match.end - match.start)
+                matches[match.start] = match
+        return read_notices(passage, matches)
 
     def _winners(
-        self, words: list[str], cue: int, unread: int
-    ) -> Iterator[tuple[float, _Dictionary, slice]]:
-        blocks = {}
-        for dictionary in self.dictionaries:
-            if dictionary.reach not in blocks:
-                extent = slice(max(cue - dictionary.reach, unread), cue + dictionary.reach)
-                content = " ".join(words[extent]).encode()
-                blocks[dictionary.reach] = extent, content, _size(self.plain, content)
-            extent, content, plain_size = blocks[dictionary.reach]
-            saving = (plain_size - _size(dictionary.compressor, content)) / dictionary.best_saving
-            if saving >= self.min_saving:
-                yield saving, dictionary, extent
+        self, words: list[str], cued: Sequence[int]
+    ) -> Iterator[tuple[float, _Dictionary, int, int]]:
+        for stride, group in groupby(self.dictionaries, lambda dictionary: dictionary.stride):
+            dictionaries = list(group)
+            numbers = {max(place // stride - back, 0) for place in cued for back in (0, 1)}
+            for start in sorted(number * stride for number in numbers):
+                content = _coded(words[start : start + 2 * stride])
+                plain_size = len(self.plain.compress(content))
+                for dictionary in dictionaries:
+                    saved = plain_size - len(dictionary.compressor.compress(content))
+                    if saved >= self.min_saving * dictionary.best_saving:
+                        yield saved / dictionary.best_saving, dictionary, start, start + 2 * stride
 
     def _confirm(
-        self, words: list[str], cue: int, saving: float, dictionary: _Dictionary, extent: slice
-    ) -> _Notice | None:
-        """The notice at the cue, in word positions, if its wording is close enough."""
-        wanted, block = dictionary.words, words[extent]
-        if sum(map(set(block).__contains__, wanted)) < self.min_agreement * len(wanted):
-            return None
-        pairs = _align(wanted, block, cue - extent.start)
-        if not pairs:
-            return None
-        places = set(pairs.values())
-        start, end = min(places), max(places) + 1
+        self, words: list[str], saving: float, dictionary: _Dictionary, start: int, end: int
+    ) -> Iterator[Match]:
+        """Each occurrence of a template in a block. One that differs decisively is unknown."""
+        wanted, block, (license, _, kind) = dictionary.words, words[start:end], dictionary.template
+        agreement = self.min_agreement if kind == NOTICE else 1
+        if sum(map(set(block).__contains__, wanted)) < agreement * len(wanted):
+            return
+        pairs = _align(wanted, block)
+        places = {start + place for place in pairs.values()}
+        first, after = min(places), max(places) + 1
+        if len(pairs) < agreement * max(len(wanted), after - first):
+            return
         missing = [word for place, word in enumerate(wanted) if place not in pairs]
-        added = [block[place] for place in range(start, end) if place not in places]
-        lead_in = block[max(start - min(pairs) - 1, 0) : start]
-        if (
-            len(pairs) < self.min_agreement * max(len(wanted), end - start)
-            or not DECISIVE_WORDS.isdisjoint(missing + added)
-            or any(word[0].isdigit() for word in missing)
-            or not {"not", "never"}.isdisjoint(lead_in)
-        ):
-            return None
-        shift = extent.start
-        return _Notice(dictionary.license, shift + start, shift + end, saving, missing, added)
-
-
-def _align(wanted: list[str], block: list[str], cue: int) -> dict[int, int]:
-    """Where in the block each template word stands, in the fullest alignment through the cue."""
-
-    def through(anchor: int) -> dict[int, int]:
-        slack = len(wanted) // 4
-        first = max(cue - anchor - slack, 0)
-        nearby = block[first : cue - anchor + len(wanted) + slack]
-        runs = SequenceMatcher(None, wanted, nearby, autojunk=False).get_matching_blocks()
-        pairs = {a + step: first + b + step for a, b, size in runs for step in range(size)}
-        return pairs if cue in pairs.values() else {}
-
-    anchors = (place for place, word in enumerate(wanted) if word == block[cue])
-    return max(map(through, anchors), key=len, default={})
+        added = [words[place] for place in range(first, after) if place not in places]
+        if DECISIVE_WORDS.intersection(missing + added) or any(w[0].isdigit() for w in missing):
+            license = UNKNOWN
+        yield Match(license, first, after, saving, missing, added, kind)
+        for rest in ((start, first), (after, end)):
+            yield from self._confirm(words, saving, dictionary, *rest)
+
+
+def _cued_words(passage: Passage, cue: str) -> list[int]:
+    """The words from each cue to the end of its sentence, and a few more in case it goes on."""
+    cued, end = set(), 0
+    for found in re.finditer(cue, passage.text):
+        start = max(bisect_left(passage.ends, found.start()), end)
+        end = max(bisect_left(passage.starts, found.end()), end)
+        while not passage.opens_sentence(end):
+            end += 1
+        cued.update(range(start, end + _SHORTEST_STRIDE))
+    return sorted(cued)
+
+
+def _merit(match: Match) -> int:
+    """The words in common with the template, less those that differ."""
+    return match.end - match.start - 2 * len(match.added_words) - len(match.missing_words)
+
+
+def _align(wanted: list[str], block: list[str]) -> dict[int, int]:
+    """Where in the block each template word stands, around the longest run that they share."""
+    core = SequenceMatcher(None, wanted, block, autojunk=False).find_longest_match()
+    slack = len(wanted) // 4
+    first = max(core.b - core.a - slack, 0)
+    nearby = block[first : core.b - core.a + len(wanted) + slack]
+    runs = SequenceMatcher(None, wanted, nearby, autojunk=False).get_matching_blocks()
+    return {a + step: first + b + step for a, b, size in runs for step in range(size)}
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """These settings store literals uncoded, so a saving is the text copied from the dictionary."""
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5
+        strategy=zstandard.STRATEGY_DFAST, hash_log=10, chain_log=8, min_match=7
     )
     return zstandard.ZstdCompressor(
         dict_data=raw if dictionary else None, compression_params=settings
     )
 
 
-def _size(compressor: zstandard.ZstdCompressor, content: bytes) -> int:
-    """The compressed size. The padding keeps a short block from being stored as it is."""
-    return len(compressor.compress(b" " + content + bytes(64)))
-
+def _coded(words: Sequence[str]) -> bytes:
+    """Sixteen bytes for each word, so that even a three-letter name is worth copying.
 
-def _spelling(word: str) -> str:
-    return word.lower().replace("licence", "license")
+    The padding keeps a short block from being stored as it is.
+    """
+    return b"".join([b" ", *map(xxhash.xxh3_128_digest, map(str.encode, words)), bytes(64)])

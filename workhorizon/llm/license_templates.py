@@ -2,53 +2,79 @@
 
 from typing import NamedTuple
 
+UNKNOWN = "LicenseRef-Unknown"
+
+# A notice states a licence by itself. A name does so after a grant, and a tag starts an expression.
+NOTICE, NAME, GRANT, TAG = "notice", "name", "grant", "tag"
+
 
 class Template(NamedTuple):
     license: str
     wording: str
+    kind: str = NOTICE
+
+
+_GNU_TITLES = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike"}
+
 
+def _commons_names(terms: str, version: str) -> list[str]:
+    spelled = _COMMONS_TERMS | {"ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
+    title = "-".join(spelled[term] for term in terms.split("-"))
+    return [f"CC {terms} {version}", f"Creative Commons {title} {version}"]
 
-# The names by which one-line notices refer to a licence.
+
+# The names by which one-line notices refer to a licence. "License" may follow any of them.
 LICENSE_NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ],
+    "MIT": ["MIT", "MIT License"],
+    "MIT-0": ["MIT-0", "MIT No Attribution"],
+    "ISC": ["ISC", "ISC License"],
+    "Apache-2.0": ["Apache 2.0", "Apache License 2.0", "Apache License 2.0, January 2004"],
+    **{
+        f"BSD-{count}-Clause": [f"BSD {count}-Clause", f"{count}-Clause BSD"] for count in (2, 3, 4)
+    },
+    "MPL-2.0": ["MPL 2.0", "Mozilla Public License 2.0"],
+    "EPL-1.0": ["EPL 1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["EPL 2.0", "Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    **{
+        f"{short}-{version}": [
+            f"{short} {version}",
+            f"GNU {_GNU_TITLES[short]} Public License {version}",
+        ]
+        for short, version in _GNU_VERSIONS
+    },
+    "CC0-1.0": ["CC0", "CC0 1.0"],
+    **{
+        f"CC-{terms}-{version}": _commons_names(terms, version)
+        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+    },
 }
+# What comes before such a name. A lone "license" counts as the label of a field.
+_VERBS = ("released", "distributed", "available", "published", "modify it")
+GRANTS = ("license", "licensed under", *(f"{verb} under" for verb in _VERBS))
 
 # The standard headers and grants, as their publishers word them.
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
-of the License, or (at your option) any later version."""
+_GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {title} Public License"""
+_GNU_HEADERS = [
+    (
+        "or-later",
+        """as published by the Free Software Foundation, either version {version} of the License,
+        or (at your option) any later version.""",
+    ),
+    ("only", "version {version} as published by the Free Software Foundation."),
+    ("only", "as published by the Free Software Foundation, version {version}."),
+]
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so"""
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -58,12 +84,11 @@ distribution."""
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior
 written permission."""
+_BSD_ADVERTISING_CLAUSE = """All advertising materials mentioning features or use of this software
+must display the following acknowledgement: This product includes software developed by"""
 FULL_NOTICES = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions:""",
+    "MIT": f"{_MIT_GRANT}, subject to the following conditions:",
+    "MIT-0": f'{_MIT_GRANT}. The software is provided "as is"',
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
@@ -71,36 +96,44 @@ FULL_NOTICES = {
         this file except in compliance with the License.""",
     "BSD-2-Clause": _BSD_GRANT,
     "BSD-3-Clause": f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}",
+    "BSD-4-Clause": f"{_BSD_GRANT} {_BSD_ADVERTISING_CLAUSE} {_BSD_THIRD_CLAUSE}",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0.""",
-    "GPL-2.0-or-later": _GNU_HEADER.format("General", "2"),
-    "GPL-3.0-or-later": _GNU_HEADER.format("General", "3"),
-    "LGPL-2.1-or-later": _GNU_HEADER.format("Lesser General", "2.1"),
-    "LGPL-3.0-or-later": _GNU_HEADER.format("Lesser General", "3"),
-    "AGPL-3.0-or-later": _GNU_HEADER.format("Affero General", "3"),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
 TEMPLATES = (
-    *(
-        Template(identifier, f"{verb} under {name}")
-        for identifier, names in LICENSE_NAMES.items()
-        for name in names
-        for verb in ("Licensed", "Released")
-    ),
     *(Template(identifier, wording) for identifier, wording in FULL_NOTICES.items()),
     *(
-        Template(identifier, f"SPDX-License-Identifier: {identifier}")
-        for identifier in {**LICENSE_NAMES, **FULL_NOTICES}
+        Template(
+            f"{short}-{version}-{scope}",
+            f"{_GNU_GRANT} {ending}".format(title=_GNU_TITLES[short], version=version),
+        )
+        for short, version in _GNU_VERSIONS
+        for scope, ending in _GNU_HEADERS
     ),
+    *(Template(own, name, NAME) for own, names in LICENSE_NAMES.items() for name in names),
+    *(Template(UNKNOWN, grant, GRANT) for grant in GRANTS),
+    Template(UNKNOWN, "SPDX-License-Identifier", TAG),
 )
+IDENTIFIERS = {template.license.lower(): template.license for template in TEMPLATES}
 
-# Every template holds one of these, so a text is examined only around them.
-CUES = ("licen", "released", "reserved", "permission", "redistribution")
+# Every notice, grant, tag and heading holds one of these, so a text is examined only around them.
+CUES = ("licen", "reserved", "permission", "redistribution", "unencumbered", "cc by", *GRANTS[2:])
 
-# Words that make another licence, or none, of a notice that gains or loses them. So do numbers.
-DECISIVE_WORDS = frozenset(
-    """not no never neither mit isc apache bsd mozilla mpl gnu gpl lgpl agpl lesser affero later cc
-    cc0 sa nc nd attribution sharealike noncommercial noderivatives unlicense""".split()
+# Words by what they do in a sentence about a licence.
+FILLER_WORDS = frozenset("the a an v version international unported generic universal".split())
+LINKING_WORDS = frozenset("under of or and any".split())
+NEGATIONS = frozenset("not no never neither nor none nothing formerly previously".split())
+RESTRICTING_WORDS = frozenset(
+    """commercial noncommercial exception exceptions clause modified additional restrictions style
+    lesser affero noderivatives sharealike""".split()
 )
+# Words that name a kind of licence, with the part of its identifiers that they stand for.
+FAMILIES = {
+    **{word: word for word in "mit isc apache bsd mpl epl gpl lgpl agpl cc".split()},
+    **{"gnu": "gpl", "mozilla": "mpl", "eclipse": "epl", "commons": "cc"},
+}
+# Words that make another licence of a notice that gains or loses them. So do numbers.
+DECISIVE_WORDS = NEGATIONS | RESTRICTING_WORDS | FAMILIES.keys() | {"later", "sell", "advertising"}
