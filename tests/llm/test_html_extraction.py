@@ -5,11 +5,13 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tests.llm.labelled_pages import PAGES
 from tests.support import assert_rows
 from workhorizon.llm.html_extraction import extract_main_text, train_content_model, tree_marginals
 from workhorizon.llm.html_layouts import starter_pages
 from workhorizon.llm.html_tree import Forest
 from workhorizon.llm.queries import page_main_text
+from workhorizon.sources.tables import InputError
 
 # The pages below, with their reader comments, are made up for these tests.
 FIRST = "The river rose by two metres overnight, and the old bridge was closed to all traffic."
@@ -54,6 +56,15 @@ LAYOUTS = {
     "blocks for paragraphs": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div>",
     "no container": f"<nav>{MENU}</nav>{ARTICLE}<aside>{OPINION}</aside><footer>The Post</footer>",
     "nothing else": ARTICLE,
+    "hidden without end tags": f"""<article><h1>Bridge closed</h1><p hidden>Draft<p>{FIRST}
+        <ul><li hidden>Old<li>Stay away.</ul><p>{SECOND}</article>""",
+    "a list of comments": f"""<article>{ARTICLE}<ol class=commentlist><li><p>{OPINION}
+        <li><p>Quite so.</ol></article>""",
+    "articles for comments": f"""<article>{ARTICLE}<section><h2>Comments</h2>
+        <article><p>{OPINION}</article><article><p>Quite so.</article></section></article>""",
+    "adverts and players in the text": f"""<article><h1>Bridge closed</h1><p>{FIRST}
+        <video><p>Your browser cannot play this.</video>
+        <p>Stay <span class=ad>Buy our boats.</span>away.<p>{SECOND}</article>""",
 }
 
 
@@ -86,13 +97,33 @@ def test_hand_written_layouts(extract):
     assert dict(zip(LAYOUTS, extract(*LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, MAIN_TEXT)
 
 
-def test_accuracy_on_held_out_pages(spark, model):
+def test_sections_stay_whose_topic_sounds_like_clutter(extract):
+    topics = ["social-impact", "legal-status", "side-effects", "advertising", "related-work"]
+    sections = "".join(f"<section id={t}><h2>On {t}</h2><p>{SECOND}</section>" for t in topics)
+    expected = MAIN_TEXT + "".join(f"\n\nOn {topic}\n\n{SECOND}" for topic in topics)
+    assert extract(f"<nav>{MENU}</nav><article>{ARTICLE}{sections}</article>") == [expected]
+
+
+def test_training_needs_a_page(spark):
+    with pytest.raises(InputError, match="no annotated page"):
+        train_content_model(spark.createDataFrame([(None,)], "html string"))
+
+
+def test_accuracy_on_further_composed_pages(spark, model):
     pages = extract_main_text(starter_pages(spark, 200, seed=1), model).collect()
     forest = Forest(page.html for page in pages)
     kept = [block.probability >= 0.5 for page in pages for block in page.blocks]
     assert np.mean(kept == forest.labelled[forest.leaves]) >= 0.97
 
 
+def test_accuracy_on_pages_labelled_by_hand(spark, model):
+    table = spark.createDataFrame(zip(PAGES.values()), "html string")
+    pages, forest = extract_main_text(table, model).collect(), Forest(PAGES.values())
+    kept = np.array([block.probability >= 0.5 for page in pages for block in page.blocks])
+    is_content = forest.labelled[forest.leaves] > 0
+    assert kept[is_content].mean() >= 0.97 and kept[~is_content].mean() <= 0.05
+
+
 def test_odd_pages(extract):
     long = f"<article><h1>Long</h1>{f'<p>{FIRST}' * 20_000}</article>"
     cases = [

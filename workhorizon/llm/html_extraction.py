@@ -18,6 +18,7 @@ from workhorizon.llm.columns import unwrap_rows, wrap_rows
 from workhorizon.llm.fitting import minimize
 from workhorizon.llm.html_features import KINDS, node_features, node_kinds
 from workhorizon.llm.html_tree import Forest
+from workhorizon.sources.tables import InputError
 
 CLUTTER, CONTENT, FRAME = STATES = range(3)
 MAX_TRAINING_PAGES = 1000
@@ -43,10 +44,13 @@ def train_content_model(
 
     Mark the main text's element ``data-label="content"``, and anything to leave out within it
     ``data-label="clutter"``. The attribute is never a feature. The sample is bounded: at most
-    ``max_pages`` pages, picked by a hash among those of up to ``max_page_bytes``.
+    ``max_pages`` pages, picked by a hash among those of up to ``max_page_bytes``. Null pages are
+    ignored. Without any usable page there is nothing to learn from, which is an error.
     """
     usable = pages.select("html").where(F.octet_length("html") <= max_page_bytes)
     sample = usable.orderBy(F.xxhash64("html")).limit(max_pages).collect()
+    if not sample:
+        raise InputError(f"there is no annotated page of up to {max_page_bytes} bytes")
     return _fit(Forest(page.html for page in sample), penalty)
 
 

@@ -45,8 +45,10 @@ class _Measures:
         self.is_headline = forest.has_tag("h1") & (self.linked < self.chars)
         self.headlines = forest.within(self.is_headline)
         self.own_headlines = np.bincount(parents, self.is_headline, len(parents))
+        heads_extras = (forest.opens_extras > 0) & forest.has_tag("h2", "h3", "h4", "h5")[parents]
+        self.is_extra = heads_extras[self.next_of(self.is_run)] & (self.headlines == 0)
         # Plain text is neither a link nor in what calls itself clutter, unless that has a headline.
-        is_marked = (forest.hint & 2 > 0) | forest.has_tag("nav", "aside", "footer")
+        is_marked = (forest.hint & 2 > 0) | forest.has_tag("nav", "aside", "footer") | self.is_extra
         is_plain = ~forest.under(is_marked & (self.headlines == 0))
         self.plain = (forest.chars - forest.linked) * is_plain
         # A container's prose is the plain text that stands in it or in its own paragraphs.
@@ -122,6 +124,8 @@ def _combinations(forest: Forest, page: _Measures) -> list[tuple[_Trait, ...]]:
     like_most = page.on_paths_of(np.flatnonzero(path_prose == 1))
     in_headed_parent = _bucket(page.headlines[page.parents], 1)
     opening = page.opening()
+    in_article = forest.under(forest.has_tag("article"))[page.parents]
+    nested = forest.within(forest.chars * forest.under(forest.has_tag("article") & in_article))
     return [
         (tag,),
         (tag, headed),
@@ -130,6 +134,9 @@ def _combinations(forest: Forest, page: _Measures) -> list[tuple[_Trait, ...]]:
         (tag, hint, densest),
         (hint,),
         (hint, headed),
+        (_Trait(forest.loose_id, 2), opening, article),
+        (kind, _first_of(page.is_extra), size),
+        (kind, _bucket(_ratio(nested, page.chars), 0.01, 0.7, 1), headed),
         (kind, links),
         (kind, links, size),
         (kind, share),

@@ -8,7 +8,14 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workhorizon.llm.html_tree import CLUTTER_WORDS, CONTENT_WORDS, LABEL_ATTRIBUTE, STOCK_PHRASES
+from workhorizon.llm.html_names import (
+    CLUTTER_WORDS,
+    CONTENT_WORDS,
+    EXTRAS_HEADINGS,
+    STOCK_PHRASES,
+    TOPIC_WORDS,
+)
+from workhorizon.llm.html_tree import LABEL_ATTRIBUTE
 
 STARTER_PAGES = 900
 
@@ -61,7 +68,25 @@ class _Layout:
             body = self.parts() if self.chance(0.4) else self.part(body)
         if self.named >= 0.9 and self.chance(0.2):
             return self.part(headline + body) + self.some(self.inset) + self.part(self.passages())
-        return headline + body + self.some(self.inset, self.inset, odds=0.2)
+        if self.chance(0.15):
+            body += self.repeated(self.chapter)
+        return headline + body + self.some(self.inset, self.inset, self.thread, odds=0.17)
+
+    def chapter(self) -> str:
+        """A section whose id is made from its heading, which may happen to have a clutter word."""
+        topic = self.random.choice([*TOPIC_WORDS, "lorem"]) + self.random.choice(["", "-lorem"])
+        heading = self.element("h2", self.words(1, 4))
+        return f'<section id="{topic}">{heading}{self.passages()}</section>'
+
+    def thread(self) -> str:
+        """Comments within the article, told only by their heading or by being articles too."""
+        tag = self.random.choice(["article", "article", "div", "li"])
+        titled = tag != "article" or self.chance(0.5)
+        heading = self.random.choice(EXTRAS_HEADINGS) if titled else self.words(0, 3)
+        comments = self.repeated(lambda: self.element(tag, self.element("p", self.prose())))
+        inner = self.element(self.random.choice(["h2", "h3"]), heading) + comments
+        box = self.random.choice(["section", "div"])
+        return f'<{box} {LABEL_ATTRIBUTE}="clutter">{inner}</{box}>'
 
     def headline(self) -> str:
         tag = self.random.choice(["h1"] * 6 + ["h2", "p"])
@@ -155,12 +180,16 @@ class _Layout:
         tag, signed = self.random.choice(["div", "div", "li", "article"]), self.chance(0.7)
         author_tag, phrase = self.random.choice(["div", "b"]), self.phrase()
         boxed, action = self.clutter(tag, "{}").format, self.some(self.link, odds=0.25)
+        if is_list := tag == "li" and self.chance(self.named):
+            boxed = "<li>{}</li>".format
 
         def comment() -> str:
             name = self.random.choice([self.link(), self.words(1, 4)])
             author = self.element(author_tag, f"{name} {phrase}")
             return boxed(author * signed + self.element("p", self.prose()) + action)
 
+        if is_list:
+            return f'<ol class="comments" {LABEL_ATTRIBUTE}="clutter">{self.repeated(comment)}</ol>'
         return self.clutter("section", self.some(self.caption, odds=0.7) + self.repeated(comment))
 
     def form(self) -> str:
@@ -177,7 +206,9 @@ class _Layout:
     def region(self, tag: str, names: list[str], label: str, inner: str) -> str:
         tag = tag if self.chance(self.semantic) else "div"
         name = self.class_name(names)
-        return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
+        by_id = label == "clutter" and self.chance(0.06)
+        naming = f'id="{name}-lorem"' if by_id else f'class="{name}"'
+        return f'<{tag} {naming} {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
 
     def class_name(self, telling: list[str]) -> str:
         if self.chance(self.named):

@@ -9,6 +9,8 @@ from zlib import crc32
 
 import numpy as np
 
+from workhorizon.llm import html_names
+
 TEXT = "#text"
 LABEL_ATTRIBUTE = "data-label"
 
@@ -18,7 +20,10 @@ CONTAINER_TAGS = """body div section article main header footer nav aside form f
     ul ol dl table thead tbody tfoot tr td figure details address center hgroup hr""".split()
 TAGS = (TEXT, *PARAGRAPH_TAGS, *CONTAINER_TAGS)
 # Elements whose content is not shown as text, and elements that have no end tag.
-UNSEEN_TAGS = set("title script style noscript template svg iframe button select textarea".split())
+UNSEEN_TAGS = set(
+    """title script style noscript template svg iframe button select textarea video audio canvas
+    object datalist noembed noframes""".split()
+)
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends by itself. Any block also ends an open paragraph.
 IMPLIED_ENDS = {
@@ -29,25 +34,8 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that hint at an element's purpose.
-CLUTTER_WORDS = """ad ads advert advertisement advertising adsbygoogle sponsor sponsored promo
-    banner nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
-    masthead header footer foot contentinfo copyright legal sidebar side aside rail widget
-    complementary related recommended popular trending share sharing social tags cookie cookies
-    consent gdpr notice alert popup modal overlay newsletter subscribe signup login search comment
-    comments reply replies respond responses discussion disqus""".split()
-CONTENT_WORDS = "article content main post entry story text body prose".split()
-# Stock wording of notices, footers, adverts and comment threads. It counts in short runs only.
-STOCK_PHRASES = (
-    "©,copyright,all rights reserved,privacy policy,terms of use,cookies,advertisement,sponsored,"
-    "subscribe,newsletter,sign up,log in,share,related,read more,comments,reply,wrote:,says:"
-).split(",")
-MAX_STOCK_CHARS = 250
 
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(TAGS)}
-_HINT_BITS = dict.fromkeys(CONTENT_WORDS, 1) | dict.fromkeys(CLUTTER_WORDS, 2)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STOCK_PHRASE = re.compile(rf"(?<!\w)(?:{'|'.join(STOCK_PHRASES)})(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -63,6 +51,8 @@ class _Node(NamedTuple):
     chars: int = 0
     linked: int = 0
     is_stock: bool = False
+    opens_extras: bool = False
+    loose_id: bool = False
 
 
 class _Attributes(NamedTuple):
@@ -70,15 +60,17 @@ class _Attributes(NamedTuple):
     classes: str
     label: bool | None
     hidden: bool
+    loose_id: bool
 
 
 class Forest:
     """The nodes of several pages in document order, as one array per property.
 
     ``parent`` is -1 for a page's root. ``hint`` has bit 1 for a content word and bit 2 for a
-    clutter word. Two nodes of a page have the same ``path`` if the same tags and classes lead to
-    them. ``labelled`` marks what lies within ``data-label="content"`` and no nearer ``data-label``
-    of another value. ``texts`` belong to the nodes listed in ``leaves``.
+    clutter word. ``loose_id`` marks an id with a clutter word that may as well name a topic. Two
+    nodes of a page have the same ``path`` if the same tags and classes lead to them. ``labelled``
+    marks what lies within ``data-label="content"`` and no nearer ``data-label`` of another value.
+    ``texts`` belong to the nodes listed in ``leaves``.
     """
 
     def __init__(self, pages: Iterable[str]):
@@ -87,7 +79,8 @@ class Forest:
             _TreeBuilder(nodes, self.texts).read(html)
         columns = np.array(nodes, np.int64).reshape(-1, len(_Node._fields)).T.copy()
         self.parent, depth, self.tag, self.labelled, path = columns[:5]
-        self.hint, self.has_class, self.chars, self.linked, self.is_stock = columns[5:]
+        self.hint, self.has_class, self.chars, self.linked, self.is_stock = columns[5:10]
+        self.opens_extras, self.loose_id = columns[10:]
         self.page = np.cumsum(depth == 0) - 1
         _, self.path = np.unique(self.page << 32 | path, return_inverse=True)
         self.leaves = np.flatnonzero(self.has_tag(TEXT))
@@ -120,7 +113,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes, self.texts = nodes, texts
         self.blocks = [len(nodes)]
         nodes.append(_Node())
-        self.elements, self.open_tags = [], Counter()
+        self.elements, self.open_tags, self.open_blocks = [], Counter(), ["body"]
         self.run, self.line_start, self.linked, self.hiding = [], 0, 0, 0
 
     def read(self, html: str) -> None:
@@ -131,17 +124,20 @@ class _TreeBuilder(HTMLParser):
         self._end_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        hint, classes, label, hidden = _read_attributes(attrs)
+        hint, classes, label, hidden, loose_id = _read_attributes(attrs)
         if tag in ("html", "head", "body"):
             if label is not None:
                 self.nodes[self.blocks[0]] = _Node(labelled=label)
             return
         is_block = tag in _TAG_NUMBERS
-        if is_block and not self.hiding:
-            while (current := self._block_tag()) == "p" or current in IMPLIED_ENDS.get(tag, ()):
+        if is_block:
+            while (current := self.open_blocks[-1]) == "p" or current in IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(current)
-        elif hint & 2 and self._block_tag() not in PARAGRAPH_TAGS:
+        elif hint & 2 and self.open_blocks[-1] not in PARAGRAPH_TAGS:
             is_block = True
+        elif hint & 2:
+            # Running text goes on around an advert, so that is cut out and not made a block.
+            hidden = hidden or html_names.is_advert(classes)
         hidden = hidden or tag in UNSEEN_TAGS
         is_block = is_block and not self.hiding
         if is_block:
@@ -151,8 +147,11 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID_TAGS:
             return
         if is_block:
-            self._add_node(tag if tag in _TAG_NUMBERS else "div", classes, label, hint)
+            names = {"hint": hint, "loose_id": loose_id}
+            self._add_node(tag if tag in _TAG_NUMBERS else "div", classes, label, **names)
             self.blocks.append(len(self.nodes) - 1)
+        if tag in _TAG_NUMBERS or tag in UNSEEN_TAGS:
+            self.open_blocks.append(tag)
         self.elements.append((tag, is_block, hidden))
         self.open_tags[tag] += 1
         self.hiding += hidden
@@ -178,13 +177,12 @@ class _TreeBuilder(HTMLParser):
         self.run.append(" ")
         self.line_start = len(self.run)
 
-    def _block_tag(self) -> str:
-        return TAGS[self.nodes[self.blocks[-1]].tag]
-
     def _end_element(self) -> str:
         tag, is_block, hidden = self.elements.pop()
         self.open_tags[tag] -= 1
         self.hiding -= hidden
+        if tag in _TAG_NUMBERS or tag in UNSEEN_TAGS:
+            self.open_blocks.pop()
         if is_block:
             self._end_run()
             if self.blocks.pop() == len(self.nodes) - 1:
@@ -194,31 +192,37 @@ class _TreeBuilder(HTMLParser):
     def _end_run(self) -> None:
         if text := " ".join("".join(self.run).split()):
             chars = len(text)
-            is_stock = chars <= MAX_STOCK_CHARS and bool(_STOCK_PHRASE.search(text.lower()))
-            self._add_node(TEXT, chars=chars, linked=min(self.linked, chars), is_stock=is_stock)
+            self._add_node(
+                TEXT,
+                chars=chars,
+                linked=min(self.linked, chars),
+                is_stock=html_names.is_stock(text),
+                opens_extras=html_names.opens_extras(text),
+            )
             self.texts.append(text)
         self.run, self.line_start, self.linked = [], 0, 0
 
     def _add_node(
-        self, tag: str, classes: str = "", label: bool | None = None, hint: int = 0, **of_text: int
+        self, tag: str, classes: str = "", label: bool | None = None, **properties: int
     ) -> None:
         parent = self.nodes[self.blocks[-1]]
         label = parent.labelled if label is None else label
         path = crc32(f"<{tag} {classes}".encode(), parent.path)
         place = self.blocks[-1], len(self.blocks), _TAG_NUMBERS[tag]
-        self.nodes.append(_Node(*place, label, path, hint, bool(classes), **of_text))
+        self.nodes.append(_Node(*place, label, path, has_class=bool(classes), **properties))
 
 
 def _read_attributes(attrs: list[tuple[str, str | None]]) -> _Attributes:
-    hint, classes, label, hidden = 0, "", None, False
+    hint, classes, label, hidden, loose_id = 0, "", None, False, False
     for name, value in attrs:
         if name == "class":
             classes = value or ""
-        if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value or ""):
-                hint |= _HINT_BITS.get(word.lower(), 0)
+        if name == "id" and html_names.may_be_topic(value or ""):
+            loose_id = True
+        elif name in ("class", "id", "role", "itemprop"):
+            hint |= html_names.hint_of(value or "")
         elif name == LABEL_ATTRIBUTE:
             label = value == "content"
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             hidden = True
-    return _Attributes(hint, classes, label, hidden)
+    return _Attributes(hint, classes, label, hidden, loose_id)

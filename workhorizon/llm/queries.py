@@ -7,6 +7,7 @@ comparing runs.
 """
 
 import os
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from workhorizon.llm.collocations import best_collocations, mine_collocations
 from workhorizon.llm.columns import text_or_empty, words_of
 from workhorizon.llm.decontamination import find_contamination
 from workhorizon.llm.filter_audit import Repeats, audit_orders, find_failures
-from workhorizon.llm.html_extraction import extract_main_text, train_content_model
+from workhorizon.llm.html_extraction import ContentModel, extract_main_text, train_content_model
 from workhorizon.llm.html_layouts import starter_pages
 from workhorizon.llm.license_scan import scan_licenses
 from workhorizon.llm.line_dedup import remove_boilerplate
@@ -61,8 +62,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page, by a content model trained on the starter set."""
-    model = train_content_model(starter_pages(spark))
-    extracted = extract_main_text(spread(read_table(spark, folder, "pages")), model)
+    extracted = extract_main_text(spread(read_table(spark, folder, "pages")), _starter_model(spark))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
@@ -221,5 +221,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _starter_model(spark: SparkSession) -> ContentModel:
+    return train_content_model(starter_pages(spark))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
