@@ -39,7 +39,7 @@ def test_the_sample_corpus(spark, folder, table_rows):
 
 
 def test_odd_rows_and_a_cut_through_ties(odd_docs, chatter, with_clashing_columns, either_join):
-    ties = "; ".join(f"{word}1 {word}2" for word in ("z", "￿", "😀", "é", "Q")) + "\r"
+    ties = "; ".join(f"{word}1 {word}2" for word in ("z", "\uffff", "😀", "é", "Q")) + "\r"
     docs = [(None, text) for _, text in odd_docs] + [(None, chatter(9000)), ("few", "a b")]
     docs += [("tied", ties)] * 5 + [("overlap", "la " * 9)]
     found = mine_collocations(with_clashing_columns(docs, "lang string, text string"), "lang", 5)

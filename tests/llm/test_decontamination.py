@@ -28,17 +28,38 @@ def test_the_sample_matches_brute_force(spark, folder, table_rows, sample_docs):
 def test_shifts_never_skip_an_occurrence(width, alphabet, length, seed):
     dice = np.random.default_rng(seed)
     text, patterns = dice.integers(alphabet, size=length), dice.integers(alphabet, size=(8, width))
-    table, numbers = wu_manber.build_table(patterns)
-    assert (table.patterns[numbers] == patterns).all()
-    number_of = dict(zip(map(tuple, patterns), numbers))
-    windows = enumerate(brute_force.windows(text, width))
-    expected = [(at, number_of[window]) for at, window in windows if window in number_of]
-    assert sorted(zip(*wu_manber.find_occurrences(text, table))) == expected
+    sizes = wu_manber.Tables(*dice.integers(1, 300, 2))
+    tables = wu_manber.Tables(*(np.zeros(size, np.uint8) for size in sizes))
+    for half in np.split(patterns, 2):
+        cells = wu_manber.table_cells(half.ravel(), np.arange(4) * width, width, sizes)
+        for merge, table, own in zip(wu_manber.MERGES, tables, cells):
+            merge.at(table, *own)
+    windows, wanted = enumerate(brute_force.windows(text, width)), set(map(tuple, patterns))
+    expected = {at for at, window in windows if window in wanted}
+    assert expected <= set(wu_manber.candidate_starts(text, width, tables))
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
+@pytest.mark.parametrize("items", [3, 3000])
+def test_the_corpus_is_read_twice_and_only_suspects_are_stored(spark, prose, writes, items):
+    benchmark, reads = [(n, prose(30)) for n in range(items)], spark.sparkContext.accumulator(0)
+
+    def counted(tables):
+        for table in tables:
+            reads.add(len(table))
+            yield table
+
+    rows = [(n, prose(200)) for n in range(199)] + [(199, benchmark[-1][1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = find_contamination(
+        docs.mapInArrow(counted, docs.schema), spark.createDataFrame(benchmark, ITEMS)
+    )
+    assert [row.doc_id for row in found.collect() if row.contaminated] == [199]
+    assert reads.value == 2 * len(rows) and spark.read.parquet(writes[-1]).count() == 1
+
+
+@pytest.mark.parametrize("table_bytes", [1 << 20, 30])
 def test_odd_documents_and_items(
-    spark, with_clashing_columns, collect_intact, odd_docs, prose, block_bytes
+    spark, with_clashing_columns, collect_intact, odd_docs, prose, table_bytes, either_join
 ):
     passage = prose(30).split()
     items = [
@@ -63,7 +84,7 @@ def test_odd_documents_and_items(
         (7, " ".join(random.Random(3).choices("ab", k=5000))),
     ]
     benchmark = spark.createDataFrame(items, ITEMS)
-    found = find_contamination(with_clashing_columns(docs), benchmark, block_bytes=block_bytes)
+    found = find_contamination(with_clashing_columns(docs), benchmark, max_table_bytes=table_bytes)
     assert Counter(
         (
             row.doc_id,

@@ -83,6 +83,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def joined_words(words: pa.Array, starts: np.ndarray, widths: np.ndarray) -> pa.Array:
+    """So many words from each start, joined by spaces."""
+    offsets = np.append(0, np.cumsum(widths))
+    lists = pa.LargeListArray.from_arrays(offsets, words.take(ranges(starts, widths)))
+    return pc.binary_join(lists, pa.scalar(" ", words.type))
+
+
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit polynomial hash of the ``width`` symbols from each position on."""
     count = max(len(symbols) - width + 1, 0)

@@ -1,44 +1,36 @@
 """Find benchmark passages in training documents, by Wu-Manber search over words.
 
-The benchmark is compiled into shift tables one bounded block at a time. Each block is broadcast
-and the documents are scanned where they lie. Between blocks, only the hits are stored.
+The benchmark's shift tables are broadcast, and the documents are scanned where they lie. Those in
+which the scan stops nowhere are clean and stay there. Only the others are stored, and their stops
+joined by bucket to the benchmark's windows, to be compared word for word. So the corpus is read
+twice, whatever the size of the benchmark.
 """
 
-import math
-import re
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize
 from workhorizon.llm import batches
+from workhorizon.llm.benchmark_index import (
+    MAX_TABLE_BYTES,
+    compile_benchmark,
+    folded_words,
+    windows_at,
+)
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
-from workhorizon.llm.wu_manber import ShiftTable, build_table, find_occurrences
-from workhorizon.operators.joins import join_derived
+from workhorizon.llm.wu_manber import Tables, candidate_starts
+from workhorizon.operators.joins import join_lookup
 from workhorizon.operators.reshape import union_all
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-# Benchmark text per block. Its tables take about twenty times as much.
-BLOCK_BYTES = 4 << 20
 
-# Lower-cases A-Z, and turns all ASCII but letters and digits into spaces.
-_FOLDED_BYTES = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
-_HITS = f"struct<n_words: bigint, spans: {batches.SPANS}, item_ids: array<string>>"
-
-
-class _PatternSet(NamedTuple):
-    """The windows of one length. Pattern ``p`` is from ``items[firsts[p]:firsts[p + 1]]``."""
-
-    table: tuple
-    firsts: np.ndarray
-    items: np.ndarray
+_STOP = "struct<start: bigint, width: bigint, bucket: bigint, phrase: string>"
 
 
 def find_contamination(
@@ -46,7 +38,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     min_hit_percent: int = MIN_HIT_PERCENT,
-    block_bytes: int = BLOCK_BYTES,
+    max_table_bytes: int = MAX_TABLE_BYTES,
 ) -> DataFrame:
     """Mark the words of each document that repeat ``window`` words in a row of a benchmark item.
 
@@ -54,118 +46,65 @@ def find_contamination(
     case. An item shorter than the window must occur whole. Adds ``n_words``, ``hit_spans`` (word
     positions, end exclusive), ``n_hit``, ``item_ids`` (distinct, sorted as strings) and
     ``contaminated``: some words are hit, and at least ``min_hit_percent`` of them.
+    ``max_table_bytes`` bounds the one broadcast; it changes the cost and never the result.
 
     ``benchmark`` has ``item_id`` and ``text``. An item without words matches nothing, one with a
     null id hits words but is not listed, and items that share a window are all listed. Null and
     empty documents, and all documents under an empty benchmark, are clean. Rows are judged one by
     one, repeats included, and other columns pass through.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    blocks = (broadcast(_compile(items, window)) for items in _blocks(benchmark, block_bytes))
-    final_block = next(blocks)
-    rows = _with_stored_hits(wrap_rows(docs, digest=F.sha2("text", 256)), blocks)
-    rows = rows.withColumn("hits", _with_hits_of(final_block, F.col("row.text"), F.col("hits")))
-    n_words, spans = F.col("hits.n_words"), F.col("hits.spans")
+    windows, tables = compile_benchmark(benchmark, window, max_table_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast({n: tuple(own) for n, own in tables.items()})
+    scan = batches.text_udf(
+        lambda texts: _scan(texts, shared.value), f"struct<n_words: bigint, stops: array<{_STOP}>>"
+    )
+
+    def scanned(has_stops: bool) -> DataFrame:
+        # A plain filter would be moved ahead of the scan, and run it a second time.
+        chosen = F.filter(F.array(scan("row.text")), lambda s: (F.size(s.stops) > 0) == has_stops)
+        return wrap_rows(docs).select("row", F.inline(chosen))
+
+    suspects = materialize(scanned(True).withColumn("number", F.monotonically_increasing_id()))
+    hits = _confirmed(suspects.select("number", F.inline("stops")), windows)
+    rows = union_all([scanned(False), suspects.drop("stops").join(hits, "number", "left")])
+    n_words, spans = F.col("n_words"), F.coalesce("spans", F.array().cast(batches.SPANS))
     n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
     return unwrap_rows(
         rows,
         n_words=n_words,
         hit_spans=spans,
         n_hit=n_hit,
-        item_ids=F.sort_array("hits.item_ids"),
+        item_ids=F.coalesce("item_ids", F.array().cast("array<string>")),
         contaminated=(n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words),
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items in at least one block, each of ``block_bytes`` at most or of one item."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text <> ''").distinct()
-    items = items.withColumn("size", F.octet_length("text"))
-    parts = math.ceil((items.agg(F.sum("size")).first()[0] or 1) / block_bytes)
-    block, size = [], 0
-    for item in items.repartition(parts).toLocalIterator():
-        if block and size + item.size > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item.size
-    yield block
-
-
-def _compile(items: list[Row], window: int) -> tuple[pa.Array, pa.Array, list[tuple]]:
-    """The vocabulary, the item ids and a pattern set per length, as plain tuples and arrays.
-
-    Short items get tables of their own, since the shortest pattern of a table limits its shifts.
-    """
-    words = _folded_words(pa.array([item.text for item in items], pa.string()))
-    coded = words.values.dictionary_encode()
-    symbols = coded.indices.to_numpy()
-    widths = np.minimum(words.counts, window)
-    sets = []
-    for width in np.unique(widths[widths > 0]):
-        starts = words.window_starts(width)
-        starts = starts[widths[words.owners(starts)] == width]
-        table, numbers = build_table(symbols[starts[:, None] + np.arange(width)])
-        order = np.argsort(numbers)
-        firsts = np.searchsorted(numbers[order], np.arange(len(table.patterns) + 1))
-        sets.append((tuple(table), firsts, words.owners(starts)[order]))
-    return coded.dictionary, pa.array([item.item_id for item in items], pa.string()), sets
-
-
-def _with_stored_hits(rows: DataFrame, blocks: Iterator[Broadcast]) -> DataFrame:
-    """Add the ``hits`` of some blocks. Each has a job of its own, so a task holds one at a time."""
-    no_hits = F.struct(F.lit(0), F.array(), F.array()).cast(_HITS)
-    passes = [
-        materialize(
-            rows.select("digest", _with_hits_of(block, F.col("row.text"), no_hits).alias("hits"))
-            .where(F.size("hits.spans") > 0)
-            .distinct()
-        )
-        for block in blocks
-    ]
-    if not passes:
-        return rows.withColumn("hits", no_hits)
-    gathered = (F.flatten(F.collect_list(f"hits.{name}")) for name in ("spans", "item_ids"))
-    hits = F.struct(F.lit(0), *gathered).cast(_HITS).alias("hits")
-    by_text = union_all(passes).groupBy("digest").agg(hits)
-    return join_derived(rows, by_text, ["digest"]).withColumn("hits", F.coalesce("hits", no_hits))
-
-
-def _with_hits_of(block: Broadcast, text: Column, earlier: Column) -> Column:
-    scan = batches.text_udf(lambda texts, spans: _scan(texts, spans, *block.value), _HITS)
-    hits = scan(text, earlier.spans)
-    item_ids = F.array_compact(F.array_union(earlier.item_ids, hits.item_ids))
-    return hits.withField("item_ids", item_ids)
-
-
-def _scan(
-    texts: pa.Array, earlier: pa.Array, vocabulary: pa.Array, item_ids: pa.Array, sets: list[tuple]
-) -> pa.Array:
-    words = _folded_words(texts)
-    symbols = pc.index_in(words.values, vocabulary).fill_null(len(vocabulary)).to_numpy()
-    known = earlier.flatten()
-    spans = [np.stack([pc.list_parent_indices(earlier), known.field("start"), known.field("end")])]
-    sources = [np.zeros((2, 0), np.int64)]
-    for patterns in map(_PatternSet._make, sets):
-        table = ShiftTable._make(patterns.table)
-        width = table.patterns.shape[1]
-        starts, numbers = find_occurrences(symbols, table)
-        rows = words.owners(starts)
-        starts = starts - words.bounds[rows]
-        in_one_text = starts + width <= words.counts[rows]
-        spans.append(np.stack([rows, starts, starts + width])[:, in_one_text])
-        rows, numbers = np.unique(np.stack([rows, numbers])[:, in_one_text], axis=1)
-        counts = patterns.firsts[numbers + 1] - patterns.firsts[numbers]
-        items = patterns.items[batches.ranges(patterns.firsts[numbers], counts)]
-        sources.append(np.stack([np.repeat(rows, counts), items]))
-    rows, items = np.unique(np.hstack(sources), axis=1)
-    return batches.record(
-        n_words=words.counts,
-        spans=batches.merged_spans(*np.hstack(spans), len(texts)),
-        item_ids=batches.lists_by_row(item_ids.take(items), rows, len(texts)),
+def _scan(texts: pa.Array, tables: Mapping[int, tuple]) -> pa.Array:
+    words, symbols = folded_words(texts)
+    starts = {n: candidate_starts(symbols, n, Tables(*own)) for n, own in tables.items()}
+    owners, stops = [], []
+    for width, own in (starts or {1: np.arange(0)}).items():
+        owners.append(words.owners(own))
+        columns = windows_at(words, symbols, own, width)
+        stops.append(batches.record(start=own - words.bounds[owners[-1]], **columns))
+    rows = np.concatenate(owners)
+    order = np.argsort(rows)
+    by_row = batches.lists_by_row(pa.concat_arrays(stops).take(order), rows[order], len(texts))
+    return batches.record(n_words=words.counts, stops=by_row)
+
+
+def _confirmed(stops: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each document ``number``, the ``spans`` and ``item_ids`` of the windows that it holds."""
+
+    def merged(spans: pa.Array) -> pa.Array:
+        ends = (part.to_numpy() for part in spans.flatten().flatten())
+        return batches.merged_spans(pc.list_parent_indices(spans).to_numpy(), *ends, len(spans))
+
+    span = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
+    return (
+        join_lookup(stops, windows, ["bucket", "phrase"], "inner")
+        .groupBy("number")
+        .agg(F.collect_set(span).alias("spans"), F.collect_set("item_id").alias("item_ids"))
+        .withColumn("spans", F.arrow_udf(merged, batches.SPANS)("spans"))
+        .withColumn("item_ids", F.sort_array("item_ids"))
     )
-
-
-def _folded_words(texts: pa.Array) -> batches.Words:
-    folded = [text.translate(_FOLDED_BYTES) for text in texts.cast(pa.binary()).to_pylist()]
-    return batches.split_words(pa.array(folded, pa.binary()).view(pa.string()))

@@ -70,7 +70,7 @@ def window_blocks(
     for length in range(1, max_words + 1):
         is_common = np.searchsorted(common, keys) < np.searchsorted(common, keys, side="right")
         widths = np.where(is_common, length, reach[starts])
-        coded = _spaced(values, starts, widths).dictionary_encode()
+        coded = batches.joined_words(values, starts, widths).dictionary_encode()
         codes, count = coded.indices.to_numpy(), len(coded.dictionary)
         found.append(Windows(coded.dictionary, np.bincount(codes), np.full(count, length)))
         found_keys.append(np.zeros(count, np.uint64))
@@ -97,8 +97,8 @@ def count_beginnings(blocks: pa.Array, choose: Choice) -> tuple[pa.Array, np.nda
     longest, phrases, totals = words.counts, [], []
     for length in range(1, longest.max() + 1):
         rows = np.flatnonzero((windows.shortest <= length) & (length <= longest))
-        beginnings = _spaced(words.values, words.bounds[rows], np.full(len(rows), length))
-        coded = beginnings.dictionary_encode()
+        widths = np.full(len(rows), length)
+        coded = batches.joined_words(words.values, words.bounds[rows], widths).dictionary_encode()
         codes = coded.indices.to_numpy()
         counts = np.zeros(len(coded.dictionary), np.int64)
         np.add.at(counts, codes, windows.counts[rows])
@@ -109,12 +109,6 @@ def count_beginnings(blocks: pa.Array, choose: Choice) -> tuple[pa.Array, np.nda
     return pa.concat_arrays(phrases), np.concatenate(totals)
 
 
-def _spaced(words: pa.Array, starts: np.ndarray, widths: np.ndarray) -> pa.Array:
-    offsets = np.append(0, np.cumsum(widths))
-    lists = pa.LargeListArray.from_arrays(offsets, words.take(batches.ranges(starts, widths)))
-    return pc.binary_join(lists, pa.scalar(b" ", words.type))
-
-
 def _joined(texts: pa.Array) -> bytes:
     whole = pa.LargeListArray.from_arrays([0, len(texts)], texts)
     return pc.binary_join(whole, pa.scalar(b"\n", texts.type))[0].as_py()

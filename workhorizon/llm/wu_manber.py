@@ -1,67 +1,82 @@
-"""Multi-pattern search over arrays of word numbers.
+"""Multi-pattern search over arrays of word hashes.
 
-See Wu and Manber, "A fast algorithm for multi-pattern searching", 1994. The alphabet here is the
-benchmark's vocabulary, so most blocks of a text occur in no pattern and allow the longest shift.
+See Wu and Manber, "A fast algorithm for multi-pattern searching", 1994. The alphabet here is a
+whole vocabulary, so most blocks of a text occur in no pattern and allow the longest shift.
+
+The tables hold hashes only, and may be as small as one likes: a crowded table makes shifts shorter
+and stops more frequent, but never hides an occurrence. Those of several sets of patterns merge cell
+by cell. Comparing a stop with the patterns in its bucket is left to the caller.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
+from workhorizon.llm.batches import extended_hashes
+
 BLOCK_WORDS = 2
 # The text is cut into lanes of this length, whose cursors advance together as one array.
 LANE_WORDS = 256
 
+_PROBES = 6
+
+
+class Tables(NamedTuple):
+    """For patterns of one length, as bytes.
 
-class ShiftTable(NamedTuple):
-    """Distinct patterns of one length, in the order of their buckets."""
+    ``brakes`` says by how much each block shortens the longest shift. ``occupied`` is a Bloom
+    filter that stands in for the buckets, and rules out nearly all stops with nothing to compare.
+    """
 
-    patterns: np.ndarray
-    buckets: np.ndarray
-    shifts: np.ndarray
+    brakes: np.ndarray
+    occupied: np.ndarray
 
 
-def build_table(patterns: np.ndarray) -> tuple[ShiftTable, np.ndarray]:
-    """The table for a matrix with a pattern in each row, and each row's number in that table."""
-    distinct, numbers = np.unique(patterns, axis=0, return_inverse=True)
-    count, width = distinct.shape
+# How two values for one cell of each table combine.
+MERGES = Tables(np.maximum, np.bitwise_or)
+
+
+def table_cells(symbols: np.ndarray, starts: np.ndarray, width: int, sizes: Tables) -> Tables:
+    """For each table, the places and values of the cells that the patterns at ``starts`` set."""
+    block = min(BLOCK_WORDS, width)
+    last_blocks = starts + width - block
+    places = np.arange(last_blocks[-1] + 1)
+    shifts = last_blocks[np.searchsorted(last_blocks, places)] - places
+    places = places[shifts < _longest_shift(width)]
+    brakes = (_longest_shift(width) - shifts[places]).astype(np.uint8)
+    whole = _hashes(symbols, starts, width)
+    probes = [_probe(whole, number, sizes.occupied) for number in range(_PROBES)]
+    slots = _hashes(symbols, places, block) % np.uint64(sizes.brakes)
+    return Tables((slots, brakes), tuple(map(np.concatenate, zip(*probes))))
+
+
+def candidate_starts(text: np.ndarray, width: int, tables: Tables) -> np.ndarray:
+    """Every place where a pattern starts, and few others."""
+    starts = _unskipped_starts(text, tables.brakes, width)
+    whole = _hashes(text, starts, width)
+    for number in range(_PROBES):
+        slots, bits = _probe(whole, number, len(tables.occupied))
+        passes = tables.occupied[slots] & bits > 0
+        starts, whole = starts[passes], whole[passes]
+    return starts
+
+
+def bucket_keys(symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the last block, and below it that of the first, which thins out a bucket."""
     block = min(BLOCK_WORDS, width)
-    symbols, starts = distinct.ravel(), np.arange(count) * width
-    shifts = np.full(1 << (32 * count).bit_length(), min(width - block + 1, 255), np.uint8)
-    for offset in range(width - block + 1):
-        slots = _block_hashes(symbols, starts + offset, block) & (len(shifts) - 1)
-        shifts[slots] = min(width - block - offset, 255)
-    buckets = _bucket_keys(symbols, starts, width)
-    order = np.argsort(buckets, kind="stable")
-    return ShiftTable(distinct[order], buckets[order], shifts), np.argsort(order)[numbers.ravel()]
-
-
-def find_occurrences(text: np.ndarray, table: ShiftTable) -> tuple[np.ndarray, np.ndarray]:
-    """Where each occurrence starts, and the number of its pattern."""
-    width = table.patterns.shape[1]
-    starts = _unskipped_starts(text, table.shifts, width)
-    keys = _bucket_keys(text, starts, width)
-    tried = np.searchsorted(table.buckets, keys)
-    bucket_ends = np.searchsorted(table.buckets, keys, side="right")
-    confirmed = np.zeros(len(starts), bool)
-    pending = np.flatnonzero(tried < bucket_ends)
-    while len(pending):
-        seen = text[starts[pending, None] + np.arange(width)]
-        confirmed[pending] = (seen == table.patterns[tried[pending]]).all(axis=1)
-        pending = pending[~confirmed[pending]]
-        tried[pending] += 1
-        pending = pending[tried[pending] < bucket_ends[pending]]
-    return starts[confirmed], tried[confirmed]
-
-
-def _unskipped_starts(text: np.ndarray, shifts: np.ndarray, width: int) -> np.ndarray:
+    suffixes, prefixes = (_hashes(symbols, at, block) for at in (starts + width - block, starts))
+    return (suffixes << np.uint64(32) | prefixes >> np.uint64(32)).view(np.int64)
+
+
+def _unskipped_starts(text: np.ndarray, brakes: np.ndarray, width: int) -> np.ndarray:
     """Slide over the text by the shift table, and note where a pattern's last block may stand."""
     block, limit = min(BLOCK_WORDS, width), len(text) - width + 1
     cursors = np.arange(0, limit, LANE_WORDS)
     lane_ends = np.minimum(cursors + LANE_WORDS, limit)
     stops = [cursors[:0]]
     while len(cursors):
-        shift = shifts[_block_hashes(text, cursors + width - block, block) & (len(shifts) - 1)]
+        slots = _hashes(text, cursors + width - block, block) % np.uint64(len(brakes))
+        shift = _longest_shift(width) - brakes[slots]
         stops.append(cursors[shift == 0])
         cursors = cursors + np.maximum(shift, 1)
         running = cursors < lane_ends
@@ -69,15 +84,18 @@ def _unskipped_starts(text: np.ndarray, shifts: np.ndarray, width: int) -> np.nd
     return np.concatenate(stops)
 
 
-def _bucket_keys(symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the last block, and below it that of the first, which thins out a bucket."""
-    block = min(BLOCK_WORDS, width)
-    suffixes = _block_hashes(symbols, starts + width - block, block)
-    return suffixes << 31 | _block_hashes(symbols, starts, block)
+def _longest_shift(width: int) -> int:
+    return min(width - min(BLOCK_WORDS, width) + 1, 255)
+
+
+def _hashes(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = symbols[starts].astype(np.uint64)
+    for offset in range(1, length):
+        hashes = extended_hashes(hashes, symbols[starts + offset])
+    return extended_hashes(hashes, 0)
 
 
-def _block_hashes(symbols: np.ndarray, starts: np.ndarray, block: int) -> np.ndarray:
-    mixed = np.zeros(len(starts), np.uint64)
-    for offset in range(block):
-        mixed = (mixed + symbols[starts + offset].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(33)).astype(np.int64)
+def _probe(hashes: np.ndarray, number: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte and the bit in it that one of the filter's probes looks at."""
+    mixed = extended_hashes(hashes + np.uint64(number), 0)
+    return mixed % np.uint64(size), (1 << (mixed >> np.uint64(61))).astype(np.uint8)
