@@ -39,6 +39,8 @@ STATEMENTS = {
     the GNU General Public License version 2 as published by the Free Software Foundation.""": [
         "GPL-2.0-only"
     ],
+    f"{FULL_NOTICES['Apache-2.0']} Software distributed under the License varies.": ["Apache-2.0"],
+    "Photo by Ann, CC BY-SA 2.0": ["CC-BY-SA-2.0"],
     FOUR_CLAUSES: ["BSD-4-Clause"],
     "Use it or not. Licensed under the MIT License.": ["MIT"],
     "It has no warranty and is licensed under the MIT License, not the GPLv3.": ["MIT"],

@@ -1,6 +1,6 @@
 """What the templates found in a text amount to, once their sentences are read to the end.
 
-A licence's name counts only where it is granted, or stands alone as a heading. A negation before it
+A licence's name counts only where it is granted, or is a heading or credit. A negation before it
 voids it. Words that qualify it make it unknown, so a near miss never passes for a known licence.
 """
 
@@ -17,8 +17,10 @@ _IDENTIFIER = r"[A-Za-z0-9](?:[\w.:-]*\w)?\+?"
 _TAGGED = re.compile(rf"[:( \t]*({_IDENTIFIER})(?: +(?:WITH|with) +({_IDENTIFIER}))?")
 _OPERATOR = re.compile(r"[) \t]+(?:AND|OR|and|or)\b")
 _FIELD_SIGN = re.compile(r"[\"']? *[:=]")
-_AFTER_A_NAME = {"license", "later", "only"}
 _FURTHER_CLAUSE = re.compile(r"\W+\d[.)]\s")
+_LICENSE_WORDS = {"license", "licensed"}
+_AFTER_A_NAME = _LICENSE_WORDS | wording.LINKING_WORDS | {"later", "only"}
+_NEGATION_REACH = 8
 
 
 class Match(NamedTuple):
@@ -49,11 +51,17 @@ class Passage:
         ending = _SENTENCE_END.search(self.text, self.ends[place - 1], self.starts[place] + 1)
         return bool(ending) and self.words[place - 1] not in wording.LINKING_WORDS
 
+    def opens_clause(self, place: int) -> bool:
+        if self.opens_sentence(place):
+            return True
+        return not set(",(|").isdisjoint(self.text[self.ends[place - 1] : self.starts[place]])
+
     def is_negated(self, place: int, unread: int) -> bool:
-        """Whether the unread words before a place, within its clause, hold a negation."""
-        while place > unread and not self.opens_sentence(place):
+        """Whether the last few unread words before a place, within its clause, negate it."""
+        first = max(unread, place - _NEGATION_REACH)
+        while place > first and not self.opens_clause(place):
             place -= 1
-            if self.words[place] in ("and", "but") or self.text[self.ends[place]] == ",":
+            if self.words[place] in ("and", "but"):
                 return False
             if self.words[place] in wording.NEGATIONS:
                 return True
@@ -80,8 +88,9 @@ def read_notices(passage: Passage, matches: Mapping[int, Match]) -> Iterator[Mat
 def _may_lead(passage: Passage, match: Match) -> bool:
     words = passage.words[match.start : match.end]
     if match.kind == NAME:
-        is_telling = "license" in words or words[:2] == ["cc", "by"]
-        return is_telling and passage.opens_sentence(match.start)
+        with_next = passage.words[match.start : match.end + 1]
+        is_telling = words[:2] == ["cc", "by"] or not _LICENSE_WORDS.isdisjoint(with_next)
+        return is_telling and passage.opens_clause(match.start)
     return words != ["license"] or bool(_FIELD_SIGN.match(passage.text, passage.ends[match.start]))
 
 
@@ -105,10 +114,12 @@ def _statement(
     others = {word for _, following in named for word in following}
     stated = [_qualified(passage, *entry, others) for entry in named if entry[0].kind != GRANT]
     if lead.kind == NAME:
-        return (stated if others <= wording.LINKING_WORDS | _AFTER_A_NAME else []), place
+        return (stated if others <= _AFTER_A_NAME else []), place
     identifiers = " ".join(match.license for match, _ in named).lower()
     families = (wording.FAMILIES[word] for word in others & wording.FAMILIES.keys())
-    speaks_of_one = "license" in others or passage.words[lead.start].startswith("license")
+    # "Distributed under the License" only refers to one that is stated elsewhere.
+    refers_back = [w for w in named[0][1] if w not in ("this", "terms", "of")][:1] == ["license"]
+    speaks_of_one = _LICENSE_WORDS & {*others, passage.words[lead.start]} and not refers_back
     if any(family not in identifiers for family in families) or (speaks_of_one and not stated):
         stated.insert(0, lead._replace(license=UNKNOWN, end=place))
     return stated, place

@@ -22,10 +22,11 @@ _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike"
 def _commons_names(terms: str, version: str) -> list[str]:
     spelled = _COMMONS_TERMS | {"ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
     title = "-".join(spelled[term] for term in terms.split("-"))
-    return [f"CC {terms} {version}", f"Creative Commons {title} {version}"]
+    long_names = (f"Creative Commons {title} {word} {version}" for word in ("", "License"))
+    return [f"CC {terms} {version}", *long_names]
 
 
-# The names by which one-line notices refer to a licence. "License" may follow any of them.
+# The names by which one-line notices refer to a licence.
 LICENSE_NAMES = {
     "MIT": ["MIT", "MIT License"],
     "MIT-0": ["MIT-0", "MIT No Attribution"],
@@ -105,6 +106,8 @@ FULL_NOTICES = {
 
 TEMPLATES = (
     *(Template(identifier, wording) for identifier, wording in FULL_NOTICES.items()),
+    Template("BSD-4-Clause", f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE} {_BSD_ADVERTISING_CLAUSE}"),
+    Template(UNKNOWN, f"{_BSD_GRANT} {_BSD_ADVERTISING_CLAUSE}"),
     *(
         Template(
             f"{short}-{version}-{scope}",
