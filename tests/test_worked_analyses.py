@@ -7,9 +7,9 @@ import pytest
 from tests.builders import EXPANSION, OPENINGS, REPLACEMENT, add_rows, occupation_row
 from tests.support import assert_rows
 from workhorizon.plans.analysis import occupations, regions, series, sheets
-from workhorizon.plans.dashboard import charts, selections
+from workhorizon.plans.dashboard import charts, publish, selections
 from workhorizon.plans.industries import spellings
-from workhorizon.plans.quality import reconcile
+from workhorizon.plans.quality import losses, reconcile
 
 COOKS, CLERKS = "#651", "#151"
 # Base-year employment and its yearly change. The total area overstates clerks' growth by 1 a year.
@@ -194,3 +194,54 @@ def test_blank_years_and_trends(spark, tmp_path):
     assert_rows(
         trends.drop("description", "area"), [("short", 3, 0.5, 7, 0.25), ("flat", 11, 0, 4, None)]
     )
+
+
+def test_one_blank_year_costs_a_whole_series(spark, tmp_path):
+    rows = [(COOKS, [1] * 10), (CLERKS, [2] * 10), (CLERKS, [None] + [3] * 9)]
+    demand = [occupation_row(noc, "East", cells, OPENINGS) for noc, cells in rows]
+    add_rows(tmp_path, "demand_occupation", demand)
+    found = losses.blank_cell_losses(spark, str(tmp_path))
+    assert_rows(found, [("East", OPENINGS, 2, 1, 10, 10 + 20 + 27, 20 + 27)])
+
+
+def test_groups_without_openings_are_hidden(spark, folder):
+    hidden = [("East", "Office", 10), ("West", "Service", 20)]
+    hidden += [("Orvandia", "Office", 50), ("Orvandia", "Service", 50)]
+    assert_rows(
+        losses.hidden_drilldown_cells(spark, folder),
+        [(area, broad, "Open", "no_openings", 1, workers) for area, broad, workers in hidden],
+    )
+
+
+def test_two_sectors_or_two_names_count_an_industry_twice(spark, folder):
+    expected = [("East", 50, 0, 50, 0, 1), ("West", 50, 0, 50, 0, 1)]
+    assert_rows(losses.industry_match_audit(spark, folder), expected)
+
+
+def test_outlook(spark, folder):
+    outlook = occupations.occupation_outlook(spark, folder).where("area = 'East'")
+    assert_rows(
+        outlook.select("noc", "job_openings", "employment", "growth", "openings_rate"),
+        [(COOKS, 42.75, 30, 2**0.1 - 1, 1.425), (CLERKS, None, 10, 0, None)],
+    )
+
+
+def test_only_a_choice_that_is_offered_shows_anything(spark, folder):
+    answers = selections.resolve_page_selections(spark, folder)
+    shown = {"openings": (2, -5 + 20), "employment": (1, 40), "growth": (1, 0)}
+    assert_rows(
+        answers,
+        [
+            (selection, f"{measure}_by_occupation", *(totals if selection == 2 else (0, 0)))
+            for selection in range(3)
+            for measure, totals in shown.items()
+        ],
+    )
+
+
+def test_stacked_bars_are_ordered_by_the_median_of_their_components(spark, folder):
+    bars = publish.publish_stacks_and_pies(spark, folder).where("dataset = 'openings_by_broad'")
+    assert_rows(
+        bars.select("category", "median_value", "median_order"),
+        [("Office", (-5 + 20) / 2, 1), ("Service", (34 + 2.5) / 2, 2)] * 2,
+    )
