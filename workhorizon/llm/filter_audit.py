@@ -104,20 +104,18 @@ def audit_orders(failures: Failures, **labelled: DataFrame) -> DataFrame:
         ids.withColumn("bit", F.lit(own)) for own, ids in zip(bits, failures.failing.values())
     )
     failed = failing.selectExpr("row_id", "bit AS failed").repartition(tasks, "row_id")
-    in_prefix = prefix.bitwiseAND(F.col("failed")) != 0
 
     def surviving(rows: DataFrame) -> DataFrame:
-        return _by_row(with_prefixes(rows), failed, in_prefix, "left_anti")
+        return _by_row(with_prefixes(rows), failed, prefix, "left_anti")
 
     def removed(rows: DataFrame) -> DataFrame:
-        next_up = with_next_filters(surviving(rows))
-        return _by_row(next_up, failed, bit == F.col("failed"), "left_semi")
+        return _by_row(with_next_filters(surviving(rows)), failed, bit, "left_semi")
 
     still_to_come = with_prefixes(failing).where(prefix.bitwiseAND(bit) == 0)
     relations = {
         "entering": with_next_filters(surviving(failures.rows)),
         "removed": removed(failures.rows),
-        "redundant": _by_row(still_to_come, failed, in_prefix, "left_semi"),
+        "redundant": _by_row(still_to_come, failed, prefix, "left_semi"),
         **{
             f"{label}_lost": removed(failures.rows.join(ids, "doc_id", "left_semi"))
             for label, ids in labelled.items()
@@ -145,8 +143,9 @@ def audit_orders(failures: Failures, **labelled: DataFrame) -> DataFrame:
     )
 
 
-def _by_row(rows: DataFrame, failed: DataFrame, applies: Column, how: str) -> DataFrame:
-    """Join rows to their own failures. Hashing those spares sorting a row once for every prefix."""
+def _by_row(rows: DataFrame, failed: DataFrame, filters: Column, how: str) -> DataFrame:
+    """Join rows to their own failures of a set of filters, where they lie and without a sort."""
+    applies = filters.bitwiseAND(F.col("failed")) != 0
     theirs = failed.withColumnRenamed("row_id", "failed_id").hint("shuffle_hash")
     return rows.join(theirs, (F.col("row_id") == F.col("failed_id")) & applies, how)
 
