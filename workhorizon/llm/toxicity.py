@@ -1,8 +1,8 @@
 """Toxicity scores from a sparse logistic model over hashed word n-grams and skip-grams.
 
-The model is fitted by FTRL-proximal on a bounded sample. No word may have a negative weight, so
-there is nothing that a writer could add to cancel an insult. The few weights that L1 leaves are
-broadcast, and the documents are scored where they lie.
+One task fits the model by FTRL-proximal on a bounded sample. No feature may have a negative weight,
+so no particular word can cancel an insult. The few weights that L1 leaves are broadcast, and the
+documents are scored where they lie.
 """
 
 import unicodedata
@@ -14,11 +14,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.llm import batches, ftrl
-from workhorizon.llm.columns import with_fields
+from workhorizon.llm.columns import text_or_empty, with_fields
 from workhorizon.llm.fitting import labelled_sample, within_budget
 
 SLOT_BITS = 24
@@ -60,18 +60,19 @@ def train_toxicity_model(
     are ignored, a repeated id counts once, and conflicting labels mean toxic. Without any toxic
     example, as for empty tables, it warns and every text scores 0.
     """
-    sample = labelled_sample(docs, labels, max_docs, (F.max("toxic") == 1).alias("toxic"))
-    table = within_budget(sample, F.octet_length("text"), max_bytes).toArrow()
-    texts = table["text"].combine_chunks().fill_null("")
-    toxic = table["toxic"].combine_chunks().to_numpy(zero_copy_only=False)
-    if not toxic.any():
+
+    def fit(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(parts):
+            yield from _fit(pa.concat_batches(sample), settings)
+
+    chosen = labelled_sample(docs, labels, max_docs, (F.max("toxic") == 1).alias("toxic"))
+    bounded = within_budget(chosen, F.octet_length("text"), max_bytes).coalesce(1)
+    layout = "slots array<bigint>, weights array<double>, bias double"
+    fitted = bounded.withColumn("text", _readable_text()).mapInArrow(fit, layout).collect()
+    if not fitted:
         warnings.warn("no labelled document is toxic, so every text will score 0", stacklevel=2)
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    admitted = _recurring_slots(texts.filter(toxic))
-    floors = np.append(np.zeros(len(admitted)), -np.inf)
-    fitted = ftrl.fit(list(_examples(texts, toxic, admitted)), floors, settings)
-    used = np.flatnonzero(fitted[:-1])
-    return ToxicityModel(admitted[used], fitted[used], _BIAS_STRENGTH * fitted[-1])
+    slots, weights, bias = fitted[0] if fitted else ([], [], -np.inf)
+    return ToxicityModel(np.array(slots, np.int64), np.array(weights), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         margins = bias + np.bincount(rows, weights[places] * values, len(texts))
         return batches.record(score=ftrl.sigmoid(margins))
 
-    return with_fields(docs, batches.text_udf(scores, "struct<score: double>")("text"))
+    return with_fields(docs, batches.text_udf(scores, "struct<score: double>")(_readable_text()))
 
 
 def feature_values(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +107,22 @@ def feature_values(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.n
     return rows, np.searchsorted(slots, found), density * np.where(found & 1, PAIR_STRENGTH, 1)
 
 
+def _readable_text() -> Column:
+    return F.make_valid_utf8(text_or_empty("text"))
+
+
+def _fit(sample: pa.RecordBatch, settings: ftrl.Settings) -> Iterator[pa.RecordBatch]:
+    """The model as one row, or nothing if no text is toxic."""
+    texts, toxic = sample["text"], sample["toxic"].to_numpy(zero_copy_only=False)
+    if toxic.any():
+        admitted = _recurring_slots(texts.filter(toxic))
+        floors = np.append(np.zeros(len(admitted)), -np.inf)
+        fitted = ftrl.fit(list(_examples(texts, toxic, admitted)), floors, settings)
+        used, bias = np.flatnonzero(fitted[:-1]), _BIAS_STRENGTH * fitted[-1]
+        columns = {"slots": [admitted[used]], "weights": [fitted[used]], "bias": [bias]}
+        yield pa.record_batch(columns)
+
+
 def _folded_words(texts: pa.Array) -> batches.Words:
     """Words in lower case and normal form, cut at punctuation, as a dictionary array."""
     spaced = batches.split_words(texts)
