@@ -45,10 +45,33 @@ def admits(query, text):
     return (all if query.needs_all else any)(admits(term, text) for term in query.terms)
 
 
+def all_spans(text):
+    """Run every rule over the whole text, without any index."""
+    found = sorted(
+        (match.start(rule.group), place, rule.kind, match.end(rule.group))
+        for place, rule in enumerate(RULES)
+        for match in re.finditer(rule.pattern, text, re.ASCII)
+        if len(match[rule.group]) >= rule.min_length
+    )
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+
+
+def test_without_broadcasts_only_the_texts_of_candidates_move(spark, configure, prose, writes):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n, prose(9) + f" {ACCESS}" * (n % 50 == 0) + f" {HEX}" * (n == 7)) for n in range(900)]
+    found = scan_secrets(spark.createDataFrame([*rows, (None, ACCESS)], "doc_id long, text string"))
+    assert_rows(
+        found.groupBy("secrets.kind").count(), [(["access"], 19), (["hex"], 1), ([], 881)]
+    )
+    stored = [spark.read.parquet(path) for path in writes]
+    (moved,) = (table.count() for table in stored if "row" in table.columns)
+    assert 19 <= moved < 60
+
+
 def test_the_sample_matches_brute_force(spark, folder, sample_docs, capsys):
     found = document_secrets(spark, folder)
     expected = [(doc_id, *brute_force.generic_secrets(text)) for doc_id, text in sample_docs]
-    assert_rows(found.drop("spans"), expected)
+    assert_rows(found, [(*row, all_spans(text)) for row, (_, text) in zip(expected, sample_docs)])
     found.explain()
     assert "Python" not in capsys.readouterr().out
 

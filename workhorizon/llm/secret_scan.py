@@ -10,10 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workhorizon.execution import fits_broadcast, materialize
 from workhorizon.llm.columns import let, text_or_empty, unwrap_rows, wrap_rows
+from workhorizon.llm.membership import split_by_listing
 from workhorizon.llm.trigram_index import bit_of, block_of, build_trigram_index, candidate_blocks
 from workhorizon.llm.trigram_query import ANYTHING, trigram_query
-from workhorizon.operators.joins import join_derived
+from workhorizon.operators.joins import join_lookup
+from workhorizon.operators.reshape import union_all
 
 
 class SecretRule(NamedTuple):
@@ -74,7 +77,7 @@ def scan_secrets(
     rows = wrap_rows(docs, block=block_of(doc_id), bit=bit_of(doc_id))
     if queries:
         index = build_trigram_index(docs) if index is None else index
-        rows = join_derived(rows, candidate_blocks(index, list(queries.values())), ["block"])
+        rows = _with_candidates(rows, materialize(candidate_blocks(index, list(queries.values()))))
     is_candidate = {
         rule: F.col("candidates")[place].bitwiseAND(F.col("bit")) != 0
         for place, rule in enumerate(queries)
@@ -108,6 +111,17 @@ def redact(text: Column | str, secrets: Column | str, mark: str = "[secret]") ->
     return let(characters, lambda characters: let(reach, lambda reach: stitched(characters, reach)))
 
 
+def _with_candidates(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add each row's stored bitmaps. If that takes a shuffle, only likely candidates are moved."""
+    if fits_broadcast(blocks):
+        return join_lookup(rows, blocks, ["block"])
+    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), bit_of)
+    for_any_rule = F.aggregate("candidates", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
+    listed = blocks.select("block", for_any_rule.alias("any")).withColumn("bit", F.explode(bits))
+    others, likely = split_by_listing(rows, listed.where("any & bit <> 0"), ["block", "bit"])
+    return union_all([others, join_lookup(likely, blocks, ["block"])])
+
+
 def _matches(text: Column, rule: SecretRule, place: int) -> Column:
     """A match ends at the summed lengths of all matches so far and of the gaps before them."""
     pattern = F.lit(rule.pattern)
