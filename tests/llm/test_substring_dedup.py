@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.support import assert_rows
 from workhorizon.llm.batches import split_words
+from workhorizon.llm.columns import wrap_rows
 from workhorizon.llm.queries import repeated_passages
 from workhorizon.llm.substring_dedup import factorize, remove_repeated_passages
-from workhorizon.llm.substring_index import reference_blocks
+from workhorizon.llm.substring_index import with_references
 
 FEW_WORDS = st.lists(st.sampled_from("ab"), max_size=40).map(" ".join)
 
@@ -84,8 +85,21 @@ def test_a_ubiquitous_passage_gives_each_document_few_references(with_clashing_c
     docs = with_clashing_columns(
         [(n, f"{prose(20)} <{n} {passage} {n}> {prose(20)}") for n in range(600)]
     )
-    sizes = reference_blocks(docs, 50).groupBy(F.size("references")).count()
-    assert_rows(sizes, [(1, 599)])
+    sizes = with_references(wrap_rows(docs), 50).groupBy(F.array_size("references")).count()
+    assert_rows(sizes, [(4, 599), (None, 1)])
+
+
+def test_windows_from_thousands_of_sources_need_little_reference(with_clashing_columns, prose):
+    words = prose(2049).split()
+    sources = [(n, f"{prose(30)} {' '.join(words[n : n + 50])} {prose(30)}") for n in range(2000)]
+    docs = with_clashing_columns([*sources, (2000, " ".join(words))])
+    (referred,) = with_references(wrap_rows(docs), 50).dropna().collect()
+    assert sum(len(block.words) for block in referred.references) < 3 * len(referred.row.text)
+
+
+def test_a_factor_is_the_longest_match():
+    blocks = split_words(pa.array(["a b c x", "a b c d e f x", "a b c d"]))
+    assert list(factorize(pa.array("a b c d e f g".split()), blocks, 3)) == [(0, 6)]
 
 
 def test_empty_table(compare):

@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, by relative Lempel-Ziv parsing.
 
 Each document is greedily factored against its reference: the blocks of earlier documents that the
-corpus-wide index names for it. A factor is as long as the words agree, and counts if it fills a
+corpus-wide index names for it. A factor is the longest match there, and counts if it fills a
 window. See Kuruppu, Puglisi and Zobel, "Relative Lempel-Ziv compression of genomes", 2010.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from workhorizon.llm import batches
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
-from workhorizon.llm.substring_index import BLOCK_WORDS, reference_blocks
+from workhorizon.llm.substring_index import BLOCK_WORDS, with_references
 
 WINDOW_WORDS = 50
 
@@ -51,7 +51,7 @@ def remove_repeated_passages(
             for row in np.flatnonzero(references.is_valid())
             for factor in factorize(
                 words.values[words.bounds[row] : words.bounds[row + 1]],
-                batches.split_words(references[row].values),
+                _passages(references[row].values),
                 window,
             )
         ]
@@ -59,13 +59,9 @@ def remove_repeated_passages(
         return _without(words, batches.merged_spans(rows, starts, ends, len(texts)))
 
     fields = ", ".join(f"{name}: {kind}" for name, kind in _RESULTS.items())
-    parsed = (
-        wrap_rows(docs, doc_id=F.col("doc_id"))
-        .join(reference_blocks(docs, window, block_words), "doc_id", "left")
-        .withColumn(
-            "parsed", batches.text_udf(parse, f"struct<{fields}>")("row.text", "references")
-        )
-    )
+    parser = batches.text_udf(parse, f"struct<{fields}>")
+    referred = with_references(wrap_rows(docs), window, block_words)
+    parsed = referred.withColumn("parsed", parser("row.text", "references"))
     return unwrap_rows(parsed, **{name: F.col("parsed")[name] for name in _RESULTS})
 
 
@@ -79,21 +75,26 @@ def factorize(words: pa.Array, reference: batches.Words, window: int) -> Iterato
     own, other = symbols[: len(words)], symbols[len(words) :]
     sources = reference.window_starts(window)
     index = batches.window_hashes(other, window)[sources]
-    order = np.argsort(index)
+    order = np.argsort(index, kind="stable")
     index, sources = index[order], sources[order]
     hashes = batches.window_hashes(own, window)
     firsts, lasts = (np.searchsorted(index, hashes, side) for side in ("left", "right"))
     hits = np.flatnonzero(firsts < lasts)
 
     def factor_end(start: int) -> int:
-        for source in sources[firsts[start] : lasts[start]]:
-            block_end = reference.bounds[reference.owners(source) + 1]
-            most = min(block_end - source, len(own) - start)
-            agree = own[start : start + most] == other[source : source + most]
-            length = most if agree.all() else agree.argmin()
-            if length >= window:
-                return start + length
-        return 0
+        rivals, longest = sources[firsts[start] : lasts[start]], 0
+        passage_ends = reference.bounds[reference.owners(rivals) + 1]
+        limits = np.minimum(passage_ends - rivals, len(own) - start)
+        while len(rivals):
+            agree = own[start : start + limits[0]] == other[rivals[0] : rivals[0] + limits[0]]
+            longest = max(longest, limits[0] if agree.all() else agree.argmin())
+            if start + longest == len(own):
+                break
+            # Only a source that has the next word too can give a longer match.
+            longer = np.flatnonzero(limits[1:] > longest) + 1
+            longer = longer[other[rivals[longer] + longest] == own[start + longest]]
+            rivals, limits = rivals[longer], limits[longer]
+        return start + longest if longest >= window else 0
 
     end, tried = 0, 0
     while tried < len(hits):
@@ -107,6 +108,14 @@ def factorize(words: pa.Array, reference: batches.Words, window: int) -> Iterato
         tried = upto
 
 
+def _passages(blocks: pa.StructArray) -> batches.Words:
+    """The words of sorted reference blocks. Blocks that follow each other make one text."""
+    words = batches.split_words(blocks.field("words"))
+    sources, numbers = (blocks.field(name).to_numpy() for name in ("source", "block"))
+    is_apart = (np.diff(sources) != 0) | (np.diff(numbers) != 1)
+    return words._replace(bounds=words.bounds[np.concatenate([[True], is_apart, [True]])])
+
+
 def _without(words: batches.Words, spans: pa.Array) -> pa.Array:
     rows = pc.list_parent_indices(spans).to_numpy()
     starts, ends = (spans.values.field(name).to_numpy() for name in ("start", "end"))

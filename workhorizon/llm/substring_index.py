@@ -2,13 +2,14 @@
 
 Shuffling a hash per word would cost more than the corpus itself. So consecutive windows with the
 same minimizer, the least hash of a short phrase inside them, are indexed as one run. Equal windows
-have equal minimizers: a run whose minimizer no other document has is original, and if all its runs
-are alike they stand for their windows. Only the remaining runs are indexed window by window. See
+have equal minimizers: a run whose minimizer no other document has is original, and one that is like
+its minimizer's first run is a repeat as a whole. Only the rest are indexed window by window. See
 Roberts et al., "Reducing storage requirements for biological sequence comparison", 2004.
 
 A document is referred to the first occurrence of each window alone, so a passage in a million
-documents makes a million references and not their square. Hashes have 64 bits. A collision could
-hide one window's source, but cannot remove a word: the parser compares the words themselves.
+documents makes a million references and not their square. Of those it gets only the fewest that
+cover its repeated words, so its reference is never more than a few times its own size. Hashes have
+64 bits. A collision could hide a repeat, but cannot remove a word: the parser compares the words.
 """
 
 from collections.abc import Iterator
@@ -16,45 +17,50 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workhorizon.execution import materialize, releasing_shuffles
-from workhorizon.llm.batches import ranges, slices, split_words, window_hashes
+from workhorizon.llm.batches import ranges, slices, split_words, window_hashes, word_hashes
 from workhorizon.llm.columns import let, words_of
-from workhorizon.operators.joins import join_derived, join_lookup
+from workhorizon.llm.membership import split_by_listing
+from workhorizon.operators.joins import join_lookup
+from workhorizon.operators.reshape import union_all
 
-BLOCK_WORDS = 256
+BLOCK_WORDS = 32
 
 
-def reference_blocks(docs: DataFrame, window: int, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id`` and ``references``: earlier text that holds every window the document repeats.
+def with_references(rows: DataFrame, window: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Give wrapped rows their ``references``: earlier text that covers every word they repeat.
 
-    Block ``n`` of a document starts at word ``n * block_words`` and overlaps the next by two
-    windows, so that it holds each run that starts in it. A document has at most one reference per
-    window of its own, and no row here if it has none.
+    These are sorted blocks with a ``source``, a ``block`` number and so many ``words``; null if
+    there are none. Nearly all rows that share nothing with another stay where they lie.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    with releasing_shuffles(docs.sparkSession):
-        involved = materialize(texts.join(_shared_minimizers(texts, window), "doc_id"))
-        keys = materialize(_index_keys(involved, window, block_words))
-        firsts = (
-            keys.groupBy("key")
-            .agg(
-                F.min(F.struct("doc_id", "block")).alias("first"), F.max("doc_id").alias("last_id")
-            )
-            .where("first.doc_id < last_id")
-            .selectExpr("key", "first.doc_id AS source_id", "first.block")
-        )
-        traced = join_derived(keys.drop("block"), firsts, ["key"], "inner")
-        wanted = materialize(traced.where("source_id < doc_id").drop("key").distinct())
-        blocks = materialize(_cut_blocks(involved, wanted, window, block_words))
-    return (
-        join_lookup(wanted, blocks, ["source_id", "block"], "inner")
-        .groupBy("doc_id")
-        .agg(F.collect_list("words").alias("references"))
+    rows = rows.withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
+    with releasing_shuffles(rows.sparkSession):
+        shared = materialize(_shared_runs(rows.select("doc_id", "row.text").dropna(), window))
+        original, doubtful = split_by_listing(rows, shared, ["doc_id"])
+        number = F.monotonically_increasing_id()
+        involved = materialize(doubtful.join(shared, "doc_id", "left").withColumn("number", number))
+        texts = involved.select("*", "row.text").drop("row")
+        wanted = materialize(_wanted_blocks(_matches(texts.dropna(), window), window, block_words))
+        blocks = materialize(_cut_blocks(texts, wanted, block_words))
+    block = F.struct("source", "block", "words")
+    references = (
+        join_lookup(wanted, blocks, ["source", "block"], "inner")
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_list(block)).alias("references"))
     )
+    borrowers = wanted.select("number").distinct()
+    unreferred, referred = split_by_listing(involved.select("row", "number"), borrowers, ["number"])
+    parts = [original, unreferred, referred.join(references, "number", "left")]
+    return union_all(parts).select("row", "references")
+
+
+def _join_listed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join that most rows have no part in, and are spared."""
+    lookup = materialize(lookup)
+    return join_lookup(split_by_listing(rows, lookup, [key])[1], lookup, [key], "inner")
 
 
 class _Runs:
@@ -62,10 +68,7 @@ class _Runs:
 
     def __init__(self, texts: pa.Array, window: int):
         words = split_words(texts)
-        coded = words.values.cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        symbols = symbols[coded.indices.to_numpy()]
+        symbols = word_hashes(words.values)
         phrase = -(-window // 4)
         starts = words.window_starts(window)
         minimizers = _sliding_minimum(window_hashes(symbols, phrase), window - phrase + 1)[starts]
@@ -75,10 +78,8 @@ class _Runs:
         self.firsts = np.flatnonzero((self.places == 0) | (minimizers != np.roll(minimizers, 1)))
         self.lengths = np.diff(self.firsts, append=len(starts))
         self.minimizers = minimizers[self.firsts].view(np.int64)
-
-    def digests(self) -> np.ndarray:
         mixed = self.hashes ^ self.hashes >> np.uint64(29)
-        return np.add.reduceat(mixed, self.firsts).view(np.int64)
+        self.digests = np.add.reduceat(mixed, self.firsts).view(np.int64)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,66 +91,125 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _shared_minimizers(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the minimizers that others have too, with ``alike`` or ``varied`` runs."""
+def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
+    """Per document, the digests of its runs whose minimizer others have too.
+
+    A run is ``alike`` if it equals that minimizer's first one, and else ``varied``. The first one
+    is also ``varied`` if any is, since the others' windows must be able to find it.
+    """
 
     def list_runs(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in source for rows in slices(batch["text"])):
             runs = _Runs(part["text"], window)
-            owners = part["doc_id"].take(runs.rows[runs.firsts])
-            columns = [owners, runs.minimizers, runs.digests(), runs.lengths > window]
-            yield pa.record_batch(columns, ["doc_id", "minimizer", "digest", "overlong"])
+            columns = [part["doc_id"].take(runs.rows[runs.firsts]), runs.minimizers, runs.digests]
+            yield pa.record_batch(columns, ["doc_id", "minimizer", "digest"])
 
-    schema = "doc_id bigint, minimizer bigint, digest bigint, overlong boolean"
-    runs = materialize(texts.mapInArrow(list_runs, schema))
+    runs = materialize(texts.mapInArrow(list_runs, "doc_id long, minimizer long, digest long"))
     shared = (
         runs.groupBy("minimizer")
         .agg(
+            F.min("doc_id").alias("first_id"),
+            F.min_by("digest", "doc_id").alias("first_digest"),
             (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
-            ((F.min("digest") < F.max("digest")) | F.max("overlong")).alias("is_varied"),
+            (F.min("digest") < F.max("digest")).alias("any_varied"),
         )
         .where("is_shared")
     )
-    minimizer, is_varied = F.col("minimizer"), F.col("is_varied")
+    digest, is_alike = F.col("digest"), F.expr("digest = first_digest")
+    is_varied = ~is_alike | F.expr("any_varied AND doc_id = first_id")
     return (
-        join_derived(runs.select("doc_id", "minimizer"), shared, ["minimizer"], "inner")
+        _join_listed(runs, shared, "minimizer")
         .groupBy("doc_id")
         .agg(
-            F.collect_set(F.when(~is_varied, minimizer)).alias("alike"),
-            F.collect_set(F.when(is_varied, minimizer)).alias("varied"),
+            F.collect_set(F.when(is_alike, digest)).alias("alike"),
+            F.collect_set(F.when(is_varied, digest)).alias("varied"),
         )
     )
 
 
-def _index_keys(involved: DataFrame, window: int, block_words: int) -> DataFrame:
-    """``doc_id``, ``key`` and ``block``: a row per alike run, and per window of a varied run."""
+def _matches(texts: DataFrame, window: int) -> DataFrame:
+    """Where ``count`` windows at a ``place`` of row ``number`` first stand in an earlier document.
+
+    There is a key for each alike run, and for each window of a varied run.
+    """
 
     def list_keys(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in source for rows in slices(batch["text"])):
             runs = _Runs(part["text"], window)
             alike, varied = (
-                np.flatnonzero(pc.is_in(runs.minimizers, part[name].flatten()))
+                np.flatnonzero(pc.is_in(runs.digests, part[name].flatten()))
                 for name in ("alike", "varied")
             )
             singly = ranges(runs.firsts[varied], runs.lengths[varied])
             windows = np.append(runs.firsts[alike], singly)
             yield pa.record_batch(
                 {
+                    "key": np.append(runs.digests[alike], runs.hashes[singly].view(np.int64)),
                     "doc_id": part["doc_id"].take(runs.rows[windows]),
-                    "key": np.append(runs.minimizers[alike], runs.hashes[singly].view(np.int64)),
-                    "block": (runs.places[windows] // block_words).astype(np.int32),
+                    "number": part["number"].take(runs.rows[windows]),
+                    "place": runs.places[windows],
+                    "count": np.append(runs.lengths[alike], np.ones_like(singly)),
                 }
             )
 
-    return involved.mapInArrow(list_keys, "doc_id bigint, key bigint, block int")
+    schema = "key bigint, doc_id bigint, number bigint, place bigint, count bigint"
+    keys = materialize(texts.mapInArrow(list_keys, schema))
+    first = F.min(F.struct("doc_id", "number", "place")).alias("first")
+    firsts = (
+        keys.groupBy("key")
+        .agg(first, F.count("*").alias("uses"))
+        .where("uses > 1")
+        .select("key", "first.*")
+        .toDF("key", "source_id", "source", "source_place")
+    )
+    return _join_listed(keys, firsts, "key").where("source_id < doc_id")
+
+
+def _wanted_blocks(matches: DataFrame, window: int, block_words: int) -> DataFrame:
+    """For each row ``number``, the ``source`` and ``block`` of all that it is parsed against."""
+
+    def blocks_of(own: pa.ListScalar) -> list[tuple[int, int]]:
+        sources, shifts, places, counts = (field.to_numpy() for field in own.values.flatten())
+        cover = _fewest_matches(sources, shifts, places, places + counts + window - 1)
+        spans = ((at, start // block_words, (end - 1) // block_words) for at, start, end in cover)
+        return sorted({(at, n) for at, first, last in spans for n in range(first, last + 1)})
 
+    def choose(by_row: pa.Array) -> pa.Array:
+        layout = pa.list_(pa.struct({"source": pa.int64(), "block": pa.int32()}))
+        return pa.array(list(map(blocks_of, by_row)), layout)
 
-def _cut_blocks(texts: DataFrame, wanted: DataFrame, window: int, block_words: int) -> DataFrame:
+    match = F.struct("source", F.col("source_place") - F.col("place"), "place", "count")
+    chosen = F.arrow_udf(choose, "array<struct<source: bigint, block: int>>")
+    by_row = matches.groupBy("number").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    return by_row.select("number", F.inline(chosen("matches")))
+
+
+def _fewest_matches(
+    sources: np.ndarray, shifts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """Of one text's sorted matches, the fewest that cover the same words, in their sources' places.
+
+    Matches that continue each other are joined first. No word is then covered more than twice.
+    """
+    continues = (np.diff(sources) == 0) & (np.diff(shifts) == 0) & (starts[1:] <= ends[:-1])
+    firsts = np.flatnonzero(np.append(True, ~continues))
+    joined = starts[firsts], np.maximum.reduceat(ends, firsts), sources[firsts], shifts[firsts]
+    kept = []
+    for start, end, source, shift in sorted(zip(*(column.tolist() for column in joined))):
+        if kept and end <= kept[-1][1]:
+            continue
+        while kept and (start == kept[-1][0] or (len(kept) > 1 and start <= kept[-2][1])):
+            kept.pop()
+        kept.append((start, end, source, shift))
+    return ((source, start + shift, end + shift) for start, end, source, shift in kept)
+
+
+def _cut_blocks(texts: DataFrame, wanted: DataFrame, block_words: int) -> DataFrame:
     def cut(words, block):
-        text = F.array_join(F.slice(words, block * block_words + 1, block_words + 2 * window), " ")
+        text = F.array_join(F.slice(words, block * block_words + 1, block_words), " ")
         return F.struct(block.alias("block"), text.alias("words"))
 
-    numbers = wanted.groupBy("source_id").agg(F.collect_set("block").alias("blocks"))
+    numbers = materialize(wanted.groupBy("source").agg(F.collect_set("block").alias("blocks")))
     blocks = let(words_of("text"), lambda words: F.transform("blocks", lambda n: cut(words, n)))
-    sources = texts.selectExpr("doc_id AS source_id", "text").join(numbers, "source_id")
-    return sources.select("source_id", F.inline(blocks)).distinct()
+    _, sources = split_by_listing(texts.selectExpr("number AS source", "text"), numbers, ["source"])
+    return sources.join(numbers, "source").select("source", F.inline(blocks))
