@@ -54,7 +54,8 @@ def test_the_corpus_is_read_twice_and_only_suspects_are_stored(spark, prose, wri
         docs.mapInArrow(counted, docs.schema), spark.createDataFrame(benchmark, ITEMS)
     )
     assert [row.doc_id for row in found.collect() if row.contaminated] == [199]
-    assert reads.value == 2 * len(rows) and spark.read.parquet(writes[-1]).count() == 1
+    stored = [table for table in map(spark.read.parquet, writes) if "row" in table.columns]
+    assert reads.value == 2 * len(rows) and [table.count() for table in stored] == [1]
 
 
 @pytest.mark.parametrize("table_bytes", [1 << 20, 30])

@@ -23,14 +23,16 @@ from workhorizon.llm.benchmark_index import (
     windows_at,
 )
 from workhorizon.llm.columns import unwrap_rows, wrap_rows
+from workhorizon.llm.membership import split_by_listing
 from workhorizon.llm.wu_manber import Tables, candidate_starts
-from workhorizon.operators.joins import join_lookup
+from workhorizon.operators.joins import join_derived
 from workhorizon.operators.reshape import union_all
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
 _STOP = "struct<start: bigint, width: bigint, bucket: bigint, phrase: string>"
+_PHRASE = ["bucket", "phrase"]
 
 
 def find_contamination(
@@ -101,10 +103,15 @@ def _confirmed(stops: DataFrame, windows: DataFrame) -> DataFrame:
         return batches.merged_spans(pc.list_parent_indices(spans).to_numpy(), *ends, len(spans))
 
     span = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
+    _, selected = split_by_listing(windows, stops, ["bucket"])
+    # With one row per phrase on either side, a phrase's repeats and its items do not multiply.
+    sources = selected.groupBy(*_PHRASE).agg(F.collect_set("item_id").alias("item_id"))
+    uses = stops.groupBy("number", *_PHRASE).agg(F.collect_list(span).alias("span"))
     return (
-        join_lookup(stops, windows, ["bucket", "phrase"], "inner")
+        join_derived(uses, sources, _PHRASE, "inner")
+        .select("number", F.inline(F.arrays_zip("span", "item_id")))
         .groupBy("number")
-        .agg(F.collect_set(span).alias("spans"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.collect_list("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
         .withColumn("spans", F.arrow_udf(merged, batches.SPANS)("spans"))
         .withColumn("item_ids", F.sort_array("item_ids"))
     )
