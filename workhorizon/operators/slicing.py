@@ -1,8 +1,8 @@
 """Cutting large groups into consecutive slices of their order, which tasks can sort apart.
 
 The bounds between slices are fixed once, from a sample of the sort keys. The rows of each slice are
-then counted, again from the keys alone and without moving them. The driver sees only that sample
-and those counts, both in proportion to the number of tasks.
+then counted, again from the keys alone and without moving them. Only that sample and those counts
+are collected, both in proportion to the number of tasks.
 """
 
 import math
@@ -69,9 +69,9 @@ def slice_large_groups(
     This adds ``_task``, ``_slice``, and for the rows of a cut group the struct ``_counted``: the
     ``rows`` of the slice, those of the group ``before`` it, and the group's ``total``.
 
-    The table is read three times, so every row must fall into the same slice each time. Bounds keep
-    clear of the values of computed floats, and of ties, wherever they can. Only a computed table
-    with a tie too large for a task has to be stored.
+    The table is read up to three times, so every row must fall into the same slice each time.
+    Bounds keep clear of the values of computed floats, and of ties, wherever they can. Only a
+    shuffled table with a tie too large for a task has to be stored.
     """
     spark, tasks = table.sparkSession, shuffle_partitions(table.sparkSession)
     fields = [*(SortKey(as_column(key)) for key in keys), *order, SortKey(F.col("_row"))]

@@ -1,7 +1,7 @@
 """Reading every tab of a workbook as a typed table, without knowing its layout beforehand.
 
-Each tab of each file is streamed from storage by a task of its own. The driver sees only names,
-headers and a few counts per column, from which it derives the schemas.
+Each tab of each file is streamed from storage by a task of its own. Only names, headers and a few
+counts per column are collected, to derive the schemas from.
 """
 
 import math
