@@ -73,7 +73,7 @@ def _patterns(source: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
 
 
 def _merged_tables(items: DataFrame, window: int, sizes: Mapping[int, Tables]) -> dict[int, Tables]:
-    """Cells are merged a page at a time on executors, so the driver gets each byte once."""
+    """Cells are merged a page at a time on executors, so each byte is collected only once."""
 
     def list_cells(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, symbols, width, starts in _patterns(source, window):

@@ -7,7 +7,7 @@ the shards find misses none. A second pass counts those candidates in every shar
 
 A support of 30 cannot be shared out over thousands of shards: every phrase would be a candidate.
 So the shards stay few however large the corpus, and each is mined by as many tasks as it needs,
-a bucket of phrases at a time. No text, count or candidate passes through the driver.
+a bucket of phrases at a time. No text, count or candidate is ever collected or broadcast.
 """
 
 from collections.abc import Iterator
