@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, and so can always be broadcast. That is ample for
-# eight million keys. With more it only sets aside fewer rows.
+# The filter has at most this many 64-bit words, 16 MiB, and so can always be broadcast. That is
+# ample for eight million keys. With more it only sets aside fewer rows.
 MAX_FILTER_WORDS = 1 << 21
 
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
+# A row of its own for each word would take six times the space.
+_WORDS_PER_PAGE = 64
 
 
 def split_by_listing(
@@ -20,15 +22,23 @@ def split_by_listing(
     """The rows whose keys a stored table surely lacks, and the others, by a Bloom filter."""
     digest = F.xxhash64(*keys)
     words = min(listed.count() // _KEYS_PER_WORD + 1, max_words)
-    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), words)
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), words).cast("int")
+    page, slot = F.floor(word / _WORDS_PER_PAGE), word % _WORDS_PER_PAGE
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    set_bits = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.withColumn("_word", word).join(F.broadcast(set_bits), "_word", "left")
-    is_unlisted = F.bitwise_not(F.zeroifnull("_bits")).bitwiseAND(mask) != 0
+    in_full = f"transform(sequence(0, {_WORDS_PER_PAGE - 1}), slot -> coalesce(filled[slot], 0))"
+    pages = (
+        listed.groupBy(page.alias("_page"), slot.alias("slot"))
+        .agg(F.bit_or(mask).alias("bits"))
+        .groupBy("_page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("filled"))
+        .selectExpr("_page", f"{in_full} AS _words")
+    )
+    marked = rows.withColumn("_page", page).join(F.broadcast(pages), "_page", "left")
+    is_unlisted = F.bitwise_not(F.zeroifnull(F.get("_words", slot))).bitwiseAND(mask) != 0
 
     def part(chosen: Column) -> DataFrame:
-        return marked.where(chosen).drop("_word", "_bits")
+        return marked.where(chosen).drop("_page", "_words")
 
     return part(is_unlisted), part(~is_unlisted)
