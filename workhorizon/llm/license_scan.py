@@ -6,10 +6,12 @@ that they save, and the winners are confirmed by a word-for-word comparison that
 of their sentence.
 """
 
+import operator
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -76,9 +78,13 @@ def scan_licenses(
         found = [scan(text) if text else [] for text in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.struct(zip(Match._fields, types))))
 
-    candidate = F.when(F.col("text").rlike(cue), F.make_valid_utf8("text"))
+    # Looking for each cue's longest word rules out most texts much faster than the expression.
+    cue_words = sorted({max(phrase.lower().split(), key=len) for phrase in cues})
+    may_have_cue = reduce(operator.or_, map(F.col("lowered").contains, cue_words))
+    candidate = F.when(may_have_cue & F.col("row.text").rlike(cue), F.make_valid_utf8("row.text"))
+    rows = wrap_rows(docs, lowered=F.lower("text"))
     return unwrap_rows(
-        wrap_rows(docs, notices=text_udf(notices_of, _NOTICES)(candidate)),
+        rows.withColumn("notices", text_udf(notices_of, _NOTICES)(candidate)),
         licenses=F.sort_array(F.array_distinct("notices.license")),
         notices=F.col("notices"),
     )
