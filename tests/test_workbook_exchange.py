@@ -94,6 +94,23 @@ def test_long_texts_and_many_rows_continue_and_are_joined_again(spark, tmp_path)
         read_workbook(spark, str(tmp_path / "some" / files[0].name))
 
 
+def test_a_lost_last_part_is_noticed_but_an_exactly_full_one_is_whole(spark, tmp_path):
+    sizes = {("long", "a"): 5, ("long", "b"): 3, ("full", "a"): 2}
+    rows = [(*place, n + 1) for place, size in sizes.items() for n in range(size)]
+    table = spark.createDataFrame(rows, "area string, tab string, id int")
+    write_workbooks(table, {"a": ["id"], "b": ["id"]}, "area", "id", str(tmp_path / "all"), 2)
+    full, *parts = sorted((tmp_path / "all").iterdir())
+    assert [bool(ZipFile(file).comment) for file in (full, *parts)] == [False, True, True, False]
+    assert [tab.count() for tab in read_workbook(spark, str(full)).values()] == [2, 0]
+    assert [tab.count() for tab in read_workbook(spark, str(parts[1])).values()] == [5, 3]
+
+    copies = {parts[0].name: parts[0], parts[1].name: parts[1], "renamed.xlsx": parts[0]}
+    for name, original in copies.items():
+        (tmp_path / name).write_bytes(original.read_bytes())
+        with pytest.raises(InputError, match=f"the part that continues .*{name} is missing"):
+            read_workbook(spark, str(tmp_path / name))
+
+
 def test_columns_and_types_of_a_foreign_workbook_are_discovered(spark, tmp_path):
     markup = (
         row_markup(2, ["code", "code_2", "Row_Number", "a.b", None, "mixed", 2030, "CODE"])

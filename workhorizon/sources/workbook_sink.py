@@ -39,11 +39,14 @@ DATA_ROWS_PER_TAB = xlsx.MAX_ROWS - 1
 ROWS_PER_RUN = 5000
 # The name of a file: what all parts of its workbook share, and the number of the part.
 PART_PATTERN = r"(.*-[0-9a-f]{24})-([0-9]+)\.xlsx"
+# The zip comment of every part but the last.
+CONTINUED = b"Continued in the next part."
 
 _RUN = ["_key", "_part", "_tab", "_run"]
 _SEGMENTS = """key string, part int, tab int, line int, width int,
     deflated binary, crc bigint, size bigint"""
 _ONLY_KEY = "all"
+_NOTICE_TAB = -1
 _PIECE_BYTES = 1 << 20
 
 
@@ -60,7 +63,8 @@ def write_workbooks(
     Without a key there is exactly one, listed as ``workbook``. Each row names its ``tab``, and
     ``tabs`` lists the columns that each tab shows. Every file has all the tabs, even empty ones.
     ``number`` counts a key's rows in a tab from 1. Those beyond ``rows_per_tab`` continue in
-    further parts, and a text beyond the size of a cell in further columns.
+    further parts, and a text beyond the size of a cell in further columns. A part says so if
+    another follows it, so that a reader can tell when the last file has been lost.
     """
     for name in tabs:
         if not re.fullmatch(rf"[^][\\/?*:]{{1,{xlsx.MAX_TAB_NAME}}}", name):
@@ -78,7 +82,7 @@ def write_workbooks(
             "_line": (earlier_rows % rows_per_tab + 2).cast("int"),
         }
     )
-    segments = compressed_segments(placed.dropna(subset="_key"), tabs)
+    segments = _with_notices(compressed_segments(placed.dropna(subset="_key"), tabs))
     if not key:
         # A segment past the last tab is never written, but makes the file even if it has no rows.
         spare = spark.sql(f"SELECT '{_ONLY_KEY}' AS key, 1 AS part, {len(tabs)} AS tab")
@@ -145,6 +149,18 @@ def measure_written(files: DataFrame, column: str) -> DataFrame:
     return files.join(measured, "path")
 
 
+def _with_notices(segments: DataFrame) -> DataFrame:
+    """A segment that opens a tab of a further part also sends an empty one to the part before."""
+    opens_tab, is_notice = (F.col("part") > 1) & (F.col("line") == 2), F.col("is_notice")
+    roles = F.when(opens_tab, F.lit([False, True])).otherwise(F.lit([False]))
+    addressed = {
+        "part": F.col("part") - is_notice.cast("int"),
+        "tab": F.when(is_notice, _NOTICE_TAB).otherwise(F.col("tab")),
+        "deflated": F.when(~is_notice, F.col("deflated")),
+    }
+    return segments.withColumn("is_notice", F.explode(roles)).withColumns(addressed).drop(is_notice)
+
+
 def _compress_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _RUN)
@@ -166,8 +182,11 @@ def _write_files(
     segments = chain.from_iterable(batch.to_pylist() for batch in batches)
     for (key, part), own in groupby(segments, itemgetter("key", "part")):
         name, draft = file_name(key, part), f"{path}/.{uuid4().hex}"
+        first = next(own)
+        comment = CONTINUED if first["tab"] == _NOTICE_TAB else b""
+        filled = (segment for segment in chain([first], own) if segment["tab"] != _NOTICE_TAB)
         with system.open_output_stream(draft, buffer_size=1 << 16) as target:
-            write_zip(target, _members(own, tabs))
+            write_zip(target, _members(filled, tabs), comment)
         system.move(draft, f"{path}/{name}")
         listed = {"key": [key], "part": pa.array([part], pa.int32()), "file_name": [name]}
         yield pa.record_batch(listed)

@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,7 +23,7 @@ from workhorizon.operators.reshape import unique_names
 from workhorizon.sources import xlsx
 from workhorizon.sources.files import SharedPath, arrow_location
 from workhorizon.sources.tables import InputError
-from workhorizon.sources.workbook_sink import PART_PATTERN
+from workhorizon.sources.workbook_sink import CONTINUED, PART_PATTERN
 from workhorizon.sources.workbooks import BLOCK, blocks_with_verdict, in_blocks
 
 ROW_NUMBER = "row_number"
@@ -39,7 +40,7 @@ def read_workbook(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     are skipped. A column without a header is named by its letter, and repeated names are numbered.
 
     What :func:`write_workbooks` continued is joined again: rows in further files beside the one
-    named, and texts in further columns. Damage anywhere raises ``InputError``.
+    named, and texts in further columns. Damage anywhere, or a missing part, raises ``InputError``.
     """
     paths = _parts(spark, SharedPath(spark, location).qualified())
     tabs = _tab_names(paths)
@@ -92,10 +93,13 @@ def _tab_names(paths: Sequence[str]) -> list[str]:
             try:
                 with xlsx.blaming_the_file():
                     found.append(xlsx.tab_names(workbook))
+                    is_continued = ZipFile(workbook).comment == CONTINUED
             except xlsx.Unreadable as problem:
                 raise InputError(f"{path} is {problem}") from problem
         if found[-1] != found[0]:
             raise InputError(f"{path} has other sheets than {paths[0]}")
+    if is_continued:
+        raise InputError(f"the part that continues {paths[-1]} is missing")
     return found[0]
 
 

@@ -42,7 +42,7 @@ def deflate(content: bytes) -> Segment:
     return Segment(deflated, zlib.crc32(content), len(content))
 
 
-def write_zip(target: IO[bytes], members: Iterable[Member]) -> None:
+def write_zip(target: IO[bytes], members: Iterable[Member], comment: bytes = b"") -> None:
     """Stream an archive to ``target``, holding one segment at a time."""
     entries = [_write_member(target, member) for member in members]
     count, size, start = len(entries), sum(map(len, entries)), target.tell()
@@ -52,7 +52,8 @@ def write_zip(target: IO[bytes], members: Iterable[Member]) -> None:
         target.write(struct.pack("<4sQ2H2I4Q", b"PK\6\6", *fields))
         target.write(struct.pack("<4sIQI", b"PK\6\7", 0, start + size, 1))
         start = _IN_ZIP64_FIELD
-    target.write(struct.pack("<4s4H2IH", b"PK\5\6", 0, 0, count, count, size, start, 0))
+    target.write(struct.pack("<4s4H2IH", b"PK\5\6", 0, 0, count, count, size, start, len(comment)))
+    target.write(comment)
 
 
 def joined_crc(first: int, second: Segment) -> int:
