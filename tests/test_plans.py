@@ -140,7 +140,7 @@ def test_a_sketch_names_few_values_and_never_counts_too_low(spark):
     values = spark.range(1, 200_001, numPartitions=16).selectExpr(
         "CASE WHEN id % 10 = 0 THEN -1 WHEN id <= 3000 THEN -2 ELSE id END AS value"
     )
-    rows, estimates = heavy_hitters(values, "value", counters=600)
+    rows, estimates, _ = heavy_hitters(values, "value", counters=600)
     assert rows == 200_000 and len(estimates) <= 600
     assert 20_000 <= estimates[-1] <= 22_000 and 2700 <= estimates[-2] <= 4700
     assert heavy_hitters(values.limit(0), "value").rows == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from workhorizon.execution import fits_broadcast, materialize, rereadable, shuffle_partitions
 from workhorizon.functions.columns import as_column, quoted, row_digest
-from workhorizon.operators.sketches import heavy_hitters
+from workhorizon.operators.sketches import HeavyHitters, heavy_hitters, often_sampled
 
 CENSUS_FRACTION = 0.01
 
@@ -162,23 +162,21 @@ def _hot_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     """A grid of slices for each key with more than one task's share of the rows read and made.
 
     So there are fewer such keys than tasks, and about as many cells as tasks in all their grids.
-    A sketch names the suspects, and only their rows are counted exactly.
+    Only the rows of suspects are counted exactly.
     """
     spark, all_tasks = left.sparkSession, shuffle_partitions(left.sparkSession)
-    digests = left.select("_digest", F.lit(True).alias("is_left")).union(
-        right.select("_digest", F.lit(False))
-    )
-    rows, estimates = heavy_hitters(digests, "_digest")
-    # A key makes the most pairs if each side has half of its rows.
-    suspects = [key for key, n in estimates.items() if n + (n // 2) ** 2 > rows / all_tasks]
-    listed = spark.createDataFrame(pa.table({"_digest": pa.array(suspects, pa.int64())}))
+    both = left.select("_digest", F.lit(True)).union(right.select("_digest", F.lit(False)))
+    digests = both.toDF("key", "is_left")
+    sketch = heavy_hitters(digests, "key")
     sizes = (
-        digests.join(F.broadcast(listed), "_digest", "left_semi")
-        .groupBy("_digest")
-        .agg(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+        _rows_of_suspects(digests, sketch, sketch.rows / all_tasks)
+        .groupBy("key")
+        .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
+        .orderBy(F.expr("m + n + double(m) * n").desc(), "key")
+        .limit(all_tasks)
         .collect()
     )
-    all_work, grids = rows + sum(m * n for _, m, n in sizes), []
+    all_work, grids = sketch.rows + sum(m * n for _, m, n in sizes), []
     for key, m, n in sizes:
         if (tasks := (m + n + m * n) / all_work * all_tasks) > 1:
             # Slices of equal size on both sides repeat the fewest rows.
@@ -188,6 +186,22 @@ def _hot_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(grids, _GRID))
 
 
+def _rows_of_suspects(digests: DataFrame, sketch: HeavyHitters, share: float) -> DataFrame:
+    """The rows of every key that could read and make more than ``share`` rows.
+
+    Pairs grow with the square of a key's rows. So in a large table a key can flood a task and yet
+    be too rare for the sketch, and a sample has to name it.
+    """
+    # A key makes the most pairs if each side has half of its rows: n + (n / 2) ** 2 = share.
+    harmless = 2 * (math.sqrt(share + 1) - 1)
+    suspects = pa.array([key for key, n in sketch.estimates.items() if n > harmless], pa.int64())
+    listed = digests.sparkSession.createDataFrame(pa.table({"key": suspects}))
+    if sketch.most_unlisted <= harmless:
+        return digests.join(F.broadcast(listed), "key", "left_semi")
+    sampled = often_sampled(digests, "key", harmless)
+    return join_derived(digests, listed.union(sampled), ["key"], "left_semi")
+
+
 def _sliced(rows: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
     """Deal a hot key's rows over its own slices, and repeat them for the other side's."""
     own_slices, other_slices = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workhorizon.operators.ranking import number_rows
 from workhorizon.operators.reshape import per_year, year_columns
 
 SeriesFunction = Callable[[np.ndarray, np.ndarray], float | None]
@@ -43,6 +44,24 @@ def nest_cells(sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys, F.flatten(F.transform(F.lit(list(years)), points_of)).alias("points"))
 
 
+def nest_cells_in_chunks(sheet: DataFrame, keys: Sequence[str], max_points: int) -> DataFrame:
+    """The lists of :func:`nest_cells`, cut into rows of ``max_points`` and numbered by ``chunk``.
+
+    A series' chunks count from 0, and only its last may be shorter. A long series is sorted and
+    packed by many tasks, so it may be of any size.
+    """
+    if max_points < 1:
+        raise ValueError("a chunk holds at least one point")
+    years = year_columns(sheet)
+    cells = sheet.select(*keys, F.inline(F.zip_with(F.lit(list(years)), per_year(years), _point)))
+    in_order = F.array_sort(F.collect_list(F.struct("_place", "year", "value")))
+    return (
+        number_rows(cells, keys, ["year", "value"], "_place")
+        .groupBy(*keys, F.expr(f"(_place - 1) DIV {max_points}").alias("chunk"))
+        .agg(F.transform(in_order, lambda cell: _point(cell.year, cell.value)).alias("points"))
+    )
+
+
 def with_period(series: DataFrame) -> DataFrame:
     """Add each series' own first and last year, their ``span``, and the values there."""
     first, last = (F.try_element_at("points", F.lit(end)) for end in (1, -1))

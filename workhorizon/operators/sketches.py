@@ -1,4 +1,4 @@
-"""Finding frequent values with summaries of a fixed size, instead of counting every value."""
+"""Finding frequent values with sketches and samples, instead of counting every value."""
 
 import math
 from typing import NamedTuple
@@ -10,13 +10,19 @@ from workhorizon.execution import shuffle_partitions
 
 # Enough to find every value that is on one row in 4,000.
 COUNTERS = 24_000
+# A value that a sample should hold this often has under half of that in one sample of 5,000.
+EXPECTED_DRAWS = 40
 
 
 class HeavyHitters(NamedTuple):
-    """The number of all ``rows``, and for each frequent value a count that is never too low."""
+    """The number of all ``rows``, and for each frequent value a count that is never too low.
+
+    A value that is not listed is on ``most_unlisted`` rows at most.
+    """
 
     rows: int
     estimates: dict[int, int]
+    most_unlisted: float
 
 
 def heavy_hitters(table: DataFrame, name: str, counters: int = COUNTERS) -> HeavyHitters:
@@ -35,4 +41,14 @@ def heavy_hitters(table: DataFrame, name: str, counters: int = COUNTERS) -> Heav
     # Without a key to group by, Spark fails on a partition that has no sketch to merge.
     merged = sketches.groupBy(F.lit(True)).agg(F.sum("rows"), F.expr(found)).collect()
     _, rows, estimates = merged[0] if merged else (None, 0, [])
-    return HeavyHitters(rows, dict(estimates))
+    return HeavyHitters(rows, dict(estimates), 6 * rows / counters)
+
+
+def often_sampled(table: DataFrame, name: str, min_rows: float) -> DataFrame:
+    """Almost surely all values on ``min_rows`` rows or more, however small a share that is.
+
+    Only a sample is shuffled, the thinner the larger ``min_rows``. Some rarer values come along.
+    """
+    fraction = EXPECTED_DRAWS / max(min_rows, EXPECTED_DRAWS)
+    draws = table.select(name).sample(fraction, seed=0).groupBy(name).agg(F.expr("count(*) _draws"))
+    return draws.where(F.col("_draws") >= fraction * min_rows / 2).select(name)

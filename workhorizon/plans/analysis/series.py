@@ -12,6 +12,7 @@ from workhorizon.operators.series import (
     apply_to_points,
     fill_gaps,
     nest_cells,
+    nest_cells_in_chunks,
     series_points,
     with_period,
     with_trend,
@@ -46,9 +47,16 @@ def series_cagr(spark: SparkSession, folder: str) -> DataFrame:
     return with_period(series).select(*OCCUPATION_SERIES, "first_year", "last_year", growth)
 
 
-def nest_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Each industry series' cells as one ordered list, from which the sheet can be unpacked."""
-    nested = nest_cells(read_input(spark, folder, "employment_industry"), INDUSTRY_SERIES)
+def nest_series(spark: SparkSession, folder: str, max_points: int | None = None) -> DataFrame:
+    """Each industry series' cells as one ordered list, from which the sheet can be unpacked.
+
+    For series too long for one row, ``max_points`` continues each list in rows of a next ``chunk``.
+    """
+    sheet = read_input(spark, folder, "employment_industry")
+    if max_points is None:
+        nested = nest_cells(sheet, INDUSTRY_SERIES)
+    else:
+        nested = nest_cells_in_chunks(sheet, INDUSTRY_SERIES, max_points)
     return nested.withColumn("point_count", F.size("points"))
 
 
