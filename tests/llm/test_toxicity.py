@@ -5,6 +5,7 @@ The rude words here are made up for the test.
 
 import math
 import random
+import re
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
@@ -19,7 +20,12 @@ from tests.builders import add_file
 from tests.support import assert_rows, data_folder, rows_of
 from workhorizon.llm import ftrl
 from workhorizon.llm.queries import document_toxicity
-from workhorizon.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from workhorizon.llm.toxicity import (
+    ToxicityModel,
+    find_toxic_passages,
+    score_toxicity,
+    train_toxicity_model,
+)
 
 DOCS, LABELS = "doc_id bigint, text string", "doc_id bigint, toxic int"
 
@@ -115,6 +121,54 @@ def test_a_skip_gram_is_learned_where_no_single_word_tells(spark, prose):
     assert len(model.slots) < 20 and (model.weights > 0).all()
 
 
+def test_passages_of_odd_rows_equal_plain_python(
+    odd_docs, prose, with_clashing_columns, collect_intact
+):
+    weights = dict.fromkeys(plain_features("snarg"), 4.0)
+    model = ToxicityModel(*map(np.array, zip(*sorted(weights.items()))), bias=-3.0)
+    diluted = f"😀 {prose(900)} Snarg, snarg!\n{prose(333)} snarg {prose(410)} snarg snarg "
+    docs = [*odd_docs, (7, diluted), (8, " snarg ")]
+    rows = collect_intact(find_toxic_passages(with_clashing_columns(docs), model))
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs)
+    for row in rows:
+        words = list(re.finditer(r"\S+", row.text or "", re.ASCII))
+        last, scores, covered = max(len(words) - 100, 0), [0], set()
+        for first in {min(place, last) for place in range(0, len(words), 50)}:
+            start, end = words[first].start(), words[first : first + 100][-1].end()
+            features = plain_features(row.text[start:end])
+            margin = -3 + sum(weights.get(slot, 0) * x for slot, x in features.items())
+            scores.append(1 / (1 + math.exp(-margin)))
+            covered.update(range(start, end) if scores[-1] >= 0.9 else ())
+        assert [place for span in row.toxic_spans for place in range(*span)] == sorted(covered)
+        assert row.worst_score == pytest.approx(max(scores))
+    assert {row.doc_id: len(row.toxic_spans) for row in rows if row.toxic_spans} == {7: 2, 8: 1}
+    for blanks in ([], [(1, None)]):
+        found = find_toxic_passages(with_clashing_columns(blanks), model)
+        assert_rows(found.select("toxic_spans", "worst_score"), [([], 0.0)] * len(blanks))
+
+
+def test_a_saved_model_finds_held_out_abuse_inside_long_clean_texts(spark, tmp_path):
+    folder, held_out = data_folder("sf0.1"), "crc32(string(doc_id)) % 4 = 2"
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    train_toxicity_model(docs, labels.where(f"NOT {held_out}")).save(spark, f"{tmp_path}/model")
+    model = ToxicityModel.load(spark, f"{tmp_path}/model")
+    unseen = docs.join(labels.where(held_out), "doc_id").orderBy("doc_id").collect()
+    clean, toxic = ([row.text for row in unseen if row.toxic == label] for label in (0, 1))
+    dice = random.Random(3)
+    hosts = ["\n".join(dice.sample(clean, 20)) for _ in toxic]
+    texts = [f"{host}\n{abuse}\n{host}" for host, abuse in zip(hosts, toxic)] + clean
+    table = score_toxicity(spark.createDataFrame(list(enumerate(texts)), DOCS), model)
+    rows = sorted(find_toxic_passages(table, model).drop("text").collect())
+    planted, untouched = rows[: len(toxic)], rows[len(toxic) :]
+    located = [
+        any(start < len(host) + len(abuse) and end > len(host) for start, end in row.toxic_spans)
+        for row, host, abuse in zip(planted, hosts, toxic)
+    ]
+    assert sum(row.score >= 0.3 for row in planted) < 0.5 * len(toxic)
+    assert sum(located) > 0.8 * len(toxic)
+    assert sum(bool(row.toxic_spans) for row in untouched) < 0.01 * len(clean)
+
+
 def test_the_sample_is_bounded_and_an_untrained_model_warns(spark, prose):
     docs = spark.createDataFrame([(n, prose(30)) for n in range(5)], DOCS)
     labels = docs.selectExpr("doc_id", "1 AS toxic")

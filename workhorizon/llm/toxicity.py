@@ -5,6 +5,7 @@ so no particular word can cancel an insult. The few weights that L1 leaves are b
 documents are scored where they lie.
 """
 
+import re
 import unicodedata
 import warnings
 from collections.abc import Iterator
@@ -14,11 +15,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workhorizon.llm import batches, ftrl
-from workhorizon.llm.columns import text_or_empty, with_fields
+from workhorizon.llm.columns import WORD, text_or_empty, with_fields
 from workhorizon.llm.fitting import labelled_sample, within_budget
 
 SLOT_BITS = 24
@@ -32,7 +33,10 @@ PAIR_STRENGTH = 0.3
 # A feature is at full strength once it occurs every so many words.
 SATURATION_WORDS = 50
 MIN_TOXIC_DOCS = 2
+PASSAGE_WORDS = 100
+MIN_PASSAGE_SCORE = 0.9
 
+_MODEL_LAYOUT = "slots array<bigint>, weights array<double>, bias double"
 _BIAS_STRENGTH = 3.0
 _BETWEEN_WORDS = r"[\pP\pZ\p{Sm}\p{Sk}\p{Cc}]+"
 
@@ -45,6 +49,21 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        rows, places, values = feature_values(texts, self.slots)
+        evidence = np.bincount(rows, self.weights[places] * values, len(texts))
+        return ftrl.sigmoid(self.bias + evidence)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later jobs can score without any labels."""
+        row = self.slots.tolist(), self.weights.tolist(), float(self.bias)
+        spark.createDataFrame([row], _MODEL_LAYOUT).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        slots, weights, bias = spark.read.parquet(path).select("slots", "weights", "bias").first()
+        return cls(np.array(slots, np.int64), np.array(weights), bias)
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -67,8 +86,7 @@ def train_toxicity_model(
 
     chosen = labelled_sample(docs, labels, max_docs, (F.max("toxic") == 1).alias("toxic"))
     bounded = within_budget(chosen, F.octet_length("text"), max_bytes).coalesce(1)
-    layout = "slots array<bigint>, weights array<double>, bias double"
-    fitted = bounded.withColumn("text", _readable_text()).mapInArrow(fit, layout).collect()
+    fitted = bounded.withColumn("text", _readable_text()).mapInArrow(fit, _MODEL_LAYOUT).collect()
     if not fitted:
         warnings.warn("no labelled document is toxic, so every text will score 0", stacklevel=2)
     slots, weights, bias = fitted[0] if fitted else ([], [], -np.inf)
@@ -82,17 +100,54 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty text has no evidence and gets the lowest score. Equal texts get equal scores, repeated
     rows stay repeated, no rows give none, and other columns pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.slots, model.weights, model.bias))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts: pa.Array) -> pa.Array:
-        slots, weights, bias = shared.value
-        rows, places, values = feature_values(texts, slots)
-        margins = bias + np.bincount(rows, weights[places] * values, len(texts))
-        return batches.record(score=ftrl.sigmoid(margins))
+        return batches.record(score=shared.value.scores(texts))
 
     return with_fields(docs, batches.text_udf(scores, "struct<score: double>")(_readable_text()))
 
 
+def find_toxic_passages(
+    docs: DataFrame,
+    model: ToxicityModel,
+    min_score: float = MIN_PASSAGE_SCORE,
+    passage_words: int = PASSAGE_WORDS,
+) -> DataFrame:
+    """Add ``toxic_spans`` and ``worst_score``: abuse that the rest of a long text would dilute.
+
+    The whole text is cut into passages of ``passage_words`` that overlap by half, and each is
+    scored like a document. Those that reach ``min_score`` become spans in code points, end
+    exclusive, merged where they overlap. A long text has many chances of a false alarm, so the
+    default is stricter than suits documents.
+
+    A null or blank text has no spans and a worst score of 0. Equal texts get equal results,
+    repeated rows stay repeated, no rows give none, and other columns pass through.
+    """
+    if passage_words < 2:
+        raise ValueError("a passage holds at least two words")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        plain = texts.to_pylist()
+        places = [
+            (row, start, end)
+            for row, text in enumerate(plain)
+            for start, end in _passages(text, passage_words)
+        ]
+        passages = pa.array([plain[row][start:end] for row, start, end in places], texts.type)
+        slices = (passages[some] for some in batches.slices(passages))
+        scores = np.concatenate(list(map(shared.value.scores, slices)))
+        rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
+        worst, is_toxic = np.zeros(len(texts)), scores >= min_score
+        np.maximum.at(worst, rows, scores)
+        spans = batches.merged_spans(rows[is_toxic], starts[is_toxic], ends[is_toxic], len(texts))
+        return batches.record(toxic_spans=spans, worst_score=worst)
+
+    layout = f"struct<toxic_spans: {batches.SPANS}, worst_score: double>"
+    return with_fields(docs, batches.text_udf(judge, layout)(_readable_text()))
+
+
 def feature_values(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's features among some sorted slots: its row, their place and their value."""
     is_wanted = np.zeros(1 << SLOT_BITS, bool)
@@ -111,6 +166,16 @@ def _readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty("text"))
 
 
+def _passages(text: str, size: int) -> list[tuple[int, int]]:
+    """The spans of a text's passages. The last reaches back to be as long as the others."""
+    words = [word.span() for word in re.finditer(WORD, text)]
+    if not words:
+        return []
+    width = min(size, len(words))
+    firsts = [*range(0, len(words) - width, size // 2), len(words) - width]
+    return [(words[first][0], words[first + width - 1][1]) for first in firsts]
+
+
 def _fit(sample: pa.RecordBatch, settings: ftrl.Settings) -> Iterator[pa.RecordBatch]:
     """The model as one row, or nothing if no text is toxic."""
     texts, toxic = sample["text"], sample["toxic"].to_numpy(zero_copy_only=False)
