@@ -190,15 +190,16 @@ def without_repeats(docs, width=50):
         yield doc_id, len(own), len(removed), kept
 
 
-def generic_secrets(text):
+def generic_secrets(text, whole_match=False):
     assignment = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
     rules = [
         ("assign", assignment + "([A-Za-z0-9+/_.=-]+)", 6),
         ("access", "(AKIA[A-Z0-9]+)", 20),
         ("hex", "([0-9a-f]+)", 24),
     ]
+    span = 0 if whole_match else 1
     found = sorted(
-        (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(span), place, f"{kind}:{match.start(span)}:{match.end(span)}")
         for place, (kind, pattern, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest

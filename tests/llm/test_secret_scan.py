@@ -48,7 +48,7 @@ def admits(query, text):
 def all_spans(text):
     """Run every rule over the whole text, without any index."""
     found = sorted(
-        (match.start(rule.group), place, rule.kind, match.end(rule.group))
+        (match.start(0 if rule in GENERIC_RULES else rule.group), place, rule.kind, match.end())
         for place, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -70,12 +70,26 @@ def test_without_broadcasts_only_the_texts_of_candidates_move(spark, configure,
 
 def test_the_sample_matches_brute_force(spark, folder, sample_docs, capsys):
     found = document_secrets(spark, folder)
-    expected = [(doc_id, *brute_force.generic_secrets(text)) for doc_id, text in sample_docs]
+    expected = [
+        (doc_id, *brute_force.generic_secrets(text, whole_match=True))
+        for doc_id, text in sample_docs
+    ]
     assert_rows(found, [(*row, all_spans(text)) for row, (_, text) in zip(expected, sample_docs)])
     found.explain()
     assert "Python" not in capsys.readouterr().out
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    texts = [(1, f'😀 Token = "{HEX}"'), (2, "password=12345 secret:123456")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 0, 1, "assign:2:43,hex:11:43"), (2, 1, 0, 0, "assign:15:28")]
+    assert_rows(
+        document_secrets(spark, str(tmp_path)),
+        [(*counts, brute_force.sha256(spans), spans) for *counts, spans in expected],
+    )
+
+
 @settings(deadline=None, max_examples=400)
 @given(PATTERNS, st.lists(st.sampled_from(["a", "B", "abc", "cab", "bca", "é", " "]), max_size=6))
 def test_a_query_admits_every_text_that_matches(pattern, parts):

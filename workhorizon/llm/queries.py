@@ -24,7 +24,7 @@ from workhorizon.llm.line_dedup import remove_boilerplate
 from workhorizon.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_pieces
 from workhorizon.llm.quality_classifier import score_quality, train_quality_model
 from workhorizon.llm.quality_rules import apply_quality_rules, learn_quality_rules
-from workhorizon.llm.secret_scan import GENERIC_RULES, scan_secrets
+from workhorizon.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, scan_secrets
 from workhorizon.llm.simhash import near_duplicate_groups
 from workhorizon.llm.substring_dedup import remove_repeated_passages
 from workhorizon.llm.tokenization import tokenize_into_pieces
@@ -148,7 +148,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds credentials. The counts and digest cover the generic rules."""
+    """Where each document holds credentials. The counts and digest cover the generic rules.
+
+    A generic rule's span is its whole match, so that of an assignment starts at the secret's name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -158,7 +161,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(_documents(spark, folder)).select(
+    rules = [*(rule._replace(whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    return scan_secrets(_documents(spark, folder), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),

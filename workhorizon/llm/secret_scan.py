@@ -23,13 +23,15 @@ class SecretRule(NamedTuple):
     """A Java regular expression that matches no empty text.
 
     The secret is its ``group``, which must end where the match does. A match whose secret is under
-    ``min_length`` characters is dropped, but the search still resumes after it.
+    ``min_length`` characters is dropped, but the search still resumes after it. The span reported
+    is that of the secret, which suits redaction, or else that of the ``whole_match``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assignments to a secret's name, cloud access key ids, and long hexadecimal strings.
@@ -125,21 +127,24 @@ def _with_candidates(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 def _matches(text: Column, rule: SecretRule, place: int) -> Column:
     """A match ends at the summed lengths of all matches so far and of the gaps before them."""
     pattern = F.lit(rule.pattern)
+    matches = F.regexp_extract_all(text, pattern, 0)
     steps = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
 
-    def located(value: Column, end: Column) -> Column:
-        start = (end - F.length(value)).alias("start")
+    def span_length(match: Column, value: Column) -> Column:
+        reported = match if rule.whole_match else value
+        return F.when(F.length(value) >= rule.min_length, F.length(reported))
+
+    def located(length: Column, end: Column) -> Column:
+        start = (end - length).alias("start")
         secret = F.struct(F.lit(rule.kind).alias("kind"), start, end.alias("end"))
         sortable = F.struct(start, F.lit(place).alias("place"), secret.alias("secret"))
-        return F.when(F.length(value) >= rule.min_length, sortable)
+        return F.when(length.isNotNull(), sortable)
 
-    values = F.regexp_extract_all(text, pattern, rule.group)
+    lengths = F.zip_with(matches, F.regexp_extract_all(text, pattern, rule.group), span_length)
     ends = _running(F.array_compact(steps), lambda a, b: a + b)
-    return F.array_compact(F.zip_with(values, ends, located))
+    return F.array_compact(F.zip_with(lengths, ends, located))
 
 
 def _running(numbers: Column, combine) -> Column:
