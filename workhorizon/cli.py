@@ -18,12 +18,7 @@ from workhorizon.plans.forecast.results import inputs_of
 from workhorizon.plans.history.store import build_forecast_history
 from workhorizon.plans.industries.remap import MAPPED_RESULTS, MAPPING, adopt_mapping
 from workhorizon.plans.releases.downloads import read_release_files, scan_downloads
-from workhorizon.plans.releases.preprocess import (
-    RELEASES_PER_WAVE,
-    of_release,
-    process_releases,
-    rejected_releases,
-)
+from workhorizon.plans.releases.preprocess import of_release, process_releases, rejected_releases
 from workhorizon.plans.revisions.feed import FEED
 from workhorizon.plans.revisions.merge import BATCHES, merge_employment_revisions
 from workhorizon.plans.revisions.refresh import refresh_growth_after_revisions
@@ -165,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         "--downloads", action="store_true", help="read plain files, not the release_files table"
     )
     releasing.add_argument(
-        "--wave", type=int, default=RELEASES_PER_WAVE, help="releases to publish at a time"
+        "--wave", type=int, help="releases to publish at a time; by default it suits the backlog"
     )
     publishing, showing, exporting = add(dashboard), add(show), add(export)
     for command in (publishing, correcting):
