@@ -79,9 +79,26 @@ def rereadable(rows: DataFrame) -> DataFrame:
     return rows if all(s.nodeName() in ROW_BY_ROW_STEPS for s in steps) else materialize(rows)
 
 
+@contextmanager
+def shuffled_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows for a block that reads them several times: cached, if computing them takes a shuffle."""
+    if reads_alike(rows):
+        yield rows
+        return
+    spark = rows.sparkSession
+    # Adaptive execution does not merge the small partitions of a cache.
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // split_bytes(spark))
+    cached = rows.coalesce(min(tasks, shuffle_partitions(spark))).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def reads_alike(rows: DataFrame) -> bool:
     """Whether every read gives the same rows in the same partitions and order: none is shuffled."""
-    return all(
+    # A cache hides the shuffles that compute a lost partition again.
+    return not rows.is_cached and all(
         step.nodeName() in ORDER_KEEPING_STEPS
         or (step.nodeName() == "Join" and "broadcast" in step.hint().toString())
         for step in _steps_above_scans(rows._jdf.queryExecution().optimizedPlan())

@@ -13,8 +13,8 @@ from workhorizon.functions.formats import (
     format_percent,
     measure_caption,
 )
-from workhorizon.operators.joins import join_lookup
-from workhorizon.operators.linked import keys_by_choice, linked_filter
+from workhorizon.operators.joins import join_lookup, join_on
+from workhorizon.operators.linked import is_complete, keys_by_choice, linked_filter
 from workhorizon.operators.reshape import union_all
 from workhorizon.plans.dashboard.charts import order_categories, slice_shares
 from workhorizon.plans.dashboard.pages import PAGES, Page
@@ -23,15 +23,21 @@ from workhorizon.plans.dashboard.selections import numbered_choices
 from workhorizon.plans.forecast.facts import CODE_PLACES
 from workhorizon.plans.forecast.inputs import TOTAL_AREA, Forecast
 from workhorizon.plans.forecast.preprocess import save_results
-from workhorizon.plans.forecast.results import RESULTS, Result, category_column
+from workhorizon.plans.forecast.results import (
+    REGION_LINK,
+    RESULT_NAMED,
+    RESULTS,
+    Result,
+    category_column,
+)
 from workhorizon.sources.folder import TableFolder
 
 STACKED_BARS = [result for result in RESULTS if result.chart == "openings"]
 PIES = [result for result in RESULTS if result.chart.endswith("_pie")]
 
 _PLACE = ("dataset", "area", "position", "page", "broad", "teer", "category")
-_FIGURES = ("component", "value", "job_openings", "colour")
-_DRAWING = ("rounded", "share", "median_value", "median_order")
+_FIGURES = {"component": "string", "value": "double", "job_openings": "double", "colour": "string"}
+_DRAWING = {"rounded": "long", "share": "double", "median_value": "double", "median_order": "long"}
 
 
 def publish_pages(
@@ -42,7 +48,7 @@ def publish_pages(
 ) -> TableFolder:
     """Replace the published dashboard with one made from the saved results, and nothing else.
 
-    It holds a ``<name>_page`` table per page, sorted so that a read by link key skips most of it,
+    It holds a ``<name>_page`` table per page, in runs by link key that a read can skip over,
     ``filter_options`` with the choices of the five filters, ``filter_defaults`` and
     ``median_orders``. With ``only_stale``, a table stays if its results have not been saved anew.
     """
@@ -88,14 +94,45 @@ def chart_rows(page: Page, results: Mapping[str, DataFrame], orders: DataFrame)
     A pie's slice has its ``rounded`` count and ``share``. A stacked bar has the ``median_order``
     of its category, which is the same under every selection.
     """
-    rows = join_lookup(_shown_rows(page, results), orders, ["dataset", "category"])
-    if "share" not in rows.columns:
-        rows = rows.selectExpr("*", "bigint(NULL) AS rounded", "double(NULL) AS share")
-    return (
-        rows.sortWithinPartitions(*page.link.key, "dataset", "position")
-        .withColumn("caption", _caption())
-        .select(*_PLACE, *_FIGURES, *_DRAWING, "caption")
+    return _source_rows(page, results, orders).union(_linked_rows(page, results, orders))
+
+
+def _source_rows(page: Page, results: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+    """The chart of the page's source. It offers its own keys, so it needs no link filter."""
+    rows = _ordered_bars(RESULT_NAMED[page.source], results[page.source], orders)
+    return _ready_to_draw(page, rows.where(is_complete(page.link.key)))
+
+
+def _linked_rows(page: Page, results: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+    """The page's other charts, for the keys that its source offers."""
+    others = (result for result in page.results if result.name != page.source)
+    rows = union_all(_ordered_bars(result, results[result.name], orders) for result in others)
+    return _ready_to_draw(page, linked_filter(rows, results[page.source], page.link.key))
+
+
+def _ordered_bars(result: Result, table: DataFrame, orders: DataFrame) -> DataFrame:
+    """Only stacked bars meet the orders. All other rows stay in link key order, as saved."""
+    if result not in STACKED_BARS:
+        return _bars(result, table)
+    category = category_column(table)
+    own = orders.where(F.col("dataset") == result.name).select(
+        F.col("category").alias(category), "median_value", "median_order"
     )
+    if result.link == REGION_LINK:
+        # The code lists bound these categories, however many the other charts have.
+        return _bars(result, join_on(table, F.broadcast(own), [category], "left"))
+    ordered = join_lookup(table, own, [category])
+    return _bars(result, ordered.sortWithinPartitions(*result.link.key, "position"))
+
+
+def _ready_to_draw(page: Page, rows: DataFrame) -> DataFrame:
+    lacking = {
+        name: F.lit(None).cast(kind)
+        for name, kind in (_FIGURES | _DRAWING).items()
+        if name not in rows.columns
+    }
+    complete = _on_page(page, rows).withColumns(lacking)
+    return complete.select(*_PLACE, *_FIGURES, *_DRAWING, _caption().alias("caption"))
 
 
 def show_selection(
@@ -120,11 +157,14 @@ def show_selection(
 def _shown_rows(
     page: Page, results: Mapping[str, DataFrame], choices: Mapping[str, str | None] | None = None
 ) -> DataFrame:
-    key = page.link.key
     stacked = union_all(_bars(result, results[result.name]) for result in page.results)
-    unlinked = {level: F.lit(None).cast("string") for level in CODE_PLACES if level not in key}
-    shown = linked_filter(stacked, results[page.source], key, choices)
-    return shown.withColumns({"page": F.lit(page.name), **unlinked})
+    return _on_page(page, linked_filter(stacked, results[page.source], page.link.key, choices))
+
+
+def _on_page(page: Page, rows: DataFrame) -> DataFrame:
+    unlinked = (level for level in CODE_PLACES if level not in page.link.key)
+    blanks = dict.fromkeys(unlinked, F.lit(None).cast("string"))
+    return rows.withColumns({"page": F.lit(page.name), **blanks})
 
 
 def _bars(result: Result, table: DataFrame) -> DataFrame:

@@ -1,20 +1,21 @@
 """The preprocessing job, and the catalog of the results that it saves."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import scratch_scope
+from workhorizon.execution import scratch_scope, shuffled_once
 from workhorizon.functions.aggregates import is_finite, sum_finite
 from workhorizon.operators.linked import composite_key
 from workhorizon.plans.forecast.aliases import NO_ALIASES, Aliases
 from workhorizon.plans.forecast.build import in_chart_order, map_results
 from workhorizon.plans.forecast.facts import code_labels, labels_by_code
 from workhorizon.plans.forecast.inputs import Forecast
-from workhorizon.plans.forecast.results import RESULTS, Result
+from workhorizon.plans.forecast.results import REGION_LINK, RESULTS, Result
 from workhorizon.sources.folder import TableFolder
 from workhorizon.sources.tables import InputError
 
@@ -44,8 +45,11 @@ def replace_results(
 
     def save(result: Result, rows: DataFrame) -> DataFrame:
         editions[result.name] = uuid4().hex
-        table = in_chart_order(result, rows, forecast.scope)
-        return saved.replace(result.saved_as, table, **result.link.properties())
+        # Areas of unbounded size are numbered in slices, which reads them up to three times.
+        is_reread = result.link != REGION_LINK and not forecast.scope
+        with shuffled_once(rows) if is_reread else nullcontext(rows) as computed:
+            table = in_chart_order(result, computed, forecast.scope)
+            return saved.replace(result.saved_as, table, **result.link.properties())
 
     return map_results(forecast, results, save)
 

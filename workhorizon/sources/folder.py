@@ -242,7 +242,7 @@ class TableFolder:
             bucketed = rereadable(rows).withColumn("_bucket", _bucket(entry))
             ranges = bucketed.repartitionByRange("_bucket", *entry["key"])
             writer = ranges.write.partitionBy("_bucket")
-        writer.parquet(f"{self.path}/{part}")
+        writer.parquet(f"{self.path}/{part}", compression="zstd")
         return part
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
