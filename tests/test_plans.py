@@ -1,5 +1,7 @@
 """Properties of physical plans that small data would never reveal through its results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,13 @@ def test_a_hot_key_is_salted_beyond_the_broadcast_limit(spark, partitions_apart,
     assert max(sizes) < 0.5 * sum(sizes)
 
 
+def test_a_salted_join_shuffles_no_copy_or_digest_of_its_keys(spark, configure, plan):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, lookup = (materialize(spark.range(size)) for size in (500, 9))
+    moved = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan(join_lookup(rows, lookup, ["id"])))
+    assert moved == ["2", "2"]
+
+
 def test_computed_rows_are_not_computed_again_for_the_census(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     computed = spark.sparkContext.accumulator(0)

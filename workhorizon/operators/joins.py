@@ -46,7 +46,8 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return _SaltedRows(rereadable(rows), keys).join(lookup, how)
+    salted = _SaltedRows(rereadable(rows), keys)
+    return join_on(salted.rows, salted.entries(lookup), [*keys, "_salt"], how).drop("_salt")
 
 
 class RepeatedJoin(ExitStack):
@@ -65,11 +66,17 @@ class RepeatedJoin(ExitStack):
         if self._salted is None:
             self._salted = salted = _SaltedRows(self._rows, self._keys)
             tasks = shuffle_partitions(lookup.sparkSession)
-            salted.rows = salted.rows.repartition(tasks, *_SALTED_KEY).persist()
+            salted.rows = self._keyed(salted.rows).repartition(tasks, *_SALTED_KEY).persist()
             self.callback(salted.rows.unpersist)
             # Spark knows the partitioning of a cached table only once it is filled.
             salted.rows.count()
-        return self._salted.join(lookup, how)
+        entries = self._keyed(self._salted.entries(lookup)).drop(*self._keys)
+        return self._salted.rows.join(entries, _SALTED_KEY, how).drop(*_SALTED_KEY)
+
+    def _keyed(self, side: DataFrame) -> DataFrame:
+        """The keys as columns that are never null, so that a join can use the cache's layout."""
+        key = {"_digest": row_digest(*self._keys), "_key": F.struct(*map(quoted, self._keys))}
+        return side.withColumns(key)
 
 
 class _SaltedRows:
@@ -81,14 +88,14 @@ class _SaltedRows:
         # Unlike a random salt, the input partition is the same when a lost task is run again.
         self.rows = self._salted(rows, F.spark_partition_id() % F.col("_salts"))
 
-    def join(self, lookup: DataFrame, how: str) -> DataFrame:
-        entries = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        return self.rows.join(entries.drop(*self._keys), _SALTED_KEY, how).drop(*_SALTED_KEY)
+    def entries(self, lookup: DataFrame) -> DataFrame:
+        """A lookup's entries, each under every salt of its key."""
+        return self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
-        key = {"_digest": row_digest(*self._keys), "_key": F.struct(*map(quoted, self._keys))}
-        marked = side.withColumns(key).join(F.broadcast(self._hot), "_digest", "left")
-        return marked.fillna(1, "_salts").withColumn("_salt", salt).drop("_salts")
+        digested = side.withColumn("_digest", row_digest(*self._keys))
+        marked = digested.join(F.broadcast(self._hot), "_digest", "left")
+        return marked.fillna(1, "_salts").withColumn("_salt", salt).drop("_digest", "_salts")
 
 
 def _salt_counts(digests: DataFrame) -> DataFrame:
