@@ -7,6 +7,7 @@ import pytest
 from tests.builders import OPENINGS, add_rows, hours, occupation_row
 from tests.support import assert_rows, rows_of
 from workhorizon.cli import main
+from workhorizon.plans.dashboard import publish
 from workhorizon.plans.dashboard.publish import publish_pages
 from workhorizon.plans.dashboard.saved import SavedForecast
 from workhorizon.plans.forecast.aliases import Aliases
@@ -65,6 +66,33 @@ def test_a_revised_series_becomes_one_row(spark, folder, either_join):
     )
 
 
+def test_republishing_moves_neither_middle_years_nor_openings(spark, folder, monkeypatch):
+    forecast, feed = Forecast.read(spark, folder), read_table(spark, folder, "employment_revisions")
+    saved = save_results(forecast, TableFolder(spark))
+    pages = publish_pages(SavedForecast.open(saved), TableFolder(spark))
+    store, stored, joined = republish.materialize, set(), []
+    monkeypatch.setattr(
+        republish, "materialize", lambda rows: stored.update(rows.columns) or store(rows)
+    )
+    join = publish.join_lookup
+    monkeypatch.setattr(publish, "join_lookup", lambda *sides: joined.append(sides) or join(*sides))
+    republish.republish(forecast, feed, saved, pages)
+    assert {name for name in stored if name.startswith("y2")} == {"y2024", "y2034"}
+    assert not joined
+
+
+def test_a_revision_of_a_year_left_out_still_merges_its_series(spark, folder):
+    sheet = read_input(spark, folder, "employment_occupation")
+    assert_rows(
+        republish.correct_sheet(sheet, read_table(spark, folder, "employment_revisions"), [2030]),
+        [
+            ("#651", "Cashiers", "A and B", 10),
+            ("#652", "Cooks", "C", 50),
+            ("#652", "Cooks", "New", 0),
+        ],
+    )
+
+
 def test_corrections_reach_the_pages_also_after_a_stop(spark, folder, tmp_path, monkeypatch):
     def stop_before_the_new_pages(*arguments, only_stale=False):
         if only_stale:

@@ -62,7 +62,8 @@ def publish_pages(
 
     def publish_page(page: Page, orders: DataFrame) -> None:
         shown = (result.name for result in page.results)
-        publish(f"{page.name}_page", shown, lambda: chart_rows(page, saved.results, orders))
+        kept = _current_source_rows(page, saved, published)
+        publish(f"{page.name}_page", shown, lambda: chart_rows(page, saved.results, orders, kept))
 
     def publish_charts() -> None:
         bars = (result.name for result in STACKED_BARS)
@@ -88,13 +89,31 @@ def read_page(published: TableFolder, page: Page, **key: str) -> DataFrame:
     return rows
 
 
-def chart_rows(page: Page, results: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+def chart_rows(
+    page: Page,
+    results: Mapping[str, DataFrame],
+    orders: DataFrame,
+    source_rows: DataFrame | None = None,
+) -> DataFrame:
     """Every row of a page that some selection shows, with all that it takes to draw it.
 
     A pie's slice has its ``rounded`` count and ``share``. A stacked bar has the ``median_order``
-    of its category, which is the same under every selection.
+    of its category, which is the same under every selection. ``source_rows`` spares making the
+    chart of the page's source again, if that has been done.
     """
-    return _source_rows(page, results, orders).union(_linked_rows(page, results, orders))
+    if source_rows is None:
+        source_rows = _source_rows(page, results, orders)
+    return source_rows.union(_linked_rows(page, results, orders))
+
+
+def _current_source_rows(
+    page: Page, saved: SavedForecast, published: TableFolder
+) -> DataFrame | None:
+    """The published chart of a page's source, unless that result has been saved anew."""
+    name, edition = f"{page.name}_page", saved.editions.get(page.source)
+    if edition and name in published and edition in published.properties(name).get("made_from", []):
+        return published.read(name).where(F.col("dataset") == page.source)
+    return None
 
 
 def _source_rows(page: Page, results: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:

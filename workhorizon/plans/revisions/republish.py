@@ -1,6 +1,6 @@
 """Carrying the feed of corrections through to the saved results and the published pages."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +33,17 @@ TOLERANCE = 1e-9
 _SERIES = ("noc", "area")
 
 
-def correct_sheet(sheet: DataFrame, feed: DataFrame) -> DataFrame:
+def correct_sheet(sheet: DataFrame, feed: DataFrame, only: Collection[int] = ()) -> DataFrame:
     """The employment sheet with the winning revision of each cell in its years.
 
     A revised code and area becomes one row, under the code's first title. A deleted or blanked
     cell is 0. The row's other cells add up the rows that it replaces, or are 0 if it is new.
+    Given ``only`` some years to return, a revision of any other still makes its row a revised one.
     """
     years = year_columns(sheet)
-    cells = {year: as_column(name) for year, name in years.items()}
+    cells = {year: as_column(name) for year, name in years.items() if year in (only or years)}
     winners = winning_revisions(valid_revisions(feed).where(F.col("year").isin(*years)))
-    by_year = (F.max(F.when(F.col("year") == year, F.zeroifnull("value"))) for year in years)
+    by_year = (F.max(F.when(F.col("year") == year, F.zeroifnull("value"))) for year in cells)
     revised = materialize(winners.groupBy(*_SERIES).agg(F.array(*by_year).alias("revised")))
     replaced, untouched = (
         join_lookup(sheet, revised.select(*_SERIES), _SERIES, how)
@@ -51,7 +52,7 @@ def correct_sheet(sheet: DataFrame, feed: DataFrame) -> DataFrame:
     if_new = F.when(F.count("revised") == F.count("*"), 0.0)
     merged = (
         F.coalesce(F.max(F.col("revised")[place]), F.sum(cells[year]), if_new).alias(years[year])
-        for place, year in enumerate(years)
+        for place, year in enumerate(cells)
     )
     titles = sheet.groupBy("noc").agg(F.min("description").alias("description"))
     rows = union_all([replaced, revised]).groupBy(*_SERIES).agg(*merged)
@@ -99,7 +100,9 @@ def revise_results(forecast: Forecast, feed: DataFrame, saved: TableFolder) -> D
     sheet, earlier = forecast[SHEET], SavedForecast.open(saved).results
 
     def rebuild() -> dict[str, DataFrame]:
-        corrected = forecast.using(SHEET, materialize(correct_sheet(sheet, feed)))
+        # The results read only the first and the last year, so only those cells need to move.
+        ends = {end(year_columns(sheet)) for end in (min, max)}
+        corrected = forecast.using(SHEET, materialize(correct_sheet(sheet, feed, ends)))
         return replace_results(corrected, REVISED_RESULTS, saved)
 
     def keep_records() -> None:
