@@ -18,6 +18,8 @@ from tests.support import assert_rows, rows_of
 from tests.test_jobs import exported_files
 from workhorizon.cli import main
 from workhorizon.functions.aggregates import is_finite
+from workhorizon.operators import ranking
+from workhorizon.plans.forecast.export import with_lines
 from workhorizon.plans.forecast.passed_on import import_workbook, loaded_figures
 from workhorizon.plans.forecast.results import RESULTS
 from workhorizon.sources import workbook_set, workbook_sink, zip_segments
@@ -189,3 +191,17 @@ def test_the_index_is_current_whenever_an_export_stops(spark, tmp_path, monkeypa
     assert_current('Say "a",\nb')
     export(F.lit(None).cast("string"))
     assert_current()
+
+
+def test_lines_follow_from_positions_unless_those_have_gaps(spark, monkeypatch, writes):
+    monkeypatch.setattr(ranking, "ROWS_PER_SUBTOTAL", 2)
+    sizes = {"": 3, "A": 200, "B": 1, "é": 4, None: 2}
+    places = {
+        "cagr_all": [(area, n + 1) for area, size in sizes.items() for n in range(size)],
+        "employment_all": [("A", 2), ("A", 5), ("B", 1)],
+    }
+    lines = [(tab, *place, n) for tab, own in places.items() for n, place in enumerate(own, 1)]
+    rows = spark.createDataFrame(lines[::-1], "tab string, area string, position int, line int")
+    blanks = dict.fromkeys(["component", "value", "broad", "teer"], F.lit(""))
+    assert_rows(with_lines(rows.drop("line").withColumns(blanks)).drop(*blanks), lines)
+    assert max(spark.read.parquet(path).count() for path in writes) < 10

@@ -14,6 +14,8 @@ from workhorizon.functions.aggregates import nan_to_null
 from workhorizon.operators.joins import join_on
 from workhorizon.operators.slicing import SortKey, slice_large_groups
 
+ROWS_PER_SUBTOTAL = 10_000
+
 
 def sort_keys(table: DataFrame, order: Sequence[str]) -> list[Column]:
     """Sort expressions for column names; a leading ``-`` descends. Null and NaN tie, last."""
@@ -51,6 +53,25 @@ def number_rows(
     return numbered.withColumns({name: number, **whole}).drop("_task", "_slice", "_counted")
 
 
+def sum_before(
+    table: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each group, by subtotals of short runs."""
+    numbered = number_rows(table, keys, order, "_number")
+    runs = materialize(numbered.withColumn("_run", F.floor(F.col("_number") / ROWS_PER_SUBTOTAL)))
+
+    def earlier(within: Sequence[str], by: str) -> Column:
+        rows = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(value).over(rows))
+
+    run = [*keys, "_run"]
+    subtotals = runs.groupBy(*run).agg(F.sum(value).alias(value))
+    starts = subtotals.select(*run, earlier(keys, "_run").alias("_start"))
+    started = join_on(runs, starts, run, "inner")
+    total = F.col("_start") + earlier(run, "_number")
+    return started.withColumn(name, total).drop("_number", "_run", "_start")
+
+
 def top_with_ties(table: DataFrame, keys: Sequence[str], measure: str, count: int) -> DataFrame:
     """The rows that fewer than ``count`` rows of their group beat on ``measure``.
 

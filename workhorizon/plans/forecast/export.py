@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhorizon.execution import scratch_scope
-from workhorizon.operators.ranking import number_rows
+from workhorizon.execution import materialize, scratch_scope
+from workhorizon.operators.joins import join_derived
+from workhorizon.operators.ranking import number_rows, sum_before
 from workhorizon.plans.forecast.inputs import Forecast
 from workhorizon.plans.forecast.preprocess import save_results
 from workhorizon.plans.forecast.results import RESULTS
@@ -30,7 +31,9 @@ def rows_by_tab(saved: TableFolder, version: int | None = None) -> DataFrame:
     """The rows of all saved results, each with the name of its workbook ``tab``."""
     tabs = {result.saved_as: result.tab for result in RESULTS}
     stacked = saved.read_stacked(tabs, version).withColumnRenamed("table_name", "tab")
-    return stacked.replace(tabs, subset="tab")
+    # A chain of comparisons would cut the name out of the file's path again for each of them.
+    tab_of = F.map_from_arrays(F.lit(list(tabs)), F.lit(list(tabs.values())))
+    return stacked.withColumn("tab", tab_of[F.col("tab")])
 
 
 def export_by_area(
@@ -48,7 +51,31 @@ def export_all_areas(
 
     Rows go by area, the null area last, and then by position. Without rows it has only headers.
     """
+    books.replace(
+        lambda folder: write_workbooks(with_lines(rows), TABS, None, "line", folder, rows_per_tab)
+    )
+    return books.files().where("part = 1").first().path
+
 
+def with_lines(rows: DataFrame) -> DataFrame:
+    """Add each row's ``line`` in its tab of a workbook for all areas, counted from 1.
+
+    Positions already number the rows of an area, so most tabs need no sorting: a line is the
+    position plus the rows of all earlier areas. A tab with gaps in its positions is sorted.
+    """
+    place, position = ["tab", "area"], F.col("position")
+    size = F.count("*")
+    is_gapless = (F.max(position) == size) & (2 * F.sum(position) == size * (size + 1))
+    areas = materialize(rows.groupBy(*place).agg(size.alias("size"), is_gapless.alias("gapless")))
+    with_gaps = areas.where("gapless IS NOT TRUE").select("tab").distinct().collect()
+    is_sorted = F.col("tab").isin(*SORTED_ACROSS_AREAS, *(row.tab for row in with_gaps))
+    starts = sum_before(areas.where(~is_sorted), ["tab"], ["area"], "size", "line")
+    counted = join_derived(rows.where(~is_sorted), starts.select(*place, "line"), place)
+    sorted_tabs = materialize(_sorted_lines(materialize(rows.where(is_sorted))))
+    return counted.withColumn("line", F.col("line") + position).unionByName(sorted_tabs)
+
+
+def _sorted_lines(rows: DataFrame) -> DataFrame:
     def where_it_leads(name: str) -> Column:
         tabs = [tab for tab, names in SORTED_ACROSS_AREAS.items() if name in names]
         return F.when(F.col("tab").isin(tabs), F.col(name))
@@ -56,8 +83,7 @@ def export_all_areas(
     names = dict.fromkeys(name for names in SORTED_ACROSS_AREAS.values() for name in names)
     leading = {f"by_{name}": where_it_leads(name) for name in names}
     lines = number_rows(rows.withColumns(leading), ["tab"], [*leading, "area", "position"], "line")
-    books.replace(partial(write_workbooks, lines, TABS, None, "line", rows_per_tab=rows_per_tab))
-    return books.files().where("part = 1").first().path
+    return lines.drop(*leading)
 
 
 def read_back(books: WorkbookSet) -> DataFrame:

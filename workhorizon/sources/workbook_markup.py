@@ -1,5 +1,6 @@
 """The markup of spreadsheet rows, rendered by Spark expressions."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import chain
 from xml.sax.saxutils import escape
@@ -59,24 +60,26 @@ def cell_pieces(text: Column) -> Column:
 def with_markup(placed: DataFrame, tabs: Tabs) -> DataFrame:
     """Add the ``_markup`` of rows that stand on ``_line`` of the tab with the index ``_tab``.
 
-    The ``contents`` of all columns are rendered once, and each row's tab picks its cells.
+    The content of each column is rendered once, and each row's tab picks its cells. Array functions
+    are interpreted and not compiled, so only texts that need escapes go through any.
     """
-    names = _names(tabs)
-    texts = [name for name in names if not isinstance(placed.schema[name].dataType, NumericType)]
-    contents = ", ".join(_cell_content(quoted(name), name in texts) for name in names)
-    layouts = ", ".join(
-        f"array({', '.join(str(names.index(name)) for name in shown)})" for shown in tabs.values()
+    contents = {name: f"_content_{index}" for index, name in enumerate(_names(tabs))}
+    rendered = {own: _cell_content(placed, name) for name, own in contents.items()}
+
+    def cell(place: int) -> Column:
+        by_tab = [shown[place] if place < len(shown) else None for shown in tabs.values()]
+        names = [name for name in contents if name in by_tab]
+        choices = [None if name is None else names.index(name) + 1 for name in by_tab]
+        content = F.elt(F.lit(choices)[F.col("_tab")], *(contents[name] for name in names))
+        return F.concat(F.lit(f'<c r="{xlsx.column_letters(place)}'), "_digits", content)
+
+    cells = map(cell, range(max(map(len, tabs.values()))))
+    markup = F.concat_ws("", F.lit('<row r="'), "_digits", F.lit('">'), *cells, F.lit("</row>"))
+    return (
+        placed.withColumns({**rendered, "_digits": F.col("_line").cast("string")})
+        .withColumn("_markup", markup.cast("binary"))
+        .drop(*rendered, "_digits")
     )
-    letters = ", ".join(f"'{xlsx.column_letters(index)}'" for index in range(len(names)))
-    cell = f"""'<c r="' || array({letters})[index] || _line || '"' || contents[place] || '</c>'"""
-    cells = f"""transform(array(array({contents})), contents ->
-        transform(array({layouts})[_tab], (place, index) -> {cell}))[0]"""
-    rendered = placed.selectExpr(
-        "*", f"""concat_ws('', '<row r="', _line, '">', {cells}, '</row>') AS _markup"""
-    )
-    markup, unusual = F.col("_markup"), F.concat_ws("", *map(quoted, texts)).rlike(_UNUSUAL)
-    coded = F.when(unusual, _with_codes(markup)).otherwise(markup)
-    return rendered.withColumn("_markup", coded.cast("binary"))
 
 
 def header_markup(columns: Sequence[str]) -> bytes:
@@ -91,15 +94,18 @@ def _names(tabs: Tabs) -> list[str]:
     return list(dict.fromkeys(chain(*tabs.values())))
 
 
-def _cell_content(value: str, is_text: bool) -> str:
-    """SQL for the inside of a cell: null for a null, and an error for NaN or an infinity."""
-    if not is_text:
-        return f"""CASE abs({value}) < double('inf')
-            WHEN true THEN '><v>' || {value} || '</v>'
-            WHEN false THEN ' t="e"><v>#NUM!</v>' END"""
+def _cell_content(rows: DataFrame, name: str) -> Column:
+    """A cell's markup after its address: null for a null, and an error for NaN or an infinity."""
+    value, text = as_column(name), as_column(name).cast("string")
+    if isinstance(rows.schema[name].dataType, NumericType):
+        is_finite = F.abs(value.cast("double")) < math.inf
+        number = F.concat(F.lit('"><v>'), text, F.lit("</v></c>"))
+        return F.when(is_finite, number).when(~is_finite, '" t="e"><v>#NUM!</v></c>')
+    escaped = text
     for character, entity in _ENTITIES.items():
-        value = f"replace({value}, '{character}', '{entity}')"
-    return f"""' t="inlineStr"><is><t>' || {value} || '</t></is>'"""
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    escaped = F.when(text.rlike(_UNUSUAL), _with_codes(escaped)).otherwise(escaped)
+    return F.concat(F.lit('" t="inlineStr"><is><t>'), escaped, F.lit("</t></is></c>"))
 
 
 def _with_codes(markup: Column) -> Column:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workhorizon.execution import materialize, rereadable, shuffle_partitions
+from workhorizon.execution import materialize, reads_alike, rereadable, shuffle_partitions
 from workhorizon.functions.aggregates import sum_skip_missing
 from workhorizon.functions.columns import as_column
 from workhorizon.functions.text import snake_case_name
@@ -74,7 +74,7 @@ def write_workbooks(
     spark, target = rows.sparkSession, SharedPath(rows.sparkSession, folder)
     target.make_folder()
     earlier_rows = F.col(number) - 1
-    placed = rereadable(rows).withColumns(
+    placed = (rows if reads_alike(rows) else rereadable(rows)).withColumns(
         {
             "_key": F.col(key).cast("string") if key else F.lit(_ONLY_KEY),
             "_part": (F.floor(earlier_rows / rows_per_tab) + 1).cast("int"),

@@ -4,7 +4,6 @@ Each tab of each file is streamed from storage by a task of its own. Only names,
 counts per column are collected, to derive the schemas from.
 """
 
-import math
 import posixpath
 import re
 from collections import defaultdict
@@ -12,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 from zipfile import ZipFile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,12 @@ from workhorizon.sources import xlsx
 from workhorizon.sources.files import SharedPath, arrow_location
 from workhorizon.sources.tables import InputError
 from workhorizon.sources.workbook_sink import CONTINUED, PART_PATTERN
-from workhorizon.sources.workbooks import BLOCK, blocks_with_verdict, in_blocks
+from workhorizon.sources.xlsx_batches import CELLS, filled_rows
 
 ROW_NUMBER = "row_number"
 
-_PLACE = pa.schema({"part": pa.int32(), "tab": pa.int32()})
+_PLACE = pa.schema(dict.fromkeys(["part", "tab", "sheet_row"], pa.int32()))
+_DECODED = pa.schema([*_PLACE, *CELLS, ("size", pa.int64()), ("problem", pa.string())])
 _NOTHING = Row(texts=0, numbers=0, whole=0, full=0)
 
 
@@ -44,9 +45,11 @@ def read_workbook(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """
     paths = _parts(spark, SharedPath(spark, location).qualified())
     tabs = _tab_names(paths)
-    blocks = _decode_tabs(spark, paths, len(tabs))
+    decoded = _decode_tabs(spark, paths, len(tabs))
     outlines = (
-        blocks.groupBy("tab", "part")
+        decoded.where("sheet_row = 0")
+        .withColumn("headers", F.coalesce(F.zip_with("texts", "numbers", _as_text), F.array()))
+        .groupBy("tab", "part")
         .agg(*map(F.expr, ["max(problem) problem", "max(headers) headers", "sum(size) size"]))
         .collect()
     )
@@ -54,7 +57,7 @@ def read_workbook(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     for outline in outlines:
         if outline.problem:
             raise InputError(f"{paths[outline.part]} is {outline.problem} in {tabs[outline.tab]}")
-    rows = blocks.select("tab", "part", F.inline("rows"))
+    rows = decoded.where("sheet_row > 0")
     profiles = _column_profiles(rows)
 
     def table(tab: int) -> DataFrame:
@@ -104,27 +107,41 @@ def _tab_names(paths: Sequence[str]) -> list[str]:
 
 
 def _decode_tabs(spark: SparkSession, paths: Sequence[str], tab_count: int) -> DataFrame:
-    """The stored blocks of every ``part`` and ``tab``; ``sheet_row`` counts its data rows."""
+    """The stored rows of every ``part`` and ``tab``; ``sheet_row`` counts its data rows from 1.
 
-    def blocks_of(workbook: pa.NativeFile, tab: int) -> Iterator[dict]:
-        rows = xlsx.parse_rows(*xlsx.open_tab(workbook, tab), error_number=math.nan)
-        filled = (row[1:] for row in rows if any(cell is not None for cell in chain(*row[1:])))
-        numbered = ((number, *cells) for number, cells in enumerate(filled))
-        yield from in_blocks(numbered, header_row=0)
+    Number 0 is its header, and also its closing verdict: its ``size``, and any ``problem``.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
             part, tab = divmod(task, tab_count)
             system, path = arrow_location(paths[part])
             with system.open_input_file(path) as workbook:
-                place = pa.record_batch([[part], [tab]], _PLACE)
-                yield from blocks_with_verdict(place, blocks_of(workbook, tab))
+                yield from _rows_with_verdict(workbook, part, tab)
 
     tasks = spark.range(len(paths) * tab_count, numPartitions=len(paths) * tab_count)
-    blocks = tasks.mapInArrow(decode, from_arrow_schema(pa.schema([*_PLACE, *BLOCK])))
-    headers = F.zip_with("header.texts", "header.numbers", _as_text).alias("headers")
-    size = F.array_size("rows").alias("size")
-    return materialize(blocks.select("part", "problem", headers, size, "rows", "tab"), "tab")
+    return materialize(tasks.mapInArrow(decode, from_arrow_schema(_DECODED)), "tab")
+
+
+def _rows_with_verdict(workbook: pa.NativeFile, part: int, tab: int) -> Iterator[pa.RecordBatch]:
+    def checked() -> Iterator[pa.RecordBatch]:
+        with xlsx.blaming_the_file():
+            yield from filled_rows(*xlsx.open_tab(workbook, tab))
+
+    def placed(first: int, count: int, **columns) -> pa.RecordBatch:
+        columns["sheet_row"] = np.arange(first, first + count)
+        columns |= {"part": np.full(count, part), "tab": np.full(count, tab)}
+        arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in _DECODED]
+        return pa.record_batch(arrays, _DECODED)
+
+    seen, problem = 0, None
+    try:
+        for rows in checked():
+            yield placed(seen, len(rows), texts=rows["texts"], numbers=rows["numbers"])
+            seen += len(rows)
+    except xlsx.Unreadable as damage:
+        problem = str(damage)
+    yield placed(0, 1, size=[max(seen - 1, 0)], problem=[problem])
 
 
 def _column_profiles(rows: DataFrame) -> Mapping[int, Mapping[int, Row]]:

@@ -148,7 +148,7 @@ def parse_rows(
             elif raw and kind == "e":
                 text, figure = raw, error_number
             elif raw:
-                text = strings[int(raw)] if kind == "s" else _unescaped(raw)
+                text = strings[int(raw)] if kind == "s" else unescaped(raw)
             texts.append(text)
             numbers.append(figure)
         row.clear()
@@ -170,10 +170,10 @@ def _text(item: Element) -> str:
         for piece in (child if child.tag.endswith("}r") else (child,))
         if piece.tag.endswith("}t")
     ]
-    return _unescaped("".join(pieces))
+    return unescaped("".join(pieces))
 
 
-def _unescaped(text: str) -> str:
+def unescaped(text: str) -> str:
     if "_x" not in text:
         return text
     # Escapes are UTF-16 units: two of them may be one character, and a lone half is none.
